@@ -1,0 +1,65 @@
+"""Exact ranks and quantiles of amounts, for groups of any size.
+
+Spark's exact ``percentile`` and ``rank`` bring a whole group into one task. Here equal amounts
+are counted before any shuffle, and the counts are ordered within narrow bands of value, so a
+task sorts at most the distinct amounts of one band, or one count per band.
+"""
+
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmart.functions.aggregates import whole_times
+
+# With amounts in cents, a band of this width has room for 500,000 distinct values.
+BAND_WIDTH = 5000
+
+
+def distribution(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """One row per group and distinct amount; neither the keys nor the amount may be null.
+
+    ``holders`` counts the rows with that amount, ``below`` those with a lower one, and
+    ``group_size`` all rows of the group.
+    """
+    counts = rows.groupBy(*keys, amount).agg(F.count("*").alias("holders"))
+    counts = counts.withColumn("_band", whole_times(F.col(amount), BAND_WIDTH))
+    group = Window.partitionBy(*keys)
+    bands = (
+        counts.groupBy(*keys, "_band")
+        .agg(F.sum("holders").alias("_in_band"))
+        .withColumns(
+            {
+                "_in_lower_bands": F.sum("_in_band").over(group.orderBy("_band")) - F.col("_in_band"),
+                "group_size": F.sum("_in_band").over(group),
+            }
+        )
+    )
+    so_far_in_band = F.sum("holders").over(Window.partitionBy(*keys, "_band").orderBy(amount))
+    below = F.col("_in_lower_bands") + so_far_in_band - F.col("holders")
+    return counts.join(bands, [*keys, "_band"]).select(
+        *keys, amount, "holders", below.alias("below"), "group_size"
+    )
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], amount: str, fractions: Mapping[str, str]
+) -> DataFrame:
+    """One row per group with its ``group_size`` and one decimal column per named fraction.
+
+    The quantile at p of n sorted values lies at position 1 + p(n - 1), interpolated linearly.
+    Fractions are given as decimal text, such as ``"0.25"``, so that nothing is rounded.
+    """
+
+    def value_at(index: Column) -> Column:
+        return F.max(F.when(F.col("below") <= index, F.col(amount)))
+
+    def quantile(fraction: Decimal) -> Column:
+        index = F.lit(fraction) * (F.col("group_size") - 1)
+        lower, upper = value_at(F.floor(index)), value_at(F.ceil(index))
+        digits = max(1, -fraction.as_tuple().exponent)
+        return lower + (index % 1).cast(f"decimal({digits},{digits})") * (upper - lower)
+
+    quantiles = (quantile(Decimal(fraction)).alias(name) for name, fraction in fractions.items())
+    return distribution(rows, keys, amount).groupBy(*keys, "group_size").agg(*quantiles)
