@@ -58,8 +58,8 @@ def _fit_centres(person_years: DataFrame, count: int) -> list[list[float]]:
     cell = (F.floor(F.col(name) * GRID_STEPS) for name in SHARES)
     grid = person_years.groupBy(*cell).agg(*_means(), F.count("*").alias("weight"))
     grid, cells = materialize_and_count(grid.select(*SHARES, "weight"))
-    if cells == 0:
-        return [[0.0] * len(SHARES)]
+    if cells <= count:
+        return sorted(map(list, grid.select(*SHARES).collect())) or [[0.0] * len(SHARES)]
     points = grid.withColumn("features", array_to_vector(F.array(*SHARES)))
 
     def fit(seed: int) -> KMeansModel:

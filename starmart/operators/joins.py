@@ -36,7 +36,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """A shuffle join that spreads the frequent keys of ``rows``, copying their ``table`` rows to match."""
     partitions = shuffle_partitions(rows.sparkSession)
     salts = min(partitions, MAX_SALTS)
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers of different widths hash differently, so both sides hash the type that holds either.
+    key_types = rows.select(*keys).union(table.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types))
     share = 1 / min(2 * partitions, MAX_HOT_KEYS)
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0])
 

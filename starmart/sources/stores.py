@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import NullType, StringType, StructType
 
 from starmart.scratch import scratch_folder
 from starmart.sources import csv_tables
@@ -144,13 +144,18 @@ class FolderStore(TableStore):
         try:
             if self.format == "csv":
                 return csv_tables.read_csv(self.spark, self.path(table))
-            return self.spark.read.format(self.format).load(self.path(table))
+            rows = self.spark.read.load(self.path(table), self.format)
         except AnalysisException as error:
             # A partitioned write of no rows leaves its mark of success, but no file with the columns.
             no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
             if no_files and schema is not None and (self._location(table) / "_SUCCESS").exists():
                 return no_rows(self.spark, schema)
             raise
+        if schema is None or NullType() not in (column.dataType for column in rows.schema):
+            return rows
+        # A partition column with nothing but nulls is found to have no type, which not every format can read.
+        typed = [schema[c.name] if c.dataType == NullType() and c.name in schema.names else c for c in rows.schema]
+        return self.spark.read.load(self.path(table), self.format, StructType(typed))
 
     def _replace(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         # CSV is read by tools that know nothing of partition folders, so its files keep all columns.
