@@ -27,8 +27,3 @@ def first_filled(name: str, order: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double, or null for a zero denominator. Decimal division would cut off digits."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def whole_times(amount: Column, unit: Column | int) -> Column:
-    """How many whole times ``unit`` goes into ``amount``, computed exactly and truncated towards zero."""
-    return F.call_function("div", amount, F.lit(unit))

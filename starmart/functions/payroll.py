@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import clean_key
+from starmart.functions.predicates import all_filled
+from starmart.functions.text import clean_key, strip
 from starmart.schemas import TOTAL
 
 # The id that senders fill in when they do not know whom they paid.
@@ -15,8 +16,14 @@ PAY_PARTS = ("regular_gross_paid", "total_ot_paid", "total_other_pay")
 # How a resent record names the record that it corrects.
 RECORD_KEY = ("employee_id", "fiscal_year", "agency_id")
 
+PERSON_YEAR = ("employee_id", "fiscal_year")
+AGENCY_YEAR = ("agency_id", "fiscal_year")
+
 FULL_TIME_HOURS = 2088
 
+# The hours of work that one base salary pays for, by pay basis.
+HOURS_PER_RATE = {"YEARLY": FULL_TIME_HOURS, "DAILY": 8, "HOURLY": 1}
+
 
 def employee_id() -> Column:
     """The employee id as the star keeps it: stripped text, null if blank."""
@@ -28,12 +35,22 @@ def person_id() -> Column:
     return F.nullif(clean_key("employee_id"), F.lit(UNKNOWN_EMPLOYEE)).alias("employee_id")
 
 
+def names_a_person() -> Column:
+    """Whether :func:`person_id` has a value. In a filter this is the cheaper test."""
+    return F.isnotnull("employee_id") & ~strip("employee_id").isin("", UNKNOWN_EMPLOYEE)
+
+
 def pay() -> Column:
     """Regular, overtime and other pay together; a missing part counts as 0."""
     regular, overtime, other = (F.coalesce(part, F.lit(0)) for part in PAY_PARTS)
     return (regular + overtime + other).cast(TOTAL).alias("pay")
 
 
+def hours_per_rate() -> Column:
+    """The hours that the base salary pays for, or null unless the cleaned ``pay_basis`` is a known one."""
+    return F.coalesce(*(F.when(F.col("pay_basis") == basis, hours) for basis, hours in HOURS_PER_RATE.items()))
+
+
 def is_active() -> Column:
     """Whether the job was still held at the year's end. An unknown status counts as held."""
     return ~F.col("leave_status_as_of_june30").eqNullSafe("ENDED")
@@ -41,4 +58,12 @@ def is_active() -> Column:
 
 def has_record_key() -> Column:
     """Whether a row names a person, a year and an agency, so that corrections can find it."""
-    return person_id().isNotNull() & F.col("fiscal_year").isNotNull() & F.col("agency_id").isNotNull()
+    return all_filled("fiscal_year", "agency_id") & names_a_person()
+
+
+def resend_rank(id_column: str = "resend_id") -> Column:
+    """Highest for the resend that wins: the one issued last, and of those the one with the highest id.
+
+    A delivered row ranks below any resend, since a null is lower than any time.
+    """
+    return F.struct("issued_at", id_column)

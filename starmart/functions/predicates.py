@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 
 def all_filled(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this is pushed down into file scans."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return reduce(and_, map(F.isnotnull, names), F.lit(True))

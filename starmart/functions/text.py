@@ -11,7 +11,10 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming a set of characters is slow, and needless where both ends are visible ASCII characters.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_key(name: str) -> Column:
@@ -26,4 +29,4 @@ def clean_label(text: Column | str) -> Column:
 
 def ignoring_format(text: Column | str) -> Column:
     """A form of the text in which case, padding and the width of gaps make no difference."""
-    return F.regexp_replace(F.upper(strip(text)), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(F.upper(strip(text)), r"\p{IsWhite_Space}+", " ")

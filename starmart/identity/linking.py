@@ -9,12 +9,13 @@ from starmart.functions.dates import parse_date
 from starmart.functions.payroll import person_id
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import clean_label
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.graphs import connected_components, edges_by_shared_key
 from starmart.operators.joins import lookup
 from starmart.operators.near_text import within_one_edit
 from starmart.scratch import materialize
-from starmart.sources.raw import read_personal_records, read_raw
+from starmart.sources.raw import read_keyed, read_personal_records, read_raw
 
 SIGNATURE = ("last_name", "first_name", "start_date")
 
@@ -24,6 +25,7 @@ def full_name() -> Column:
     return F.concat(clean_label("last_name"), F.lit(" "), clean_label("first_name"))
 
 
+@job
 def match_unlisted_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paid person whom the staff list lacks, the listed persons with the same or almost the same name.
 
@@ -46,6 +48,29 @@ def match_unlisted_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def restore_lost_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid ids that the staff list lacks, but has with more leading zeros, as after a trip through a spreadsheet.
+
+    ``candidates`` counts those listed ids, and ``master_id`` is set where there is only one.
+    """
+    paid = read_personal_records(spark, data_dir).select("employee_id", "record_id")
+    listed = read_keyed(spark, data_dir, "employee_master").select("employee_id", "row_id")
+    ids = stack([paid, listed]).groupBy("employee_id")
+    ids = materialize(ids.agg(F.count("record_id").alias("records"), (F.count("row_id") > 0).alias("listed")))
+
+    digits = F.ltrim("employee_id", F.lit("0")).alias("digits")
+    unlisted = ids.where(~F.col("listed")).select("employee_id", "records", digits)
+    with_zeros = ids.where(F.col("listed") & F.col("employee_id").startswith("0"))
+    return (
+        unlisted.join(with_zeros.select(F.col("employee_id").alias("master_id"), digits), "digits")
+        .where(F.length("master_id") > F.length("employee_id"))
+        .groupBy("employee_id", "records")
+        .agg(F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.min("master_id")).alias("master_id"))
+    )
+
+
+@job
 def link_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ids that probably are one person, since chains of equal names and start days connect them."""
     sightings = materialize(

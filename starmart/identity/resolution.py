@@ -25,6 +25,7 @@ from starmart.functions.dates import parse_date
 from starmart.functions.payroll import person_id
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import ignoring_format
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.graphs import connected_components, edges_by_shared_key
 from starmart.operators.joins import lookup
@@ -50,6 +51,7 @@ class MatchModel:
     reliability: dict[str, float]
 
 
+@job
 def resolve_people_probabilistic(spark: SparkSession, data_dir: str, *, threshold: float = 0.9) -> DataFrame:
     """Every pay record and staff-list row with the ``person_id`` that it most likely belongs to.
 
@@ -66,7 +68,7 @@ def resolve_people_probabilistic(spark: SparkSession, data_dir: str, *, threshol
     links = materialize(edges_by_shared_key(proofs, "identity", ["values"]))
     ends = links.select(F.explode(F.array("source", "target")).alias("node"), "probability")
     strongest = ends.groupBy("node").agg(F.max("probability").alias("link_probability"))
-    people = connected_components(links).join(strongest, "node").withColumnRenamed("node", "identity")
+    people = materialize(connected_components(links).join(strongest, "node").withColumnRenamed("node", "identity"))
     return lookup(mentions.select("source_table", "source_id", "employee_id", "identity"), people, ["identity"]).select(
         "source_table",
         "source_id",
@@ -90,7 +92,8 @@ def fit_match_model(profiles: DataFrame) -> MatchModel:
         n = F.col("n")
         # Each id has one vote, so that an id with very many records does not decide alone.
         agreeing = F.sum(F.when(F.isnotnull("value"), n * (n - 1)).otherwise(0))
-        per_id = per_value.groupBy("identity", "field").agg(F.try_divide(agreeing, F.sum(n) * (F.sum(n) - 1)).alias("share"))
+        share = F.try_divide(agreeing, F.sum(n) * (F.sum(n) - 1))
+        per_id = per_value.groupBy("identity", "field").agg(share.alias("share"))
         votes = per_id.groupBy("field").agg(F.zeroifnull(F.sum("share")), F.count("share")).collect()
         return dict.fromkeys(TRAITS, 0.5) | {field: _smoothed(agreed, ids) for field, agreed, ids in votes}
 
@@ -153,7 +156,7 @@ def _with_usual_spelling(profiles: DataFrame) -> DataFrame:
         .where(F.col("usual") != F.col("written"))
     )
     parts = F.split("usual", "\t")
-    corrected = lookup(named, corrections, ["written"]).withColumns(
+    corrected = lookup(named, materialize(corrections), ["written"]).withColumns(
         {name: F.coalesce(F.get(parts, index), name) for index, name in enumerate(("last_name", "first_name"))}
     )
     return corrected.groupBy("identity", *FIELDS).agg(F.sum("records").alias("records"))

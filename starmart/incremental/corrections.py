@@ -7,38 +7,39 @@ issued last wins, whenever it arrives. It replaces every row of that record, or
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from starmart.concurrency import together
 from starmart.functions.aggregates import totals
 from starmart.functions.dates import new_year
-from starmart.functions.payroll import RECORD_KEY, employee_id, has_record_key
+from starmart.functions.payroll import RECORD_KEY, employee_id, has_record_key, resend_rank
 from starmart.functions.predicates import all_filled
 from starmart.incremental.loads import split_into_loads
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
 from starmart.operators.selection import highest_per_key
 from starmart.plans.payroll_star import PAYROLL_AGGREGATE
 from starmart.schemas import FACT_COLUMNS, SUMMED_MEASURES, TOTAL, schema_of
-from starmart.scratch import materialize
+from starmart.scratch import materialize, short_lived_scratch
 from starmart.sources.merge_table import MergeTable
 from starmart.sources.raw import read_raw
-from starmart.sources.stores import FolderStore, open_zone
+from starmart.sources.stores import BATCH_ID, FolderStore, conform, open_zone, with_batch_id
 
 UNUSABLE_RESENDS = "unusable_resends"
+CORRECTION_LOG = "correction_log"
 GROUP = PAYROLL_AGGREGATE.keys
 
-# origin is payroll, updated or inserted; source_id is the record_id or the resend_id.
-FACT_SCHEMA = schema_of(*FACT_COLUMNS, origin=StringType(), source_id=LongType(), issued_at=TimestampType())
-# Every row carries the number of the last load that the aggregate includes.
-AGGREGATE_SCHEMA = schema_of(*GROUP, records=LongType(), **dict.fromkeys(SUMMED_MEASURES, TOTAL), load_no=LongType())
-
-
-def resend_rank(id_column: str = "resend_id") -> Column:
-    """Highest for the resend that wins: the one issued last, and of those the one with the highest id."""
-    return F.struct("issued_at", id_column)
+# source_id is the record_id of a delivered row or the resend_id. Only a resend has a time of issue.
+_LINEAGE = {"source_id": LongType(), "issued_at": TimestampType()}
+# origin is payroll, updated or inserted.
+FACT_SCHEMA = schema_of(*FACT_COLUMNS, origin=StringType(), **_LINEAGE)
+# sign is 1 for a row that a load put in, and -1 for one that it took out.
+LOG_SCHEMA = schema_of(*FACT_COLUMNS, **_LINEAGE, sign=IntegerType())
+# batch_id is the last batch of the log that the aggregate includes.
+AGGREGATE_SCHEMA = with_batch_id(schema_of(*GROUP, records=LongType(), **dict.fromkeys(SUMMED_MEASURES, TOTAL)))
 
 
 @dataclass(frozen=True)
@@ -49,90 +50,92 @@ class CorrectedFact:
 
     @property
     def table(self) -> MergeTable:
-        return MergeTable(self.zone, "corrected_fact", FACT_SCHEMA, partition="fiscal_year")
+        return MergeTable(self.zone, "corrected_fact", FACT_SCHEMA, partition="fiscal_year", regroup=False)
 
     def start_from(self, payroll: DataFrame) -> None:
         """Store the pay records as they were delivered."""
-        lineage = {"origin": F.lit("payroll"), "source_id": F.col("record_id"), "issued_at": F.lit(None)}
-        self.table.replace(payroll.withColumns({"employee_id": employee_id(), **lineage}))
+        self.table.replace(_delivered_rows(payroll).withColumn("origin", F.lit("payroll")))
 
     def merge(self, resends: DataFrame, load_no: int = 1) -> None:
         """Apply a load of resends, and set aside those that name no record. Safe to repeat, in any order."""
-        together(
-            self.zone.spark,
-            lambda: self.apply(self.new_versions(resends)),
-            lambda: self.quarantine(resends, load_no),
-        )
-
-    def quarantine(self, resends: DataFrame, load_no: int) -> None:
-        self.zone.write_batch(UNUSABLE_RESENDS, resends.where(~has_record_key()), load_no)
-
-    def new_versions(self, resends: DataFrame) -> DataFrame:
+        with short_lived_scratch(self.zone.spark):
+            together(
+                self.zone.spark,
+                lambda: self.table.upsert(self._new_versions(resends), RECORD_KEY),
+                lambda: self.zone.write_batch(UNUSABLE_RESENDS, resends.where(~has_record_key()), load_no),
+            )
+
+    def _new_versions(self, resends: DataFrame) -> DataFrame:
         """As fact rows, the winning resends that are newer than what is stored for their record."""
         self.table.recover()
-        usable = resends.where(has_record_key()).withColumn("employee_id", employee_id())
-        candidates = usable.select(*FACT_COLUMNS, F.col("resend_id").alias("source_id"), "issued_at")
-        rank = resend_rank("source_id")
-        winners = materialize(highest_per_key(candidates, RECORD_KEY, rank))
+        winners, rank = materialize(_winning_resends(resends)), resend_rank("source_id")
         stored = (
-            self.rows_of(winners)
+            _rows_of(self.table.touched_by(winners), winners)
             .groupBy(*RECORD_KEY)
             .agg(F.max(rank).alias("stored_rank"), F.bool_or(F.col("origin") != "inserted").alias("was_delivered"))
         )
-        # A delivered row has no time of issue, and a null ranks below any time.
-        newer = lookup(winners, stored, RECORD_KEY).where(F.isnull("stored_rank") | (rank > F.col("stored_rank")))
+        compared = winners.join(stored, list(RECORD_KEY), "left")
+        newer = compared.where(F.isnull("stored_rank") | (rank > F.col("stored_rank")))
         origin = F.when(F.col("was_delivered"), "updated").otherwise("inserted")
         return materialize(newer.withColumn("origin", origin).select(*FACT_SCHEMA.names))
 
-    def rows_of(self, records: DataFrame) -> DataFrame:
-        """The stored rows that have the same keys as ``records``; other years are not even read."""
-        return lookup(self.table.touched_by(records), records.select(*RECORD_KEY), RECORD_KEY, "semi")
-
-    def apply(self, new_versions: DataFrame) -> None:
-        self.table.upsert(new_versions, RECORD_KEY)
-
 
 @dataclass(frozen=True)
 class CorrectedAggregate:
-    """The agency and title aggregate of a corrected fact, kept current by adding up changes only."""
+    """The agency and title aggregate of ``payroll``, kept current in ``zone`` by adding up changes only.
+
+    Each load logs the rows that it puts in and takes out, and those are added to the stored sums. The
+    pay records are never rewritten. A batch of the log counts only once the aggregate includes it, so
+    a load that was stopped half-way leaves no trace.
+    """
 
-    fact: CorrectedFact
+    zone: FolderStore
+    payroll: DataFrame
 
     @property
     def table(self) -> MergeTable:
-        return MergeTable(self.fact.zone, "corrected_aggregate", AGGREGATE_SCHEMA)
+        return MergeTable(self.zone, "corrected_aggregate", AGGREGATE_SCHEMA)
 
-    def start_from(self, payroll: DataFrame) -> None:
-        """Store the fact and the aggregate of the pay records as they were delivered."""
-        sums = PAYROLL_AGGREGATE.of(payroll, F.count("*").alias("records")).withColumn("load_no", F.lit(0))
-        together(payroll.sparkSession, lambda: self.fact.start_from(payroll), lambda: self.table.replace(sums))
-
-    def merge(self, resends: DataFrame, load_no: int) -> None:
-        """Apply a load of resends to both tables. Loads are numbered upwards from 1, and may be repeated.
+    def start(self) -> None:
+        """Store the aggregate of the pay records as they were delivered."""
+        self.table.replace(_add_up(self.payroll.withColumn("records", F.lit(1)), batch_id=0))
 
-        The changes are found by comparing with the fact, so the fact is updated last. A run that stops in
-        between must be repeated before the next load; the aggregate then knows that it has this one already.
-        """
+    def merge(self, resends: DataFrame) -> None:
+        """Apply a load of resends. Safe to repeat, in any order."""
         self.table.recover()
-        new_versions, last_load = together(
-            resends.sparkSession,
-            lambda: self.fact.new_versions(resends),
-            lambda: self.table.read().agg(F.max("load_no")).first()[0] or 0,
-        )
-        if load_no > last_load:
-            changes = stack([_signed(new_versions, 1), _signed(self.fact.rows_of(new_versions), -1)])
-            self.table.rewrite(changes, lambda stored: _add_up(stored, changes, load_no))
-        elif load_no < last_load and not new_versions.isEmpty():
-            raise ValueError(f"Load {load_no} has new resends, but load {last_load} has been applied already.")
-        together(
-            resends.sparkSession, lambda: self.fact.apply(new_versions), lambda: self.fact.quarantine(resends, load_no)
-        )
+        batch_id = 1 + (self.table.read().agg(F.max(BATCH_ID)).first()[0] or 0)
+        with short_lived_scratch(self.zone.spark):
+            changes = self._changes(resends, self._log().where(F.col(BATCH_ID) < batch_id))
+            if self.zone.write_batch(CORRECTION_LOG, conform(changes, LOG_SCHEMA), batch_id) == 0:
+                return
+        differences = _signed(self._log().where(F.col(BATCH_ID) == batch_id))
+        self.table.rewrite(differences, lambda sums: _add_up(stack([sums, differences]), batch_id))
 
     def read(self) -> DataFrame:
-        """The groups that have records. Emptied ones stay stored, so that the load number is never lost."""
-        return self.table.read().where(F.col("records") > 0).drop("load_no")
+        """The groups that have both keys and any records. The others stay stored, to carry the batch id."""
+        return self.table.read().where(all_filled(*GROUP) & (F.col("records") > 0)).drop(BATCH_ID)
+
+    def _log(self) -> DataFrame:
+        return self.zone.read_or_empty(CORRECTION_LOG, with_batch_id(LOG_SCHEMA))
+
+    def _changes(self, resends: DataFrame, log: DataFrame) -> DataFrame:
+        """The winning resends that are newer than any applied so far, and the rows that they replace."""
+        winners, rank = _winning_resends(resends), resend_rank("source_id")
+        applied = (
+            log.where(F.col("sign") == 1)
+            .groupBy(*RECORD_KEY)
+            .agg(F.max(rank).alias("applied_rank"), F.max_by(F.struct(*winners.columns), rank).alias("applied"))
+        )
+        compared = winners.join(applied, list(RECORD_KEY), "left")
+        newer = materialize(compared.where(F.isnull("applied") | (rank > F.col("applied_rank"))))
+        replaced = [
+            newer.where(F.isnotnull("applied")).select("applied.*"),
+            _rows_of(_delivered_rows(self.payroll), newer.where(F.isnull("applied"))),
+        ]
+        return stack([newer.withColumn("sign", F.lit(1)), stack(replaced).withColumn("sign", F.lit(-1))])
 
 
+@job
 def merge_resends_into_fact(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store the pay fact, merge all resends into it, and return it with each row's origin."""
     fact = CorrectedFact(open_zone(spark, warehouse_dir))
@@ -141,23 +144,39 @@ def merge_resends_into_fact(spark: SparkSession, data_dir: str, *, warehouse_dir
     return fact.table.read().select("origin", "source_id", *FACT_COLUMNS)
 
 
+@job
 def refresh_aggregate_from_changes(
     spark: SparkSession, data_dir: str, *, cut_off: datetime = new_year(2021), warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the aggregate, bring it up to date with the resends before and after ``cut_off``, and return it."""
-    aggregate = CorrectedAggregate(CorrectedFact(open_zone(spark, warehouse_dir)))
-    aggregate.start_from(read_raw(spark, data_dir, "payroll"))
-    for load_no, resends in enumerate(split_into_loads(read_raw(spark, data_dir, "payroll_resends"), cut_off), 1):
-        aggregate.merge(resends, load_no)
+    aggregate = CorrectedAggregate(open_zone(spark, warehouse_dir), read_raw(spark, data_dir, "payroll"))
+    aggregate.start()
+    for resends in split_into_loads(read_raw(spark, data_dir, "payroll_resends"), cut_off):
+        aggregate.merge(resends)
     return aggregate.read()
 
 
-def _signed(fact_rows: DataFrame, sign: int) -> DataFrame:
-    """What these rows add to their groups, or with a negative sign, take away from them."""
-    amounts = ((F.col(name) * sign).cast(TOTAL).alias(name) for name in SUMMED_MEASURES)
-    return fact_rows.where(all_filled(*GROUP)).select(*GROUP, F.lit(sign).alias("records"), *amounts)
+def _delivered_rows(payroll: DataFrame) -> DataFrame:
+    lineage = {"source_id": F.col("record_id"), "issued_at": F.lit(None).cast(TimestampType())}
+    return payroll.withColumns({"employee_id": employee_id(), **lineage}).select(*FACT_COLUMNS, *lineage)
+
+
+def _winning_resends(resends: DataFrame) -> DataFrame:
+    usable = resends.where(has_record_key()).withColumn("employee_id", employee_id())
+    candidates = usable.withColumnRenamed("resend_id", "source_id").select(*FACT_COLUMNS, *_LINEAGE)
+    return highest_per_key(candidates, RECORD_KEY, resend_rank("source_id"))
+
+
+def _rows_of(fact: DataFrame, records: DataFrame) -> DataFrame:
+    return lookup(fact, records.select(*RECORD_KEY), RECORD_KEY, "semi")
+
+
+def _signed(logged: DataFrame) -> DataFrame:
+    """What the logged rows add to their groups, or take away from them."""
+    amounts = ((F.col("sign") * F.col(name)).cast(TOTAL).alias(name) for name in SUMMED_MEASURES)
+    return logged.select(*GROUP, F.col("sign").alias("records"), *amounts)
 
 
-def _add_up(stored: DataFrame, changes: DataFrame, load_no: int) -> DataFrame:
-    sums = stack([stored, changes]).groupBy(*GROUP).agg(F.sum("records").alias("records"), *totals(SUMMED_MEASURES))
-    return sums.withColumn("load_no", F.lit(load_no))
+def _add_up(rows: DataFrame, batch_id: int) -> DataFrame:
+    sums = rows.groupBy(*GROUP).agg(F.sum("records").alias("records"), *totals(SUMMED_MEASURES))
+    return sums.withColumn(BATCH_ID, F.lit(batch_id))

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, TimestampType
 
 from starmart.functions.dates import new_year, parse_date
-from starmart.functions.payroll import employee_id
+from starmart.functions.text import strip
 from starmart.incremental.loads import split_into_loads
+from starmart.jobs import job
 from starmart.operators.compare import stack
-from starmart.operators.ordered import with_row_number
-from starmart.schemas import schema_of
+from starmart.operators.ordered import Ordering
+from starmart.schemas import NAMES, schema_of
 from starmart.scratch import materialize
 from starmart.sources.merge_table import MergeTable, hash_bucket
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore, open_zone
 
-NAMES = ("last_name", "first_name")
 MEMBER_ATTRIBUTES = (*NAMES, "agency_start_date", "work_location_borough")
 
 # A load rewrites only the buckets that it has ids in. Choose about one per gigabyte of the table.
@@ -84,8 +84,8 @@ class EmployeeKeys:
     def merge(self, payroll: DataFrame, staff_list: DataFrame) -> None:
         """Register a load of both tables. New ids get the next free keys, in the order of the ids."""
         sightings = stack(
-            _with_ids(rows).select("employee_id", F.lit(rows is staff_list).alias("listed"))
-            for rows in (payroll, staff_list)
+            _with_ids(rows).select("employee_id", F.lit(listed).alias("listed"))
+            for rows, listed in ((payroll, False), (staff_list, True))
         ).withColumn("bucket", hash_bucket("employee_id", self.buckets))
 
         def combine(stored: DataFrame) -> DataFrame:
@@ -95,8 +95,9 @@ class EmployeeKeys:
                 .agg(F.max("employee_key").alias("employee_key"), F.bool_or("listed").alias("listed"))
             )
             highest_key = self.table.read().agg(F.zeroifnull(F.max("employee_key"))).scalar()
-            newcomers = with_row_number(members.where(F.isnull("employee_key")), [], ["employee_id"], "number")
-            keyed = newcomers.withColumn("employee_key", highest_key + F.col("number")).drop("number")
+            newcomers = members.where(F.isnull("employee_key"))
+            numbered = Ordering.of(newcomers, [], ["employee_id"]).with_row_number(newcomers, "number")
+            keyed = numbered.withColumn("employee_key", highest_key + F.col("number")).drop("number")
             return stack([members.where(F.isnotnull("employee_key")), keyed])
 
         self.table.rewrite(sightings, combine)
@@ -133,6 +134,7 @@ def member(counts: Column | None = None) -> Column:
     return F.when(entry.isNotNull(), attributes)
 
 
+@job
 def upsert_dim_employee(
     spark: SparkSession, data_dir: str, *, cut_off: datetime = new_year(2021), warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -143,6 +145,7 @@ def upsert_dim_employee(
     return dimension.read()
 
 
+@job
 def late_employee_members(
     spark: SparkSession, data_dir: str, *, cut_off: datetime = new_year(2021), warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -157,6 +160,7 @@ def late_employee_members(
     return after_first.join(final, "employee_id", "right")
 
 
+@job
 def dim_employee_changes(spark: SparkSession, data_dir: str, *, since: datetime = new_year(2022)) -> DataFrame:
     """Who was added to or changed in the employee dimension since an earlier run, with their new values.
 
@@ -177,7 +181,7 @@ def dim_employee_changes(spark: SparkSession, data_dir: str, *, since: datetime
 
 
 def _with_ids(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("employee_id", employee_id()).where(F.isnotnull("employee_id"))
+    return rows.withColumn("employee_id", strip("employee_id")).where(F.col("employee_id") != "")
 
 
 def _if_filled(name: str, *order: str) -> Column:

@@ -3,58 +3,60 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.functions.dates import new_year, utc_date
-from starmart.functions.payroll import RECORD_KEY, has_record_key, pay
+from starmart.functions.payroll import RECORD_KEY, has_record_key, pay, resend_rank
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import clean_label
-from starmart.incremental.corrections import resend_rank
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.joins import as_of_join, lookup
-from starmart.operators.ordered import with_last_before, with_row_number
+from starmart.operators.ordered import Ordering
 from starmart.operators.selection import highest_per_key
-from starmart.schemas import MEASURES
+from starmart.schemas import MEASURES, NAMES
 from starmart.scratch import materialize
 from starmart.sources.raw import read_keyed
 from starmart.sources.stores import open_zone
 
-NAMES = ("last_name", "first_name")
 NAME_HISTORY = "employee_name_history"
 REPORTING_DATES = tuple(new_year(year) for year in range(2016, 2027))
 
 
+@job
 def resend_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount that a resend changed, with its old and its new value.
 
     A resend is compared with the one issued before it, and a record's first resend with the record's
     last delivered row. Without either, all its values are new.
     """
-    amounts = F.struct(*MEASURES).alias("amounts")
-    order = ["issued_at", "resend_id"]
+    amounts, order = F.struct(*MEASURES).alias("amounts"), ["issued_at", "resend_id"]
     resends = read_keyed(spark, data_dir, "payroll_resends").where(has_record_key())
     resends = materialize(resends.select(*RECORD_KEY, *order, *MEASURES).distinct())
 
     records = read_keyed(spark, data_dir, "payroll").select(*RECORD_KEY, "record_id", amounts)
     resent_records = lookup(records, resends.select(*RECORD_KEY).distinct(), RECORD_KEY, "semi")
-    delivered = resent_records.groupBy(*RECORD_KEY).agg(F.max_by("amounts", "record_id").alias("delivered"))
+    delivered = resent_records.groupBy(*RECORD_KEY).agg(F.max_by("amounts", "record_id").alias("amounts"))
 
-    versions = with_last_before(resends.select(*RECORD_KEY, *order, amounts), RECORD_KEY, order, "amounts", "earlier")
-    old, new = F.coalesce("earlier", "delivered"), F.col("amounts")
+    # The delivered row has no time of issue, and so comes first among its record's versions.
+    versions = stack([resends.select(*RECORD_KEY, *order, amounts), delivered])
+    compared = Ordering.of(resends, RECORD_KEY, order).with_last_before(versions, "amounts", "earlier")
+    old, new = F.col("earlier"), F.col("amounts")
     changes = (
         F.struct(F.lit(name).alias("measure"), old[name].alias("old_value"), new[name].alias("new_value"))
         for name in MEASURES
     )
     return (
-        lookup(versions, delivered, RECORD_KEY)
+        compared.where(F.isnotnull("resend_id"))
         .select("resend_id", *RECORD_KEY, F.inline(F.array(*changes)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("resend_id", "measure", *RECORD_KEY, "old_value", "new_value")
     )
 
 
+@job
 def spend_as_reported(
     spark: SparkSession, data_dir: str, *, cut_offs: Sequence[datetime] = REPORTING_DATES
 ) -> DataFrame:
@@ -94,28 +96,22 @@ def name_versions(staff_list: DataFrame) -> DataFrame:
 
     Case and padding make no new version, while returning to an earlier name does.
     """
-    employee, order = ["employee_id"], ["received_at"]
-    name = F.struct(*(clean_label(part).alias(part) for part in NAMES)).alias("name")
-    entries = staff_list.select(*employee, *order, "row_id", name)
-    arrivals = materialize(highest_per_key(entries, [*employee, *order], "row_id").drop("row_id"))
-    compared = with_last_before(arrivals, employee, order, "name", "earlier")
-    changes = materialize(compared.where(~F.col("name").eqNullSafe(F.col("earlier"))).drop("earlier"))
-    numbered = with_row_number(changes, employee, order, "number")
-
-    # A change opens its own version and closes the one before it.
-    number = F.col("number")
-    bounds = numbered.withColumn("version", F.explode(F.array(number, number - 1))).where(F.col("version") > 0)
-
-    def at_opening(value: str) -> Column:
-        return F.min_by(value, number)
-
-    return bounds.groupBy(*employee, F.col("version").cast("int").alias("version")).agg(
-        *(at_opening("name")[part].alias(part) for part in NAMES),
-        at_opening("received_at").alias("valid_from"),
-        F.max(F.when(number > F.col("version"), F.col("received_at"))).alias("valid_to"),
+    name = F.struct(*(clean_label(part).alias(part) for part in NAMES))
+    entries = staff_list.where(all_filled("employee_id")).select(
+        "employee_id", F.col("received_at").alias("valid_from"), "row_id", name.alias("name")
+    )
+    by_arrival = Ordering.of(entries, ["employee_id"], ["valid_from"])
+    return (
+        highest_per_key(entries, ["employee_id", "valid_from"], "row_id")
+        .transform(by_arrival.with_last_before, "name", "earlier")
+        .where(~F.col("name").eqNullSafe(F.col("earlier")))
+        .transform(by_arrival.with_row_number, "version")
+        .transform(by_arrival.with_next, "valid_from", "valid_to")
+        .select("employee_id", F.col("version").cast("int"), "name.*", "valid_from", "valid_to")
     )
 
 
+@job
 def employee_name_history(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return every version of every employee's name, with the period in which it was current."""
     zone = open_zone(spark, warehouse_dir)
@@ -123,6 +119,7 @@ def employee_name_history(spark: SparkSession, data_dir: str, *, warehouse_dir:
     return zone.read(NAME_HISTORY)
 
 
+@job
 def name_at_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pay record with the staff-list entry that was current when the record arrived, if there was one."""
     records = read_keyed(spark, data_dir, "payroll").select("record_id", "employee_id", "received_at")

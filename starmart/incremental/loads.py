@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType
 from starmart.functions.aggregates import total
 from starmart.functions.dates import new_year
 from starmart.functions.payroll import employee_id
+from starmart.jobs import job
 from starmart.schemas import FACT_COLUMNS, schema_of
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore, open_zone
@@ -37,6 +38,7 @@ def add_load_to_fact(zone: FolderStore, records: DataFrame, load_no: int) -> Non
     writer.partitionBy("fiscal_year", "load_no").parquet(zone.path(FACT_BY_LOAD))
 
 
+@job
 def reload_touched_years(
     spark: SparkSession, data_dir: str, *, cut_off: datetime = new_year(2023), warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import fiscal_year_of
 from starmart.functions.payroll import is_active
 from starmart.functions.text import clean_label
+from starmart.jobs import job
 from starmart.operators.years import year_after
 from starmart.plans.payroll_star import earliest_start_date
 from starmart.scratch import materialize, materialize_and_count
@@ -24,6 +25,7 @@ YEARLY_DECAY = 0.8
 REGULARISATION = 0.002
 
 
+@job
 def exit_risk_model(spark: SparkSession, data_dir: str, *, year: int = 2023) -> DataFrame:
     """For everyone active at the end of ``year``, the ``risk`` of not being so a year later, and the outcome.
 
@@ -38,7 +40,9 @@ def exit_risk_model(spark: SparkSession, data_dir: str, *, year: int = 2023) ->
     current = person_years.where(F.col("fiscal_year") == year)
     if count == 0:
         return current.select("employee_id", "exited", F.lit(0.0).alias("risk")).limit(0)
-    training = examples.withColumns({"features": array_to_vector(F.col("facts")), "label": F.col("exited").cast("double")})
+    training = examples.withColumns(
+        {"features": array_to_vector(F.col("facts")), "label": F.col("exited").cast("double")}
+    )
     model = LogisticRegression(weightCol="weight", regParam=REGULARISATION, family="binomial").fit(training)
     log_odds = model.intercept + sum(F.col("facts")[n] * float(b) for n, b in enumerate(model.coefficients.toArray()))
     return current.select("employee_id", "exited", (1 / (1 + F.exp(-log_odds))).alias("risk"))

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import total
 from starmart.functions.payroll import pay
 from starmart.functions.predicates import all_filled
+from starmart.jobs import job
 from starmart.sources.raw import read_raw
 
 
+@job
 def spend_forecast(spark: SparkSession, data_dir: str, *, year: int = 2025, history_years: int = 10) -> DataFrame:
     """Each agency and title's spend in ``year``, by a least-squares line through the years before it.
 

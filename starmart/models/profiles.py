@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.concurrency import for_each
 from starmart.functions.aggregates import ratio, totals
 from starmart.functions.payroll import FULL_TIME_HOURS, PAY_PARTS, pay
+from starmart.jobs import job
 from starmart.scratch import materialize, materialize_and_count
 from starmart.sources.raw import read_personal_records
 from starmart.sources.stores import open_zone
@@ -21,6 +22,7 @@ GRID_STEPS = 200
 SEEDS = (1, 2, 3)
 
 
+@job
 def pay_profile_clusters(
     spark: SparkSession, data_dir: str, *, profiles: int = 5, model_dir: str | None = None
 ) -> DataFrame:

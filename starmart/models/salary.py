@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import fiscal_year_of, parse_date
+from starmart.jobs import job
 from starmart.operators.joins import lookup
 from starmart.operators.regression import fit_ridge, term
 from starmart.scratch import materialize
@@ -23,13 +24,15 @@ TREND_YEARS = 10
 SALARY_PENALTY = 0.1
 
 
+@job
 def agency_title_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each agency and each title raises a salary, all else being equal.
 
     An agency that merely employs costly titles thus no longer looks generous. Salaries are taken
     relative to their year's mean, and a penalty of 1 on squared effects makes the solution unique.
     """
-    cells = materialize(_log_salary_sums(_yearly_rates(spark, data_dir, *CODES.values()), *CODES.values(), "fiscal_year"))
+    records = _yearly_rates(spark, data_dir, *CODES.values())
+    cells = materialize(_log_salary_sums(records, *CODES.values(), "fiscal_year"))
     years = cells.groupBy("fiscal_year").agg((F.sum("log_sum") / F.sum("records")).alias("year_mean"))
     relative = F.col("log_sum") - F.col("records") * F.col("year_mean")
     pairs = (
@@ -51,6 +54,7 @@ def agency_title_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def expected_salary_model(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:
     """The salary that each yearly-paid record of ``year`` would usually have, learned from earlier years only.
 
@@ -76,8 +80,8 @@ def expected_salary_model(spark: SparkSession, data_dir: str, *, year: int = 202
     slopes = dict(coefficients.where(F.col("term").isin(*numeric)).collect())
     estimate = mean + sum(slopes[name] * value for name, value in numeric.items())
     for dimension, code in CODES.items():
-        effects = coefficients.toDF(f"{dimension}_term", f"{dimension}_effect")
-        newest = lookup(newest.withColumn(f"{dimension}_term", _code_term(dimension, code)), effects, [f"{dimension}_term"])
+        effects = coefficients.toDF("term", f"{dimension}_effect")
+        newest = lookup(newest.withColumn("term", _code_term(dimension, code)), effects, ["term"])
         estimate += F.zeroifnull(f"{dimension}_effect")
     within_range = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
     return newest.select("record_id", "base_salary", F.exp(within_range).alias("expected_salary"))

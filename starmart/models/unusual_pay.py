@@ -9,15 +9,14 @@ mean, and two reaches because pay is lopsided: many work far less than full time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.payroll import FULL_TIME_HOURS
+from starmart.functions.payroll import FULL_TIME_HOURS, hours_per_rate
 from starmart.functions.text import clean_label
+from starmart.jobs import job
 from starmart.operators.joins import lookup
-from starmart.operators.ordered import with_row_number
+from starmart.operators.ordered import Ordering
 from starmart.scratch import materialize
 from starmart.sources.raw import read_raw
 
-HOURS_PER_RATE = {"YEARLY": FULL_TIME_HOURS, "DAILY": 8, "HOURLY": 1}
-
 QUANTILES = (0.05, 0.5, 0.95)
 QUANTILE_ACCURACY = 200
 # A title's own quantiles and those of its whole pay basis weigh the same when it has this many records.
@@ -29,8 +28,7 @@ MIN_REACH = 0.15
 def signals() -> dict[str, Column]:
     """The signals of a record, by name. Each is null where an input is, and then adds nothing to the score."""
     hours, overtime_hours = F.col("regular_hours").cast("double"), F.col("ot_hours").cast("double")
-    hours_per_rate = F.coalesce(*(F.when(F.col("pay_basis") == basis, n) for basis, n in HOURS_PER_RATE.items()))
-    hourly_rate = F.col("base_salary").cast("double") / hours_per_rate
+    hourly_rate = F.col("base_salary").cast("double") / hours_per_rate()
 
     def money(amount: Column) -> Column:
         # Like a logarithm for large amounts, but defined for zero and refunds, and deaf to petty sums.
@@ -46,6 +44,7 @@ def signals() -> dict[str, Column]:
     }
 
 
+@job
 def unusual_pay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pay record with its ``score``, the signal that is its ``main_reason``, and its ``audit_rank`` from 1.
 
@@ -62,7 +61,8 @@ def unusual_pay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     distances = {name: _distance(name) for name in named_signals}
     reasons = (F.struct(distance.alias("distance"), F.lit(name).alias("name")) for name, distance in distances.items())
-    scored = lookup(described, _usual_ranges(described, list(named_signals)), ["peers"], "inner").select(
+    usual_ranges = materialize(_usual_ranges(described, list(named_signals)))
+    scored = lookup(described, usual_ranges, ["peers"], "inner").select(
         "record_id",
         "fiscal_year",
         "peers.*",
@@ -70,8 +70,8 @@ def unusual_pay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.greatest(*reasons)["name"].alias("main_reason"),
     )
     highest_first = materialize(scored).withColumn("order", -F.col("score"))
-    ranked = with_row_number(highest_first, [], ["order", "record_id"], "audit_rank").drop("order")
-    return ranked.withColumn("main_reason", F.when(F.col("score") > 0, F.col("main_reason")))
+    ranked = Ordering.of(highest_first, [], ["order", "record_id"]).with_row_number(highest_first, "audit_rank")
+    return ranked.drop("order").withColumn("main_reason", F.when(F.col("score") > 0, F.col("main_reason")))
 
 
 def _usual_ranges(described: DataFrame, names: list[str]) -> DataFrame:

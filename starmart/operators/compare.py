@@ -3,14 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructField
 
 from starmart.functions.aggregates import total
 from starmart.schemas import TOTAL
 
 
+class ReconciliationError(RuntimeError):
+    """Rows or amounts went missing between two tables."""
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
@@ -18,16 +22,17 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def control_totals(rows: DataFrame) -> DataFrame:
     """One row per column, from a single pass: ``row_count``, ``filled`` and, for decimals, ``total``."""
-    figures = [
-        F.struct(
+
+    def figures(column: StructField) -> Column:
+        amount = total(column.name) if isinstance(column.dataType, DecimalType) else F.lit(None).cast(TOTAL)
+        return F.struct(
             F.lit(column.name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count(column.name).alias("filled"),
-            (total(column.name) if isinstance(column.dataType, DecimalType) else F.lit(None).cast(TOTAL)).alias("total"),
+            amount.alias("total"),
         )
-        for column in rows.schema
-    ]
-    return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+
+    return rows.agg(F.array(*map(figures, rows.schema)).alias("columns")).select(F.inline("columns"))
 
 
 def compare_copies(source: DataFrame, copy: DataFrame, report_by: Sequence[str]) -> DataFrame:

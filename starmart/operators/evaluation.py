@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are computed exactly once per row.
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like ``select``, but the columns are computed exactly once per row, in a step of their own.
 
-    Spark pushes a filter below a projection by copying the projection's expressions into it, once
-    for each mention. It cannot do that with the output of a generator, so a one-row generator is used.
+    Spark copies a projection's expressions into a later filter, once for each mention, and fuses the two
+    into one method that can grow too long for the JVM to compile. It does neither across a generator, so
+    each row is passed through one. Filters and column pruning stop here too, so apply those first.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select(F.inline(F.array(F.struct(*columns))))

@@ -21,7 +21,7 @@ def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> Data
     Each node is tied to the smallest one of its key, so n nodes take n - 1 edges and not all pairs.
     """
     hubs = rows.groupBy(*keys).agg(F.min(node).alias("target"), F.max(node).alias("largest"))
-    shared = hubs.where(F.col("target") != F.col("largest")).drop("largest")
+    shared = materialize(hubs.where(F.col("target") != F.col("largest")).drop("largest"))
     edges = lookup(rows, shared, keys, "inner").drop(*keys).withColumnRenamed(node, "source")
     return edges.where(F.col("source") != F.col("target"))
 
@@ -105,6 +105,8 @@ def _between_different_nodes(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    source, target = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ("source", "target"))
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(source, target).alias("offer"))
+    """Each ``node`` with the ``name`` of the neighbour, or itself, that has the lowest hash."""
+    ends = ("source", "target")
+    offer = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ends))
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("name"))

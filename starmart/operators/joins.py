@@ -6,42 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from starmart.operators.ordered import with_last_before
-from starmart.scratch import materialize
-from starmart.session import shuffle_partitions
+from starmart.functions.predicates import all_filled
+from starmart.operators.ordered import Ordering
+from starmart.operators.skew import sample_hot_groups
+from starmart.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
-# At most this many keys are salted, each into at most this many parts.
-MAX_HOT_KEYS = 1000
+# A hot key is split into at most this many parts.
 MAX_SALTS = 2000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, broadcast_up_to: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key.
 
-    The table is broadcast only if its size is within the session's broadcast threshold. A computed
-    table that looks too large is written out first, since an aggregate's estimate is often far
-    above its real size. If it really is large, both sides are shuffled, and the keys that are
-    frequent in ``rows`` are salted so that no task gets one of them alone.
+    The table is broadcast only if its size is within ``broadcast_up_to`` bytes, by default the session's
+    broadcast threshold. Otherwise the join is a :func:`salted_join`. Spark takes an aggregate to be about
+    as large as its input, so write out one that is known to be far smaller.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match nothing.
     """
-    if not _fits_broadcast(table) and not _is_stored(table):
-        table = materialize(table)
-    if _fits_broadcast(table):
+    limit = broadcast_threshold(rows.sparkSession) if broadcast_up_to is None else broadcast_up_to
+    if estimated_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads the frequent keys of ``rows``, copying their ``table`` rows to match."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    salts = min(partitions, MAX_SALTS)
+    """A shuffle join that spreads each hot key of ``rows`` over all tasks, copying its ``table`` rows to match."""
     # Equal numbers of different widths hash differently, so both sides hash the type that holds either.
     key_types = rows.select(*keys).union(table.select(*keys)).schema
     key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types))
-    share = 1 / min(2 * partitions, MAX_HOT_KEYS)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0])
+    hot_keys = sample_hot_groups(rows, key_hash)
+    if not hot_keys:
+        return rows.join(table, list(keys), how)
 
+    is_hot, salts = key_hash.isin(list(hot_keys)), min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     # The salt must not depend on the order of rows, which changes when a lost task is run again.
     hashable = [column.name for column in rows.schema if not isinstance(column.dataType, MapType)]
     one_salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.lit(salts)).cast("int")
@@ -59,24 +59,11 @@ def as_of_join(
     one with the highest id wins. The entry's other columns are added, all null where there is none.
     Rows and entries are merged into one timeline per key, so no pairs are ever formed.
     """
-    timeline_columns = [*keys, time]
-    added = [name for name in history.columns if name not in timeline_columns]
-    entries = history.dropna(subset=timeline_columns).select(
-        *timeline_columns, F.lit(0).alias("_side"), F.col(entry_id).alias("_id"), F.struct(*added).alias("_entry")
+    added = [name for name in history.columns if name not in (*keys, time)]
+    entries = history.where(all_filled(*keys, time)).select(
+        *keys, time, F.lit(0).alias("_side"), F.col(entry_id).alias("_id"), F.struct(*added).alias("_entry")
     )
     probes = rows.withColumns({"_side": F.lit(1), "_id": F.col(row_id)})
     timeline = probes.unionByName(entries, allowMissingColumns=True)
-    matched = with_last_before(timeline, keys, [time, "_side", "_id"], "_entry", "_match")
+    matched = Ordering.of(timeline, keys, [time, "_side", "_id"]).with_last_before(timeline, "_entry", "_match")
     return matched.where(F.col("_side") == 1).select(*rows.columns, "_match.*")
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def _is_stored(table: DataFrame) -> bool:
-    step = table._jdf.queryExecution().optimizedPlan()
-    while step.nodeName() == "Project":
-        step = step.child()
-    return step.children().isEmpty()

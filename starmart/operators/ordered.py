@@ -1,92 +1,127 @@
-"""Ordered computations over groups of any size.
+"""Window functions over groups of any size.
 
 A window sorts each group in one task, which fails when a group is a good part of the table, or
-all of it. Here the table is cut into slices along its sort order, at points drawn from the rows
-themselves, so a large group spans many slices and a small one rarely more than one. Windows run
-within a slice, and one summary row per slice hands a cut group's state over to the next.
-
-In all functions ``order`` names ascending columns that are together unique within a group. The
-input is evaluated three times (cut points, summaries, result), so write out a costly one first.
+all of it. Here such groups are cut into slices along their order, at points drawn from their own
+rows. The window runs within a slice, and one summary row per slice carries the group's state over
+to the others. Where no group is that large, the plan is a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-
-from starmart.operators.evaluation import with_columns_once
-from starmart.session import shuffle_partitions
-
-# Bounds the cut points and the summaries, which are all that is sent to every executor.
-MAX_SLICES = 2**14
-SLICES_PER_PARTITION = 8
-
-
-def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to and including each row; null counts as 0."""
-    amount = F.coalesce(value, F.lit(0))
-    sliced = _with_carry(rows, keys, order, F.sum(amount), F.sum)
-    so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(amount).over(so_far) + F.coalesce("_carry", F.lit(0))
-    return sliced.select(*rows.columns, running.alias(name))
-
-
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's place in its group, from 1 and without gaps."""
-    return with_running_sum(rows, keys, order, F.lit(1), name)
-
-
-def with_last_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the last non-null ``value`` among the group's earlier rows: ``lag`` that skips nulls."""
-
-    def last_filled(column: str) -> Column:
-        return F.last(column, ignorenulls=True)
-
-    last_in_slice = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    sliced = _with_carry(rows, keys, order, last_in_slice, last_filled)
-    earlier = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.select(*rows.columns, F.coalesce(last_filled(value).over(earlier), "_carry").alias(name))
-
-
-def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("_slice", *keys).orderBy(*order)
-
-
-def _with_carry(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summary: Column, fold: Callable[[str], Column]
-) -> DataFrame:
-    """Add ``_slice`` and ``_carry``, the ``fold`` of the group's ``summary`` in all earlier slices."""
-    sliced = _with_slices(rows, keys, order)
-    handovers = sliced.where("_continues").groupBy("_group", "_slice").agg(summary.alias("_summary"))
-    carries = handovers.select(
-        "_group",
-        (F.col("_slice") + 1).alias("_slice"),
-        fold("_summary").over(Window.partitionBy("_group").orderBy("_slice")).alias("_carry"),
-    )
-    return sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_group``, the row's ``_slice`` and whether its group ``_continues`` in the next slice."""
-    wanted = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    halvings = (wanted - 1).bit_length()
-    grouped = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-    place = F.struct("_group", *order)
-
-    # The row with the lowest hash in each hash bucket: an even sample that is the same on every attempt.
-    draws = grouped.select(F.xxhash64(place).alias("draw"), place.alias("place"))
-    sample = draws.groupBy(F.pmod("draw", F.lit(2**halvings - 1))).agg(F.min(F.struct("draw", "place")).alias("cut"))
-    cuts = sample.agg(F.sort_array(F.collect_list("cut.place"))).scalar()
-
-    # A binary search for the number of cuts at or before the row, unrolled to stay inside generated code.
-    search, passed = grouped.withColumns({"_place": place, "_cuts": cuts, "_passed": F.lit(0)}), F.col("_passed")
-    for halving in reversed(range(halvings)):
-        ahead = passed + 2**halving
-        reached = F.try_element_at("_cuts", ahead) <= F.col("_place")
-        search = search.withColumn("_passed", F.when(reached, ahead).otherwise(passed))
-    continues = F.get("_cuts", passed)["_group"] == F.col("_group")
-    return with_columns_once(search, _slice=passed, _continues=continues).drop("_place", "_cuts", "_passed")
+from pyspark.sql.types import ArrayType
+
+from starmart.operators.skew import sample_hot_groups
+from starmart.scratch import materialize
+
+_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
+# Cut points travel as JSON, which would otherwise round timestamps to milliseconds.
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """The points at which the hot groups are cut."""
+
+    # Whether a row's group is cut, and where the row lies: a struct of its group's hash and its order.
+    applies: Column
+    place: Column
+    # A constant array of ``count`` such places, sorted.
+    points: Column
+    count: int
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: 2n for a row after the nth point, 2n - 1 for one on it, and 0 in an uncut group."""
+        place, passed = F.col("_place"), F.col("_passed")
+        search = rows.withColumns({"_place": F.when(self.applies, self.place), "_passed": F.lit(0)})
+        # A binary search. Unrolled, it is compiled, whereas a loop by F.aggregate would be interpreted.
+        for power in reversed(range(self.count.bit_length())):
+            ahead = passed + 2**power
+            reached = F.get(self.points, ahead - 1) <= place
+            search = search.withColumn("_passed", F.when(reached, ahead).otherwise(passed))
+        on_point = F.when(F.get(self.points, passed - 1) == place, 1).otherwise(0)
+        return search.select(*rows.columns, (2 * passed - on_point).alias("_slice"))
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Groups by ``keys``, each in the ascending ``order`` of some columns.
+
+    Except for :meth:`with_rank`, those columns must together be unique within a group.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Cuts | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Plan the slices from a sample of ``rows``. The plan is right for any table with the same columns."""
+        group = F.xxhash64(*keys) if keys else F.lit(0)
+        place = F.struct(group.alias("_group"), *order)
+        hot = sample_hot_groups(rows, group, F.to_json(place, _JSON_OPTIONS))
+        if not hot:
+            return cls(keys, order)
+        drawn = sorted({text for texts in hot.values() for text in texts})
+        places = ArrayType(rows.select(place).schema[0].dataType)
+        points = F.sort_array(F.from_json(F.lit(f"[{','.join(drawn)}]"), places, _JSON_OPTIONS))
+        return cls(keys, order, Cuts(group.isin(list(hot)), place, points, len(drawn)))
+
+    def with_running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the sum of ``value`` over the group's rows up to and including each row; null counts as 0."""
+        amount = F.zeroifnull(value)
+        sliced = self._with_carry(rows, F.sum(amount), F.sum("_summary").over(_slices().rowsBetween(*_BEFORE)))
+        running = F.sum(amount).over(self._window().rowsBetween(*_SO_FAR)) + F.zeroifnull("_carry")
+        return sliced.select(*rows.columns, running.alias(name))
+
+    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's place in its group, from 1 and without gaps."""
+        return self.with_running_sum(rows, F.lit(1), name)
+
+    def with_rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add one plus the number of the group's rows that come strictly before each row."""
+        sliced = self._with_carry(rows, F.count("*"), F.sum("_summary").over(_slices().rowsBetween(*_BEFORE)))
+        # All rows of an odd slice are tied, so they rank equally even when they are in different tasks.
+        spread = sliced.withColumn("_part", F.when(F.col("_slice") % 2 == 1, F.spark_partition_id()))
+        rank = F.rank().over(self._window("_part")).cast("bigint") + F.zeroifnull("_carry")
+        return spread.select(*rows.columns, rank.alias(name))
+
+    def with_last_before(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the last non-null ``value`` among the group's earlier rows: ``lag`` that skips nulls."""
+        carry = F.last("_summary", ignorenulls=True).over(_slices().rowsBetween(*_BEFORE))
+        sliced = self._with_carry(rows, F.max_by(value, self._place_if_filled(value)), carry)
+        nearest = F.last(value, ignorenulls=True).over(self._window().rowsBetween(*_BEFORE))
+        return sliced.select(*rows.columns, F.coalesce(nearest, "_carry").alias(name))
+
+    def with_next(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the ``value``, which must never be null, of the group's next row: ``lead``."""
+        carry = F.lead("_summary").over(_slices())
+        sliced = self._with_carry(rows, F.min_by(value, self._place_if_filled(value)), carry)
+        return sliced.select(*rows.columns, F.coalesce(F.lead(value).over(self._window()), "_carry").alias(name))
+
+    def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
+        """Add ``_slice``, and as ``_carry`` a window function over the ``_summary`` of the group's slices."""
+        if self.cuts is None:
+            return rows.withColumns({"_slice": F.lit(0), "_carry": F.lit(None)})
+        group = F.struct(*self.keys) if self.keys else F.lit(0)
+        sliced = self.cuts.with_slice(rows).withColumn("_group", group)
+        summaries = sliced.where(self.cuts.applies).groupBy("_group", "_slice").agg(summary.alias("_summary"))
+        # The size of the sample bounds the number of slices, and with it this table.
+        carries = materialize(summaries.select("_group", "_slice", carry.alias("_carry")))
+        return sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")
+
+    def _window(self, *parts: str) -> WindowSpec:
+        within = () if self.cuts is None else ("_slice", *parts)
+        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
+
+    def _place_if_filled(self, value: str) -> Column:
+        return F.when(F.isnotnull(value), F.struct(*self.order))
+
+
+def _slices() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_slice")

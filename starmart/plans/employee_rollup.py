@@ -1,10 +1,11 @@
 """Looking into the roll-up of pay records to employees, step by step and under both date orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_date
 from starmart.functions.predicates import all_filled
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.selection import head
 from starmart.plans.payroll_star import earliest_start_date, first_work_location
@@ -13,6 +14,12 @@ from starmart.sources.raw import read_keyed
 EMPLOYEE_FIELDS = ("employee_id", "agency_start_date", "work_location_borough")
 
 
+def smallest_start_text() -> Column:
+    """An employee's smallest start date when compared as text, whether or not it is a real day."""
+    return F.min("agency_start_date")
+
+
+@job
 def preview_stages(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:
     """The first rows after each step of the roll-up, which are the same however the input is split."""
     records = read_keyed(spark, data_dir, "payroll").select("record_id", *EMPLOYEE_FIELDS)
@@ -21,7 +28,7 @@ def preview_stages(spark: SparkSession, data_dir: str, *, rows: int = 5) -> Data
         records.where(all_filled("employee_id"))
         .groupBy("employee_id")
         .agg(
-            F.min("agency_start_date").alias("agency_start_date"),
+            smallest_start_text().alias("agency_start_date"),
             first_work_location().alias("work_location_borough"),
         )
     )
@@ -35,6 +42,7 @@ def preview_stages(spark: SparkSession, data_dir: str, *, rows: int = 5) -> Data
     )
 
 
+@job
 def start_date_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's smallest start date as text, beside the one that really is the earliest.
 
@@ -45,7 +53,7 @@ def start_date_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = records.select(*EMPLOYEE_FIELDS).distinct()
     employees = variants.groupBy("employee_id").agg(
         F.count("*").alias("variants"),
-        F.min("agency_start_date").alias("start_text"),
+        smallest_start_text().alias("start_text"),
         earliest_start_date().alias("start_date"),
     )
     start_date = F.col("start_date")

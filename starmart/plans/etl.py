@@ -7,11 +7,12 @@ run, skips what had finished and ends with the tables of an undisturbed run.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.concurrency import for_each
+from starmart.jobs import job
 from starmart.operators.joins import lookup
 from starmart.plans.ingest import (
     TITLE,
@@ -25,53 +26,65 @@ from starmart.plans.payroll_star import DIM_EMPLOYEE, FACT_PAYROLL, PAYROLL_AGGR
 from starmart.plans.star import Star, build_star, labelled_aggregate, publish_star, read_star
 from starmart.progress import UNRECORDED, Progress
 from starmart.sources.stores import TableStore, open_zone
-from starmart.warehouse.loading import LoadMode, Target, load_table, next_batch_id
-from starmart.warehouse.promotion import promote
+from starmart.warehouse.loading import LoadMode, LoadOutcome, Target, load_warehouses
 
 logger = logging.getLogger(__name__)
 
-# The rows written, by layer and then by table.
-RunReport = dict[str, dict[str, int]]
+
+@dataclass(frozen=True)
+class RunReport:
+    """The rows written to each table of the raw zone and of the star, and what became of each load."""
+
+    raw: dict[str, int]
+    star: dict[str, int]
+    loads: list[LoadOutcome]
 
 
 def run_etl(
     deliveries: Sequence[Delivery],
     raw: TableStore,
     transformed: TableStore,
-    target: Target,
+    targets: Sequence[Target],
+    *,
+    keep_going: bool = False,
     progress: Progress = UNRECORDED,
 ) -> RunReport:
-    """Take payroll deliveries all the way to a warehouse. Without a title file, titles come from the records."""
+    """Take payroll deliveries all the way to the warehouses. ``keep_going`` is that of ``load_warehouses``."""
     landed = progress.once("raw", lambda: ingest(deliveries, raw))
-    _log("raw", landed)
-    star = PAYROLL_STAR if was_delivered(raw, TITLE) else PAYROLL_STAR.without_masters(TITLE.table)
-    return {"raw": landed} | transform_and_load(star, raw, transformed, target, progress)
+    logger.info("Landed %s.", landed)
+    report = transform_and_load(star_for(raw), raw, transformed, targets, keep_going=keep_going, progress=progress)
+    return replace(report, raw=landed)
 
 
-def transform_and_load(
-    star: Star, raw: TableStore, transformed: TableStore, target: Target, progress: Progress = UNRECORDED
-) -> RunReport:
-    """Build a star from raw tables, load it into the target as one batch and promote that batch."""
-    report = {"star": progress.once("star", lambda: publish_star(star, build_star(star, raw), transformed, progress))}
-    _log("star", report["star"])
+def star_for(raw: TableStore) -> Star:
+    """The star to build from an ingested zone. Without a title file, its titles come from the pay records."""
+    return PAYROLL_STAR if was_delivered(raw, TITLE) else PAYROLL_STAR.without_masters(TITLE.table)
 
-    # The id is recorded before anything is staged, so that a restart writes the same batch again.
-    appends = target.mode != LoadMode.REPLACE
-    batch_id = progress.once("batch_id", lambda: next_batch_id(star, target.store)) if appends else None
 
-    def stage(table: str) -> int:
-        return load_table(target, table, transformed.read(table, star.schemas[table]), batch_id)
+def transform(star: Star, raw: TableStore, transformed: TableStore, progress: Progress = UNRECORDED) -> dict[str, int]:
+    """Build a star from raw tables, publish it and return the rows of each of its tables."""
+    stage = progress.within("star")
+    published = stage.once("all", lambda: publish_star(star, build_star(star, raw), transformed, stage))
+    logger.info("Published %s.", published)
+    return published
 
-    staged = for_each(raw.spark, star.schemas, lambda table: progress.once(f"stg.{table}", lambda: stage(table)))
-    report["stg"] = dict(zip(star.schemas, staged))
-    _log("stg", report["stg"])
 
-    if target.edw is not None:
-        report["edw"] = promote(star, target.store, target.edw, batch_id, progress)
-        _log("edw", report["edw"])
-    return report
+def transform_and_load(
+    star: Star,
+    raw: TableStore,
+    transformed: TableStore,
+    targets: Sequence[Target],
+    *,
+    keep_going: bool = False,
+    progress: Progress = UNRECORDED,
+) -> RunReport:
+    """Publish a star from raw tables, load it into each target as one batch and promote that batch."""
+    published = transform(star, raw, transformed, progress)
+    loads = load_warehouses(star, transformed, targets, keep_going=keep_going, progress=progress)
+    return RunReport({}, published, loads)
 
 
+@job
 def run_etl_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -87,7 +100,7 @@ def run_etl_end_to_end(
     """
     target = Target("warehouse", LoadMode.BY_NAME, open_zone(spark, staging_dir), open_zone(spark, edw_dir))
     deliveries = uploaded_deliveries(*unpack_delivery_folders(spark, data_dir))
-    run_etl(deliveries, open_zone(spark, raw_dir), open_zone(spark, transformed_dir), target)
+    run_etl(deliveries, open_zone(spark, raw_dir), open_zone(spark, transformed_dir), [target])
 
     edw, keys = read_star(PAYROLL_STAR, target.edw), list(PAYROLL_AGGREGATE.keys)
     paid = edw[FACT_PAYROLL.name].select(*keys, "employee_id")
@@ -97,8 +110,3 @@ def run_etl_end_to_end(
         .agg(F.count_distinct("employee_id").alias("listed_employees"))
     )
     return labelled_aggregate(PAYROLL_STAR, edw).join(listed, keys, "left").fillna({"listed_employees": 0})
-
-
-def _log(layer: str, written: dict[str, int]) -> None:
-    for table, rows in written.items():
-        logger.info("%s.%s: %d rows written.", layer, table, rows)

@@ -6,7 +6,7 @@ given as ``data_dir`` to any job of this package.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from starmart.concurrency import for_each
 from starmart.functions.aggregates import total
 from starmart.functions.dates import parse_date
-from starmart.operators.compare import control_totals, stack
+from starmart.jobs import job
+from starmart.operators.compare import ReconciliationError, control_totals, stack
 from starmart.schemas import AGENCY_COLUMNS, EMPLOYEE_COLUMNS, PAY_RECORD_COLUMNS, TITLE_COLUMNS, schema_of
 from starmart.scratch import short_lived_scratch
 from starmart.sources.archive import unpack_to_scratch
-from starmart.sources.csv_lines import CsvFiles, bad_lines, good_records
+from starmart.sources.csv_lines import CsvFiles, bad_lines, good_records, text_under
+from starmart.sources.inference import stack_by_name
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import TableStore, open_zone
-from starmart.sources.text_files import name_matches, scan_lines
+from starmart.sources.text_files import name_matches, scan_lines, stable_splits
 
 logger = logging.getLogger(__name__)
 
@@ -40,10 +42,10 @@ class Dataset:
     # The column that numbers the rows by file name and then by line.
     row_number: str = "row_id"
 
-    def records(self, checked_lines: DataFrame) -> DataFrame:
+    def records(self, delivered: CsvFiles, numbered_from: int = 0) -> DataFrame:
         """This dataset's good lines as rows of its raw table."""
-        own = checked_lines.where(F.col("source") == self.name)
-        numbered = F.col("sequence").alias(self.row_number)
+        own = delivered.of_source(self.name).checked()
+        numbered = (F.col("sequence") + numbered_from).alias(self.row_number)
         return good_records(own, self.columns, numbered, "file_name", "line_no", "received_at")
 
 
@@ -97,19 +99,29 @@ def ingest(deliveries: Sequence[Delivery], zone: TableStore) -> dict[str, int]:
     """Replace each dataset's table in ``zone`` with its delivered files, and return rows per table.
 
     Bad lines go to the table ``quarantined_lines`` and the list of files to ``ingested_files``. If a
-    required dataset has no file, the run fails before it has touched the zone.
+    required dataset has no file, the run fails before it has touched the zone. It also fails if the
+    landed and the bad lines do not add up, as when a file is changed while it is being read.
     """
     spark = zone.spark
-    scans = (scan_lines(spark, spark.read, d.folder, d.pattern, d.dataset.name) for d in deliveries)
-    with short_lived_scratch(spark):
-        delivered = CsvFiles.from_scan(stack(scans))
-        _check_found(deliveries, {row.source for row in delivered.files.select("source").distinct().collect()})
+    scans = for_each(spark, deliveries, lambda d: scan_lines(spark, spark.read, d.folder, d.pattern, d.dataset.name))
+    with short_lived_scratch(spark), stable_splits(spark):
+        delivered = CsvFiles.from_scans(scans)
+        lines_found = dict(delivered.files.groupBy("source").sum("data_lines").collect())
+        _check_found(deliveries, lines_found.keys())
 
-        checked = delivered.checked()
-        tables = {delivery.dataset.table: delivery.dataset.records(checked) for delivery in deliveries}
-        tables[QUARANTINE] = bad_lines(checked).withColumnRenamed("source", "dataset")
-        tables[MANIFEST] = delivered.files.select(F.col("source").alias("dataset"), "file_name")
-        return dict(zip(tables, for_each(spark, tables, lambda name: zone.replace(name, tables[name]))))
+        tables = {delivery.dataset.table: delivery.dataset.records for delivery in deliveries}
+        tables |= {QUARANTINE: quarantined, MANIFEST: _manifest}
+        written = dict(zip(tables, for_each(spark, tables, lambda name: zone.replace(name, tables[name](delivered)))))
+
+    found, kept = sum(lines_found.values()), sum(written.values()) - written[MANIFEST]
+    if found != kept:
+        raise ReconciliationError(f"The files had {found} lines, but {kept} were landed or quarantined.")
+    return written
+
+
+def quarantined(delivered: CsvFiles) -> DataFrame:
+    """The bad lines of all datasets as rows of the quarantine table."""
+    return bad_lines(delivered.checked()).withColumnRenamed("source", "dataset")
 
 
 def was_delivered(zone: TableStore, dataset: Dataset) -> bool:
@@ -123,6 +135,7 @@ def unpack_delivery_folders(spark: SparkSession, data_dir: str) -> list[str]:
     return for_each(spark, archives, lambda archive: unpack_to_scratch(spark, data_dir, archive))
 
 
+@job
 def land_raw_files(spark: SparkSession, data_dir: str, *, raw_dir: str | None = None) -> DataFrame:
     """Land the archived hand-over files in the raw zone, and account for each file's lines.
 
@@ -145,11 +158,12 @@ def land_raw_files(spark: SparkSession, data_dir: str, *, raw_dir: str | None =
     return entries.groupBy("dataset", "file_name").agg(
         F.count("null_cells").alias("rows_landed"),
         F.count("reason").alias("bad_lines"),
-        F.coalesce(F.sum("null_cells"), F.lit(0)).alias("null_cells"),
+        F.zeroifnull(F.sum("null_cells")).alias("null_cells"),
         total("regular_gross_paid").alias("gross_paid"),
     )
 
 
+@job
 def consolidate_raw_files(spark: SparkSession, data_dir: str, *, processed_dir: str | None = None) -> DataFrame:
     """Compact the archived uploads into one table per dataset, and give control totals per column.
 
@@ -175,6 +189,7 @@ def archived_payroll_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "csv_lines").where(is_payroll)
 
 
+@job
 def read_payroll_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all archived payroll files as typed rows, each with its file and line number."""
     lines = archived_payroll_lines(spark, data_dir)
@@ -184,16 +199,31 @@ def read_payroll_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_records(checked, PAY_RECORD_COLUMNS, "file_name", "line_no").drop("extra_columns")
 
 
+@job
+def read_files_without_schema(spark: SparkSession, data_dir: str, *, pattern: str = "payroll_*.csv") -> DataFrame:
+    """Stack any archived CSV files by their header names, with types inferred from all their values.
+
+    This is for a first look at a dataset that has no declared columns yet. No line is left out.
+    """
+    lines = read_raw(spark, data_dir, "csv_lines").where(name_matches(F.col("file_name"), pattern))
+    return stack_by_name(CsvFiles.from_archive(lines))
+
+
+@job
 def year_from_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the stated fiscal year against the calendar year of ``PayPeriod``, which only some files have."""
     checked = CsvFiles.from_archive(archived_payroll_lines(spark, data_dir)).checked()
-    records = good_records(checked, PAY_RECORD_COLUMNS).withColumn("period", F.col("extra_columns")["PayPeriod"])
+    records = good_records(checked, ["fiscal_year", "regular_gross_paid"], text_under("PayPeriod").alias("period"))
     return records.groupBy("fiscal_year", F.year(parse_date("period")).alias("derived_year")).agg(
         F.count("*").alias("records"), total("regular_gross_paid").alias("gross_paid")
     )
 
 
-def _check_found(deliveries: Sequence[Delivery], found: set[str]) -> None:
+def _manifest(delivered: CsvFiles) -> DataFrame:
+    return delivered.files.select(F.col("source").alias("dataset"), "file_name", "data_lines")
+
+
+def _check_found(deliveries: Sequence[Delivery], found: Collection[str]) -> None:
     for delivery in deliveries:
         if delivery.dataset.name not in found:
             message = f"No {delivery.dataset.name} file matches {delivery.pattern} in {delivery.folder}."

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.payroll import pay
+from starmart.jobs import job
 from starmart.operators.joins import lookup
 from starmart.operators.selection import highest_per_key
 from starmart.schemas import EMPLOYEE_COLUMNS
@@ -30,6 +31,7 @@ def with_employee_name(rows: DataFrame, staff_list: DataFrame) -> DataFrame:
     return lookup(rows, newest.drop("row_id"), ["employee_id"])
 
 
+@job
 def enrich_pay_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pay record, exactly once, with its pay and its agency, title and employee by name."""
     records = read_keyed(spark, data_dir, "payroll")

@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from starmart.functions.aggregates import first_filled
 from starmart.functions.dates import parse_date
 from starmart.functions.text import clean_key
+from starmart.jobs import job
 from starmart.operators.compare import control_totals, stack
 from starmart.plans.star import (
     Aggregate,
@@ -85,6 +86,7 @@ RECORDS_ONLY_STAR = replace(
 )
 
 
+@job
 def build_star_schema(
     spark: SparkSession,
     data_dir: str,
@@ -102,6 +104,7 @@ def build_star_schema(
     )
 
 
+@job
 def build_star_from_payroll(spark: SparkSession, data_dir: str, *, transformed_dir: str | None = None) -> DataFrame:
     """Publish a star whose dimensions all come from the pay records, and return its named aggregate."""
     zone = open_zone(spark, transformed_dir)
@@ -109,18 +112,21 @@ def build_star_from_payroll(spark: SparkSession, data_dir: str, *, transformed_d
     return labelled_aggregate(RECORDS_ONLY_STAR, read_star(RECORDS_ONLY_STAR, zone))
 
 
+@job
 def dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the staff list, with the earliest start date and first borough in its pay records."""
     members = build_table(PAYROLL_STAR, FolderStore(spark, data_dir), DIM_EMPLOYEE.name)
     return members.select(DIM_EMPLOYEE.version, DIM_EMPLOYEE.key, *DIM_EMPLOYEE.attributes)
 
 
+@job
 def derive_dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """An employee dimension from the pay records alone, in which every paid id has exactly one row."""
     members = build_table(RECORDS_ONLY_STAR, FolderStore(spark, data_dir), DIM_EMPLOYEE.name)
     return members.drop(DIM_EMPLOYEE.version)
 
 
+@job
 def fact_payroll(spark: SparkSession, data_dir: str, *, transformed_dir: str | None = None) -> DataFrame:
     """Store the pay fact by fiscal year, so that a year can be read or replaced alone, and return it."""
     zone = open_zone(spark, transformed_dir)
@@ -129,6 +135,7 @@ def fact_payroll(spark: SparkSession, data_dir: str, *, transformed_dir: str | N
     return zone.read(FACT_PAYROLL.name, FACT_PAYROLL.schema)
 
 
+@job
 def payroll_aggregate(spark: SparkSession, data_dir: str, *, export_dir: str | None = None) -> DataFrame:
     """Export the totals per agency and title as CSV files in key order, and return what they hold.
 
@@ -140,6 +147,7 @@ def payroll_aggregate(spark: SparkSession, data_dir: str, *, export_dir: str | N
     return export.read(name, PAYROLL_STAR.schemas[name])
 
 
+@job
 def csv_round_trip(spark: SparkSession, data_dir: str, *, export_dir: str | None = None) -> DataFrame:
     """Hand the pay records over as CSV files, and return them as the next stage would read them.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from starmart.jobs import job
 from starmart.plans.star import (
     Aggregate,
     Dimension,
@@ -42,6 +43,7 @@ PURCHASES_STAR = Star(
 )
 
 
+@job
 def build_star_other_dataset(
     spark: SparkSession, data_dir: str, *, star: Star = PURCHASES_STAR, transformed_dir: str | None = None
 ) -> DataFrame:

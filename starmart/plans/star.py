@@ -123,7 +123,7 @@ def publish_star(
     """Write the tables to ``zone`` in place of earlier versions, and return the rows of each."""
 
     def publish(name: str) -> int:
-        return progress.once(f"star.{name}", lambda: zone.replace(name, tables[name], star.partitioning(name)))
+        return progress.once(name, lambda: zone.replace(name, tables[name], star.partitioning(name)))
 
     return dict(zip(tables, for_each(zone.spark, tables, publish)))
 

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from copy import copy
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,10 @@ class Progress:
         """The result of ``action``, which is run unless ``step`` is known to have finished."""
         return action()
 
+    def within(self, stage: str) -> "Progress":
+        """The record of one stage, whose steps may have the same names as those of another."""
+        return self
+
 
 class StoredProgress(Progress):
     """Keeps one small file per finished step in a folder that belongs to a single run.
@@ -28,14 +33,24 @@ class StoredProgress(Progress):
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark.sparkContext, folder)
+        self._stages: tuple[str, ...] = ()
 
     def once(self, step: str, action: Callable[[], Result]) -> Result:
-        marker = self._folder / f"{step}.json"
+        marker = self._folder / f"{self.full_name(step)}.json"
         if marker.exists():
             return json.loads(marker.read_text())
         result = action()
         marker.write_text(json.dumps(result))
         return result
 
+    def within(self, stage: str) -> Progress:
+        inner = copy(self)
+        inner._stages = (*self._stages, stage)
+        return inner
+
+    def full_name(self, step: str) -> str:
+        """A step's name behind those of its stages, such as ``warehouse.stg.fact_payroll``."""
+        return ".".join((*self._stages, step))
+
 
 UNRECORDED = Progress()

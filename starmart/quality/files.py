@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import ratio
 from starmart.functions.dates import fiscal_year_end, utc_date
+from starmart.jobs import job
 from starmart.operators.compare import stack
+from starmart.operators.joins import lookup
 from starmart.plans.ingest import PAYROLL, QUARANTINE, archived_payroll_lines
-from starmart.schemas import SOURCE_COLUMNS
-from starmart.sources.csv_lines import FILE, CsvFiles, bad_lines
+from starmart.schemas import PAY_RECORD_COLUMNS, SOURCE_COLUMNS
+from starmart.scratch import materialize
+from starmart.sources.csv_lines import CsvFiles, archived_files, bad_lines
+from starmart.sources.inference import infer_column_types
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import open_zone
 
-# The types that a column can be inferred to have, from narrow to wide, with the texts that each holds.
-INFERRED_TYPES = {"bigint": r"\A-?\d{1,18}\z", "double": r"\A-?\d++(?:\.\d++)?\z", "string": ""}
-
 
+@job
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, *, quarantine_dir: str | None = None) -> DataFrame:
     """Store and return every archived line that cannot be loaded, whatever its file, with the reason why."""
     archives = stack(
@@ -27,58 +30,23 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, *, quarantine_dir:
     return zone.read(QUARANTINE, bad.schema)
 
 
-def infer_column_types(delivered: CsvFiles) -> DataFrame:
-    """Per file and header position, the narrowest type that holds all values, and how many there are.
-
-    Lines that do not fit their header are left out. Each file is judged on its own and on all its
-    lines, whereas Spark's inference gives one schema for everything it reads.
-    """
-    lines = delivered.cells().where(F.isnull("shape_fault"))
-    # Every line also yields an entry at position 0, so that the same grouping counts the lines.
-    cells = lines.select(*FILE, F.posexplode(F.array_prepend("cells", "")).alias("position", "cell"))
-    width = F.coalesce(*(F.when(F.col("cell").rlike(shape), n) for n, shape in enumerate(INFERRED_TYPES.values())))
-    found = (
-        cells.where(F.isnotnull("cell"))
-        .groupBy(*FILE, "position")
-        .agg(F.struct(F.count("*").alias("filled"), F.max(width).alias("width")).alias("found"))
-        .groupBy(*FILE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "found"))).alias("found"))
-    )
-    columns = delivered.files.join(found, list(FILE), "left").select(
-        *FILE, "found", F.posexplode("header_names").alias("index", "column_name")
-    )
-    position = F.col("index") + 1
-    line_count, of_column = F.zeroifnull(F.col("found")[0]["filled"]), F.col("found")[position]
-    filled = F.zeroifnull(of_column["filled"])
-    return columns.select(
-        *FILE,
-        position.alias("position"),
-        "column_name",
-        filled.alias("filled"),
-        (line_count - filled).alias("null_cells"),
-        F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), of_column["width"]), F.lit("unknown")).alias("inferred_type"),
-    )
-
-
+@job
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every archived file, to see where files disagree before a schema is declared."""
     return infer_column_types(CsvFiles.from_archive(read_raw(spark, data_dir, "csv_lines"))).drop("source")
 
 
+@job
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payroll files lack, add or reorder columns, and so would be misread by position."""
-    lines = archived_payroll_lines(spark, data_dir)
-    files = lines.groupBy("file_name").agg(
-        F.min_by("line_text", "line_no").alias("header"), F.count_if(F.col("line_text") != "").alias("filled_lines")
-    )
-    expected, names = F.lit([column.header for column in SOURCE_COLUMNS]), F.split("header", ",")
+    expected, names = F.lit([column.header for column in SOURCE_COLUMNS]), F.col("header_names")
 
     def listing(headers: Column) -> Column:
         return F.array_join(F.sort_array(headers), ",")
 
-    return files.select(
+    return archived_files(archived_payroll_lines(spark, data_dir)).select(
         "file_name",
-        (F.col("filled_lines") - (F.col("header") != "").cast("int")).alias("data_lines"),
+        "data_lines",
         listing(F.array_except(expected, names)).alias("missing_columns"),
         listing(F.array_except(names, expected)).alias("extra_columns"),
         # An intersection keeps the order of its first argument.
@@ -86,6 +54,7 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, how late it came and how many of its rows belong to another fiscal year.
 
@@ -113,3 +82,24 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "received_on",
         F.datediff("received_on", fiscal_year_end(main_year)).alias("days_after_close"),
     )
+
+
+@job
+def null_share_drift(spark: SparkSession, data_dir: str, *, max_z_score: float = 5) -> DataFrame:
+    """Per delivered file and column, its share of nulls against that in all files, to catch lost columns.
+
+    ``z_score`` is the difference in standard errors for a file of that size, and ``drifted`` marks a
+    file with far more nulls than chance explains.
+    """
+    nulls = (F.count_if(F.isnull(name)).alias(name) for name in PAY_RECORD_COLUMNS)
+    files = read_raw(spark, data_dir, PAYROLL.table).groupBy("file_name").agg(F.count("*").alias("records"), *nulls)
+    counts = materialize(files).unpivot(["file_name", "records"], list(PAY_RECORD_COLUMNS), "column_name", "nulls")
+    overall = counts.groupBy("column_name").agg(ratio(F.sum("nulls"), F.sum("records")).alias("usual_share"))
+
+    share, usual = ratio(F.col("nulls"), F.col("records")), F.col("usual_share")
+    z_score = F.zeroifnull(ratio(share - usual, F.sqrt(usual * (1 - usual) / F.col("records"))))
+    return (
+        lookup(counts, overall, ["column_name"], "inner")
+        .select("file_name", "column_name", "records", share.alias("null_share"), usual, z_score.alias("z_score"))
+        .withColumn("drifted", F.col("z_score") > max_z_score)
+    )

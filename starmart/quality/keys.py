@@ -7,6 +7,7 @@ from starmart.functions.aggregates import total
 from starmart.functions.payroll import pay
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import ignoring_format
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
 from starmart.schemas import AGENCY_COLUMNS, EMPLOYEE_COLUMNS, TITLE_COLUMNS
@@ -26,6 +27,7 @@ MASTER_COLUMNS = {"employee": EMPLOYEE_COLUMNS, "agency": AGENCY_COLUMNS, "title
 CODE_LISTS = ("agency", "title")
 
 
+@job
 def orphan_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay that points to no master row (``orphan``, ``no_key``), and master keys never paid (``unused``)."""
     keys = [F.col(columns[0]).cast("string").alias(dimension) for dimension, columns in MASTER_COLUMNS.items()]
@@ -48,6 +50,7 @@ def orphan_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def master_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated master keys. One version means mere repeats; more mean a conflict."""
     versions = _master_rows(spark, data_dir).groupBy("dimension", "key_value", "attributes").count()
@@ -57,6 +60,7 @@ def master_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.where((F.col("row_count") > 1) | F.isnull("key_value"))
 
 
+@job
 def master_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency and title names in the pay records that none of the code's master rows has.
 
@@ -95,6 +99,7 @@ def master_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def fact_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the documented key, or any natural one, identifies a pay record, and by how much it fails."""
     columns = sorted({name for key in KEY_CANDIDATES.values() for name in key})

@@ -1,4 +1,4 @@
-"""Checks on the pay records themselves: rules, column profiles, copies and implausible rates."""
+"""Checks on the pay records themselves: rules, column profiles, copies, odd rates and corrections."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from starmart.concurrency import together
+from starmart.functions.aggregates import ratio, total
 from starmart.functions.dates import fiscal_year_of, parse_date
-from starmart.functions.payroll import employee_id, pay
+from starmart.functions.payroll import AGENCY_YEAR, RECORD_KEY, employee_id, has_record_key, pay, resend_rank
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import strip
-from starmart.operators.distribution import exact_quantiles
+from starmart.jobs import job
+from starmart.operators.compare import ReconciliationError, stack
+from starmart.operators.evaluation import select_once
 from starmart.operators.joins import lookup
+from starmart.operators.quantiles import exact_quantiles
 from starmart.schemas import AMOUNT, PAY_RECORD_COLUMNS, TOTAL
 from starmart.scratch import materialize
 from starmart.sources.literals import literal_table
@@ -22,29 +26,30 @@ from starmart.sources.stores import TableStore, open_zone
 ACCEPTED, QUARANTINED = "accepted_records", "quarantined_records"
 
 
-class ReconciliationError(RuntimeError):
-    """Rows or amounts went missing between two tables."""
-
-
 def pay_record_rules() -> dict[str, Column]:
     """For each rule, the condition under which a record breaks it. A null condition breaks nothing.
 
-    Negative pay and hours are refunds, and are allowed.
+    The records need their parsed ``start_date``. Negative pay and hours are refunds, and are allowed.
     """
-    start = parse_date("agency_start_date")
+    start = F.col("start_date")
     return {
         "missing_key": ~all_filled("fiscal_year", "agency_id", "title_code") | employee_id().isNull(),
-        "bad_start_date": F.isnotnull("agency_start_date") & start.isNull(),
+        "bad_start_date": start.isNull() & F.isnotnull("agency_start_date"),
         "start_after_year": fiscal_year_of(start) > F.col("fiscal_year"),
         "rate_not_positive": F.col("base_salary") <= 0,
         "overtime_mismatch": (F.col("ot_hours") == 0) != (F.col("total_ot_paid") == 0),
     }
 
 
-def split_by_rules(rows: DataFrame, rules: Mapping[str, Column], zone: TableStore) -> None:
-    """Store the sound rows as accepted and each other row, with its ``broken_rules``, as quarantined."""
-    broken = F.array_compact(F.array(*(F.when(condition, name) for name, condition in rules.items())))
-    checked, is_sound = rows.withColumn("broken_rules", broken), F.size("broken_rules") == 0
+def split_by_rules(rows: DataFrame, rules: Mapping[str, Column], zone: TableStore, **derived: Column) -> None:
+    """Store the sound rows as accepted and each other row, with its ``broken_rules``, as quarantined.
+
+    The rules may also use the ``derived`` columns, which are computed once and not stored.
+    """
+    prepared = select_once(rows.withColumns(derived), "*")
+    verdicts = F.array(*(F.when(condition, name).otherwise("") for name, condition in rules.items()))
+    checked = prepared.select(*rows.columns, F.array_remove(verdicts, "").alias("broken_rules"))
+    is_sound = F.size("broken_rules") == 0
     accepted, quarantined, given = together(
         zone.spark,
         lambda: zone.replace(ACCEPTED, checked.where(is_sound).drop("broken_rules")),
@@ -55,10 +60,12 @@ def split_by_rules(rows: DataFrame, rules: Mapping[str, Column], zone: TableStor
         raise ReconciliationError(f"Of {given} rows, {accepted} were accepted and {quarantined} quarantined.")
 
 
+@job
 def validate_pay_records(spark: SparkSession, data_dir: str, *, checked_dir: str | None = None) -> DataFrame:
     """Pass the sound pay records, quarantine the rest, and list each rule that a record breaks."""
     zone = open_zone(spark, checked_dir)
-    split_by_rules(read_raw(spark, data_dir, "payroll"), pay_record_rules(), zone)
+    records = read_raw(spark, data_dir, "payroll")
+    split_by_rules(records, pay_record_rules(), zone, start_date=parse_date("agency_start_date"))
     return zone.read(QUARANTINED).select("record_id", F.explode("broken_rules").alias("rule"))
 
 
@@ -101,6 +108,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def profile_payroll_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every column that senders deliver."""
     return profile_columns(read_raw(spark, data_dir, "payroll").select(*PAY_RECORD_COLUMNS))
@@ -113,7 +121,7 @@ def later_copies(rows: DataFrame, compared: Sequence[str], row_id: str) -> DataF
     shuffled to find the few candidates, which are then compared in full.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*compared))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
     candidates = materialize(lookup(hashed, repeated, ["_hash"], "semi").drop("_hash"))
     candidates = candidates.withColumn("_content", F.struct(*compared))
     others = [name for name in rows.columns if name not in (row_id, *compared)]
@@ -122,6 +130,7 @@ def later_copies(rows: DataFrame, compared: Sequence[str], row_id: str) -> DataF
     return paired.where(F.col(row_id) != F.col("original")[row_id]).drop("_content")
 
 
+@job
 def duplicate_pay_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every further copy of a pay record, with its original and the pay that it adds to the totals."""
     return later_copies(read_raw(spark, data_dir, "payroll"), PAY_RECORD_COLUMNS, "record_id").select(
@@ -132,6 +141,7 @@ def duplicate_pay_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def salary_outliers(spark: SparkSession, data_dir: str, *, spreads: int = 5, min_peers: int = 5) -> DataFrame:
     """Pay rates more than ``spreads`` spreads from the median of their title, pay basis and year.
 
@@ -156,3 +166,27 @@ def salary_outliers(spark: SparkSession, data_dir: str, *, spreads: int = 5, min
             spread.cast("double"),
         )
     )
+
+
+@job
+def correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each agency delivers a year: the records it corrected or had forgotten, and the pay that moved.
+
+    All rows of one person, year and agency count as one record here, since a resend replaces them together.
+    """
+
+    def keyed(table: str) -> DataFrame:
+        return read_raw(spark, data_dir, table).where(has_record_key()).withColumn("employee_id", employee_id())
+
+    rows = [
+        keyed("payroll").select(*RECORD_KEY, pay().alias("old")),
+        keyed("payroll_resends").groupBy(*RECORD_KEY).agg(F.max_by(pay(), resend_rank()).alias("new")),
+    ]
+    records = stack(rows).groupBy(*RECORD_KEY).agg(F.sum("old").alias("old"), F.max("new").alias("new"))
+    return records.groupBy(*AGENCY_YEAR).agg(
+        F.count("old").alias("delivered"),
+        F.count_if(all_filled("old", "new")).alias("corrected"),
+        F.count_if(F.isnull("old")).alias("forgotten"),
+        ratio(F.count("new"), F.count("*")).alias("error_rate"),
+        total(F.col("new") - F.zeroifnull("old")).alias("pay_change"),
+    )

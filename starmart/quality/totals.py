@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
-from starmart.operators.compare import compare_copies, stack
+from starmart.jobs import job
+from starmart.operators.compare import ReconciliationError, compare_copies, stack
 from starmart.plans.payroll_star import PAYROLL_AGGREGATE
-from starmart.quality.records import ReconciliationError
 from starmart.schemas import FACT_COLUMNS, SUMMED_MEASURES
 from starmart.sources.literals import literal_table
 from starmart.sources.raw import read_raw
@@ -37,6 +37,7 @@ def reconcile(fact: DataFrame, aggregate: DataFrame) -> DataFrame:
     return literal_table(fact.sparkSession, measures, plan.schema.toNullable().toDDL())
 
 
+@job
 def reconcile_fact_to_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the aggregate, and explain the gap between its totals and the fact's."""
     fact = read_raw(spark, data_dir, "payroll").select(*FACT_COLUMNS)

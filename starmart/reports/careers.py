@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import ratio, total
+from starmart.functions.payroll import PERSON_YEAR
 from starmart.functions.text import clean_label
+from starmart.jobs import job
 from starmart.operators.graphs import page_rank, shortest_paths
 from starmart.operators.selection import lowest_per_key
 from starmart.operators.years import year_before
 from starmart.sources.raw import read_personal_records, read_raw
 
-PERSON_YEAR = ("employee_id", "fiscal_year")
-
 
 def main_record_rank() -> Column:
     """Lowest for a person's main record of a year: the highest regular pay, then the first delivered."""
@@ -30,6 +30,7 @@ def career_steps(spark: SparkSession, data_dir: str, *columns: Column | str) ->
     return steps.where(F.isnotnull("previous"))
 
 
+@job
 def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's pay rate against that of the year before, where both are on the same pay basis."""
     basis = clean_label("pay_basis").alias("pay_basis")
@@ -46,6 +47,7 @@ def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def agency_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the people whose main job moved from one agency to another, and their pay before and after."""
     return (
@@ -55,6 +57,7 @@ def agency_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def agency_attraction_rank(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:
     """Agencies scored by PageRank over staff transfers: high where people end up, even by way of others."""
     flows = (
@@ -67,6 +70,7 @@ def agency_attraction_rank(spark: SparkSession, data_dir: str, *, damping: float
     return ranked.toDF("agency_id", "transfers_in", "transfers_out", "score")
 
 
+@job
 def title_career_paths(spark: SparkSession, data_dir: str, *, min_people: int = 2) -> DataFrame:
     """Which titles lead to which, and in how few moves, counting moves that ``min_people`` have made."""
     steps = career_steps(spark, data_dir, "title_code").select(

@@ -6,15 +6,14 @@ Sketches have a fixed size and merge, so a task forwards one per group, however
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import whole_times
-from starmart.functions.payroll import pay
+from starmart.functions.payroll import AGENCY_YEAR, pay
 from starmart.functions.predicates import all_filled
-from starmart.operators.ordered import with_running_sum
+from starmart.jobs import job
+from starmart.operators.ordered import Ordering
 from starmart.schemas import TOTAL
 from starmart.sources.raw import read_personal_records, read_raw
 from starmart.sources.stores import open_zone
 
-AGENCY_YEAR = ("agency_id", "fiscal_year")
 HEADCOUNT_SKETCHES = "headcount_sketches"
 
 # Sketches of 2^14 entries have a standard error of 0.8%, so an error of 5% is six standard errors away.
@@ -25,6 +24,7 @@ PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 PERCENTILE_ACCURACY = 2000
 
 
+@job
 def approx_headcount(spark: SparkSession, data_dir: str, *, summary_dir: str | None = None) -> DataFrame:
     """Store a HyperLogLog sketch of each agency's people per year, and estimate headcounts from those."""
     sketches = (
@@ -44,6 +44,7 @@ def headcounts_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_pay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of pay per record for each year, by agency and, with a null agency, for all together."""
     records = read_raw(spark, data_dir, "payroll").where(all_filled(*AGENCY_YEAR))
@@ -57,6 +58,7 @@ def approx_pay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("fiscal_year", "agency_id", "records", *named)
 
 
+@job
 def approx_staff_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For any two years of an agency, about how many people it paid in both.
 
@@ -77,6 +79,7 @@ def approx_staff_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def monetary_unit_sample(
     spark: SparkSession, data_dir: str, *, start: int = 500_000, interval: int = 1_000_000
 ) -> DataFrame:
@@ -88,8 +91,8 @@ def monetary_unit_sample(
     if not 0 < start <= interval:
         raise ValueError("The start must be above 0 and within the first interval.")
     records = read_raw(spark, data_dir, "payroll").select("record_id", pay())
-    laid_out = with_running_sum(records, [], ["record_id"], F.abs("pay"), "running_total")
+    laid_out = Ordering.of(records, [], ["record_id"]).with_running_sum(records, F.abs("pay"), "running_total")
     after = F.col("running_total").cast(TOTAL)
     before = after - F.abs("pay")
-    hits = whole_times(after + (interval - start), interval) - whole_times(before + (interval - start), interval)
-    return laid_out.select("record_id", "pay", after, hits.alias("hits")).where(F.col("hits") > 0)
+    hits = F.floor((after - start) / interval) - F.floor((before - start) / interval)
+    return laid_out.select("record_id", "pay", after, hits.cast("bigint").alias("hits")).where(F.col("hits") > 0)

@@ -1,41 +1,51 @@
 """What titles and people are paid, and how that is spread."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import ratio, total, whole_times
+from starmart.concurrency import together
+from starmart.functions.aggregates import ratio, total
 from starmart.functions.dates import fiscal_year_of, parse_date
-from starmart.functions.payroll import pay
-from starmart.operators.distribution import distribution, exact_quantiles
+from starmart.functions.payroll import PERSON_YEAR, pay
+from starmart.jobs import job
 from starmart.operators.joins import lookup
+from starmart.operators.ordered import Ordering
+from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.selection import top_per_group
 from starmart.plans.names import with_employee_name
 from starmart.schemas import AMOUNT
 from starmart.scratch import materialize
 from starmart.sources.raw import PEER_GROUP, read_keyed, read_personal_records, read_rated_records, read_raw
 
-AGENCY_YEAR = ("fiscal_year", "agency_id")
+YEAR_AND_AGENCY = ("fiscal_year", "agency_id")
 
 
+@job
 def top_earners(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The best-paid people of each agency and year, named from the staff list where it knows them."""
-    totals = _pay_per_person(spark, data_dir, *AGENCY_YEAR)
-    top = materialize(top_per_group(totals, AGENCY_YEAR, [F.desc("pay"), F.asc("employee_id")], count))
+    totals = _pay_per_person(spark, data_dir, *YEAR_AND_AGENCY)
+    top = materialize(top_per_group(totals, YEAR_AND_AGENCY, [F.desc("pay"), F.asc("employee_id")], count))
     # Only the entries of these few people are needed, so the staff list is filtered before it is grouped.
-    entries = lookup(read_keyed(spark, data_dir, "employee_master"), top.select("employee_id"), ["employee_id"], "semi")
+    staff_list = read_keyed(spark, data_dir, "employee_master")
+    entries = lookup(staff_list, top.select("employee_id"), ["employee_id"], "semi")
     return with_employee_name(top, entries).select(
-        *AGENCY_YEAR, "position", "employee_id", "pay", "last_name", "first_name"
+        *YEAR_AND_AGENCY, "position", "employee_id", "pay", "last_name", "first_name"
     )
 
 
+@job
 def salary_bands_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and exact quartiles of the pay rate per year and title, with each pay basis kept apart."""
-    points = {"min_rate": "0", "lower_quartile": "0.25", "median_rate": "0.5", "upper_quartile": "0.75", "max_rate": "1"}
+    quartiles = {"lower_quartile": "0.25", "median_rate": "0.5", "upper_quartile": "0.75"}
+    points = {"min_rate": "0", **quartiles, "max_rate": "1"}
     bands = exact_quantiles(read_rated_records(spark, data_dir, *PEER_GROUP), PEER_GROUP, "base_salary", points)
-    rates = (F.col(name).cast(AMOUNT if name in ("min_rate", "max_rate") else "double") for name in points)
+    rates = (F.col(name).cast("double" if name in quartiles else AMOUNT) for name in points)
     return bands.select(*PEER_GROUP, F.col("group_size").alias("records"), *rates)
 
 
+@job
 def title_pay_across_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's mean rate for a title, against the mean over all other agencies' records."""
     agencies = (
@@ -61,37 +71,33 @@ def title_pay_across_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def pay_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unequally each agency's yearly pay is spread: the Gini index and the share of the top tenth."""
-    totals = _pay_per_person(spark, data_dir, *AGENCY_YEAR).where(F.col("pay") > 0)
-    amount, holders, below, people = (F.col(name) for name in ("pay", "holders", "below", "group_size"))
-    above = people - below - holders
+    amount, place, people = F.col("pay"), F.col("place"), F.col("people")
+    totals = _pay_per_person(spark, data_dir, *YEAR_AND_AGENCY).where(amount > 0)
+    totals, ordering = _best_paid_first(totals, YEAR_AND_AGENCY, "employee_id")
     # Over all pairs, an amount is added once for each lower one and taken away once for each higher one.
-    differences = F.sum(amount * holders * (below - above))
-    in_top_tenth = F.greatest(F.lit(0), F.least(holders, whole_times(people + 9, 10) - above))
-    whole = F.sum(amount * holders)
+    differences = F.sum(amount * (people + 1 - 2 * place))
     return (
-        distribution(totals, AGENCY_YEAR, "pay")
-        .groupBy(*AGENCY_YEAR)
+        ordering.with_row_number(totals, "place")
+        .groupBy(*YEAR_AND_AGENCY, "people")
         .agg(
-            F.sum(holders).alias("people"),
-            (ratio(differences, whole) / F.sum(holders)).alias("gini"),
-            ratio(F.sum(amount * in_top_tenth), whole).alias("top_tenth_share"),
+            (ratio(differences, F.sum(amount)) / people).alias("gini"),
+            ratio(F.sum(F.when(10 * (place - 1) < people, amount)), F.sum(amount)).alias("top_tenth_share"),
         )
     )
 
 
+@job
 def pay_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's exact rank and percentile by yearly pay over all agencies. Equal pay ranks equally."""
-    totals = materialize(_pay_per_person(spark, data_dir, "fiscal_year"))
-    at_most, people = F.col("below") + F.col("holders"), F.col("group_size")
-    ranks = distribution(totals, ["fiscal_year"], "pay").select(
-        "fiscal_year", "pay", (people - at_most + 1).alias("pay_rank"), ratio(at_most, people).alias("percentile")
-    )
-    ranked = lookup(totals, ranks, ["fiscal_year", "pay"], "inner")
-    return ranked.select("employee_id", "fiscal_year", "pay", "pay_rank", "percentile")
+    totals, ordering = _best_paid_first(_pay_per_person(spark, data_dir, "fiscal_year"), ["fiscal_year"])
+    percentile = ratio(F.col("people") - F.col("pay_rank") + 1, F.col("people")).alias("percentile")
+    return ordering.with_rank(totals, "pay_rank").select(*PERSON_YEAR, "pay", "pay_rank", percentile)
 
 
+@job
 def pay_by_tenure(spark: SparkSession, data_dir: str, *, band_years: int = 5) -> DataFrame:
     """Pay and overtime per agency by whole years of service at the year's end, in bands.
 
@@ -112,3 +118,14 @@ def pay_by_tenure(spark: SparkSession, data_dir: str, *, band_years: int = 5) ->
 def _pay_per_person(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     records = read_personal_records(spark, data_dir, *keys)
     return records.groupBy(*keys, "employee_id").agg(total("pay").alias("pay"))
+
+
+def _best_paid_first(totals: DataFrame, keys: Sequence[str], *tie_breaks: str) -> tuple[DataFrame, Ordering]:
+    """The totals with the number of ``people`` in their group, and their ordering by falling pay."""
+    totals = materialize(totals).withColumn("minus_pay", -F.col("pay"))
+    sizes, ordering = together(
+        totals.sparkSession,
+        lambda: materialize(totals.groupBy(*keys).agg(F.count("*").alias("people"))),
+        lambda: Ordering.of(totals, keys, ["minus_pay", *tie_breaks]),
+    )
+    return lookup(totals, sizes, keys, "inner"), ordering

@@ -14,6 +14,7 @@ from starmart.functions.aggregates import ratio, total
 from starmart.functions.payroll import pay, person_id
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import clean_label
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.years import year_after, year_before, year_by_year
 from starmart.plans.names import with_agency_name, with_title_description
@@ -25,6 +26,7 @@ from starmart.sources.raw import read_raw
 BUDGET_LINE = ("fiscal_year", "agency_id", "title_code")
 
 
+@job
 def pay_by_agency_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay and overtime per agency and title over all years, with each title's share of its agency's pay."""
     sums = PAYROLL_AGGREGATE.of(read_raw(spark, data_dir, "payroll"), F.count("*").alias("records"))
@@ -36,6 +38,7 @@ def pay_by_agency_title(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and exact headcount overall (level 0), by year (1), by agency too (2) and by title too (3).
 
@@ -58,6 +61,7 @@ def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.where((F.col("records") > 0) | (F.col("level") == 0))
 
 
+@job
 def agency_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's yearly spend, with its growth, its share of the year's total and its running total."""
     years = _spend_by(spark, data_dir, "agency_id", "fiscal_year").withColumns(
@@ -78,6 +82,7 @@ def agency_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def borough_spend_by_year(
     spark: SparkSession, data_dir: str, *, years: Sequence[int] = range(2015, 2025)
 ) -> DataFrame:
@@ -92,6 +97,7 @@ def borough_spend_by_year(
     )
 
 
+@job
 def overtime_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where overtime is worked, what an hour of it costs and how it weighs against regular pay.
 
@@ -116,6 +122,7 @@ def overtime_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def costliest_titles(spark: SparkSession, data_dir: str, *, share: Decimal = Decimal("0.8")) -> DataFrame:
     """The fewest titles that make up ``share`` of an agency's yearly spend, the costliest first."""
     titles = _spend_by(spark, data_dir, *BUDGET_LINE).where(F.col("pay") > 0)
@@ -135,6 +142,7 @@ def costliest_titles(spark: SparkSession, data_dir: str, *, share: Decimal = Dec
     )
 
 
+@job
 def spend_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's change in spend from the year before, split by who caused it.
 

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import ratio, total
-from starmart.functions.payroll import is_active
+from starmart.functions.payroll import AGENCY_YEAR, FULL_TIME_HOURS, hours_per_rate, is_active, pay
+from starmart.functions.predicates import all_filled
+from starmart.functions.text import clean_label
+from starmart.jobs import job
 from starmart.operators.years import unbroken_runs, year_after, year_before
 from starmart.plans.payroll_star import earliest_start_date
 from starmart.sources.raw import read_personal_records, read_raw
@@ -15,6 +18,7 @@ from starmart.sources.raw import read_personal_records, read_raw
 POST = ("employee_id", "agency_id")
 
 
+@job
 def headcount_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's year-end staff, how many of them are new and how many are gone a year later.
 
@@ -44,6 +48,34 @@ def headcount_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def full_time_equivalents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's yearly work in full-time years, what one of those cost, and the mean rate for one.
+
+    The aggregate adds up yearly, daily and hourly rates as they are. Here each rate is first turned into
+    that for a full-time year and then weighed by its hours, so that agencies can be compared.
+    """
+    hours, rate = F.col("regular_hours"), F.col("base_salary")
+    yearly_rate = F.when((hours > 0) & (rate > 0), rate.cast("double") * FULL_TIME_HOURS / hours_per_rate())
+    years = total(hours).cast("double") / FULL_TIME_HOURS
+    rated_hours = F.sum(F.when(F.isnotnull("yearly_rate"), hours))
+    return (
+        read_raw(spark, data_dir, "payroll")
+        .where(all_filled(*AGENCY_YEAR))
+        .withColumn("pay_basis", clean_label("pay_basis"))
+        .withColumn("yearly_rate", yearly_rate)
+        .groupBy(*AGENCY_YEAR)
+        .agg(
+            F.count("*").alias("records"),
+            total(pay()).alias("pay"),
+            years.alias("full_time_years"),
+            F.when(years > 0, ratio(total(pay()), years)).alias("pay_per_full_time_year"),
+            ratio(F.sum(F.col("yearly_rate") * hours), rated_hours).alias("mean_yearly_rate"),
+        )
+    )
+
+
+@job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each calendar year's hires that holds a job at the end of each later fiscal year."""
     persons = (
@@ -67,6 +99,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's unbroken runs of years at an agency. ``gap_years`` is set where they were rehired."""
     records = read_personal_records(spark, data_dir, "agency_id", "fiscal_year")
@@ -76,6 +109,7 @@ def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells.withColumn("gap_years", (F.col("first_year").cast("bigint") - previous_end - 1).try_cast("int"))
 
 
+@job
 def multi_agency_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who hold jobs at several agencies at the same year's end, with their hours and pay there."""
     active = read_personal_records(spark, data_dir, "agency_id", "fiscal_year").where(is_active())
@@ -89,6 +123,7 @@ def multi_agency_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     return person_years.where(F.col("agencies") > 1)
 
 
+@job
 def overtime_streaks(
     spark: SparkSession, data_dir: str, *, heavy_share: Decimal = Decimal("0.25"), min_years: int = 3
 ) -> DataFrame:

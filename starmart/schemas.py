@@ -65,7 +65,8 @@ def schema_of(*source_names: str, **other_columns: DataType) -> StructType:
 
 
 PAY_RECORD_COLUMNS = tuple(column.name for column in SOURCE_COLUMNS)
-EMPLOYEE_COLUMNS = ("employee_id", "last_name", "first_name")
+NAMES = ("last_name", "first_name")
+EMPLOYEE_COLUMNS = ("employee_id", *NAMES)
 AGENCY_COLUMNS = ("agency_id", "agency_name")
 TITLE_COLUMNS = ("title_code", "title_description")
 

@@ -80,15 +80,18 @@ csv_files AS (
                 WHEN folder <> 'csv_lines' AND starts_with(file_name, 'raw_TitleMaster') THEN 'title' END AS uploaded
     FROM archived_lines WHERE is_header
 ),
+null_tokens AS (
+    SELECT ['', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'nan', 'NaN', '-nan', '-NaN', '<NA>',
+            '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'] AS tokens
+),
 split_lines AS (
-    SELECT *,
-           [CASE WHEN cell NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'nan', 'NaN', '-nan', '-NaN', '<NA>',
-                                   '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN cell END
+    SELECT archived_lines.*,
+           [if(list_contains(tokens, cell), NULL, cell)
             FOR cell IN [if(text[1] = '"', replace(text[2:-2], '""', '"'), text)
                          FOR text IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]] AS cells,
            CASE WHEN NOT regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN 'broken_quotes'
                 WHEN len(cells) > len(headers) THEN 'too_many_cells' END AS shape_fault
-    FROM archived_lines WHERE NOT is_header AND line_text <> ''
+    FROM archived_lines, null_tokens WHERE NOT is_header AND line_text <> ''
 ),
 csv_cells AS (
     SELECT folder, file_name, line_no, place, headers[place] AS header, cells[place] AS cell,

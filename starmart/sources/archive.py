@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import for_each
-from starmart.functions.aggregates import whole_times
 from starmart.scratch import scratch_folder
 from starmart.session import shuffle_partitions
 from starmart.sources.filesystem import Location
@@ -27,7 +26,7 @@ def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_P
     """
     spark = lines.sparkSession
     target = Location(spark.sparkContext, folder)
-    piece = F.concat_ws("/", "file_name", whole_times(F.col("line_no") - 1, lines_per_piece))
+    piece = F.concat_ws("/", "file_name", F.floor((F.col("line_no") - 1) / lines_per_piece))
     in_order = (
         lines.withColumn("piece", piece)
         .repartition(shuffle_partitions(spark), "piece")

@@ -3,31 +3,44 @@
 Spark's CSV reader takes one schema for all files and fills it by position, so it would silently
 swap the columns of a reordered file, and it repairs broken quoting instead of reporting it. Here
 each line is joined to its file's header and split with Spark's text functions. The plan is the
-same for any number of files and headers.
+same for any number of files and headers, and the lines are not shuffled.
 
 The format: the first line is the header, and of a repeated name the first counts. Every later
 non-empty line is one record. A cell is either free of commas and quotes or wholly quoted, with
 inner quotes doubled. Cells missing at the end of a line are null, as are null tokens.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType
+from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
-from starmart.operators.evaluation import with_columns_once
+from starmart.operators.compare import stack
+from starmart.operators.evaluation import select_once
 from starmart.operators.joins import lookup
 from starmart.schemas import SOURCE_COLUMNS, SourceColumn
+from starmart.scratch import materialize
 from starmart.sources.csv_tables import null_if_token
-from starmart.sources.text_files import SPLIT, index_splits
+from starmart.sources.text_files import SPLIT, index_splits, with_ticks
 
 FILE = ("source", "file_name")
+_FILE_COLUMNS = (*FILE, "header_names", "data_lines")
+_LINE_COLUMNS = (*FILE, "line_no", "line_text", "header_names", "indexes", "present")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-_CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WELL_QUOTED_LINE = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
+# The list of files or splits is broadcast up to this stored size, which is that for about 100 TB of text.
+MAX_INDEX_BYTES = 32 * 2**20
+
+# Atomic groups and possessive loops keep matching linear and off the stack, however long a cell is.
+_PLAIN_TEXT = r'(?>[^",]*)'
+_QUOTED_TEXT = r'(?>[^"]*(?:""[^"]*)*+)'
+_CELL = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_WELL_QUOTED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
+# The second group is the cell without its outer quotes.
+_CELL_AND_COMMA = rf'("?+)((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})\1,'
 
 _NUMERIC_COLUMNS = tuple(column for column in SOURCE_COLUMNS if isinstance(column.type, NumericType))
 
@@ -36,56 +49,68 @@ _NUMERIC_COLUMNS = tuple(column for column in SOURCE_COLUMNS if isinstance(colum
 class CsvFiles:
     """A set of CSV files. ``source`` tells apart files of different folders or datasets."""
 
-    # One row per file, header-only files too: source, file_name and header_names.
+    # One row per file, header-only files too.
     files: DataFrame
-    # One row per non-empty line after a header: also line_no, line_text and the header's layout.
+    # One row per non-empty line after a header.
     lines: DataFrame
 
     @classmethod
-    def from_archive(cls, lines: DataFrame) -> "CsvFiles":
+    def from_archive(cls, lines: DataFrame) -> Self:
         """The files of a line archive, read where they are. Stacked archives need a ``source`` column."""
-        if "source" not in lines.columns:
-            lines = lines.withColumn("source", F.lit("archive"))
-        files = (
-            lines.groupBy(*FILE)
-            .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("first_line"))
-            .transform(_with_layout)
-        )
-        data = lookup(lines.where(F.col("line_text") != ""), files, FILE, "inner")
-        return cls(files.select(*FILE, "header_names"), data.where(F.col("line_no") > F.col("header_no")))
+        lines = _with_source(lines)
+        files = materialize(archived_files(lines))
+        data = _attach(lines, files, FILE).where(F.col("line_no") > F.col("header_no"))
+        return cls(files.select(*_FILE_COLUMNS), data.select(*_LINE_COLUMNS))
 
     @classmethod
-    def from_scan(cls, scan: DataFrame) -> "CsvFiles":
-        """The files that ``scan_lines`` found. Their lines also have ``sequence`` and ``received_at``."""
-        lines, splits = index_splits(scan)
-        splits = _with_layout(splits)
-        data = lookup(lines.where(F.col("line_text") != ""), splits, SPLIT, "inner").withColumns(
-            {"line_no": F.col("tick") + F.col("line_no_base"), "sequence": F.col("tick") + F.col("sequence_base")}
+    def from_scans(cls, scans: Iterable[DataFrame]) -> Self:
+        """The files that ``scan_lines`` found. Their lines also have ``sequence`` and ``received_at``.
+
+        The files are read now, and again whenever the lines are. Do both within ``stable_splits``.
+        """
+        lines = stack(map(with_ticks, scans))
+        splits = materialize(_with_layout(index_splits(lines)))
+        tick = F.col("tick")
+        numbered = _attach(lines, splits, SPLIT).withColumns(
+            {"line_no": tick + F.col("line_no_base"), "sequence": tick + F.col("sequence_base")}
         )
-        return cls(splits.select(*FILE, "header_names").distinct(), data.where(F.col("line_no") > 1))
+        data = numbered.where(F.col("line_no") > 1).select(*_LINE_COLUMNS, "sequence", "received_at")
+        return cls(splits.where("opens_file").select(*_FILE_COLUMNS), data)
 
-    def cells(self) -> DataFrame:
-        """The lines with their unquoted ``cells`` and, if they do not fit the header, a ``shape_fault``."""
+    def of_source(self, source: str) -> Self:
+        """Only the files of one source. The others are not read."""
+        is_own = F.col("source") == source
+        return replace(self, files=self.files.where(is_own), lines=self.lines.where(is_own))
+
+    def split(self) -> DataFrame:
+        """The lines with their raw ``cells`` and, if they do not fit the header, a ``shape_fault``."""
         line = F.col("line_text")
-        quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-        texts = F.when(~line.contains('"'), F.split(line, ",")).when(
-            line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_cells, _unquote)
-        )
-        fault = F.when(F.col("cells").isNull(), "broken_quotes").when(
-            F.size("cells") > F.size("header_names"), "too_many_cells"
-        )
-        return with_columns_once(self.lines, cells=F.transform(texts, null_if_token)).withColumn("shape_fault", fault)
+        quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 2)
+        cells = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), quoted_cells)
+        too_many = F.size("cells") > F.size("header_names")
+        fault = F.when(F.isnull("cells"), "broken_quotes").when(too_many, "too_many_cells")
+        return select_once(self.lines, "*", cells.alias("cells")).withColumn("shape_fault", fault)
 
     def checked(self) -> DataFrame:
-        """The lines with their numbers read, and with the ``reason`` and ``bad_column`` of bad ones."""
-        numbers = {column.name: _exact_number(column) for column in _NUMERIC_COLUMNS}
-        unreadable = (
-            F.when(F.col(column.name).isNull() & _cell(column).isNotNull(), _index(column))
-            for column in _NUMERIC_COLUMNS
+        """The split lines with the ``reason`` of each bad one, and for a bad number its ``bad_column``."""
+        return (
+            self.split()
+            .transform(select_once, "*", *(_cell(column).alias(column.name) for column in _NUMERIC_COLUMNS))
+            .transform(select_once, "*", _leftmost_bad_number().alias("bad_column"))
+            .withColumn("reason", F.coalesce("shape_fault", F.when(F.isnotnull("bad_column"), "bad_number")))
+        )
+
+
+def archived_files(lines: DataFrame) -> DataFrame:
+    """One row per file of a line archive, with its ``header_names`` and its number of ``data_lines``."""
+    files = _with_source(lines).groupBy(*FILE)
+    return _with_layout(
+        files.agg(
+            F.min("line_no").alias("header_no"),
+            F.min_by("line_text", "line_no").alias("first_line"),
+            F.count_if(F.col("line_text") != "").alias("filled_lines"),
         )
-        bad_column = F.when(F.col("shape_fault").isNull(), F.get("header_names", F.least(*unreadable)))
-        reason = F.coalesce("shape_fault", F.when(F.col("bad_column").isNotNull(), "bad_number"))
-        return with_columns_once(self.cells(), **numbers).withColumn("bad_column", bad_column).withColumn("reason", reason)
+    )
 
 
 def good_records(checked: DataFrame, declared: Sequence[str], *origin: Column | str) -> DataFrame:
@@ -95,51 +120,86 @@ def good_records(checked: DataFrame, declared: Sequence[str], *origin: Column |
     """
     by_name = {column.name: column for column in SOURCE_COLUMNS}
     columns = [by_name[name] for name in declared]
-    values = (F.col(c.name) if c in _NUMERIC_COLUMNS else _cell(c).alias(c.name) for c in columns)
-    return checked.where(F.col("reason").isNull()).select(*origin, *values, _extras(columns).alias("extra_columns"))
+    texts = (c.name if c in _NUMERIC_COLUMNS else _cell(c).alias(c.name) for c in columns)
+    declared_bits = sum(2 ** SOURCE_COLUMNS.index(column) for column in columns)
+    has_extras = F.size("header_names") > F.bit_count(F.col("present").bitwiseAND(declared_bits))
+    whole_line = F.when(has_extras, F.struct("header_names", "cells")).alias("whole_line")
+    other_names = F.array_except("header_names", F.lit([column.header for column in columns]))
+    return (
+        checked.where(F.isnull("reason"))
+        .transform(select_once, F.struct(*origin, whole_line).alias("line"), *texts)
+        .transform(select_once, "line", *map(_typed, columns))
+        .select("line.*", *declared, "line.whole_line.*")
+        .withColumn("extra_columns", F.map_from_arrays(other_names, F.transform(other_names, text_under)))
+        .drop("whole_line", "header_names", "cells")
+    )
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, with their origin and the first reason that applies."""
-    return checked.where(F.col("reason").isNotNull()).select(*FILE, "line_no", "line_text", "reason", "bad_column")
+    return checked.where(F.isnotnull("reason")).select(*FILE, "line_no", "line_text", "reason", "bad_column")
+
+
+def text_under(header: Column | str) -> Column:
+    """A split line's text under any header name; null if the file lacks the name or the cell a value."""
+    return _unquoted(null_if_token(F.get("cells", _index_of_header(header))))
+
+
+def _with_source(lines: DataFrame) -> DataFrame:
+    return lines if "source" in lines.columns else lines.withColumn("source", F.lit("archive"))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Work out once per file, rather than once per line, where each known column lies."""
+    """Work out once per file where each source column lies (``indexes``) and, as one bit each, if it is ``present``."""
     known_headers = F.lit([column.header for column in SOURCE_COLUMNS])
-    named = files.withColumn("header_names", F.split("first_line", ",")).drop("first_line")
-    return named.withColumn("indexes", F.transform(known_headers, _index_of_header))
+    bits = F.aggregate(F.reverse("indexes"), F.lit(0), lambda higher, index: 2 * higher + (index >= 0).cast("int"))
+    return (
+        files.withColumn("header_names", F.split("first_line", ","))
+        .withColumn("indexes", F.transform(known_headers, _index_of_header))
+        .withColumn("present", bits)
+        .withColumn("data_lines", F.col("filled_lines") - (F.col("first_line") != "").cast("int"))
+        .drop("first_line", "filled_lines")
+    )
 
 
-def _index_of_header(header: Column) -> Column:
-    return (F.nullif(F.array_position("header_names", header), F.lit(0)) - 1).cast("int")
+def _attach(lines: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(lines.where(F.col("line_text") != ""), index, keys, "inner", broadcast_up_to=MAX_INDEX_BYTES)
+
+
+def _index_of_header(header: Column | str) -> Column:
+    """The place of a name in the header, from 0; -1 if it is not there, at which no cell is found."""
+    return (F.array_position("header_names", header) - 1).cast("int")
 
 
 def _index(column: SourceColumn) -> Column:
-    return F.col("indexes")[SOURCE_COLUMNS.index(column)]
+    return F.get("indexes", SOURCE_COLUMNS.index(column))
 
 
+@cache
 def _cell(column: SourceColumn) -> Column:
-    return F.get("cells", _index(column))
+    return null_if_token(F.get("cells", _index(column)))
+
+
+def _unquoted(cell: Column) -> Column:
+    return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
-def _unquote(cell: Column) -> Column:
-    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+def _typed(column: SourceColumn) -> Column:
+    """The value of a cell that has been picked out under its column's name."""
+    cell = F.substring_index(column.name, ".", 1) if isinstance(column.type, IntegralType) else F.col(column.name)
+    return (cell.try_cast(column.type) if column in _NUMERIC_COLUMNS else _unquoted(cell)).alias(column.name)
 
 
-def _exact_number(column: SourceColumn) -> Column:
-    """The cell's value if it is a plain number that the column's type holds without rounding."""
-    cell = _cell(column)
+def _is_exact_number(column: SourceColumn) -> Column:
+    """Whether the text is a plain number that the column's type holds without rounding; null for no text."""
+    text = F.col(column.name)
     if isinstance(column.type, DecimalType):
-        fraction, digits = rf"\d{{1,{column.type.scale}}}+0*+", cell
-    else:
-        fraction, digits = "0++", F.substring_index(cell, ".", 1)
-    return F.when(cell.rlike(rf"\A-?\d++(?:\.{fraction})?\z"), digits.try_cast(column.type))
+        whole_digits, decimals = column.type.precision - column.type.scale, column.type.scale
+        return text.rlike(rf"\A-?0*\d{{1,{whole_digits}}}(?:\.\d{{1,{decimals}}}0*)?\z")
+    return text.rlike(r"\A-?\d+(?:\.0+)?\z") & (text.isNull() | _typed(column).isNotNull())
 
 
-def _extras(declared: Sequence[SourceColumn]) -> Column:
-    names = F.array_except("header_names", F.lit([column.header for column in declared]))
-    texts = F.transform(names, lambda name: F.get("cells", _index_of_header(name)))
-    present = sum(_index(column).isNotNull().cast("int") for column in declared)
-    return F.when(F.size("header_names") > present, F.map_from_arrays(names, texts))
+@cache
+def _leftmost_bad_number() -> Column:
+    index = F.least(*(F.when(~_is_exact_number(column), _index(column)) for column in _NUMERIC_COLUMNS))
+    return F.when(F.isnull("shape_fault"), F.get("header_names", index))

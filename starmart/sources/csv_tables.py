@@ -4,6 +4,8 @@ Files from outside, whose headers differ and whose lines may be broken, are read
 :mod:`starmart.sources.csv_lines` instead.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
@@ -40,9 +42,14 @@ WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 READ_OPTIONS = _DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 
+def is_null_token(cell: Column) -> Column:
+    """Whether a cell is empty or a null token."""
+    return cell.isin(_null_tokens())
+
+
 def null_if_token(cell: Column) -> Column:
     """The cell's text, or null if it is empty or a null token."""
-    return F.when(~cell.isin(*NULL_TOKENS), cell)
+    return F.when(~is_null_token(cell), cell)
 
 
 def as_cells(rows: DataFrame) -> DataFrame:
@@ -61,3 +68,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def quoted(name: str) -> str:
     """A column name in a form that Spark takes literally, whatever characters a header put in it."""
     return "`" + name.replace("`", "``") + "`"
+
+
+@cache
+def _null_tokens() -> list[Column]:
+    return [F.lit(token) for token in NULL_TOKENS]

@@ -25,9 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme and host."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
+    def uri_path(self) -> str:
+        """The path from the root of its file system as a URI spells it, without scheme and host."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().getRawPath()
 
     def names(self) -> list[str]:
         """The names directly inside this folder; none if there is no such folder."""

@@ -31,6 +31,9 @@ class MergeTable:
     name: str
     schema: StructType
     partition: str | None = None
+    # Whether an update shuffles its rows by partition to get few files. A table can do without if it has
+    # few partitions and its updates leave most rows where they are.
+    regroup: bool = True
 
     def __post_init__(self) -> None:
         if self.zone.format != "parquet":
@@ -57,13 +60,17 @@ class MergeTable:
         """Replace the partitions that ``changes`` has rows in by ``merge`` of their stored rows.
 
         ``changes`` is evaluated here and usually again by ``merge``, so write out a costly one first.
-        A partition for which ``merge`` gives no row stays as it was.
+        A partition for which ``merge`` gives no row stays as it was. After a stop the same update is
+        made again, so merging the same changes twice must do no harm.
         """
         self.recover()
         merged = merge(self.touched_by(changes))
-        if self.partition is not None:
-            # Gathers each partition's rows into few files, and splits a large partition among tasks.
+        if self.partition is not None and self.regroup:
+            # Unlike a repartition, this shares a large partition among many tasks.
             merged = merged.hint("rebalance", self.partition)
+        if not self._table.exists():
+            self._write(merged, self._table, "static")
+            return
         self._write(merged, self._pending, "static")
         (self._pending / "_WRITTEN").write_text("")
         self.recover()

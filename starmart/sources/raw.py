@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.payroll import employee_id, pay, person_id
+from starmart.functions.payroll import employee_id, names_a_person, pay
 from starmart.functions.predicates import all_filled
-from starmart.functions.text import clean_label
+from starmart.functions.text import strip
 from starmart.schemas import RAW_TABLES
 from starmart.sources.stores import FolderStore
 
@@ -25,11 +25,11 @@ def read_keyed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_personal_records(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
     """The pay records that name a person and have the ``required`` columns filled, with their ``pay``."""
-    records = read_raw(spark, data_dir, "payroll").withColumns({"employee_id": person_id(), "pay": pay()})
-    return records.where(all_filled("employee_id", *required))
+    records = read_raw(spark, data_dir, "payroll").where(all_filled(*required) & names_a_person())
+    return records.withColumns({"employee_id": strip("employee_id"), "pay": pay()})
 
 
 def read_rated_records(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
     """The pay records with a rate above 0, a cleaned ``pay_basis`` and the ``required`` columns filled."""
-    records = read_raw(spark, data_dir, "payroll").withColumn("pay_basis", clean_label("pay_basis"))
-    return records.where((F.col("base_salary") > 0) & all_filled("pay_basis", *required))
+    records = read_raw(spark, data_dir, "payroll").withColumn("pay_basis", F.upper(strip("pay_basis")))
+    return records.where(all_filled(*required) & (F.col("base_salary") > 0) & (F.col("pay_basis") != ""))

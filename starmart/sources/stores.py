@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StringType, StructType
+from pyspark.sql.types import LongType, NullType, StringType, StructField, StructType
 
 from starmart.scratch import scratch_folder
 from starmart.sources import csv_tables
@@ -45,6 +45,11 @@ def conform(rows: DataFrame, schema: StructType, table: str = "The table") -> Da
     return rows.select(*(conversions[n].alias(n) if n in conversions else n for n in schema.names))
 
 
+def with_batch_id(schema: StructType) -> StructType:
+    """The columns of a table that holds rows of ``schema`` in batches."""
+    return StructType([*schema, StructField(BATCH_ID, LongType())])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema)).limit(0)
@@ -227,12 +232,15 @@ class ConnectorStore(TableStore):
     """Tables of an outside database, reached through ``jdbc`` or any other Spark data source.
 
     ``options`` hold the connection settings and any tuning, such as ``batchsize`` and
-    ``numPartitions``. A table's name is put into ``table_template`` and passed as ``table_option``.
+    ``numPartitions``. ``table_options`` add those that differ by table, such as the ``partitionColumn``
+    without which JDBC reads a table in one task. A table's name is put into ``table_template`` and
+    passed as ``table_option``.
     """
 
     spark: SparkSession = field(repr=False)
     format: str
     options: Mapping[str, str] = field(repr=False)
+    table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
     table_template: str = "{table}"
     table_option: str = "dbtable"
     # Connectors have no common way to ask for a table, so absence is told from the error's text.
@@ -272,7 +280,8 @@ class ConnectorStore(TableStore):
         batch.write.save(format=self.format, mode="append", **self._options(table))
 
     def _options(self, table: str) -> dict[str, str]:
-        return {**self.options, self.table_option: self.table_template.format(table=table)}
+        name = self.table_template.format(table=table)
+        return {**self.options, **self.table_options.get(table, {}), self.table_option: name}
 
 
 def open_zone(spark: SparkSession, folder: str | None, format: str = "parquet") -> FolderStore:

@@ -1,34 +1,40 @@
 """Reading folders of text files so that every line knows its file and its place in it.
 
 Files are read in splits like any other Spark input, so a large file is shared among many tasks.
+A first pass counts the lines of each split, which lets later passes number lines without a shuffle.
+
 A file may also come in pieces: ``NAME`` is then continued by ``NAME.piece-1``, ``NAME.piece-2``
 and so on. As everywhere in Spark, names that begin with a dot or an underscore are passed over.
 """
 
 import re
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from starmart.scratch import materialize
+from starmart.session import default_settings
 from starmart.sources.filesystem import Location
 
 PIECE_MARK = ".piece-"
 _PIECE_SUFFIX = re.escape(PIECE_MARK) + r"(\d{1,18})\z"
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
 # What identifies one task's share of a file.
 SPLIT = ("source", "file_uri", "split_start")
 
+# The lower 33 bits of monotonically_increasing_id count the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
+
 
 def name_matches(file_name: Column, pattern: str) -> Column:
     """Whether a whole relative path fits a case-sensitive pattern.
 
     ``*`` stands for any text without a slash and ``**`` for any text, so ``name**`` is a prefix.
     """
-    wildcards = {"**": ".*", "*": "[^/]*"}
-    parts = (wildcards.get(part, re.escape(part)) for part in re.split(r"(\*\*?)", pattern))
-    return file_name.rlike(rf"(?s)\A{''.join(parts)}\z")
+    # The first test is implied by the second, but can be pushed down into a file scan.
+    return file_name.startswith(pattern.partition("*")[0]) & file_name.rlike(rf"(?s)\A{_as_regex(pattern)}\z")
 
 
 def scan_lines(
@@ -36,72 +42,93 @@ def scan_lines(
 ) -> DataFrame:
     """The lines of the files under ``folder`` that fit ``pattern``, labelled as ``source``.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. Pass the result to :func:`index_splits`.
+    ``reader`` is ``spark.read`` or ``spark.readStream``. Files that do not fit are never opened.
     """
-    root_length = len(Location(spark.sparkContext, folder).absolute_path().rstrip("/"))
-    text = reader.option("recursiveFileLookup", "true").text(folder)
-    file_name = _whole_name(_relative_path(F.col("_metadata.file_path"), F.lit(root_length)))
-    return text.where(name_matches(file_name, pattern)).select(
-        F.lit(source).alias("source"),
-        F.lit(root_length).alias("root_length"),
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("line_text"),
+    location = Location(spark.sparkContext, folder)
+    root = location.uri_path().rstrip("/") + "/"
+    names = _as_regex((location / pattern).uri_path().removeprefix(root))
+    uri = F.col("_metadata.file_path")
+    return (
+        reader.option("recursiveFileLookup", "true")
+        .text(folder)
+        .where(uri.rlike(rf"{_SCHEME_AND_HOST}{re.escape(root)}{names}(?:\z|{_PIECE_SUFFIX})"))
+        .select(
+            F.lit(source).alias("source"),
+            F.lit(root).alias("root"),
+            uri.alias("file_uri"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("value").alias("line_text"),
+        )
     )
 
 
-def index_splits(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each scanned line a ``tick`` that rises by one within its split, and index the splits.
+def stable_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block within which all scans of the same files agree on their splits.
+
+    Left alone, Spark sizes splits by the number of live executors, which can change between two passes.
+    """
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
+def with_ticks(scan: DataFrame) -> DataFrame:
+    """Give each line of one scan a ``tick`` that rises by one within its split."""
+    return scan.withColumn("tick", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
+
 
-    The index has one row per split with ``file_name``, ``received_at`` and the file's ``first_line``.
-    A tick plus the split's ``line_no_base`` is the line's number in its file; plus ``sequence_base``
-    it is the line's number in its whole source, ordered by file name and then by line.
+def index_splits(lines: DataFrame) -> DataFrame:
+    """One row per split of lines :func:`with_ticks`.
 
-    The lines are written out before they are counted. Spark sizes splits by the number of live
-    executors, so two scans of the same files need not agree on where the splits lie.
+    A tick plus the split's ``line_no_base`` is the line's number in its file; plus ``sequence_base`` it
+    is the line's number in its whole source, ordered by file name and then by line. ``opens_file`` marks
+    a file's first split. ``file_name``, ``received_at``, ``first_line`` and ``filled_lines`` are the file's.
     """
-    lines = materialize(scan.withColumn("tick", F.monotonically_increasing_id()))
-    path = _relative_path(F.col("file_uri"), F.col("root_length"))
+    path = _relative_path(F.col("file_uri"), F.col("root"))
     splits = (
-        lines.groupBy(*SPLIT, "root_length", "modified_at")
+        lines.withColumn("opening", F.when(F.col("split_start") == 0, F.col("line_text")))
+        .withColumn("filled", F.col("line_text") != "")
+        .groupBy(*SPLIT, "root", "modified_at")
         .agg(
             F.count("*").alias("lines"),
+            F.count_if("filled").alias("filled"),
             F.min("tick").alias("first_tick"),
-            F.min_by(F.when(F.col("split_start") == 0, F.col("line_text")), "tick").alias("opening"),
+            F.min_by("opening", "tick").alias("opening"),
         )
-        .withColumns({"file_name": _whole_name(path), "piece": _piece_no(path)})
+        .withColumns({"file_name": F.regexp_replace(path, _PIECE_SUFFIX, ""), "piece": _piece_no(path)})
     )
 
     # These windows hold one row per split: no more than the list of tasks that Spark itself keeps.
-    in_file = Window.partitionBy("source", "file_name").orderBy("piece", "split_start")
+    whole_file = Window.partitionBy("source", "file_name")
+    in_file = whole_file.orderBy("piece", "split_start")
     in_source = Window.partitionBy("source").orderBy("file_name", "piece", "split_start")
 
-    def base(window) -> Column:
+    def base(window: WindowSpec) -> Column:
         return F.sum("lines").over(window) - F.col("lines") - F.col("first_tick") + 1
 
+    has_start = F.first("piece").over(in_file) == 0
     no_start = F.raise_error(F.concat(F.lit("Found pieces but not the start of "), "file_name"))
-    first_line = F.when(F.first("piece").over(in_file) == 0, F.first("opening").over(in_file)).otherwise(no_start)
-    index = splits.withColumn("sequence_base", base(in_source)).select(
+    return splits.withColumn("sequence_base", base(in_source)).select(
         *SPLIT,
-        "file_name",
         "sequence_base",
         base(in_file).alias("line_no_base"),
-        first_line.alias("first_line"),
+        (F.row_number().over(in_file) == 1).alias("opens_file"),
+        "file_name",
         F.first("modified_at").over(in_file).alias("received_at"),
+        F.when(has_start, F.first("opening").over(in_file)).otherwise(no_start).alias("first_line"),
+        F.sum("filled").over(whole_file).alias("filled_lines"),
     )
-    return lines.select(*SPLIT, "tick", "line_text"), materialize(index)
 
 
-def _relative_path(uri: Column, root_length: Column) -> Column:
-    without_host = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
-    # In a path a plus sign is itself, while url_decode would read it as a space.
-    return F.substr(F.url_decode(F.replace(without_host, F.lit("+"), F.lit("%2B"))), root_length + 2)
+def _as_regex(pattern: str) -> str:
+    wildcards = {"**": ".*", "*": "[^/]*"}
+    return "".join(wildcards.get(part, re.escape(part)) for part in re.split(r"(\*\*?)", pattern))
 
 
-def _whole_name(path: Column) -> Column:
-    return F.regexp_replace(path, _PIECE_SUFFIX, "")
+def _relative_path(uri: Column, root: Column) -> Column:
+    encoded = F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.length(root) + 1)
+    # In a path a plus sign is itself, while url_decode would read it as a space.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def _piece_no(path: Column) -> Column:
-    return F.coalesce(F.regexp_extract(path, _PIECE_SUFFIX, 1).try_cast("bigint"), F.lit(0))
+    return F.zeroifnull(F.regexp_extract(path, _PIECE_SUFFIX, 1).try_cast("bigint"))

@@ -1,14 +1,15 @@
 """Feeds: folders in which a table's rows arrive as Parquet files, and replaying stored tables through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.concurrency import for_each
+from starmart.concurrency import for_each, together
 from starmart.scratch import scratch_folder
 from starmart.sources.filesystem import Location
 from starmart.sources.raw import read_raw
@@ -49,32 +50,35 @@ def is_end_mark() -> Column:
 def replay(
     spark: SparkSession,
     data_dir: str,
-    tables: Sequence[str],
+    inputs: Mapping[str, Sequence[str]],
     make_job: Callable[..., StreamJob],
     *,
     batches: int,
     close: bool = False,
 ) -> None:
-    """Backfill a streaming job from raw tables, giving ``make_job`` one stream per table.
+    """Backfill a new streaming job from raw tables. ``make_job`` gets one stream per table of ``inputs``.
 
-    Each table is delivered in ``batches`` parts of about equal size, in order of receipt; rows received
-    at the same moment stay together. The job stops after each part and resumes from its stored state.
+    A stream has the columns that ``inputs`` lists for its table, and ``received_at``. It is delivered in
+    ``batches`` parts of about equal size, in order of receipt; rows received at the same moment stay
+    together. The job stops after each part and resumes from its stored state.
     """
-    sources = [read_raw(spark, data_dir, table) for table in tables]
+    sources = [read_raw(spark, data_dir, table).select("received_at", *columns) for table, columns in inputs.items()]
     feeds = [Feed(spark, scratch_folder(spark, "feed"), rows.schema) for rows in sources]
     job = make_job(*(feed.stream() for feed in feeds))
+    job.require_new()
     parts = for_each(spark, sources, lambda rows: _in_order_of_receipt(rows, batches))
     for number, delivery in enumerate(zip(*parts), 1):
-        for_each(spark, zip(feeds, delivery), lambda pair: Feed.deliver(*pair))
-        if close and number == batches:
-            for_each(spark, feeds, Feed.close)
+        arrivals = [partial(feed.deliver, rows) for feed, rows in zip(feeds, delivery)]
+        end_marks = [feed.close for feed in feeds if close and number == batches]
+        together(spark, *arrivals, *end_marks)
         job.catch_up()
 
 
 def _in_order_of_receipt(rows: DataFrame, parts: int) -> list[DataFrame]:
-    received = F.unix_micros("received_at")
+    received = F.col("received_at")
     fractions = [part / parts for part in range(parts + 1)]
-    first, *inner, last = rows.agg(F.percentile_approx(received, fractions)).first()[0] or [0] * len(fractions)
-    # Keeping the inner bounds below the last moment leaves the last part some rows, however uneven the arrivals.
-    bounds = [first - 1, *(min(bound, last - 1) for bound in inner), last]
-    return [rows.where((received > low) & (received <= high)) for low, high in pairwise(bounds)]
+    moments = rows.agg(F.percentile_approx(F.unix_micros(received), fractions, accuracy=100)).first()[0]
+    *inner, last = (moments or [0] * len(fractions))[1:]
+    # Keeping the bounds below the last moment leaves the last part some rows, however uneven the arrivals.
+    is_after = [received > F.timestamp_micros(F.lit(min(bound, last - 1))) for bound in inner]
+    return [rows.where(started & ~ended) for started, ended in pairwise([F.lit(True), *is_after, F.lit(False)])]

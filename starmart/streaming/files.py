@@ -2,22 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, TimestampType
 
 from starmart.concurrency import together
 from starmart.functions.aggregates import total
-from starmart.plans.ingest import PAYROLL, QUARANTINE, UPLOAD_PATTERNS
-from starmart.schemas import schema_of
+from starmart.jobs import job
+from starmart.plans.ingest import PAYROLL, QUARANTINE, UPLOAD_PATTERNS, quarantined
+from starmart.schemas import RAW_TABLES
 from starmart.scratch import scratch_folder
 from starmart.sources.archive import unpack_archive
-from starmart.sources.csv_lines import CsvFiles, bad_lines, good_records
+from starmart.sources.csv_lines import CsvFiles
+from starmart.sources.filesystem import Location
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore, open_zone
 from starmart.sources.text_files import scan_lines
 from starmart.streaming.job import StreamJob
 
-ORIGIN = {"file_name": StringType(), "line_no": LongType(), "received_at": TimestampType()}
-LANDED_SCHEMA = schema_of(*PAYROLL.columns, **ORIGIN, extra_columns=MapType(StringType(), StringType()))
+# Each batch numbers its records within a range of its own, so that ids rise with the order of landing.
+IDS_PER_BATCH = 2**40
 
 
 def file_ingest_job(folder: str, zone: FolderStore, pattern: str = UPLOAD_PATTERNS[PAYROLL]) -> StreamJob:
@@ -29,27 +30,32 @@ def file_ingest_job(folder: str, zone: FolderStore, pattern: str = UPLOAD_PATTER
     spark = zone.spark
 
     def land(scan: DataFrame, batch_id: int) -> None:
-        checked = CsvFiles.from_scan(scan).checked()
+        delivered = CsvFiles.from_scans([scan])
         together(
             spark,
-            lambda: zone.write_batch(PAYROLL.table, good_records(checked, PAYROLL.columns, *ORIGIN), batch_id),
-            lambda: zone.write_batch(QUARANTINE, bad_lines(checked).withColumnRenamed("source", "dataset"), batch_id),
+            lambda: zone.write_batch(PAYROLL.table, PAYROLL.records(delivered, batch_id * IDS_PER_BATCH), batch_id),
+            lambda: zone.write_batch(QUARANTINE, quarantined(delivered), batch_id),
         )
 
-    return StreamJob("file_ingest", zone, scan_lines(spark, spark.readStream, folder, pattern, PAYROLL.name), "append", land)
+    new_lines = scan_lines(spark, spark.readStream, folder, pattern, PAYROLL.name)
+    return StreamJob("file_ingest", zone, new_lines, "append", land)
 
 
+@job
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, *, batches: int = 2, raw_dir: str | None = None
 ) -> DataFrame:
     """Backfill the raw table from the archived files by way of a watched folder, and sum it by file and year."""
     zone, watched = open_zone(spark, raw_dir), scratch_folder(spark, "watched")
     lines = read_raw(spark, data_dir, "csv_lines")
+    Location(spark.sparkContext, watched).make_folder()
+    ingest = file_ingest_job(watched, zone)
+    ingest.require_new()
     for batch in range(batches):
         unpack_archive(lines.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch), watched)
-        file_ingest_job(watched, zone).catch_up()
+        ingest.catch_up()
     return (
-        zone.read_or_empty(PAYROLL.table, LANDED_SCHEMA)
+        zone.read_or_empty(PAYROLL.table, RAW_TABLES[PAYROLL.table])
         .groupBy("file_name", "fiscal_year")
         .agg(
             F.count("*").alias("records"),

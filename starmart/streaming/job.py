@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.scratch import scratch_folder, short_lived_scratch
+from starmart.sources.filesystem import Location
 from starmart.sources.stores import FolderStore
 from starmart.sources.writes import count_written
 
@@ -37,7 +38,12 @@ class StreamJob:
                 self.write(batch, index + 1)
 
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(write_batch)
-        return writer.option("checkpointLocation", f"{self.zone.root}/{self.name}.progress").start()
+        return writer.option("checkpointLocation", self._checkpoint.path).start()
+
+    def require_new(self) -> None:
+        """Fail if the job has run in this zone before. A backfill would then count its rows twice."""
+        if self._checkpoint.exists():
+            raise FileExistsError(f"{self.name} has already run in {self.zone.root}.")
 
     def catch_up(self) -> None:
         """Resume the job, take in all that has arrived, and stop. Rows are never lost in silence."""
@@ -47,6 +53,10 @@ class StreamJob:
         if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
             raise LateRowsError(f"{self.name} had to pass over {late} rows that did not come in order of receipt.")
 
+    @property
+    def _checkpoint(self) -> Location:
+        return Location(self.zone.spark.sparkContext, self.zone.root) / f"{self.name}.progress"
+
 
 def computed_once(zone: FolderStore, write: BatchWriter) -> BatchWriter:
     """A writer that may use its batch several times, and that is spared the empty ones.

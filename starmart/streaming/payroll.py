@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
 from starmart.functions.aggregates import total, totals
-from starmart.functions.payroll import person_id
+from starmart.functions.payroll import AGENCY_YEAR, PERSON_YEAR, employee_id, names_a_person
 from starmart.functions.predicates import all_filled
 from starmart.incremental.employees import DEFAULT_BUCKETS, member, member_evidence
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
-from starmart.operators.ordered import with_running_sum
+from starmart.operators.ordered import Ordering
 from starmart.operators.selection import lowest_per_key
 from starmart.plans.names import with_agency_name
 from starmart.schemas import EMPLOYEE_COLUMNS, SUMMED_MEASURES, TOTAL, schema_of
@@ -26,41 +27,40 @@ from starmart.sources.stores import BATCH_ID, FolderStore, conform, open_zone
 from starmart.streaming.feeds import replay
 from starmart.streaming.job import StreamJob, computed_once
 
-AGENCY_YEAR = ("agency_id", "fiscal_year")
-PERSON_YEAR = ("employee_id", "fiscal_year")
 ARRIVAL_ORDER = ("received_at", "record_id")
 
+AGENCY_SPEND = "agency_spend"
 ALERTS = "overtime_alerts"
 ALERT_COLUMNS = {"record_id": LongType(), "received_at": TimestampType(), "running_hours": TOTAL}
 
 
-def agency_spend_table(zone: FolderStore) -> MergeTable:
-    sums = dict.fromkeys(SUMMED_MEASURES, TOTAL)
-    schema = schema_of(*AGENCY_YEAR, "agency_name", records=LongType(), **sums, last_received=TimestampType())
-    return MergeTable(zone, "agency_spend", schema, partition="fiscal_year")
-
-
 def agency_spend_job(payroll: DataFrame, agency_master: DataFrame, zone: FolderStore) -> StreamJob:
-    """Keep :func:`agency_spend_table` current: the named spend of each agency and fiscal year."""
+    """Keep the table ``agency_spend`` current: the named spend of each agency and fiscal year.
+
+    The summary has one row per agency and year however much arrives, so each batch writes it anew.
+    """
     sums = (
         payroll.where(all_filled(*AGENCY_YEAR))
         .groupBy(*AGENCY_YEAR)
         .agg(F.count("*").alias("records"), *totals(SUMMED_MEASURES), F.max("received_at").alias("last_received"))
     )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        agency_spend_table(zone).upsert(with_agency_name(changed, agency_master), AGENCY_YEAR)
+    def store(summary: DataFrame, batch_id: int) -> None:
+        named = with_agency_name(summary, agency_master)
+        zone.replace(AGENCY_SPEND, named.select(*AGENCY_YEAR, "agency_name", *summary.drop(*AGENCY_YEAR).columns))
 
-    return StreamJob("agency_spend", zone, sums, "update", computed_once(zone, store))
+    return StreamJob(AGENCY_SPEND, zone, sums, "complete", store)
 
 
+@job
 def stream_agency_spend(
     spark: SparkSession, data_dir: str, *, batches: int = 2, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Backfill :func:`agency_spend_job` from the stored pay records, and return its table."""
     zone, agencies = open_zone(spark, warehouse_dir), read_raw(spark, data_dir, "agency_master")
-    replay(spark, data_dir, ["payroll"], lambda payroll: agency_spend_job(payroll, agencies, zone), batches=batches)
-    return agency_spend_table(zone).read()
+    inputs = {"payroll": (*AGENCY_YEAR, *SUMMED_MEASURES)}
+    replay(spark, data_dir, inputs, lambda payroll: agency_spend_job(payroll, agencies, zone), batches=batches)
+    return zone.read(AGENCY_SPEND)
 
 
 def employee_table(zone: FolderStore) -> MergeTable:
@@ -85,13 +85,17 @@ def employee_job(
     return StreamJob("current_employees", zone, listed, "update", store)
 
 
+@job
 def stream_dim_employee(
     spark: SparkSession, data_dir: str, *, batches: int = 2, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Backfill :func:`employee_job` from the stored staff list and pay records, and return its table."""
     zone = open_zone(spark, warehouse_dir)
-    tables = ["employee_master", "payroll"]
-    replay(spark, data_dir, tables, lambda staff, payroll: employee_job(staff, payroll, zone), batches=batches)
+    inputs = {
+        "employee_master": ("row_id", *EMPLOYEE_COLUMNS),
+        "payroll": ("record_id", "employee_id", "agency_start_date", "work_location_borough"),
+    }
+    replay(spark, data_dir, inputs, lambda staff, payroll: employee_job(staff, payroll, zone), batches=batches)
     return employee_table(zone).read().drop("bucket")
 
 
@@ -108,8 +112,8 @@ def overtime_alert_job(payroll: DataFrame, zone: FolderStore, limit: int = 1000)
     """
     if limit < 0:
         raise ValueError("The limit cannot be negative.")
-    records = payroll.select(person_id(), "fiscal_year", *ARRIVAL_ORDER, "ot_hours")
-    records = records.where(all_filled(*PERSON_YEAR) & (F.col("ot_hours") != 0))
+    with_overtime = payroll.where((F.col("ot_hours") != 0) & F.isnotnull("fiscal_year") & names_a_person())
+    records = with_overtime.select(employee_id(), "fiscal_year", *ARRIVAL_ORDER, "ot_hours")
     sums = records.groupBy(*PERSON_YEAR).agg(total("ot_hours").alias("hours_after"))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
@@ -118,20 +122,23 @@ def overtime_alert_job(payroll: DataFrame, zone: FolderStore, limit: int = 1000)
             (F.max("hours_after") - total(hours)).alias("hours_before"), total(F.when(hours > 0, hours)).alias("gain")
         )
         alerted = read_alerts(zone).where(F.col(BATCH_ID) < batch_id)
-        at_risk = balances.where(before + F.col("gain") > limit).join(alerted, list(PERSON_YEAR), "anti")
-        their_records = materialize(lookup(batch.where(hours.isNotNull()), at_risk, PERSON_YEAR, "inner"))
-        running = with_running_sum(their_records, PERSON_YEAR, ARRIVAL_ORDER, hours, "in_batch")
+        at_risk = materialize(balances.where(before + F.col("gain") > limit).join(alerted, list(PERSON_YEAR), "anti"))
+        theirs = lookup(batch.where(hours.isNotNull()), at_risk, PERSON_YEAR, "inner")
+        running = Ordering.of(batch, PERSON_YEAR, ARRIVAL_ORDER).with_running_sum(theirs, hours, "in_batch")
         above = running.withColumn("running_hours", before + F.col("in_batch")).where(F.col("running_hours") > limit)
         candidates = conform(above, schema_of(*PERSON_YEAR, **ALERT_COLUMNS))
         zone.write_batch(ALERTS, lowest_per_key(candidates, PERSON_YEAR, F.struct(*ARRIVAL_ORDER)), batch_id)
 
-    return StreamJob(ALERTS, zone, stack([records, sums]), "update", computed_once(zone, raise_alerts))
+    store = computed_once(zone, raise_alerts)
+    return StreamJob(ALERTS, zone, stack([records, sums]), "update", store)
 
 
+@job
 def stream_overtime_alerts(
     spark: SparkSession, data_dir: str, *, limit: int = 1000, batches: int = 2, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Backfill :func:`overtime_alert_job` from the stored pay records, and return all alerts."""
     zone = open_zone(spark, warehouse_dir)
-    replay(spark, data_dir, ["payroll"], lambda payroll: overtime_alert_job(payroll, zone, limit), batches=batches)
+    inputs = {"payroll": ("record_id", *PERSON_YEAR, "ot_hours")}
+    replay(spark, data_dir, inputs, lambda payroll: overtime_alert_job(payroll, zone, limit), batches=batches)
     return read_alerts(zone).drop(BATCH_ID)

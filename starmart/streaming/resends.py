@@ -8,7 +8,8 @@ from pyspark.sql.types import DateType, IntegerType, LongType, TimestampType
 
 from starmart.functions.aggregates import total
 from starmart.functions.dates import utc_date
-from starmart.functions.payroll import RECORD_KEY, employee_id, has_record_key, pay
+from starmart.functions.payroll import PAY_PARTS, RECORD_KEY, employee_id, has_record_key, pay
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.schemas import AMOUNT, MEASURES, TOTAL, schema_of
 from starmart.sources.merge_table import MergeTable
@@ -45,12 +46,14 @@ def latest_resend_job(resends: DataFrame, zone: FolderStore) -> StreamJob:
     return StreamJob("latest_resends", zone, latest, "update", store)
 
 
+@job
 def stream_latest_resends(
     spark: SparkSession, data_dir: str, *, batches: int = 2, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Backfill :func:`latest_resend_job` from the stored resends, and return its table."""
     zone = open_zone(spark, warehouse_dir)
-    replay(spark, data_dir, ["payroll_resends"], lambda resends: latest_resend_job(resends, zone), batches=batches)
+    inputs = {"payroll_resends": ("resend_id", "issued_at", *RECORD_KEY, "title_code", *MEASURES)}
+    replay(spark, data_dir, inputs, lambda resends: latest_resend_job(resends, zone), batches=batches)
     return latest_resend_table(zone).read()
 
 
@@ -84,12 +87,14 @@ def daily_resend_job(resends: DataFrame, zone: FolderStore, late_after: timedelt
     return StreamJob("daily_resends", zone, counts, "update", store)
 
 
+@job
 def stream_daily_resends(
     spark: SparkSession, data_dir: str, *, batches: int = 2, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Backfill :func:`daily_resend_job` from the stored resends, and return its table."""
     zone = open_zone(spark, warehouse_dir)
-    replay(spark, data_dir, ["payroll_resends"], lambda resends: daily_resend_job(resends, zone), batches=batches)
+    inputs = {"payroll_resends": ("resend_id", "issued_at", "agency_id", "regular_gross_paid")}
+    replay(spark, data_dir, inputs, lambda resends: daily_resend_job(resends, zone), batches=batches)
     return daily_resend_table(zone).read().drop("issue_year")
 
 
@@ -138,13 +143,17 @@ def resend_match_job(
     return StreamJob(MATCHES, zone, outcomes, "append", computed_once(zone, store))
 
 
+@job
 def stream_match_resends(
     spark: SparkSession, data_dir: str, *, batches: int = 2, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run :func:`resend_match_job` over all stored resends and pay records to their end, and return its table."""
     zone = open_zone(spark, warehouse_dir)
-    tables = ["payroll_resends", "payroll"]
-    replay(spark, data_dir, tables, lambda *streams: resend_match_job(*streams, zone), batches=batches, close=True)
+    inputs = {
+        "payroll_resends": ("resend_id", *RECORD_KEY, *PAY_PARTS),
+        "payroll": ("record_id", *RECORD_KEY, *PAY_PARTS),
+    }
+    replay(spark, data_dir, inputs, lambda *streams: resend_match_job(*streams, zone), batches=batches, close=True)
     return zone.read_or_empty(MATCHES, MATCH_SCHEMA)
 
 

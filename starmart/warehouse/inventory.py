@@ -1,12 +1,14 @@
 """Counting what stores really hold, as opposed to what a job says it wrote."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import for_each
-from starmart.functions.aggregates import total
+from starmart.functions.aggregates import totals
+from starmart.operators.compare import stack
 from starmart.plans.star import Star
 from starmart.schemas import TOTAL
 from starmart.sources.literals import literal_table
@@ -29,12 +31,23 @@ def take_inventory(
     if tables is None:
         tables = [(store, table) for store in stores for table in star.schemas]
 
-    def measure(place: tuple[str, str]) -> tuple:
-        store, table = place
+    def rows_of(number: int) -> DataFrame:
+        store, table = tables[number]
         rows = stores[store].read(table, star.schemas[table])
-        sums = (total(name) if name in rows.columns else F.lit(None) for name in measures)
-        return (store, table, *rows.agg(F.count("*"), *sums).first())
+        amounts = (F.col(name) if name in rows.columns else F.lit(None).alias(name) for name in measures)
+        return rows.select(F.lit(number).alias("table_no"), *amounts)
+
+    figures = {}
+    if tables:
+        by_table = stack(for_each(spark, range(len(tables)), rows_of)).groupBy("table_no")
+        figures = {row.table_no: row for row in by_table.agg(F.count("*").alias("rows"), *totals(measures)).collect()}
+
+    def entry(number: int) -> tuple:
+        store, table = tables[number]
+        found = figures.get(number, {"rows": 0} | dict.fromkeys(measures, Decimal(0)))
+        sums = (found[name] if name in star.schemas[table].names else None for name in measures)
+        return (store, table, found["rows"], *sums)
 
     columns = ["store string", "table_name string", "row_count bigint"]
     columns += [f"{name} {TOTAL.simpleString()}" for name in measures]
-    return literal_table(spark, for_each(spark, tables, measure), ", ".join(columns))
+    return literal_table(spark, [entry(number) for number in range(len(tables))], ", ".join(columns))

@@ -4,14 +4,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from enum import StrEnum
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import for_each
+from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.plans.payroll_star import PAYROLL_STAR
 from starmart.plans.star import Star, build_star, publish_star, read_star
+from starmart.progress import UNRECORDED, Progress
 from starmart.sources.literals import literal_table
 from starmart.sources.stores import BATCH_ID, FolderStore, TableStore, conform, open_zone
 from starmart.warehouse.inventory import take_inventory
@@ -47,13 +51,16 @@ class Target:
 
 @dataclass(frozen=True)
 class LoadOutcome:
-    """What became of one table in one target. Either ``rows_loaded`` or ``error`` is set."""
+    """What became of one table in one target.
+
+    Either ``rows_loaded`` or ``error`` is set, and ``rows_promoted`` is if the target was promoted.
+    """
 
     target: str
     table_name: str
     rows_loaded: int | None = None
     error: str | None = None
-    promoted: bool = False
+    rows_promoted: int | None = None
 
 
 def create_staging_tables(star: Star, store: TableStore, tables: Sequence[str] | None = None) -> None:
@@ -61,6 +68,13 @@ def create_staging_tables(star: Star, store: TableStore, tables: Sequence[str] |
     for_each(store.spark, tables or star.schemas, lambda name: store.create_batched(name, star.schemas[name]))
 
 
+def prepare_targets(star: Star, targets: Sequence[Target]) -> None:
+    """Make the staging tables that are missing in the targets which cannot make them as they load."""
+    for target in targets:
+        if target.mode == LoadMode.BY_POSITION:
+            create_staging_tables(star, target.store)
+
+
 def next_batch_id(star: Star, store: TableStore) -> int:
     """An id above that of every batch in any of the star's staging tables, finished or not."""
     return 1 + max((batch_id for table in star.schemas for batch_id in store.batches(table)), default=0)
@@ -84,7 +98,12 @@ def load_table(target: Target, table: str, rows: DataFrame, batch_id: int | None
 
 
 def load_warehouses(
-    star: Star, published: TableStore, targets: Sequence[Target], *, keep_going: bool = False
+    star: Star,
+    published: TableStore,
+    targets: Sequence[Target],
+    *,
+    keep_going: bool = False,
+    progress: Progress = UNRECORDED,
 ) -> list[LoadOutcome]:
     """Load every published table into every target, then promote the targets that have an EDW.
 
@@ -92,12 +111,20 @@ def load_warehouses(
     other loads still happen, and only the target with the failure is kept from being promoted.
     """
     spark, tables = published.spark, read_star(star, published)
-    batch_ids = {t.name: next_batch_id(star, t.store) for t in targets if t.mode != LoadMode.REPLACE}
-
-    def attempt(load: tuple[Target, str]) -> LoadOutcome:
-        target, table = load
+    if len({target.name for target in targets}) < len(targets):
+        raise ValueError("Every target needs a name of its own.")
+
+    # The ids are recorded before anything is staged, so that a restart writes the same batches again.
+    batch_ids = {
+        target.name: progress.within(target.name).once(BATCH_ID, partial(next_batch_id, star, target.store))
+        for target in targets
+        if target.mode != LoadMode.REPLACE
+    }
+
+    def attempt(target: Target, table: str) -> LoadOutcome:
+        load = partial(load_table, target, table, tables[table], batch_ids.get(target.name))
         try:
-            rows = load_table(target, table, tables[table], batch_ids.get(target.name))
+            rows = progress.within(f"{target.name}.stg").once(table, load)
         except Exception as error:
             if not keep_going:
                 raise
@@ -106,11 +133,16 @@ def load_warehouses(
         logger.info("Loaded %d rows of %s into %s.", rows, table, target.name)
         return LoadOutcome(target.name, table, rows_loaded=rows)
 
-    outcomes = for_each(spark, [(target, table) for target in targets for table in tables], attempt)
+    def promote_target(target: Target) -> tuple[str, dict[str, int]]:
+        rows = promote(star, target.store, target.edw, batch_ids[target.name], progress.within(f"{target.name}.edw"))
+        logger.info("Promoted batch %d of %s: %s.", batch_ids[target.name], target.name, rows)
+        return target.name, rows
+
+    outcomes = for_each(spark, product(targets, tables), lambda load: attempt(*load))
     incomplete = {outcome.target for outcome in outcomes if outcome.error}
-    ready = {t.name: t for t in targets if t.edw is not None and t.name not in incomplete}
-    for_each(spark, ready.values(), lambda target: promote(star, target.store, target.edw, batch_ids[target.name]))
-    return [replace(outcome, promoted=outcome.target in ready) for outcome in outcomes]
+    ready = [target for target in targets if target.edw is not None and target.name not in incomplete]
+    promoted = dict(for_each(spark, ready, promote_target))
+    return [replace(done, rows_promoted=promoted.get(done.target, {}).get(done.table_name)) for done in outcomes]
 
 
 def folder_targets(spark: SparkSession, root: str | None = None, format: str = "parquet") -> list[Target]:
@@ -126,19 +158,25 @@ def folder_targets(spark: SparkSession, root: str | None = None, format: str = "
     ]
 
 
+def outcome_table(spark: SparkSession, outcomes: Sequence[LoadOutcome]) -> DataFrame:
+    """The outcomes as rows, each with its ``status`` and whether its target was ``promoted``."""
+    columns = "target string, table_name string, rows_loaded bigint, error string, rows_promoted bigint"
+    return literal_table(spark, [astuple(outcome) for outcome in outcomes], columns).withColumns(
+        {"status": F.when(F.isnull("error"), "loaded").otherwise("failed"), "promoted": F.isnotnull("rows_promoted")}
+    )
+
+
 def load_report(
     star: Star, targets: Sequence[Target], outcomes: Sequence[LoadOutcome], measures: Sequence[str] = ()
 ) -> DataFrame:
-    """The outcomes, with ``status`` and with the rows and sums that the loaded tables hold right now."""
+    """The :func:`outcome_table`, with the rows and sums that the loaded tables hold right now."""
     spark, stores = targets[0].store.spark, {target.name: target.store for target in targets}
     loaded = [(outcome.target, outcome.table_name) for outcome in outcomes if not outcome.error]
-    held = take_inventory(star, stores, measures, loaded).withColumnsRenamed({"store": "target", "row_count": "rows_held"})
-    columns = "target string, table_name string, rows_loaded bigint, error string, promoted boolean"
-    report = literal_table(spark, [astuple(outcome) for outcome in outcomes], columns)
-    status = F.when(F.isnull("error"), "loaded").otherwise("failed")
-    return report.withColumn("status", status).join(held, ["target", "table_name"], "left")
+    held = take_inventory(star, stores, measures, loaded).toDF("target", "table_name", "rows_held", *measures)
+    return outcome_table(spark, outcomes).join(held, ["target", "table_name"], "left")
 
 
+@job
 def load_three_warehouses(
     spark: SparkSession,
     data_dir: str,
@@ -155,9 +193,7 @@ def load_three_warehouses(
     """
     targets, published = targets or folder_targets(spark), open_zone(spark, transformed_dir)
     publish_star(PAYROLL_STAR, build_star(PAYROLL_STAR, FolderStore(spark, data_dir)), published)
-    for target in targets:
-        if target.mode == LoadMode.BY_POSITION:
-            create_staging_tables(PAYROLL_STAR, target.store)
+    prepare_targets(PAYROLL_STAR, targets)
 
     measures, reports = ("ot_hours", "total_ot_paid"), []
     for run_no in range(1, runs + 1):

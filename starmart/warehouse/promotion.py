@@ -9,22 +9,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.concurrency import for_each
 from starmart.functions.aggregates import total
 from starmart.functions.dates import new_year
+from starmart.jobs import job
 from starmart.operators.selection import lowest_per_key
 from starmart.plans.payroll_star import DIM_EMPLOYEE, FACT_PAYROLL, PAYROLL_STAR
 from starmart.plans.star import Dimension, Fact, Star, build_star
 from starmart.progress import UNRECORDED, Progress
 from starmart.schemas import TOTAL
-from starmart.sources.stores import BATCH_ID, FilteredSource, FolderStore, TableStore, open_zone
-
-
-def read_staged(staging: TableStore, table: str, schema: StructType) -> DataFrame:
-    """All batches of a staging table, with their ``batch_id``."""
-    return staging.read(table, StructType([*schema, StructField(BATCH_ID, LongType())]))
+from starmart.sources.stores import BATCH_ID, FilteredSource, FolderStore, TableStore, open_zone, with_batch_id
 
 
 def current_members(dimension: Dimension, rows: DataFrame) -> DataFrame:
@@ -46,10 +41,10 @@ def promote(
         raise LookupError(f"Batch {batch_id} of {star.fact.name} is not in {staging}.")
 
     def write(name: str, rows: DataFrame) -> dict[str, int]:
-        return {name: progress.once(f"edw.{name}", lambda: edw.replace(name, rows, star.partitioning(name)))}
+        return {name: progress.once(name, lambda: edw.replace(name, rows, star.partitioning(name)))}
 
     def promote_table(table: Fact | Dimension) -> dict[str, int]:
-        staged = read_staged(staging, table.name, table.schema)
+        staged = staging.read(table.name, with_batch_id(table.schema))
         if isinstance(table, Dimension):
             return write(table.name, current_members(table, staged.where(F.col(BATCH_ID) <= batch_id)))
         written = write(table.name, staged.where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID))
@@ -59,6 +54,7 @@ def promote(
     return {name: rows for written in promoted for name, rows in written.items()}
 
 
+@job
 def promote_to_edw(
     spark: SparkSession,
     data_dir: str,

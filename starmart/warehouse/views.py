@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.jobs import job
 from starmart.plans.payroll_star import PAYROLL_STAR
 from starmart.plans.star import Star, build_star, publish_star, read_star
 from starmart.sources.stores import FolderStore, TableStore, open_zone
@@ -40,6 +41,7 @@ def register_views(star: Star, store: TableStore) -> None:
         rows.createOrReplaceTempView(name)
 
 
+@job
 def query_star_with_sql(
     spark: SparkSession,
     data_dir: str,

@@ -3,7 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_odd_tables, write_skewed_tables
 from tests.support import sample_dir, start_session, write_tables
 
 
@@ -22,6 +22,11 @@ def odd_tables(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def skewed_tables(tmp_path_factory) -> str:
+    return write_skewed_tables(tmp_path_factory.mktemp("skewed"))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -24,7 +24,8 @@ YEARS = [*range(2015, 2020), *range(2021, 2025)]
 ODD_YEARS = [None, 1999, 2025, 0, -5, 12345, 2**31 - 1]
 AMOUNTS = [None, 0, 0, 100, 100, 400, "2500.25", 5000, 40000, "-100", "0.01", 500000, 1000000]
 CUT_OFFS = [moment(f"{year}-01-01") for year in (2016, 2019, 2021, 2022, 2023, 2024)]
-ARRIVALS = [*CUT_OFFS, *(time - timedelta(microseconds=1) for time in CUT_OFFS), moment("2022-03-01"), moment("2026-06-01")]
+JUST_BEFORE = [time - timedelta(microseconds=1) for time in CUT_OFFS]
+ARRIVALS = [*CUT_OFFS, *JUST_BEFORE, moment("2022-03-01"), moment("2026-06-01")]
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
@@ -59,6 +60,24 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     )
 
 
+def write_skewed_tables(folder: Path, rows: int = 9000, seed: int = 8) -> str:
+    """Tables in which over a third of the rows share one record key, and half of those one moment of arrival."""
+    rng = random.Random(seed)
+    hot = {"employee_id": "1", "fiscal_year": 2022, "agency_id": 1, "title_code": 1, "received_at": CUT_OFFS[-1]}
+
+    def row() -> dict:
+        times = {name: CUT_OFFS[0] + timedelta(hours=rng.randrange(90_000)) for name in ("received_at", "issued_at")}
+        usual = {"employee_id": str(rng.randrange(rows // 2)), "fiscal_year": rng.choice([2021, 2022])}
+        return _pay_record(rng) | times | rng.choice([hot, usual, usual, hot | times, usual])
+
+    return write_tables(
+        folder,
+        **{table: [row() for _ in range(rows)] for table in ("payroll", "payroll_resends", "employee_master")},
+        agency_master=_code_list(rng, "agency_id", "agency_name"),
+        title_master=_code_list(rng, "title_code", "title_description"),
+    )
+
+
 def _mostly(rng: random.Random, usual: list, odd: list):
     return rng.choice(usual if rng.random() < 0.85 else odd)
 
@@ -116,7 +135,8 @@ def _resends(rng: random.Random, payroll: list[dict]) -> list[dict]:
 
 def _staff_list(rng: random.Random) -> list[dict]:
     ids = [*PEOPLE[:35], *["1"] * 15, "900", "901"]
-    return [
+    with_zeros = [{"row_id": 700 + n, "employee_id": text} for n, text in enumerate(["050", "051", "0051", "00", "01"])]
+    return with_zeros + [
         _names(rng) | {"row_id": row_id, "employee_id": _mostly(rng, ids, ODD_IDS), "received_at": rng.choice(ARRIVALS)}
         for row_id in rng.sample(range(-10, 500), 110)
     ] + [
@@ -167,7 +187,8 @@ def _delivery_folder(rng: random.Random) -> dict[str, list[str]]:
             f"{prefix.upper()}x.csv": _csv_file(rng, usual, 5),
         }
     for prefix in ("EmpMaster", "raw_EmpMaster"):
-        files |= {f"{prefix}.csv": _csv_file(rng, staff, 25), f"{prefix}_2.csv": _csv_file(rng, [*staff[::-1], "AgencyID"], 20)}
+        files[f"{prefix}.csv"] = _csv_file(rng, staff, 25)
+        files[f"{prefix}_2.csv"] = _csv_file(rng, [*staff[::-1], "AgencyID"], 20)
     return files | {"notes.txt": ["Hand-over notes", "", 'See the "old" folder, please']}
 
 

@@ -67,7 +67,8 @@ def test_overlaps_are_within_five_percent_of_the_union(spark, data_dir, records)
         if person:
             staff[agency][year].add(person)
     found = rows_of(approx_staff_overlap(spark, data_dir))
-    assert [row[:3] for row in found] == [(a, *pair) for a in sorted(staff) for pair in combinations(sorted(staff[a]), 2)]
+    pairs = [(agency, *years) for agency in sorted(staff) for years in combinations(sorted(staff[agency]), 2)]
+    assert [row[:3] for row in found] == pairs
     for agency, first_year, second_year, estimate in found:
         first, second = staff[agency][first_year], staff[agency][second_year]
         assert estimate >= 0 and abs(estimate - len(first & second)) <= max(2, 0.05 * len(first | second))

@@ -3,6 +3,7 @@
 import random
 import string
 from collections import Counter
+from itertools import starmap
 from math import comb
 
 import pytest
@@ -41,7 +42,8 @@ def invented_staff(people: int) -> tuple[list[dict], list[dict]]:
 
 def test_people_are_found_again_and_namesakes_stay_apart(spark, tmp_path):
     payroll, staff_list = invented_staff(2000)
-    rows = resolve_people_probabilistic(spark, write_tables(tmp_path, payroll=payroll, employee_master=staff_list)).collect()
+    data_dir = write_tables(tmp_path, payroll=payroll, employee_master=staff_list)
+    rows = resolve_people_probabilistic(spark, data_dir).collect()
     # Rows with the same id are trivially together, so only pairs of different identities are counted.
     identities = {(row.employee_id or row.source_id): (row.source_id // 100, row.person_id) for row in rows}.values()
 
@@ -58,7 +60,8 @@ def test_every_row_is_resolved_once_and_an_id_is_never_split(spark, request, tab
     data_dir = request.getfixturevalue(tables)
     found = resolve_people_probabilistic(spark, data_dir)
     sql = "SELECT 'payroll', record_id FROM payroll UNION ALL SELECT 'employee_master', row_id FROM employee_master"
-    assert rows_of(found.where("person_id IS NOT NULL").select("source_table", "source_id")) == rows_of(run_sql(data_dir, sql))
+    resolved = found.where("person_id IS NOT NULL").select("source_table", "source_id")
+    assert rows_of(resolved) == rows_of(run_sql(data_dir, sql))
     ids = found.where("employee_id IS NOT NULL").select("employee_id", "person_id").distinct()
     assert ids.count() == ids.select("employee_id").distinct().count()
 
@@ -69,7 +72,7 @@ def test_a_person_listed_under_two_near_names_is_one_candidate(spark, tmp_path):
 
     listed = [("10", "ASH"), ("10", "ASP"), ("9", "ASH"), ("8", "ASH"), ("7", "ASPEN"), ("999999999", "ASK")]
     paid = [("1", "ask"), ("2", " ASP"), ("3", "OAK"), ("4", None), ("7", "ASH")]
-    data_dir = write_tables(tmp_path, payroll=[named(*row) for row in paid], employee_master=[named(*row) for row in listed])
+    data_dir = write_tables(tmp_path, payroll=starmap(named, paid), employee_master=starmap(named, listed))
     assert rows_of(match_unlisted_employees(spark, data_dir)) == [
         ("1", "ASK BO", "10", 1, 3),
         ("2", "ASP BO", "10", 0, 1),

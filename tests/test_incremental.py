@@ -74,21 +74,22 @@ def test_an_update_that_stopped_while_overwriting_is_finished_by_the_next(spark,
         patch.setattr(MergeTable, "_write", lose_the_partition_and_stop)
         table.upsert(rows(("1", "new", 2020)), ["employee_id"])
     table.upsert(rows(("4", "added", None)), ["employee_id"])
-    assert rows_of(table.read()) == [("1", "new", 2020), ("2", "kept", 2020), ("3", "other", None), ("4", "added", None)]
+    expected = [("1", "new", 2020), ("2", "kept", 2020), ("3", "other", None), ("4", "added", None)]
+    assert rows_of(table.read()) == expected
 
 
 def test_the_aggregate_counts_a_load_once_though_it_stops_and_is_repeated(spark, odd_tables, zone, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    aggregate = CorrectedAggregate(CorrectedFact(zone))
-    aggregate.start_from(read_raw(spark, odd_tables, "payroll"))
+    aggregate = CorrectedAggregate(zone, read_raw(spark, odd_tables, "payroll"))
+    aggregate.start()
     early, late = split_into_loads(read_raw(spark, odd_tables, "payroll_resends"), new_year(2023))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(CorrectedFact, "apply", stop)
-        aggregate.merge(late, 1)
-    for load, load_no in [(late, 1), (early, 2), (early, 2), (late, 1)]:
-        aggregate.merge(load, load_no)
+        patch.setattr(MergeTable, "rewrite", stop)
+        aggregate.merge(early)
+    for load in (late, early, early, late):
+        aggregate.merge(load)
     assert_same_table(aggregate.read(), run_sql(odd_tables, checking_sql(refresh_aggregate_from_changes)))
 
 

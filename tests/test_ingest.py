@@ -1,10 +1,12 @@
 """Ingest of real files. The names and the damaged lines are made up for the tests."""
 
+import csv
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from starmart.operators.compare import ReconciliationError
 from starmart.plans.ingest import (
     EMPLOYEE,
     MANIFEST,
@@ -13,15 +15,18 @@ from starmart.plans.ingest import (
     Delivery,
     ingest,
     manual_deliveries,
+    read_files_without_schema,
     uploaded_deliveries,
     was_delivered,
 )
 from starmart.reports.spend import pay_by_agency_title
 from starmart.schemas import TITLE_COLUMNS
 from starmart.sources.archive import unpack_archive
+from starmart.sources.csv_lines import CsvFiles
+from starmart.sources.csv_tables import NULL_TOKENS
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore
-from tests.support import archive_rows, rows_of, write_files, write_tables
+from tests.support import archive_rows, rows_of, run_sql, write_files, write_tables
 
 FILES = {
     "payroll_2020.csv": [
@@ -49,7 +54,8 @@ def test_files_land_by_column_name_and_bad_lines_are_set_aside(spark, tmp_path,
     folder = write_files(tmp_path / "in box", FILES)
     for _ in range(2):
         written = ingest(manual_deliveries(folder, folder), zone)
-    assert written == {"employee_master": 0, "payroll": 3, "agency_master": 1, "title_master": 0, QUARANTINE: 3, MANIFEST: 4}
+    landed = {"employee_master": 0, "payroll": 3, "agency_master": 1, "title_master": 0}
+    assert written == landed | {QUARANTINE: 3, MANIFEST: 4}
 
     columns = ["file_name", "line_no", "fiscal_year", "employee_id", "last_name", "regular_gross_paid", "extra_columns"]
     assert [tuple(row) for row in zone.read("payroll").orderBy("record_id").select(columns).collect()] == [
@@ -118,3 +124,60 @@ def test_an_archived_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="leads out"):
         unpack_archive(read_raw(spark, tables, "csv_lines"), str(tmp_path / "in"))
     assert not (tmp_path / "escaped.csv").exists()
+
+
+def test_lines_find_their_headers_when_the_index_is_too_large_to_broadcast(tmp_path, zone, configure, monkeypatch):
+    folder = write_files(tmp_path / "in", {"EmpMaster.csv": ["EmployeeID", *map(str, range(2, 3000))]})
+    monkeypatch.setattr("starmart.sources.csv_lines.MAX_INDEX_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    ingest([Delivery(EMPLOYEE, folder, "EmpMaster*.csv")], zone)
+    landed = zone.read("employee_master").select("line_no", "employee_id")
+    assert rows_of(landed) == [(n, str(n)) for n in range(2, 3000)]
+
+
+def test_a_file_that_changes_between_the_passes_is_an_error(tmp_path, zone, monkeypatch):
+    folder, from_scans = write_files(tmp_path / "in", {"EmpMaster.csv": ["EmployeeID", "1", "2"]}), CsvFiles.from_scans
+
+    def index_and_change(scans):
+        indexed = from_scans(scans)
+        write_files(tmp_path / "in", {"EmpMaster.csv": ["EmployeeID", "123"]})
+        return indexed
+
+    monkeypatch.setattr(CsvFiles, "from_scans", index_and_change)
+    with pytest.raises(ReconciliationError, match="2 lines, but 1"):
+        ingest([Delivery(EMPLOYEE, folder, "EmpMaster*.csv")], zone)
+
+
+def test_files_without_a_schema_are_stacked_with_the_widest_types(spark, tmp_path):
+    files = {
+        "a.csv": ["id,rate,Note,blank", "1,2,007,", '2,NA,"x, ""y""",', '3,"4'],
+        "b.csv": ["rate,note,id,,id", "2.5,z,-4,5,six"],
+    }
+    data_dir = write_tables(tmp_path, csv_lines=archive_rows(files))
+    found = read_files_without_schema(spark, data_dir, pattern="*.csv")
+    types = {"id": "bigint", "rate": "double", "Note": "string", "blank": "string", "note_": "string"}
+    assert found.dtypes[3:] == [*types.items(), ("unnamed", "bigint")]
+    assert rows_of(found) == [
+        ("a.csv", 2, None, 1, 2.0, "007", None, None, None),
+        ("a.csv", 3, None, 2, None, 'x, "y"', None, None, None),
+        ("a.csv", 4, "broken_quotes", *[None] * 6),
+        ("b.csv", 2, None, -4, 2.5, None, None, "z", 5),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
+def test_files_without_a_schema_hold_what_the_csv_module_reads(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    archive = run_sql(data_dir, r"FROM csv_lines WHERE regexp_full_match(file_name, 'payroll_[^/]*\.csv')")
+    lines = {(name, number): text for name, number, text in rows_of(archive)}
+    headers = {name: text.split(",") for (name, number), text in lines.items() if number == 1}
+    all_names = list(dict.fromkeys(name for header in headers.values() for name in header))
+
+    found = rows_of(read_files_without_schema(spark, data_dir))
+    assert [row[:2] for row in found] == [place for place, text in lines.items() if text and place[1] > 1]
+    for file_name, line_no, fault, *values in found:
+        cells = [] if fault else next(csv.reader([lines[file_name, line_no]]))
+        by_name = dict(reversed(list(zip(headers[file_name], cells))))
+        for name, value in zip(all_names, values, strict=True):
+            cell = by_name.get(name, "")
+            assert value == (None if cell in NULL_TOKENS else type(value)(cell))

@@ -1,37 +1,43 @@
 """Every job that has a checking statement returns what DuckDB computes from that statement."""
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 import starmart
-from starmart.plans.ingest import land_raw_files, read_payroll_files
+from starmart.jobs import all_jobs
 from starmart.sql_checks import checking_sql
 from tests.support import assert_same_table, run_sql
 
-
-def jobs_with_sql() -> list:
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(starmart.__path__, "starmart."))
-    return [
-        function
-        for module in modules
-        for _, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and checking_sql(function)
-    ]
-
-
-JOBS = jobs_with_sql()
-JOBS_THAT_NEED_FILES = (land_raw_files, read_payroll_files)
+JOBS = {name: job for name, job in all_jobs().items() if checking_sql(job)}
+JOBS_THAT_NEED_FILES = ("land_raw_files", "read_payroll_files")
+
+# These plan differently when a key is hot or a table is too large to broadcast.
+JOBS_THAT_SPLIT_HOT_KEYS = (
+    "dim_employee",
+    "duplicate_pay_records",
+    "employee_name_history",
+    "enrich_pay_records",
+    "match_unlisted_employees",
+    "merge_resends_into_fact",
+    "monetary_unit_sample",
+    "name_at_delivery",
+    "pay_concentration",
+    "pay_percentile_rank",
+    "refresh_aggregate_from_changes",
+    "resend_audit_trail",
+    "salary_outliers",
+    "spend_as_reported",
+    "stream_overtime_alerts",
+    "top_earners",
+)
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    if tables == "empty_tables" and job in JOBS_THAT_NEED_FILES:
+@pytest.mark.parametrize("name", JOBS)
+def test_job_agrees_with_its_sql(spark, request, name, tables):
+    job, data_dir = JOBS[name], request.getfixturevalue(tables)
+    if tables == "empty_tables" and name in JOBS_THAT_NEED_FILES:
         with pytest.raises(FileNotFoundError):
             job(spark, data_dir)
         return
@@ -40,6 +46,11 @@ def test_job_agrees_with_its_sql(spark, request, job, tables):
     assert_same_table(job(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("name", JOBS_THAT_SPLIT_HOT_KEYS)
+def test_job_agrees_with_its_sql_with_hot_keys_and_no_broadcasts(spark, configure, skewed_tables, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_table(JOBS[name](spark, skewed_tables), run_sql(skewed_tables, checking_sql(JOBS[name])))
+
+
 def test_every_statement_belongs_to_a_job():
-    statements = {path.stem for path in Path(starmart.__file__).parent.glob("*/sql/*.sql")}
-    assert statements == {job.__name__ for job in JOBS}
+    assert {path.stem for path in Path(starmart.__file__).parent.glob("*/sql/*.sql")} == JOBS.keys()

@@ -17,6 +17,8 @@ from starmart.sources.stores import FolderStore
 from starmart.sql_checks import with_shared_terms
 from tests.support import assert_same_table, rows_of, run_sql, write_tables
 
+YEARLY_RATES = "pay_records WHERE basis = 'YEARLY' AND base_salary > 0"
+
 any_tables = pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 
 
@@ -71,17 +73,18 @@ def test_attraction_scores_solve_their_equations(spark, request, tables):
 
 def test_expected_salaries_beat_the_median_guess_by_far(spark, sample_tables):
     found = expected_salary_model(spark, sample_tables).toPandas().astype(float)
-    sql = "SELECT median(base_salary::DOUBLE) FROM pay_records WHERE basis = 'YEARLY' AND base_salary > 0 AND fiscal_year < 2024"
+    sql = f"SELECT median(base_salary::DOUBLE) FROM {YEARLY_RATES} AND fiscal_year < 2024"
     ((median,),) = rows_of(select(sample_tables, sql))
     assert len(found) >= 1000
-    assert (found.expected_salary - found.base_salary).abs().median() <= 0.2 * (median - found.base_salary).abs().median()
+    error, guessing_error = ((guess - found.base_salary).abs().median() for guess in (found.expected_salary, median))
+    assert error <= 0.2 * guessing_error
 
 
 @any_tables
 def test_every_yearly_record_gets_a_positive_estimate(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = expected_salary_model(spark, data_dir)
-    sql = "SELECT record_id, base_salary FROM pay_records WHERE basis = 'YEARLY' AND base_salary > 0 AND fiscal_year = 2024"
+    sql = f"SELECT record_id, base_salary FROM {YEARLY_RATES} AND fiscal_year = 2024"
     assert_same_table(found.drop("expected_salary"), select(data_dir, sql))
     assert all(0 < row.expected_salary < np.inf for row in found.collect())
 
@@ -152,14 +155,16 @@ def test_profiles_are_tight_stable_and_stored(spark, sample_tables, tmp_path):
 
 def test_equal_person_years_make_one_profile(spark, tmp_path):
     payroll = [{"employee_id": str(n), "fiscal_year": 2020, "regular_gross_paid": 1} for n in range(3)]
-    assert {row.cluster_id for row in pay_profile_clusters(spark, write_tables(tmp_path, payroll=payroll)).collect()} == {0}
+    clustered = pay_profile_clusters(spark, write_tables(tmp_path, payroll=payroll))
+    assert {row.cluster_id for row in clustered.collect()} == {0}
 
 
 def test_planted_slips_rank_first_with_the_right_reason(spark, tmp_path):
     rng = random.Random(1)
 
     def record(title: int) -> dict:
-        rate, overtime = round(title * rng.uniform(40_000, 50_000)), rng.randint(0, 100) if title == 1 else rng.randint(900, 1300)
+        rate = round(title * rng.uniform(40_000, 50_000))
+        overtime = rng.randint(0, 100) if title == 1 else rng.randint(900, 1300)
         return {
             "title_code": title,
             "pay_basis": "YEARLY",

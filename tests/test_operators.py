@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators.distribution import distribution, exact_quantiles
 from starmart.operators.graphs import connected_components, edges_by_shared_key, page_rank, shortest_paths
 from starmart.operators.joins import as_of_join, lookup
 from starmart.operators.near_text import within_one_edit
-from starmart.operators.ordered import with_last_before, with_row_number, with_running_sum
+from starmart.operators.ordered import Ordering
+from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.regression import fit_ridge, term
 from starmart.sources.literals import literal_table
 from tests.support import rows_of
@@ -63,23 +63,44 @@ def test_ordered_operators_equal_plain_windows(configure, skewed, keys, partitio
     configure("spark.sql.shuffle.partitions", partitions)
     window = Window.partitionBy(*keys).orderBy("id")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    ordering = Ordering.of(skewed, keys, ["id"])
+    assert ordering.cuts or partitions == 1
     for found, expected in [
-        (with_running_sum(skewed, keys, ["id"], F.col("value"), "x"), F.sum(F.zeroifnull("value")).over(window)),
-        (with_row_number(skewed, keys, ["id"], "x"), F.row_number().over(window)),
-        (with_last_before(skewed, keys, ["id"], "value", "x"), F.last("value", ignorenulls=True).over(earlier)),
+        (ordering.with_running_sum(skewed, F.col("value"), "x"), F.sum(F.zeroifnull("value")).over(window)),
+        (ordering.with_row_number(skewed, "x"), F.row_number().over(window)),
+        (ordering.with_last_before(skewed, "value", "x"), F.last("value", ignorenulls=True).over(earlier)),
+        (ordering.with_next(skewed, "id", "x"), F.lead("id").over(window)),
     ]:
         assert rows_of(found) == rows_of(skewed.withColumn("x", expected))
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_ranks_with_many_ties_equal_a_plain_window(skewed, keys):
+    found = Ordering.of(skewed, keys, ["value"]).with_rank(skewed, "x")
+    assert rows_of(found) == rows_of(skewed.withColumn("x", F.rank().over(Window.partitionBy(*keys).orderBy("value"))))
+
+
+def test_no_task_of_a_ranking_gets_all_the_ties(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(0, 50_000, 1, 32).withColumn("value", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")))
+    assert largest_task_share(Ordering.of(rows, [], ["value"]).with_rank(rows, "rank")) < 0.3
+
+
+def test_groups_of_ordinary_size_are_not_cut(spark):
+    rows = spark.range(50_000).withColumn("key", F.col("id") % 5000)
+    assert Ordering.of(rows, ["key"], ["id"]).cuts is None
+
+
 def test_a_value_is_carried_across_slices_that_have_none(spark):
     rows = spark.range(ROWS).withColumn("value", F.when(F.col("id") == 3, "only"))
-    carried = with_last_before(rows, [], ["id"], "value", "last")
+    carried = Ordering.of(rows, [], ["id"]).with_last_before(rows, "value", "last")
     assert carried.where("last = 'only'").count() == ROWS - 4
 
 
 def test_no_task_of_a_running_sum_gets_a_whole_group(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
-    assert largest_task_share(with_row_number(spark.range(50_000), [], ["id"], "number")) < 0.3
+    rows = spark.range(50_000)
+    assert largest_task_share(Ordering.of(rows, [], ["id"]).with_row_number(rows, "number")) < 0.3
 
 
 def test_as_of_join_takes_the_latest_entry_not_after_the_row(spark, skewed):
@@ -96,17 +117,18 @@ def test_as_of_join_takes_the_latest_entry_not_after_the_row(spark, skewed):
     assert rows_of(as_of_join(rows, history, ["key"], "value", "id", "entry")) == expected
 
 
-def test_distribution_and_quantiles_are_exact_across_bands(spark):
+def test_ranks_and_quantiles_are_exact_across_bands(spark):
     rng = random.Random(3)
     groups = {1: [7], 2: [-1, 1], 3: [0] * 50 + [rng.randint(-3_000_000, 9_000_000) for _ in range(301)]}
     cents = [(key, Decimal(value) / 100) for key, values in groups.items() for value in values]
     rows = literal_table(spark, cents, "key int, amount decimal(18,2)")
 
-    for key, amount, holders, below, size in distribution(rows, ["key"], "amount").collect():
-        values = groups[key]
-        assert (holders, below, size) == (values.count(amount * 100), sum(v < amount * 100 for v in values), len(values))
+    for key, amount, rank in Ordering.of(rows, ["key"], ["amount"]).with_rank(rows, "rank").collect():
+        assert rank == 1 + sum(value < amount * 100 for value in groups[key])
     fractions = {"lowest": "0", "low": "0.125", "middle": "0.5", "high": "0.99", "highest": "1"}
-    for key, _, *found in exact_quantiles(rows, ["key"], "amount", fractions).collect():
+    quantiles = exact_quantiles(rows, ["key"], "amount", fractions).collect()
+    assert {row.key: row.group_size for row in quantiles} == {key: len(values) for key, values in groups.items()}
+    for key, _, *found in quantiles:
         expected = np.quantile(groups[key], [float(p) for p in fractions.values()]) / 100
         assert [float(value) for value in found] == pytest.approx(expected, abs=1e-9)
 

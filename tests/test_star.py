@@ -7,12 +7,14 @@ from decimal import Decimal
 import pytest
 
 from starmart.plans.employee_rollup import start_date_text_order
+from starmart.plans.legacy import export_legacy_star
 from starmart.plans.payroll_star import PAYROLL_STAR, build_star_schema, fact_payroll, payroll_aggregate
 from starmart.plans.star import build_star, publish_star, read_star
 from starmart.sources.stores import FolderStore, MissingColumnError, MissingTableError
 from tests.support import rows_of, write_tables
 
-COLUMNS = ("employee_id", "agency_id", "title_code", "agency_start_date", "work_location_borough", "base_salary", "total_other_pay")
+KEYS = ("employee_id", "agency_id", "title_code")
+COLUMNS = (*KEYS, "agency_start_date", "work_location_borough", "base_salary", "total_other_pay")
 RECORDS = [
     ("1", 10, 100, "9/12/2016", None, 100, 5),
     ("1", 10, 100, "10/1/2019", "EAST", 200, "-7.5"),
@@ -103,3 +105,16 @@ def test_the_aggregate_is_exported_in_key_order(spark, tmp_path, sample_tables,
     assert len(files) > 1 and all(header == aggregate.columns for header, *_ in files)
     keys = [(int(row[0]), int(row[1])) for _, *rows in files for row in rows]
     assert keys == rows_of(aggregate.select("agency_id", "title_code"))
+
+
+def test_the_legacy_export_has_the_older_names_and_start_dates(spark, tmp_path, raw):
+    employees = export_legacy_star(spark, raw.root, export_dir=str(tmp_path / "out"))
+    assert rows_of(employees.where("EmployeeID = '1'")) == [("1", None, None, "10/1/2019", "EAST")]
+    assert {path.parent.name: path.read_text().splitlines()[0] for path in (tmp_path / "out").rglob("part-*")} == {
+        "DimEmployee.csv": "EmployeeID,LastName,FirstName,AgencyStartDate,WorkLocationBorough",
+        "DimAgency.csv": "AgencyID,AgencyName",
+        "DimTitle.csv": "TitleCode,TitleDescription",
+        "FactPayroll_Table.csv": "EmployeeID,AgencyID,TitleCode,FiscalYear,PayrollNumber,"
+        "BaseSalary,RegularHours,RegularGrossPaid,OTHours,TotalOTPaid,TotalOtherPay",
+        "PayrollAggregate.csv": "AgencyID,TitleCode,BaseSalary,RegularGrossPaid,TotalOTPaid,OTHours,TotalOtherPay",
+    }

@@ -14,6 +14,7 @@ from starmart.streaming.feeds import Feed
 from starmart.streaming.files import stream_ingest_files
 from starmart.streaming.job import LateRowsError, StreamJob
 from starmart.streaming.payroll import (
+    AGENCY_SPEND,
     overtime_alert_job,
     read_alerts,
     stream_agency_spend,
@@ -90,7 +91,8 @@ def test_an_alert_is_raised_at_once_and_never_again(zone, feeds, deliver):
     job = overtime_alert_job(feeds["payroll"].stream(), zone)
     alerts = []
     for number, hours in enumerate([[600, 400], [1, -900], [2000]]):
-        deliver(payroll=[KEY | day(number) | {"record_id": 10 * number + n, "ot_hours": h} for n, h in enumerate(hours)])
+        numbered = enumerate(hours, 10 * number)
+        deliver(payroll=[KEY | day(number) | {"record_id": n, "ot_hours": worked} for n, worked in numbered])
         job.catch_up()
         alerts.append(rows_of(read_alerts(zone).select("record_id", "running_hours")))
     assert alerts == [[], [(10, 1001)], [(10, 1001)]]
@@ -121,3 +123,16 @@ def test_rows_behind_the_watermark_are_reported(zone, feeds, deliver):
     deliver(payroll_resends=[day(0) | {"resend_id": 2}])
     with pytest.raises(LateRowsError):
         job.catch_up()
+
+
+def test_a_second_backfill_into_the_same_zone_is_refused(spark, odd_tables, zone):
+    summary = rows_of(stream_agency_spend(spark, odd_tables, warehouse_dir=zone.root))
+    with pytest.raises(FileExistsError):
+        stream_agency_spend(spark, odd_tables, warehouse_dir=zone.root)
+    assert rows_of(zone.read(AGENCY_SPEND)) == summary
+
+
+def test_streamed_files_make_a_raw_table_with_unique_record_ids(spark, odd_tables, zone):
+    stream_ingest_files(spark, odd_tables, raw_dir=zone.root)
+    ids = rows_of(read_raw(spark, zone.root, "payroll").select("record_id"))
+    assert len(set(ids)) == len(ids) > 0

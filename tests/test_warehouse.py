@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from starmart.plans.etl import run_etl, transform_and_load
 from starmart.plans.ingest import uploaded_deliveries
-from starmart.plans.payroll_star import PAYROLL_STAR
+from starmart.plans.payroll_star import PAYROLL_STAR, fact_payroll
 from starmart.plans.star import build_star, publish_star, read_star
 from starmart.progress import StoredProgress
 from starmart.sources.literals import literal_table
 from starmart.sources.stores import CatalogStore, ConnectorStore, FolderStore, MissingTableError
+from starmart.warehouse.compaction import compact_fact_files
 from starmart.warehouse.loading import (
     LoadMode,
     Target,
@@ -49,7 +50,8 @@ def new_store(request, spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def raw(spark, tmp_path_factory):
-    record = {"employee_id": "1", "agency_id": 1, "title_code": 2, "fiscal_year": 2020, "ot_hours": 3, "total_ot_paid": 90}
+    keys = {"employee_id": "1", "agency_id": 1, "title_code": 2, "fiscal_year": 2020}
+    record = keys | {"ot_hours": 3, "total_ot_paid": 90}
     folder = write_tables(
         tmp_path_factory.mktemp("raw"),
         payroll=[record, record, {}],
@@ -103,7 +105,7 @@ def test_two_loads_double_staging_but_not_the_edw(published, new_store):
     target = Target("warehouse", LoadMode.BY_NAME, new_store("stg"), new_store("edw"))
     load_warehouses(PAYROLL_STAR, published, [target])
     after_one = contents(target.edw)
-    assert all(outcome.promoted for outcome in load_warehouses(PAYROLL_STAR, published, [target]))
+    assert all(outcome.rows_promoted is not None for outcome in load_warehouses(PAYROLL_STAR, published, [target]))
 
     assert target.store.batches("fact_payroll") == [1, 2]
     assert target.store.read("fact_payroll").count() == 6
@@ -139,7 +141,7 @@ def test_a_failed_load_is_raised_and_nothing_is_promoted(spark, tmp_path, publis
 
 def test_told_to_keep_going_only_the_failed_target_is_held_back(spark, tmp_path, published):
     targets = folder_targets(spark, str(tmp_path))
-    create_staging_tables(PAYROLL_STAR, targets[2].store, [name for name in PAYROLL_STAR.schemas if name != "dim_title"])
+    create_staging_tables(PAYROLL_STAR, targets[2].store, sorted(PAYROLL_STAR.schemas.keys() - {"dim_title"}))
     report = load_report(PAYROLL_STAR, targets, load_warehouses(PAYROLL_STAR, published, targets, keep_going=True))
 
     (failed,) = report.where("status = 'failed'").collect()
@@ -183,28 +185,29 @@ class InterruptedProgress(StoredProgress):
     def once(self, step, action):
         def watched():
             result = action()
-            if step == self.last_step:
+            if self.full_name(step) == self.last_step:
                 raise Interrupted
-            self.ran.append(step)
+            self.ran.append(self.full_name(step))
             return result
 
         return super().once(step, watched)
 
 
-@pytest.mark.parametrize("last_step", ["star.dim_agency", "stg.fact_payroll", "edw.fact_payroll"])
+@pytest.mark.parametrize("last_step", ["star.dim_agency", "warehouse.stg.fact_payroll", "warehouse.edw.fact_payroll"])
 def test_a_restart_repeats_nothing_and_ends_like_an_undisturbed_run(spark, tmp_path, raw, published, last_step):
     star, staging, edw = (FolderStore(spark, str(tmp_path / layer)) for layer in ("star", "stg", "edw"))
     target = Target("warehouse", LoadMode.BY_NAME, staging, edw)
     stopped, resumed = (InterruptedProgress(spark, tmp_path / "progress", step) for step in (last_step, None))
     with pytest.raises(Interrupted):
-        transform_and_load(PAYROLL_STAR, raw, star, target, stopped)
+        transform_and_load(PAYROLL_STAR, raw, star, [target], progress=stopped)
     assert not edw.exists("payroll_aggregate")
 
-    report = transform_and_load(PAYROLL_STAR, raw, star, target, resumed)
+    report = transform_and_load(PAYROLL_STAR, raw, star, [target], progress=resumed)
     assert last_step in resumed.ran and not set(stopped.ran) & set(resumed.ran)
     assert contents(staging) == contents(published)
-    assert report["stg"] == report["star"]
-    assert report["edw"] == {"dim_employee": 1, "dim_agency": 1, "dim_title": 0, "fact_payroll": 3, "payroll_aggregate": 1}
+    assert {load.table_name: load.rows_loaded for load in report.loads} == report.star
+    promoted = {load.table_name: load.rows_promoted for load in report.loads}
+    assert promoted == {"dim_employee": 1, "dim_agency": 1, "dim_title": 0, "fact_payroll": 3, "payroll_aggregate": 1}
 
 
 @pytest.mark.parametrize(
@@ -218,10 +221,11 @@ def test_titles_come_from_the_records_only_without_a_title_file(spark, tmp_path,
         "raw_Payroll_a": ["TitleDescription,TitleCode", ",5", "FIRST,5"],
     }
     folder = write_files(tmp_path / "in", files | ({"raw_TitleMaster.csv": title_file} if title_file else {}))
-    raw, star, staging, edw = (FolderStore(spark, str(tmp_path / zone), "csv") for zone in ("raw", "star", "stg", "edw"))
-    report = run_etl(uploaded_deliveries(folder, folder), raw, star, Target("warehouse", LoadMode.BY_NAME, staging, edw))
+    raw, star, stg, edw = (FolderStore(spark, str(tmp_path / zone), "csv") for zone in ("raw", "star", "stg", "edw"))
+    report = run_etl(uploaded_deliveries(folder, folder), raw, star, [Target("warehouse", LoadMode.BY_NAME, stg, edw)])
     assert contents(edw)["dim_title"] == titles
-    assert report["raw"]["payroll"] == report["edw"]["fact_payroll"] == 3
+    (fact,) = (load for load in report.loads if load.table_name == "fact_payroll")
+    assert report.raw["payroll"] == fact.rows_promoted == 3
 
 
 def test_analysts_can_run_their_own_sql_without_multiplying_pay(spark, raw):
@@ -229,3 +233,20 @@ def test_analysts_can_run_their_own_sql_without_multiplying_pay(spark, raw):
     sql += "WHERE fiscal_year = :year GROUP BY ALL"
     assert rows_of(query_star_with_sql(spark, raw.root, sql=sql, parameters={"year": 2020})) == [("PARKS", 180)]
     assert spark.table("dim_employee").count() == 1
+
+
+def test_compaction_merges_small_files_and_leaves_sound_years_alone(spark, tmp_path, odd_tables):
+    zone, fact = FolderStore(spark, str(tmp_path)), fact_payroll(spark, odd_tables)
+    scattered = fact.repartition(4, F.when(F.col("fiscal_year") == 2015, None).otherwise(F.col("employee_id")))
+    zone.replace("fact_payroll", scattered, ["fiscal_year"])
+    untouched = {name: time for name, time in data_files(zone.path("fact_payroll")).items() if "=2015/" in name}
+
+    report = compact_fact_files(spark, odd_tables, transformed_dir=zone.root).collect()
+    assert {row.files_after for row in report} == {1} and max(row.files_before for row in report) == 4
+    assert all(row.rows_before == row.rows_after for row in report)
+    assert len(untouched) == 1 and untouched.items() < data_files(zone.path("fact_payroll")).items()
+    assert rows_of(zone.read("fact_payroll", fact.schema)) == rows_of(fact)
+
+
+def test_an_empty_fact_needs_no_compaction(spark, empty_tables):
+    assert compact_fact_files(spark, empty_tables).isEmpty()
