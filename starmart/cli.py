@@ -12,11 +12,14 @@ from starmart.config import ConfigError, Deployment, read_deployment
 from starmart.jobs import all_jobs
 from starmart.plans.etl import run_etl, star_for, transform
 from starmart.plans.ingest import ingest
-from starmart.plans.payroll_star import PAYROLL_STAR
+from starmart.plans.payroll_star import FACT_PAYROLL, PAYROLL_AGGREGATE, PAYROLL_STAR
 from starmart.progress import UNRECORDED, Progress, StoredProgress
+from starmart.quality.totals import compare_fact_copies
+from starmart.scratch import materialize_and_count
 from starmart.session import build_session
-from starmart.sources.stores import FolderStore
-from starmart.warehouse.loading import LoadOutcome, load_warehouses, prepare_targets
+from starmart.sources.stores import CatalogStore, FolderStore
+from starmart.warehouse.loading import LoadMode, LoadOutcome, load_warehouses, prepare_targets
+from starmart.warehouse.retention import prune_batches
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -77,6 +80,31 @@ def _etl(options: Namespace) -> int:
     return _exit_status(report.loads)
 
 
+def _compare(options: Namespace) -> int:
+    """Check that the fact which each warehouse reports from equals the published one."""
+    deployment, name, schema = _deployment(options), FACT_PAYROLL.name, FACT_PAYROLL.schema
+    published, status = deployment.transformed.read(name, schema), 0
+    for target in deployment.targets:
+        reported_from = target.store if target.mode == LoadMode.REPLACE else target.edw
+        if reported_from is None:
+            continue
+        differences, count = materialize_and_count(compare_fact_copies(published, reported_from.read(name, schema)))
+        print(f"{target.name}: differences in {count} pairs of year and agency")
+        if count:
+            differences.show()
+            status = 1
+    return status
+
+
+def _prune(options: Namespace) -> None:
+    """Drop the older batches of the fact and the aggregate from staging databases in the catalog."""
+    snapshots, dropped = (FACT_PAYROLL.name, PAYROLL_AGGREGATE.name), {}
+    for target in _deployment(options).targets:
+        if target.mode != LoadMode.REPLACE and isinstance(target.store, CatalogStore):
+            dropped[target.name] = {table: prune_batches(target.store, table, options.keep) for table in snapshots}
+    _print(dropped)
+
+
 def _jobs(options: Namespace) -> None:
     """List the jobs with their options."""
     for name, job in all_jobs().items():
@@ -115,6 +143,9 @@ def _parser() -> ArgumentParser:
     add("transform", _transform, deployed)
     add("prepare", _prepare, deployed)
     add("load", _load, deployed, loading)
+    add("compare", _compare, deployed)
+    prune = add("prune", _prune, deployed)
+    prune.add_argument("--keep", type=int, required=True, help="how many of the newest batches stay")
     add("jobs", _jobs)
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of those that the command jobs lists")

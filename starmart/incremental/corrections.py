@@ -25,7 +25,7 @@ from starmart.plans.payroll_star import PAYROLL_AGGREGATE
 from starmart.schemas import FACT_COLUMNS, SUMMED_MEASURES, TOTAL, schema_of
 from starmart.scratch import materialize, short_lived_scratch
 from starmart.sources.merge_table import MergeTable
-from starmart.sources.raw import read_raw
+from starmart.sources.raw import read_raw, with_record_keys
 from starmart.sources.stores import BATCH_ID, FolderStore, conform, open_zone, with_batch_id
 
 UNUSABLE_RESENDS = "unusable_resends"
@@ -162,8 +162,7 @@ def _delivered_rows(payroll: DataFrame) -> DataFrame:
 
 
 def _winning_resends(resends: DataFrame) -> DataFrame:
-    usable = resends.where(has_record_key()).withColumn("employee_id", employee_id())
-    candidates = usable.withColumnRenamed("resend_id", "source_id").select(*FACT_COLUMNS, *_LINEAGE)
+    candidates = with_record_keys(resends).withColumnRenamed("resend_id", "source_id").select(*FACT_COLUMNS, *_LINEAGE)
     return highest_per_key(candidates, RECORD_KEY, resend_rank("source_id"))
 
 

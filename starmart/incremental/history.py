@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.functions.dates import new_year, utc_date
-from starmart.functions.payroll import RECORD_KEY, has_record_key, pay, resend_rank
+from starmart.functions.payroll import RECORD_KEY, pay, resend_rank
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import clean_label
 from starmart.jobs import job
@@ -18,7 +18,7 @@ from starmart.operators.ordered import Ordering
 from starmart.operators.selection import highest_per_key
 from starmart.schemas import MEASURES, NAMES
 from starmart.scratch import materialize
-from starmart.sources.raw import read_keyed
+from starmart.sources.raw import read_keyed, read_raw, with_record_keys
 from starmart.sources.stores import open_zone
 
 NAME_HISTORY = "employee_name_history"
@@ -33,7 +33,7 @@ def resend_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     last delivered row. Without either, all its values are new.
     """
     amounts, order = F.struct(*MEASURES).alias("amounts"), ["issued_at", "resend_id"]
-    resends = read_keyed(spark, data_dir, "payroll_resends").where(has_record_key())
+    resends = with_record_keys(read_raw(spark, data_dir, "payroll_resends"))
     resends = materialize(resends.select(*RECORD_KEY, *order, *MEASURES).distinct())
 
     records = read_keyed(spark, data_dir, "payroll").select(*RECORD_KEY, "record_id", amounts)
@@ -68,7 +68,7 @@ def spend_as_reported(
     moments = [F.lit(cut_off) for cut_off in sorted(cut_offs)]
     known_from = sum((F.col("received_at") >= moment).cast("int") for moment in moments).alias("known_from")
 
-    resends = read_keyed(spark, data_dir, "payroll_resends").where(has_record_key())
+    resends = with_record_keys(read_raw(spark, data_dir, "payroll_resends"))
     arrivals = resends.groupBy(*RECORD_KEY, known_from).agg(F.max(F.struct(resend_rank(), pay())).alias("best"))
     # After that grouping, a record has at most one row per cut-off.
     by_cut_off = Window.partitionBy(*RECORD_KEY).orderBy("known_from")

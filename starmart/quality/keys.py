@@ -1,6 +1,6 @@
 """Checks on the star's keys, which no delivery enforces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
@@ -84,18 +84,20 @@ def master_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listed = stack(
         read_raw(spark, data_dir, f"{dimension}_master")
-        .toDF("code", "master_text")
+        .toDF("code", "payroll_text")
         .withColumn("dimension", F.lit(dimension))
         for dimension in CODE_LISTS
-    )
-    compared = lookup(used, listed.where(F.isnotnull("master_text")).distinct(), ["dimension", "code"], "inner")
-    verdicts = compared.groupBy(*used.columns).agg(
-        F.bool_or(F.col("payroll_text") == F.col("master_text")).alias("equal"),
-        F.bool_or(ignoring_format("payroll_text") == ignoring_format("master_text")).alias("alike"),
-    )
-    kind = F.when(F.col("alike"), "format").otherwise("different")
-    return verdicts.where(~F.col("equal")).select(
-        "dimension", "code", "payroll_text", kind.alias("kind"), "records", "first_year", "last_year"
+    ).where(F.isnotnull("payroll_text"))
+
+    code, form = ["dimension", "code"], ignoring_format("payroll_text").alias("form")
+    listed_forms = listed.select(*code, form, F.lit("format").alias("kind")).distinct()
+    return (
+        used.transform(lookup, listed, code, "semi")
+        .transform(lookup, listed, [*code, "payroll_text"], "anti")
+        .select("*", form)
+        .transform(lookup, listed_forms, [*code, "form"])
+        .fillna({"kind": "different"})
+        .select(*code, "payroll_text", "kind", "records", "first_year", "last_year")
     )
 
 
@@ -104,7 +106,7 @@ def fact_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the documented key, or any natural one, identifies a pay record, and by how much it fails."""
     columns = sorted({name for key in KEY_CANDIDATES.values() for name in key})
 
-    def key_value(candidate: str, key: tuple[str, ...]):
+    def key_value(candidate: str, key: tuple[str, ...]) -> Column:
         # Rows with a null in the key all become one value, and so collapse before the shuffle.
         complete = all_filled(*key)
         parts = (F.when(complete & F.lit(name in key), F.col(name)).alias(name) for name in columns)

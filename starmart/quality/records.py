@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 from starmart.concurrency import together
 from starmart.functions.aggregates import ratio, total
 from starmart.functions.dates import fiscal_year_of, parse_date
-from starmart.functions.payroll import AGENCY_YEAR, RECORD_KEY, employee_id, has_record_key, pay, resend_rank
+from starmart.functions.payroll import AGENCY_YEAR, RECORD_KEY, employee_id, pay, resend_rank
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import strip
 from starmart.jobs import job
@@ -20,7 +20,7 @@ from starmart.operators.quantiles import exact_quantiles
 from starmart.schemas import AMOUNT, PAY_RECORD_COLUMNS, TOTAL
 from starmart.scratch import materialize
 from starmart.sources.literals import literal_table
-from starmart.sources.raw import PEER_GROUP, read_rated_records, read_raw
+from starmart.sources.raw import PEER_GROUP, read_rated_records, read_raw, with_record_keys
 from starmart.sources.stores import TableStore, open_zone
 
 ACCEPTED, QUARANTINED = "accepted_records", "quarantined_records"
@@ -174,13 +174,10 @@ def correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All rows of one person, year and agency count as one record here, since a resend replaces them together.
     """
-
-    def keyed(table: str) -> DataFrame:
-        return read_raw(spark, data_dir, table).where(has_record_key()).withColumn("employee_id", employee_id())
-
+    delivered, resent = (with_record_keys(read_raw(spark, data_dir, name)) for name in ("payroll", "payroll_resends"))
     rows = [
-        keyed("payroll").select(*RECORD_KEY, pay().alias("old")),
-        keyed("payroll_resends").groupBy(*RECORD_KEY).agg(F.max_by(pay(), resend_rank()).alias("new")),
+        delivered.select(*RECORD_KEY, pay().alias("old")),
+        resent.groupBy(*RECORD_KEY).agg(F.max_by(pay(), resend_rank()).alias("new")),
     ]
     records = stack(rows).groupBy(*RECORD_KEY).agg(F.sum("old").alias("old"), F.max("new").alias("new"))
     return records.groupBy(*AGENCY_YEAR).agg(

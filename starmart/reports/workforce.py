@@ -33,12 +33,14 @@ def headcount_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.isnull("after")).alias("leavers"),
     )
 
-    years = read_raw(spark, data_dir, "payroll").select(F.col("fiscal_year").cast("bigint").alias("year")).distinct()
-    for name, step in (("knows_before", 1), ("knows_after", -1)):
-        neighbours = years.select((F.col("year") + step).alias("fiscal_year"), F.lit(True).alias(name))
-        counts = counts.join(neighbours, "fiscal_year", "left")
+    years, step = read_raw(spark, data_dir, "payroll").select("fiscal_year").distinct(), F.col("step")
+    neighbours = (
+        years.withColumn("step", F.explode(F.lit([-1, 1])))
+        .groupBy((F.col("fiscal_year").cast("bigint") + step).alias("fiscal_year"))
+        .agg(F.bool_or(step == 1).alias("knows_before"), F.bool_or(step == -1).alias("knows_after"))
+    )
     leavers = F.when(F.col("knows_after"), F.col("leavers"))
-    return counts.select(
+    return counts.join(neighbours, "fiscal_year", "left").select(
         "agency_id",
         "fiscal_year",
         "headcount",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from uuid import uuid4
 
@@ -18,9 +18,11 @@ class Location:
 
     context: SparkContext
     path: str
+    # A folder above this path, whose file system then need not be looked up again.
+    parent: Location | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.context, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.context, f"{self.path.rstrip('/')}/{name}", parent=self)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -83,4 +85,6 @@ class Location:
 
     @cached_property
     def _file_system(self) -> JavaObject:
+        if self.parent is not None:
+            return self.parent._file_system
         return self._hadoop_path.getFileSystem(self.context._jsc.hadoopConfiguration())

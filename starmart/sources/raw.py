@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.payroll import employee_id, names_a_person, pay
+from starmart.functions.payroll import employee_id, has_record_key, names_a_person, pay
 from starmart.functions.predicates import all_filled
 from starmart.functions.text import strip
 from starmart.schemas import RAW_TABLES
@@ -33,3 +33,8 @@ def read_rated_records(spark: SparkSession, data_dir: str, *required: str) -> Da
     """The pay records with a rate above 0, a cleaned ``pay_basis`` and the ``required`` columns filled."""
     records = read_raw(spark, data_dir, "payroll").withColumn("pay_basis", F.upper(strip("pay_basis")))
     return records.where(all_filled(*required) & (F.col("base_salary") > 0) & (F.col("pay_basis") != ""))
+
+
+def with_record_keys(rows: DataFrame) -> DataFrame:
+    """Those pay records or resends, stored or streaming, that have a whole record key, with it cleaned."""
+    return rows.where(has_record_key()).withColumn("employee_id", strip("employee_id"))

@@ -4,9 +4,9 @@ Zones and warehouse layers are all stores, so any job can read from or write to
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -31,18 +31,23 @@ class MissingColumnError(LookupError):
 
 
 def conform(rows: DataFrame, schema: StructType, table: str = "The table") -> DataFrame:
-    """Exactly the declared columns, found by name, in their declared order and with their declared types."""
-    found = {column.name: column.dataType for column in rows.schema}
-    if missing := [name for name in schema.names if name not in found]:
+    """Exactly the declared columns, in their declared order and with their declared names and types.
+
+    They are found by name whatever its case, since some databases turn all names to upper case.
+    """
+    found = {column.name.lower(): column for column in rows.schema}
+    if missing := [name for name in schema.names if name.lower() not in found]:
         raise MissingColumnError(f"{table} lacks the columns {', '.join(missing)}.")
-    conversions = {}
-    for column in schema:
-        name, declared = column.name, column.dataType
-        if isinstance(declared, csv_tables.NESTED_TYPES) and isinstance(found[name], StringType):
-            conversions[name] = F.from_json(name, declared)
-        elif found[name] != declared:
-            conversions[name] = F.col(name).cast(declared)
-    return rows.select(*(conversions[n].alias(n) if n in conversions else n for n in schema.names))
+
+    def converted(declared: StructField) -> Column | str:
+        stored = found[declared.name.lower()]
+        if (stored.name, stored.dataType) == (declared.name, declared.dataType):
+            return declared.name
+        if isinstance(declared.dataType, csv_tables.NESTED_TYPES) and isinstance(stored.dataType, StringType):
+            return F.from_json(stored.name, declared.dataType).alias(declared.name)
+        return F.col(stored.name).cast(declared.dataType).alias(declared.name)
+
+    return rows.select(*map(converted, schema))
 
 
 def with_batch_id(schema: StructType) -> StructType:
@@ -96,14 +101,14 @@ class TableStore(ABC):
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Make ``rows`` the table's only content and return their number."""
-        return count_written(rows, lambda counted: self._replace(table, counted, partition_by))
+        return self._count(rows, lambda counted: self._replace(table, counted, partition_by))
 
     def write_batch(self, table: str, rows: DataFrame, batch_id: int) -> int:
         """Append ``rows`` as one batch, making the table if need be, and return their number.
 
         Writing the same batch again never doubles it.
         """
-        return count_written(rows, lambda counted: self._write_batch(table, counted, batch_id))
+        return self._count(rows, lambda counted: self._write_batch(table, counted, batch_id))
 
     def create_batched(self, table: str, schema: StructType) -> None:
         """Make an empty table for batches, unless it is there already."""
@@ -118,6 +123,9 @@ class TableStore(ABC):
     def batches(self, table: str) -> list[int]:
         """The ids of the batches in the table, in ascending order."""
 
+    def _count(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+        return count_written(rows, write)
+
     @abstractmethod
     def _load(self, table: str, schema: StructType | None) -> DataFrame: ...
 
@@ -189,7 +197,7 @@ class CatalogStore(TableStore):
     database: str
     format: str = "parquet"
 
-    def create_database(self, location: str) -> "CatalogStore":
+    def create_database(self, location: str) -> Self:
         """Make the database at ``location``, unless the catalog has it already."""
         literal = location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{literal}'")
@@ -269,6 +277,11 @@ class ConnectorStore(TableStore):
             raise RuntimeError(f"{table} holds part of batch {batch_id}. Load again under a new batch id.")
         return held
 
+    def _count(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+        # A connector may run the write in a way that reports no observed metrics, so the rows are counted apart.
+        write(rows)
+        return rows.count()
+
     def _load(self, table: str, schema: StructType | None) -> DataFrame:
         return self.spark.read.load(format=self.format, **self._options(table))
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from starmart.concurrency import for_each, together
 from starmart.scratch import scratch_folder
+from starmart.session import default_settings, estimated_bytes
 from starmart.sources.filesystem import Location
 from starmart.sources.raw import read_raw
 from starmart.streaming.job import StreamJob
@@ -18,6 +19,8 @@ from starmart.streaming.job import StreamJob
 # How far out of order a feed's rows may come, for the jobs that forget old rows by a watermark.
 ALLOWED_DISORDER = "1 hour"
 
+BYTES_PER_STATE_PARTITION = 2**30
+
 # Later than any real arrival: a moment in the year 20983, in seconds since 1970.
 _END_OF_TIME = 600_000_000_000
 
@@ -35,6 +38,7 @@ class Feed:
         return self.spark.readStream.schema(self.schema).parquet(self.folder)
 
     def deliver(self, rows: DataFrame) -> None:
+        """Add rows to the feed. Two deliveries to one feed must not run at once, as they share a working folder."""
         rows.write.mode("append").parquet(self.folder)
 
     def close(self) -> None:
@@ -68,10 +72,17 @@ def replay(
     job.require_new()
     parts = for_each(spark, sources, lambda rows: _in_order_of_receipt(rows, batches))
     for number, delivery in enumerate(zip(*parts), 1):
-        arrivals = [partial(feed.deliver, rows) for feed, rows in zip(feeds, delivery)]
-        end_marks = [feed.close for feed in feeds if close and number == batches]
-        together(spark, *arrivals, *end_marks)
-        job.catch_up()
+        together(spark, *(partial(feed.deliver, rows) for feed, rows in zip(feeds, delivery)))
+        if close and number == batches:
+            for_each(spark, feeds, Feed.close)
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(sources))}):
+            job.catch_up()
+
+
+def _state_partitions(sources: Sequence[DataFrame]) -> int:
+    """Spark never merges the partitions of a stream's state, and each one costs files in every batch."""
+    cores = sources[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, sum(map(estimated_bytes, sources)) // BYTES_PER_STATE_PARTITION)
 
 
 def _in_order_of_receipt(rows: DataFrame, parts: int) -> list[DataFrame]:

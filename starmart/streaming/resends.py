@@ -13,6 +13,7 @@ from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.schemas import AMOUNT, MEASURES, TOTAL, schema_of
 from starmart.sources.merge_table import MergeTable
+from starmart.sources.raw import with_record_keys
 from starmart.sources.stores import FolderStore, open_zone
 from starmart.streaming.feeds import ALLOWED_DISORDER, is_end_mark, replay
 from starmart.streaming.job import StreamJob, computed_once
@@ -34,8 +35,7 @@ def latest_resend_job(resends: DataFrame, zone: FolderStore) -> StreamJob:
     """
     version = F.struct("issued_at", "resend_id", "title_code", *MEASURES)
     latest = (
-        resends.where(has_record_key())
-        .withColumn("employee_id", employee_id())
+        with_record_keys(resends)
         .select(*RECORD_KEY, "resend_id", version.alias("version"))
         .dropDuplicates(["resend_id"])
         .groupBy(*RECORD_KEY)

@@ -88,13 +88,13 @@ def load_table(target: Target, table: str, rows: DataFrame, batch_id: int | None
     if target.mode == LoadMode.BY_NAME and not store.exists(table):
         return store.write_batch(table, rows, batch_id)
 
-    existing = store.read(table).drop(BATCH_ID).schema
+    existing = store.read(table).drop(BATCH_ID)
     if target.mode == LoadMode.BY_POSITION:
-        rows = rows.toDF(*existing.names)
-    elif unknown := set(rows.columns) - set(existing.names):
-        raise ValueError(f"{table} in target {target.name} has no columns {', '.join(sorted(unknown))}.")
-    absent = {name: F.lit(None) for name in existing.names if name not in rows.columns}
-    return store.write_batch(table, conform(rows.withColumns(absent), existing), batch_id)
+        rows = rows.toDF(*existing.columns)
+    elif unknown := rows.drop(*existing.columns).columns:
+        raise ValueError(f"{table} in target {target.name} has no columns {', '.join(unknown)}.")
+    absent = dict.fromkeys(existing.drop(*rows.columns).columns, F.lit(None))
+    return store.write_batch(table, conform(rows.withColumns(absent), existing.schema), batch_id)
 
 
 def load_warehouses(

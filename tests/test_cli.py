@@ -1,6 +1,7 @@
 """The command line and its deployment file. The names, hosts and the password are made up for the tests."""
 
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from starmart.cli import main
 from starmart.config import ConfigError, read_deployment
 from starmart.jobs import all_jobs
-from starmart.sources.stores import FolderStore
+from starmart.sources.stores import CatalogStore, FolderStore
 from starmart.warehouse.loading import LoadMode
 from tests.support import rows_of, write_files
 
@@ -56,6 +57,20 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, deployment, starmart)
     assert rows_of(edw.read("payroll_aggregate").select("agency_id", "title_code", "ot_hours")) == [(10, 5, 5)]
     assert rows_of(edw.read("dim_title")) == [(5, "CLERK", 1)]
 
+    assert starmart("compare", deployment)[0] == 0
+    edw.replace("fact_payroll", FolderStore(spark, str(tmp_path / "stg")).read("fact_payroll").limit(1))
+    assert starmart("compare", deployment)[0] == 1
+
+
+def test_pruning_keeps_the_newest_snapshots_and_all_dimension_batches(spark, tmp_path, deployment, starmart):
+    staging = CatalogStore(spark, "pruned_by_command").create_database(str(tmp_path / "catalog"))
+    in_catalog = f'kind = "catalog", database = "{staging.database}"'
+    deployment.write_text(DEPLOYMENT.replace('root = "${ROOT}/stg"', in_catalog))
+    for table, batch_id in product(("fact_payroll", "dim_agency"), (1, 2)):
+        staging.write_batch(table, spark.range(1), batch_id)
+    starmart("prune", deployment, "--keep", 1)
+    assert (staging.batches("fact_payroll"), staging.batches("dim_agency")) == ([2], [1, 2])
+
 
 def test_a_run_with_failed_loads_says_so_and_can_be_resumed(tmp_path, deployment, starmart):
     etl = ("etl", deployment, "--keep-going", "--progress-dir", tmp_path / "progress")

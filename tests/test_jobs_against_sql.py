@@ -1,5 +1,6 @@
 """Every job that has a checking statement returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -33,17 +34,22 @@ JOBS_THAT_SPLIT_HOT_KEYS = (
 )
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql(spark, request, name, tables):
-    job, data_dir = JOBS[name], request.getfixturevalue(tables)
-    if tables == "empty_tables" and name in JOBS_THAT_NEED_FILES:
-        with pytest.raises(FileNotFoundError):
-            job(spark, data_dir)
-        return
-    expected = run_sql(data_dir, checking_sql(job))
-    assert expected.num_rows > 0 or tables == "empty_tables"
-    assert_same_table(job(spark, data_dir), expected)
+def test_job_agrees_with_its_sql(spark, sample_tables, odd_tables, empty_tables, name):
+    job = JOBS[name]
+
+    def compare(data_dir: str) -> None:
+        if data_dir == empty_tables and name in JOBS_THAT_NEED_FILES:
+            with pytest.raises(FileNotFoundError):
+                job(spark, data_dir)
+            return
+        expected = run_sql(data_dir, checking_sql(job))
+        assert expected.num_rows > 0 or data_dir == empty_tables
+        assert_same_table(job(spark, data_dir), expected)
+
+    # Small jobs leave most cores idle, so the three run side by side unless they share the session's views.
+    with ThreadPoolExecutor(1 if name == "query_star_with_sql" else 3) as pool:
+        list(pool.map(compare, [sample_tables, odd_tables, empty_tables]))
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_HOT_KEYS)

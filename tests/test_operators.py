@@ -16,6 +16,7 @@ from starmart.operators.near_text import within_one_edit
 from starmart.operators.ordered import Ordering
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.regression import fit_ridge, term
+from starmart.scratch import materialize
 from starmart.sources.literals import literal_table
 from tests.support import rows_of
 
@@ -31,7 +32,7 @@ def skewed(spark):
         (n, key if (key := rng.choice(keys)) != 3 else rng.randrange(500), rng.choice([None, None, rng.randint(-9, 9)]))
         for n in rng.sample(range(10 * ROWS), ROWS)
     ]
-    return literal_table(spark, rows, "id bigint, key int, value int")
+    return materialize(literal_table(spark, rows, "id bigint, key int, value int"))
 
 
 def largest_task_share(rows) -> float:

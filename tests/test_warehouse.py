@@ -95,7 +95,7 @@ def test_a_load_by_name_fills_absent_columns_and_rejects_unknown_ones(spark, tmp
     target = Target("t", LoadMode.BY_NAME, FolderStore(spark, str(tmp_path)))
     rows = literal_table(spark, [(1, 2)], "a int, b int")
     load_table(target, "t", rows, 1)
-    load_table(target, "t", rows.drop("a"), 2)
+    load_table(target, "t", rows.drop("a").toDF("B"), 2)
     with pytest.raises(ValueError, match="no columns c"):
         load_table(target, "t", rows.withColumn("c", F.lit(3)), 3)
     assert rows_of(target.store.read("t")) == [(None, 2, 2), (1, 2, 1)]
