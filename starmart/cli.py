@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from starmart.config import ConfigError, Deployment, read_deployment
-from starmart.jobs import all_jobs
+from starmart.jobs import Job, all_jobs
 from starmart.plans.etl import run_etl, star_for, transform
 from starmart.plans.ingest import ingest
 from starmart.plans.payroll_star import FACT_PAYROLL, PAYROLL_AGGREGATE, PAYROLL_STAR
@@ -108,15 +108,17 @@ def _prune(options: Namespace) -> None:
 def _jobs(options: Namespace) -> None:
     """List the jobs with their options."""
     for name, job in all_jobs().items():
-        _, _, *settings = inspect.signature(job).parameters
-        print(name, *(f"[{setting}=...]" for setting in settings))
+        print(name, *(f"[{setting}=...]" for setting in _settings_of(job)))
         print("   ", inspect.getdoc(job).splitlines()[0])
 
 
 def _run(options: Namespace) -> None:
     """Run a job on a folder of raw tables."""
+    job, settings = all_jobs()[options.job], dict(options.settings)
+    if unknown := settings.keys() - _settings_of(job):
+        raise ConfigError(f"{options.job} has no option {', '.join(sorted(unknown))}.")
     spark = build_session()
-    result = all_jobs()[options.job](spark, options.data_dir, **dict(options.settings))
+    result = job(spark, options.data_dir, **settings)
     if options.output:
         _print({options.job: FolderStore(spark, options.output, options.format).replace(options.job, result)})
     else:
@@ -165,6 +167,11 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _settings_of(job: Job) -> list[str]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.kind == parameter.KEYWORD_ONLY]
+
+
 def _deployment(options: Namespace) -> Deployment:
     return read_deployment(build_session(), options.deployment)
 

@@ -22,7 +22,7 @@ STORE_KINDS = {"folder": FolderStore, "catalog": CatalogStore, "connector": Conn
 
 
 class ConfigError(ValueError):
-    """A deployment file lacks something, or has something that is not understood."""
+    """A deployment file or a job's options lack something, or have something that is not understood."""
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def read_deployment(spark: SparkSession, path: str | Path) -> Deployment:
         return _deployment(spark, **_with_variables(tomllib.loads(Path(path).read_text(encoding="utf-8"))))
     except KeyError as error:
         raise ConfigError(f"{path}: {error} is unknown or not set.") from error
-    except (TypeError, ValueError) as error:
+    except (OSError, TypeError, ValueError) as error:
         raise ConfigError(f"{path}: {error}") from error
 
 

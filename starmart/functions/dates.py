@@ -1,6 +1,6 @@
 """Dates and moments. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +30,13 @@ def fiscal_year_end(year: Column) -> Column:
 
 def utc_date(moment: Column | str) -> Column:
     """The day in UTC on which a moment falls."""
-    micros = F.unix_micros(moment)
-    micros_per_day = F.lit(24 * 60 * 60 * 1_000_000)
-    return F.date_from_unix_date(((micros - F.pmod(micros, micros_per_day)) / micros_per_day).cast("int"))
+    since_1970, day = F.unix_micros(moment), F.lit(micros(timedelta(days=1)))
+    return F.date_from_unix_date(((since_1970 - F.pmod(since_1970, day)) / day).cast("int"))
+
+
+def micros(span: timedelta) -> int:
+    """A span in the unit of ``unix_micros``, in which a day always has 24 hours."""
+    return span // timedelta(microseconds=1)
 
 
 def new_year(year: int) -> datetime:

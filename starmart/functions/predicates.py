@@ -1,7 +1,8 @@
 """Row conditions."""
 
+from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +11,8 @@ from pyspark.sql import functions as F
 def all_filled(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this is pushed down into file scans."""
     return reduce(and_, map(F.isnotnull, names), F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions, F.lit(False))

@@ -13,6 +13,7 @@ from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
 from starmart.operators.linear import MAX_DIRECT_UNKNOWNS, jacobi, solve
 from starmart.scratch import materialize, materialize_and_count
+from starmart.session import shuffle_partitions
 
 
 def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -65,6 +66,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths, known = materialize_and_count(direct)
     while known > known_before:
         longest = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
+        # Few paths can have very many extensions, so they are spread out however small their table is.
+        longest = longest.repartition(shuffle_partitions(edges.sparkSession), "source")
         onward = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
         extended = lookup(longest, onward, ["via"], "inner").where(is_path).drop("via")
         shortest = stack([paths, extended]).groupBy("source", "target").agg(F.min("hops").alias("hops"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -41,15 +41,21 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     if not hot_keys:
         return rows.join(table, list(keys), how)
 
-    is_hot, salts = key_hash.isin(list(hot_keys)), min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    is_hot, salts = key_hash.isin(list(hot_keys)), salt_count(rows.sparkSession)
     # The salt must not depend on the order of rows, which changes when a lost task is run again.
     hashable = [column.name for column in rows.schema if not isinstance(column.dataType, MapType)]
     one_salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.lit(salts)).cast("int")
-    spread = rows.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
+    # A null key has no partner to meet, so it can go anywhere.
+    spread = rows.withColumn("_salt", F.when(is_hot | ~all_filled(*keys), one_salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a hot key is split: several per task, since the parts are dealt out by hash."""
+    return min(4 * shuffle_partitions(spark), MAX_SALTS)
+
+
 def as_of_join(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, row_id: str, entry_id: str
 ) -> DataFrame:

@@ -7,12 +7,11 @@ pass counts the distinct amounts of those bands alone. Both are summed up before
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.predicates import any_of
 from starmart.operators.joins import lookup
 from starmart.scratch import materialize
 
@@ -52,7 +51,7 @@ def _bands_with_quantiles(banded: DataFrame, keys: Sequence[str], fractions: Seq
         .withColumns({"_below": F.sum(size).over(group.orderBy("_band")) - size, "group_size": F.sum(size).over(group)})
     )
     holds = ((_index(fraction) > below - 1) & (_index(fraction) < below + size) for fraction in fractions)
-    return bands.where(reduce(or_, holds)).drop("count")
+    return bands.where(any_of(holds)).drop("count")
 
 
 def _index(fraction: str) -> Column:

@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.jobs import job
 from starmart.operators.joins import lookup
-from starmart.plans.ingest import (
-    TITLE,
-    Delivery,
-    ingest,
-    unpack_delivery_folders,
-    uploaded_deliveries,
-    was_delivered,
-)
+from starmart.plans.ingest import TITLE, Delivery, ingest, restored, uploaded_deliveries, was_delivered
 from starmart.plans.payroll_star import DIM_EMPLOYEE, FACT_PAYROLL, PAYROLL_AGGREGATE, PAYROLL_STAR
 from starmart.plans.star import Star, build_star, labelled_aggregate, publish_star, read_star
 from starmart.progress import UNRECORDED, Progress
@@ -99,8 +92,9 @@ def run_etl_end_to_end(
     ``listed_employees`` counts the distinct paid ids that the staff list also knows.
     """
     target = Target("warehouse", LoadMode.BY_NAME, open_zone(spark, staging_dir), open_zone(spark, edw_dir))
-    deliveries = uploaded_deliveries(*unpack_delivery_folders(spark, data_dir))
-    run_etl(deliveries, open_zone(spark, raw_dir), open_zone(spark, transformed_dir), [target])
+    raw, transformed = open_zone(spark, raw_dir), open_zone(spark, transformed_dir)
+    with restored(spark, data_dir, uploaded_deliveries) as deliveries:
+        run_etl(deliveries, raw, transformed, [target])
 
     edw, keys = read_star(PAYROLL_STAR, target.edw), list(PAYROLL_AGGREGATE.keys)
     paid = edw[FACT_PAYROLL.name].select(*keys, "employee_id")

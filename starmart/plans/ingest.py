@@ -6,7 +6,8 @@ given as ``data_dir`` to any job of this package.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from starmart.concurrency import for_each
 from starmart.functions.aggregates import total
 from starmart.functions.dates import parse_date
+from starmart.functions.predicates import any_of
 from starmart.jobs import job
 from starmart.operators.compare import ReconciliationError, control_totals, stack
 from starmart.schemas import AGENCY_COLUMNS, EMPLOYEE_COLUMNS, PAY_RECORD_COLUMNS, TITLE_COLUMNS, schema_of
-from starmart.scratch import short_lived_scratch
-from starmart.sources.archive import unpack_to_scratch
+from starmart.scratch import scratch_folder, short_lived_scratch
+from starmart.sources.archive import unpack_archive
 from starmart.sources.csv_lines import CsvFiles, bad_lines, good_records, text_under
 from starmart.sources.inference import stack_by_name
 from starmart.sources.raw import read_raw
@@ -31,6 +33,9 @@ logger = logging.getLogger(__name__)
 QUARANTINE = "quarantined_lines"
 MANIFEST = "ingested_files"
 
+# The line archives of the delivery folder and of the code list folder.
+ARCHIVES = ("csv_lines", "csv_lookup_lines")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -67,6 +72,7 @@ UPLOAD_PATTERNS = {
     AGENCY: "raw_AgencyMaster**",
     TITLE: "raw_TitleMaster**",
 }
+PAYROLL_PATTERNS = (MANUAL_PATTERNS[PAYROLL], UPLOAD_PATTERNS[PAYROLL])
 
 
 @dataclass(frozen=True)
@@ -129,10 +135,29 @@ def was_delivered(zone: TableStore, dataset: Dataset) -> bool:
     return not zone.read(MANIFEST).where(F.col("dataset") == dataset.name).isEmpty()
 
 
-def unpack_delivery_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """Restore the archived delivery folder and code list folder of ``data_dir`` as real files."""
-    archives = ("csv_lines", "csv_lookup_lines")
-    return for_each(spark, archives, lambda archive: unpack_to_scratch(spark, data_dir, archive))
+@contextmanager
+def restored(
+    spark: SparkSession, data_dir: str, deliveries_in: Callable[[str, str], list[Delivery]]
+) -> Iterator[list[Delivery]]:
+    """Deliveries whose files are restored from the line archives of ``data_dir`` for the length of the block."""
+    with short_lived_scratch(spark):
+        folders = {archive: scratch_folder(spark, archive) for archive in ARCHIVES}
+        deliveries = deliveries_in(*folders.values())
+
+        def restore(archive: str) -> None:
+            patterns = [delivery.pattern for delivery in deliveries if delivery.folder == folders[archive]]
+            unpack_archive(archived_lines(spark, data_dir, patterns, archive), folders[archive])
+
+        for_each(spark, ARCHIVES, restore)
+        yield deliveries
+
+
+def archived_lines(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str], archive: str = "csv_lines"
+) -> DataFrame:
+    """The lines of the archived files that fit any of the patterns."""
+    fits = (name_matches(F.col("file_name"), pattern) for pattern in patterns)
+    return read_raw(spark, data_dir, archive).where(any_of(fits))
 
 
 @job
@@ -143,7 +168,8 @@ def land_raw_files(spark: SparkSession, data_dir: str, *, raw_dir: str | None =
     For files that are not archived, call :func:`ingest` with :func:`manual_deliveries`.
     """
     zone = open_zone(spark, raw_dir)
-    ingest(manual_deliveries(*unpack_delivery_folders(spark, data_dir)), zone)
+    with restored(spark, data_dir, manual_deliveries) as deliveries:
+        ingest(deliveries, zone)
 
     def landed(dataset: Dataset) -> DataFrame:
         return zone.read(dataset.table).select(
@@ -170,7 +196,8 @@ def consolidate_raw_files(spark: SparkSession, data_dir: str, *, processed_dir:
     For files that are not archived, call :func:`ingest` with :func:`uploaded_deliveries`.
     """
     zone = open_zone(spark, processed_dir)
-    ingest(uploaded_deliveries(*unpack_delivery_folders(spark, data_dir)), zone)
+    with restored(spark, data_dir, uploaded_deliveries) as deliveries:
+        ingest(deliveries, zone)
     file_counts = dict(zone.read(MANIFEST).groupBy("dataset").count().collect())
 
     def described(dataset: Dataset) -> DataFrame:
@@ -182,17 +209,10 @@ def consolidate_raw_files(spark: SparkSession, data_dir: str, *, processed_dir:
     return report.select("dataset", "column_name", "file_count", "row_count", "filled", "total")
 
 
-def archived_payroll_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived lines of all payroll files, handed over or uploaded."""
-    name = F.col("file_name")
-    is_payroll = name_matches(name, MANUAL_PATTERNS[PAYROLL]) | name_matches(name, UPLOAD_PATTERNS[PAYROLL])
-    return read_raw(spark, data_dir, "csv_lines").where(is_payroll)
-
-
 @job
 def read_payroll_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all archived payroll files as typed rows, each with its file and line number."""
-    lines = archived_payroll_lines(spark, data_dir)
+    lines = archived_lines(spark, data_dir, PAYROLL_PATTERNS)
     if lines.isEmpty():
         raise FileNotFoundError(f"The archive in {data_dir} holds no payroll file.")
     checked = CsvFiles.from_archive(lines).checked()
@@ -205,14 +225,13 @@ def read_files_without_schema(spark: SparkSession, data_dir: str, *, pattern: st
 
     This is for a first look at a dataset that has no declared columns yet. No line is left out.
     """
-    lines = read_raw(spark, data_dir, "csv_lines").where(name_matches(F.col("file_name"), pattern))
-    return stack_by_name(CsvFiles.from_archive(lines))
+    return stack_by_name(CsvFiles.from_archive(archived_lines(spark, data_dir, [pattern])))
 
 
 @job
 def year_from_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the stated fiscal year against the calendar year of ``PayPeriod``, which only some files have."""
-    checked = CsvFiles.from_archive(archived_payroll_lines(spark, data_dir)).checked()
+    checked = CsvFiles.from_archive(archived_lines(spark, data_dir, PAYROLL_PATTERNS)).checked()
     records = good_records(checked, ["fiscal_year", "regular_gross_paid"], text_under("PayPeriod").alias("period"))
     return records.groupBy("fiscal_year", F.year(parse_date("period")).alias("derived_year")).agg(
         F.count("*").alias("records"), total("regular_gross_paid").alias("gross_paid")

@@ -8,7 +8,7 @@ from starmart.functions.dates import fiscal_year_end, utc_date
 from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
-from starmart.plans.ingest import PAYROLL, QUARANTINE, archived_payroll_lines
+from starmart.plans.ingest import ARCHIVES, PAYROLL, PAYROLL_PATTERNS, QUARANTINE, archived_lines
 from starmart.schemas import PAY_RECORD_COLUMNS, SOURCE_COLUMNS
 from starmart.scratch import materialize
 from starmart.sources.csv_lines import CsvFiles, archived_files, bad_lines
@@ -20,10 +20,7 @@ from starmart.sources.stores import open_zone
 @job
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, *, quarantine_dir: str | None = None) -> DataFrame:
     """Store and return every archived line that cannot be loaded, whatever its file, with the reason why."""
-    archives = stack(
-        read_raw(spark, data_dir, archive).withColumn("source", F.lit(archive))
-        for archive in ("csv_lines", "csv_lookup_lines")
-    )
+    archives = stack(read_raw(spark, data_dir, name).withColumn("source", F.lit(name)) for name in ARCHIVES)
     bad = bad_lines(CsvFiles.from_archive(archives).checked()).withColumnRenamed("source", "source_table")
     zone = open_zone(spark, quarantine_dir)
     zone.replace(QUARANTINE, bad)
@@ -44,7 +41,7 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listing(headers: Column) -> Column:
         return F.array_join(F.sort_array(headers), ",")
 
-    return archived_files(archived_payroll_lines(spark, data_dir)).select(
+    return archived_files(archived_lines(spark, data_dir, PAYROLL_PATTERNS)).select(
         "file_name",
         "data_lines",
         listing(F.array_except(expected, names)).alias("missing_columns"),

@@ -47,13 +47,15 @@ class Location:
         return child
 
     @contextmanager
-    def temporary_child(self, label: str) -> Iterator[Location]:
+    def temporary_child(self, label: str, *, keep_after_failure: bool = False) -> Iterator[Location]:
         """Make a new, uniquely named folder in this one, and remove it at the end of the block."""
-        child = self._new_child(label)
+        child, succeeded = self._new_child(label), False
         try:
             yield child
+            succeeded = True
         finally:
-            self._file_system.delete(child._hadoop_path, True)
+            if succeeded or not keep_after_failure:
+                self._file_system.delete(child._hadoop_path, True)
 
     def write_text(self, text: str) -> None:
         """Create a small file, which appears either whole or not at all."""

@@ -6,6 +6,7 @@ copy. Should the application stop while it overwrites, the copy is still whole,
 begins by finishing the job. The table itself stays ordinary Parquet that any reader can open.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,11 @@ from starmart.operators.joins import lookup
 from starmart.sources.filesystem import Location
 from starmart.sources.stores import FolderStore, conform, no_rows
 
+logger = logging.getLogger(__name__)
+
+# The marks that an update's copy is whole, and that it has been put in place.
+_WRITTEN, _APPLIED = "_WRITTEN", "_APPLIED"
+
 
 def hash_bucket(key: str, buckets: int) -> Column:
     """A partition for a table that has no natural one. A table must keep its number of buckets for life."""
@@ -71,9 +77,10 @@ class MergeTable:
         if not self._table.exists():
             self._write(merged, self._table, "static")
             return
-        self._write(merged, self._pending, "static")
-        (self._pending / "_WRITTEN").write_text("")
-        self.recover()
+        with self._pending.temporary_child("update", keep_after_failure=True) as copy:
+            self._write(merged, copy, "static")
+            (copy / _WRITTEN).write_text("")
+            self._apply(copy)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same ``keys``, nulls being equal."""
@@ -87,10 +94,14 @@ class MergeTable:
 
     def recover(self) -> None:
         """Finish an update whose new partitions were written but have not all been put in place."""
-        written = self._pending / "_WRITTEN"
-        if written.exists():
-            self._write(self._read(self._pending), self._table, "dynamic")
-            written.move_to(self._pending / "_APPLIED")
+        for name in self._pending.names():
+            if (self._pending / name / _WRITTEN).exists():
+                self._apply(self._pending / name)
+                logger.warning("Finished a stopped update. Its copy %s can be removed.", (self._pending / name).path)
+
+    def _apply(self, copy: Location) -> None:
+        self._write(self._read(copy), self._table, "dynamic")
+        (copy / _WRITTEN).move_to(copy / _APPLIED)
 
     @property
     def _spark(self) -> SparkSession:

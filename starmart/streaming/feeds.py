@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.concurrency import for_each, together
-from starmart.scratch import scratch_folder
+from starmart.scratch import scratch_folder, short_lived_scratch
 from starmart.session import default_settings, estimated_bytes
 from starmart.sources.filesystem import Location
 from starmart.sources.raw import read_raw
@@ -67,15 +67,16 @@ def replay(
     together. The job stops after each part and resumes from its stored state.
     """
     sources = [read_raw(spark, data_dir, table).select("received_at", *columns) for table, columns in inputs.items()]
-    feeds = [Feed(spark, scratch_folder(spark, "feed"), rows.schema) for rows in sources]
-    job = make_job(*(feed.stream() for feed in feeds))
-    job.require_new()
     parts = for_each(spark, sources, lambda rows: _in_order_of_receipt(rows, batches))
-    for number, delivery in enumerate(zip(*parts), 1):
-        together(spark, *(partial(feed.deliver, rows) for feed, rows in zip(feeds, delivery)))
-        if close and number == batches:
-            for_each(spark, feeds, Feed.close)
-        with default_settings(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(sources))}):
+    sized = {"spark.sql.shuffle.partitions": str(_state_partitions(sources))}
+    with short_lived_scratch(spark), default_settings(spark, sized):
+        feeds = [Feed(spark, scratch_folder(spark, "feed"), rows.schema) for rows in sources]
+        job = make_job(*(feed.stream() for feed in feeds))
+        job.require_new()
+        for number, delivery in enumerate(zip(*parts), 1):
+            together(spark, *(partial(feed.deliver, rows) for feed, rows in zip(feeds, delivery)))
+            if close and number == batches:
+                for_each(spark, feeds, Feed.close)
             job.catch_up()
 
 

@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, TimestampType
 
 from starmart.functions.aggregates import total
-from starmart.functions.dates import utc_date
-from starmart.functions.payroll import PAY_PARTS, RECORD_KEY, employee_id, has_record_key, pay
+from starmart.functions.dates import micros, utc_date
+from starmart.functions.payroll import RECORD_KEY
 from starmart.jobs import job
-from starmart.operators.compare import stack
 from starmart.schemas import AMOUNT, MEASURES, TOTAL, schema_of
 from starmart.sources.merge_table import MergeTable
 from starmart.sources.raw import with_record_keys
 from starmart.sources.stores import FolderStore, open_zone
-from starmart.streaming.feeds import ALLOWED_DISORDER, is_end_mark, replay
+from starmart.streaming.feeds import ALLOWED_DISORDER, replay
 from starmart.streaming.job import StreamJob, computed_once
 
-MATCHES = "resend_matches"
-MATCH_SCHEMA = schema_of(resend_id=LongType(), record_id=LongType(), pay_change=TOTAL)
-
 
 def latest_resend_table(zone: FolderStore) -> MergeTable:
     version = {"resend_id": LongType(), "issued_at": TimestampType(), "title_code": LongType()}
@@ -69,7 +65,7 @@ def daily_resend_job(resends: DataFrame, zone: FolderStore, late_after: timedelt
     The watermark is on the time of receipt, which a repeat shares with its original, and only clears
     the ids seen. The days themselves never close, so a late resend is counted and not dropped.
     """
-    is_late = F.unix_micros("received_at") - F.unix_micros("issued_at") > _micros(late_after)
+    is_late = F.unix_micros("received_at") - F.unix_micros("issued_at") > micros(late_after)
     counts = (
         resends.select("resend_id", "received_at", "issued_at", "agency_id", "regular_gross_paid")
         .withWatermark("received_at", ALLOWED_DISORDER)
@@ -96,79 +92,3 @@ def stream_daily_resends(
     inputs = {"payroll_resends": ("resend_id", "issued_at", "agency_id", "regular_gross_paid")}
     replay(spark, data_dir, inputs, lambda resends: daily_resend_job(resends, zone), batches=batches)
     return daily_resend_table(zone).read().drop("issue_year")
-
-
-def resend_match_job(
-    resends: DataFrame,
-    payroll: DataFrame,
-    zone: FolderStore,
-    look_back: timedelta = timedelta(days=365),
-    wait: timedelta = timedelta(days=30),
-    salts: int = 8,
-) -> StreamJob:
-    """Append each resend's matches: the rows of its record received from ``look_back`` before to ``wait`` after it.
-
-    A resend without any gives one row of nulls, once it has waited in vain or both feeds are closed.
-    Spark drops rows from the join's state as the watermarks pass the last moment they could match.
-
-    A record's rows are spread over ``salts`` parts of the state, so that a much-repeated key does not
-    fall on one task, and each resend is sent to all parts. The parts give up on a resend in the same
-    batch, so it is unmatched exactly if all of them report it then. Keep ``salts`` for a job's life.
-    """
-    resend_side = (
-        _join_side(resends, "resend")
-        .dropDuplicates(["resend_id", "resend_time"])
-        .withColumn("resend_salt", F.explode(F.lit(list(range(salts)))))
-    )
-    record_side = _join_side(payroll.where(has_record_key() | is_end_mark()), "record").withColumn(
-        "record_salt", F.pmod(F.hash("record_id"), F.lit(salts))
-    )
-    # Spark adds intervals in local time. So these bounds only limit the state, and the exact test follows.
-    slack, resend_time = timedelta(days=1), F.col("resend_time")
-    matches = [
-        F.col("resend_key") == F.col("record_key"),
-        F.col("resend_salt") == F.col("record_salt"),
-        F.col("record_time").between(resend_time - (look_back + slack), resend_time + (wait + slack)),
-        (F.col("record_micros") - F.col("resend_micros")).between(-_micros(look_back), _micros(wait)),
-    ]
-    outcomes = resend_side.join(record_side, matches, "left").select(
-        "resend_id", "record_id", (F.col("resend_pay") - F.col("record_pay")).cast(TOTAL).alias("pay_change")
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch, is_match = batch.where(F.isnotnull("resend_id")), F.isnotnull("record_id")
-        unmatched = batch.where(~is_match).groupBy("resend_id").count().where(F.col("count") == salts)
-        zone.write_batch(MATCHES, stack([batch.where(is_match), unmatched.drop("count")]), batch_id)
-
-    return StreamJob(MATCHES, zone, outcomes, "append", computed_once(zone, store))
-
-
-@job
-def stream_match_resends(
-    spark: SparkSession, data_dir: str, *, batches: int = 2, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Run :func:`resend_match_job` over all stored resends and pay records to their end, and return its table."""
-    zone = open_zone(spark, warehouse_dir)
-    inputs = {
-        "payroll_resends": ("resend_id", *RECORD_KEY, *PAY_PARTS),
-        "payroll": ("record_id", *RECORD_KEY, *PAY_PARTS),
-    }
-    replay(spark, data_dir, inputs, lambda *streams: resend_match_job(*streams, zone), batches=batches, close=True)
-    return zone.read_or_empty(MATCHES, MATCH_SCHEMA)
-
-
-def _join_side(rows: DataFrame, side: str) -> DataFrame:
-    """The few columns that the join keeps in its state. A row without a usable key gets one of its own."""
-    record_key = F.concat_ws(" ", "fiscal_year", "agency_id", employee_id())
-    key = F.when(has_record_key(), record_key).otherwise(F.concat_ws(" ", F.lit(side), f"{side}_id"))
-    return rows.select(
-        f"{side}_id",
-        key.alias(f"{side}_key"),
-        pay().alias(f"{side}_pay"),
-        F.col("received_at").alias(f"{side}_time"),
-        F.unix_micros("received_at").alias(f"{side}_micros"),
-    ).withWatermark(f"{side}_time", ALLOWED_DISORDER)
-
-
-def _micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)

@@ -91,6 +91,12 @@ def test_a_job_runs_by_name_with_its_options(spark, tmp_path, odd_tables, starma
     assert "added" in shown and "changed|" not in shown
 
 
+def test_an_unknown_option_is_named(odd_tables, starmart, capsys):
+    with pytest.raises(SystemExit):
+        starmart("run", "top_earners", odd_tables, "number=3")
+    assert "top_earners has no option number" in capsys.readouterr().err
+
+
 def test_every_job_is_listed(starmart):
     _, listing = starmart("jobs")
     assert [line.split()[0] for line in listing.splitlines()[::2]] == list(all_jobs())

@@ -54,6 +54,7 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path, zone):
     fact.merge(read_raw(spark, data_dir, "payroll_resends"))
     changed = before.items() ^ data_files(zone.path(fact.table.name)).items()
     assert {name.partition("/")[0] for name, _ in changed} == {"fiscal_year=2020"}
+    assert not data_files(zone.path(f"{fact.table.name}.pending"))
 
 
 def test_an_update_that_stopped_while_overwriting_is_finished_by_the_next(spark, zone, monkeypatch):

@@ -119,6 +119,15 @@ def test_windows_line_ends_and_a_byte_order_mark_are_not_data(tmp_path, zone):
     assert rows_of(zone.read("employee_master").select("employee_id", "last_name")) == [("1", "ASH"), ("2", "OAK")]
 
 
+def test_a_cell_of_a_million_characters_is_read_whole(tmp_path, zone):
+    name = '"A", ' * 200_000
+    cell = '"' + name.replace('"', '""') + '"'
+    folder = write_files(tmp_path / "in", {"EmpMaster.csv": ["EmployeeID,LastName", f"1,{cell}", f"2,{cell[:-1]}"]})
+    ingest([Delivery(EMPLOYEE, folder, "EmpMaster*.csv")], zone)
+    assert rows_of(zone.read("employee_master").select("last_name")) == [(name,)]
+    assert rows_of(zone.read(QUARANTINE).select("line_no", "reason")) == [(3, "broken_quotes")]
+
+
 def test_an_archived_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", csv_lines=archive_rows({"../escaped.csv": ["x"]}))
     with pytest.raises(ValueError, match="leads out"):

@@ -13,6 +13,7 @@ from starmart.sql_checks import checking_sql
 from starmart.streaming.feeds import Feed
 from starmart.streaming.files import stream_ingest_files
 from starmart.streaming.job import LateRowsError, StreamJob
+from starmart.streaming.matching import MATCH_SCHEMA, MATCHES, HotKeys, resend_match_job, stream_match_resends
 from starmart.streaming.payroll import (
     AGENCY_SPEND,
     overtime_alert_job,
@@ -21,15 +22,7 @@ from starmart.streaming.payroll import (
     stream_dim_employee,
     stream_overtime_alerts,
 )
-from starmart.streaming.resends import (
-    MATCH_SCHEMA,
-    MATCHES,
-    daily_resend_job,
-    resend_match_job,
-    stream_daily_resends,
-    stream_latest_resends,
-    stream_match_resends,
-)
+from starmart.streaming.resends import daily_resend_job, stream_daily_resends, stream_latest_resends
 from tests.support import assert_same_table, moment, rows_of, run_sql, write_tables
 
 BACKFILLS = [
@@ -99,7 +92,8 @@ def test_an_alert_is_raised_at_once_and_never_again(zone, feeds, deliver):
 
 
 def test_matching_waits_for_late_records_and_forgets_what_cannot_match(zone, feeds, deliver):
-    job = resend_match_job(feeds["payroll_resends"].stream(), feeds["payroll"].stream(), zone, salts=2)
+    hot = HotKeys(delivered=["2020 1 1", "2020 1 2"], salts=2)
+    job = resend_match_job(feeds["payroll_resends"].stream(), feeds["payroll"].stream(), zone, hot)
 
     def step() -> tuple[list[tuple], int]:
         query = job.start(availableNow=True)
@@ -116,6 +110,17 @@ def test_matching_waits_for_late_records_and_forgets_what_cannot_match(zone, fee
     assert step() == ([(1, 7), (2, None)], 3)
 
 
+def test_matching_is_whole_when_keys_are_hot_in_either_stream(spark, tmp_path):
+    def rows(*employee_ids: str) -> list[dict]:
+        return [KEY | {"employee_id": employee_id} | day(211 * n % 1500) for n, employee_id in enumerate(employee_ids)]
+
+    resends, payroll = rows("2", "2", "3", "4", *["1"] * 2000), rows("1", "1", "3", *["2"] * 2000)
+    data_dir = write_tables(tmp_path, payroll_resends=[*resends, resends[0] | day(3000)], payroll=payroll)
+    hot = HotKeys.sampled_from(read_raw(spark, data_dir, "payroll_resends"), read_raw(spark, data_dir, "payroll"))
+    assert (hot.resent, hot.delivered) == (["2020 1 1"], ["2020 1 2"])
+    assert_same_table(stream_match_resends(spark, data_dir), run_sql(data_dir, checking_sql(stream_match_resends)))
+
+
 def test_rows_behind_the_watermark_are_reported(zone, feeds, deliver):
     job = daily_resend_job(feeds["payroll_resends"].stream(), zone)
     deliver(payroll_resends=[day(10)])
