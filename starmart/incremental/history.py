@@ -36,12 +36,12 @@ def resend_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     resends = with_record_keys(read_raw(spark, data_dir, "payroll_resends"))
     resends = materialize(resends.select(*RECORD_KEY, *order, *MEASURES).distinct())
 
-    records = read_keyed(spark, data_dir, "payroll").select(*RECORD_KEY, "record_id", amounts)
+    records = with_record_keys(read_raw(spark, data_dir, "payroll")).select(*RECORD_KEY, "record_id", amounts)
     resent_records = lookup(records, resends.select(*RECORD_KEY).distinct(), RECORD_KEY, "semi")
     delivered = resent_records.groupBy(*RECORD_KEY).agg(F.max_by("amounts", "record_id").alias("amounts"))
 
     # The delivered row has no time of issue, and so comes first among its record's versions.
-    versions = stack([resends.select(*RECORD_KEY, *order, amounts), delivered])
+    versions = stack([resends.select(*RECORD_KEY, *order, amounts), materialize(delivered)])
     compared = Ordering.of(resends, RECORD_KEY, order).with_last_before(versions, "amounts", "earlier")
     old, new = F.col("earlier"), F.col("amounts")
     changes = (

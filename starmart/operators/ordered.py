@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from starmart.operators.evaluation import select_once
 from starmart.operators.skew import sample_hot_groups
 from starmart.scratch import materialize
 
@@ -38,14 +39,15 @@ class Cuts:
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: 2n for a row after the nth point, 2n - 1 for one on it, and 0 in an uncut group."""
         place, passed = F.col("_place"), F.col("_passed")
-        search = rows.withColumns({"_place": F.when(self.applies, self.place), "_passed": F.lit(0)})
-        # A binary search. Unrolled, it is compiled, whereas a loop by F.aggregate would be interpreted.
+        start = (F.when(self.applies, self.place).alias("_place"), F.lit(0).alias("_passed"))
+        search = select_once(rows, F.struct(*rows.columns).alias("_row"), *start)
+        # A binary search. As plain projections its steps would be inlined, tripling the plan with each one.
         for power in reversed(range(self.count.bit_length())):
             ahead = passed + 2**power
             reached = F.get(self.points, ahead - 1) <= place
-            search = search.withColumn("_passed", F.when(reached, ahead).otherwise(passed))
+            search = select_once(search, "_row", place, F.when(reached, ahead).otherwise(passed).alias("_passed"))
         on_point = F.when(F.get(self.points, passed - 1) == place, 1).otherwise(0)
-        return search.select(*rows.columns, (2 * passed - on_point).alias("_slice"))
+        return search.select("_row.*", (2 * passed - on_point).alias("_slice"))
 
 
 @dataclass(frozen=True)
@@ -109,10 +111,11 @@ class Ordering:
         if self.cuts is None:
             return rows.withColumns({"_slice": F.lit(0), "_carry": F.lit(None)})
         group = F.struct(*self.keys) if self.keys else F.lit(0)
-        sliced = self.cuts.with_slice(rows).withColumn("_group", group)
-        summaries = sliced.where(self.cuts.applies).groupBy("_group", "_slice").agg(summary.alias("_summary"))
+        of_cut_groups = self.cuts.with_slice(rows.where(self.cuts.applies)).withColumn("_group", group)
+        summaries = of_cut_groups.groupBy("_group", "_slice").agg(summary.alias("_summary"))
         # The size of the sample bounds the number of slices, and with it this table.
         carries = materialize(summaries.select("_group", "_slice", carry.alias("_carry")))
+        sliced = self.cuts.with_slice(rows).withColumn("_group", group)
         return sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")
 
     def _window(self, *parts: str) -> WindowSpec:

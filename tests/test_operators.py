@@ -87,6 +87,15 @@ def test_no_task_of_a_ranking_gets_all_the_ties(spark, configure):
     assert largest_task_share(Ordering.of(rows, [], ["value"]).with_rank(rows, "rank")) < 0.3
 
 
+def test_an_ordering_can_have_the_thousands_of_cuts_that_a_large_cluster_needs(spark, configure):
+    rows = materialize(spark.range(1_000_000))
+    configure("spark.sql.shuffle.partitions", 4000)
+    ordering = Ordering.of(rows, [], ["id"])
+    assert ordering.cuts.count > 5000
+    configure("spark.sql.shuffle.partitions", 8)
+    assert ordering.with_row_number(rows, "number").where("number = id + 1").count() == 1_000_000
+
+
 def test_groups_of_ordinary_size_are_not_cut(spark):
     rows = spark.range(50_000).withColumn("key", F.col("id") % 5000)
     assert Ordering.of(rows, ["key"], ["id"]).cuts is None
