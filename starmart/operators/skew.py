@@ -11,12 +11,14 @@ from starmart.session import shuffle_partitions
 SAMPLED_SHARE = 0.01
 DRAWS_PER_PARTITION = 16
 MAX_DRAWS = 2**14
-# A group is hot from about a third of the rows that an even shuffle would give each task.
-HOT_DRAWS = 6
+# A group is hot from this part of the rows that an even shuffle would give each task.
+HOT_SHARE_OF_TASK = 3 / 8
+# Fewer draws than this can be chance, even from a table so small that they are a large share of all.
+MIN_HOT_DRAWS = 3
 
 
-def sample_hot_groups(rows: DataFrame, group: Column, detail: Column | None = None) -> dict[int, list]:
-    """Each hot value of the integer ``group``, with the ``detail`` of some evenly drawn rows of it.
+def sample_hot_groups(rows: DataFrame, group: Column, detail: Column | None = None) -> dict[int | str, list]:
+    """Each hot value of ``group``, with the ``detail`` of some evenly drawn rows of it.
 
     At most ``MAX_DRAWS`` rows are fetched, whatever the size of the table. The answer only steers how
     work is spread over tasks, so an unlucky sample can cost time but never change a result.
@@ -29,4 +31,6 @@ def sample_hot_groups(rows: DataFrame, group: Column, detail: Column | None = No
     details = defaultdict(list)
     for draw in draws.select("drawn.*").collect():
         details[draw.group].append(draw.detail)
-    return {value: found for value, found in details.items() if len(found) >= HOT_DRAWS}
+    draws_per_task = DRAWS_PER_PARTITION * sum(map(len, details.values())) / slots
+    enough = max(MIN_HOT_DRAWS, HOT_SHARE_OF_TASK * draws_per_task)
+    return {value: found for value, found in details.items() if len(found) >= enough}
