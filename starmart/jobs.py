@@ -13,6 +13,8 @@ import starmart
 Job = Callable[..., DataFrame]
 SomeJob = TypeVar("SomeJob", bound=Job)
 
+JOB_PACKAGES = ("identity", "incremental", "models", "plans", "quality", "reports", "streaming", "warehouse")
+
 _jobs: dict[str, Job] = {}
 
 
@@ -23,7 +25,9 @@ def job(function: SomeJob) -> SomeJob:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package by its name, grouped by module."""
-    for module in pkgutil.walk_packages(starmart.__path__, f"{starmart.__name__}."):
-        importlib.import_module(module.name)
+    """Every payroll job by its name, grouped by module."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{starmart.__name__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_jobs.items(), key=lambda named: named[1].__module__))

@@ -33,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     By randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of the
     neighbour, or itself, with the lowest hash, and edges within a name vanish. The graph shrinks by
     a constant factor per pass, so even a long chain needs only a logarithmic number of passes.
+    Every other pass takes the smallest neighbour instead, which folds a star around one at once.
     """
     renamings = []
     remaining, count = _between_different_nodes(edges)
@@ -108,8 +109,9 @@ def _between_different_nodes(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the ``name`` of the neighbour, or itself, that has the lowest hash."""
+    """Each ``node`` with the ``name`` of the neighbour, or itself, that is lowest: by hash for an odd seed."""
     ends = ("source", "target")
-    offer = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ends))
+    draws = {end: F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0) for end in ends}
+    offer = F.least(*(F.struct(draw.alias("draw"), F.col(end).alias("name")) for end, draw in draws.items()))
     offers = edges.select(F.explode(F.array(*ends)).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("name"))

@@ -6,7 +6,7 @@ their tables use it too, which turns them into trial runs.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -61,6 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` the result of ``step``, and free all other scratch space that it took."""
+    path = scratch_folder(spark, "rows")
+    with short_lived_scratch(spark):
+        rows = step()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, also giving the number of rows without another pass."""
     path = scratch_folder(rows.sparkSession, "rows")

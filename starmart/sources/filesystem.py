@@ -31,6 +31,10 @@ class Location:
         """The path from the root of its file system as a URI spells it, without scheme and host."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getRawPath()
 
+    def qualified(self) -> str:
+        """The whole path, with its scheme and host."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if there is no such folder."""
         if not self.exists():
@@ -58,10 +62,13 @@ class Location:
                 self._file_system.delete(child._hadoop_path, True)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears either whole or not at all."""
         unfinished = Location(self.context, f"{self.path}.{uuid4().hex}.tmp")
         with closing(self._file_system.create(unfinished._hadoop_path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         unfinished.move_to(self)
 
     def read_text(self) -> str:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import starmart
-from starmart.jobs import all_jobs
+from starmart.jobs import JOB_PACKAGES, all_jobs
 from starmart.sql_checks import checking_sql
 from tests.support import assert_same_table, run_sql
 
@@ -59,4 +59,5 @@ def test_job_agrees_with_its_sql_with_hot_keys_and_no_broadcasts(spark, configur
 
 
 def test_every_statement_belongs_to_a_job():
-    assert {path.stem for path in Path(starmart.__file__).parent.glob("*/sql/*.sql")} == JOBS.keys()
+    root = Path(starmart.__file__).parent
+    assert {path.stem for package in JOB_PACKAGES for path in root.glob(f"{package}/sql/*.sql")} == JOBS.keys()
