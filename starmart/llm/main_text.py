@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from starmart.llm.tasks import Columns, map_column
 
 # Kinds of elements, after the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dt", "dd", "caption", "figcaption", "summary"}
 BLOCKS = PARAGRAPHS | frozenset(
@@ -37,8 +38,7 @@ PARTS_OF_TEXT = frozenset("blockquote dl figure ol table tbody thead tr ul".spli
 
 # What marks page furniture: tags, ARIA roles, and words in a class or id.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe label menu nav noembed noframes noscript object script select "
-    "style svg template textarea title video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
@@ -62,7 +62,19 @@ MAX_LINK_DENSITY = 0.5
 _SPACES = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNTIDY_SPACE = re.compile(f"[ {_SPACES}]{{2,}}|[{_SPACES}]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CUT_OFF_TAG = re.compile(r"</?\Z")
+
+# A comment, a tag or a declaration, any of which the end of the page may cut off. Nothing is matched twice,
+# so that broken markup cannot take quadratic time.
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+    r"|<[!?/][^>]*+>?|<\Z",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_END_OF_RAW_TEXT = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+# Python refuses to convert a number this long.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 def extract_main_text(
@@ -89,7 +101,7 @@ def main_text(html: str) -> str:
     best = max(page.elements, key=_Element.score)
     kept = _with_siblings(page.elements, _whole_article(best)) if best.score() else set()
     for element in page.elements:
-        is_menu = element.tag not in PARAGRAPHS | {"td", "th"} and element.link_density() > MAX_LINK_DENSITY
+        is_menu = element.link_density() > MAX_LINK_DENSITY and element.tag not in (*PARAGRAPHS, "td", "th")
         if element.parent in kept and not is_menu:
             kept.add(element)
     return "\n\n".join(block.text for block in blocks if block.element in kept)
@@ -123,43 +135,52 @@ class _Block:
     link_chars: int
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's block ``elements``, parents first, and the ``blocks`` of text in them."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements, self.blocks = [_Element("body", None)], []
         # Each open tag, with the innermost block element there and whether its text is hidden inline.
         self._open, self._n_open = [("body", self.elements[0], False)], Counter()
         self._pieces, self._link_chars, self._after_break = [], 0, False
-        self.feed(html[:-2] + _CUT_OFF_TAG.sub("", html[-2:]))
-        self.close()
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end(tag)
+            elif tag in RAW_TEXT and not markup["attributes"].endswith("/"):
+                place = _END_OF_RAW_TEXT[tag].search(html, place).start()
+            elif tag:
+                self._start(tag, markup["attributes"])
+        self._add_text(html[place:])
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, written: str) -> None:
         if tag == "br":
             self._break_line()
         if tag in BLOCKS:
             self._end_block()
             while (inner := self._open[-1][1].tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(inner)
-        if tag in VOID or tag in ("html", "head", "body"):
-            return
+                self._end(inner)
         if tag == "a":
-            self.handle_endtag(tag)
+            self._end(tag)
+        elif tag in VOID or tag in ("html", "head", "body") or written.endswith("/") and tag not in BLOCKS:
+            return
         _, around, hidden = self._open[-1]
-        element = _marked(_Element(tag, around), dict(attrs))
+        attributes = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(written))}
+        element = _marked(_Element(tag, around), attributes)
         if tag in BLOCKS:
             self.elements.append(element)
             self._open.append((tag, element, hidden))
-        elif tag != "a" or "href" in dict(attrs):
+        elif tag != "a" or "href" in attributes:
             is_furniture = element.is_furniture or element.is_suspect and not self._in_code()
             self._open.append((tag, around, hidden or is_furniture))
         else:
             return
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
         # The stray end of a formatting tag must not end the blocks that were opened after its start.
@@ -170,9 +191,10 @@ class _Page(HTMLParser):
             if ended == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         _, element, hidden = self._open[-1]
-        if not hidden:
+        if data and not hidden:
+            data = unescape(_ENDLESS_REFERENCE.sub("&#0;", data)) if "&" in data else data
             if self._pieces and self._pieces[0][0] is not element:
                 self._end_block()
             self._pieces.append((element, data))
@@ -187,7 +209,7 @@ class _Page(HTMLParser):
         """One line break is white space, and two in a row part paragraphs."""
         if self._after_break:
             self._end_block()
-        self.handle_data(" ")
+        self._add_text(" ")
         self._after_break = True
 
     def _end_block(self) -> None:

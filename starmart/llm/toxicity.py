@@ -29,8 +29,12 @@ from starmart.scratch import short_lived_scratch
 
 # A stem is the start of a term, marked with "*". It carries what is learnt over to the term's other forms.
 STEM_LENGTHS = (4, 5)
-# A feature is a candidate if its excess among the confirmed examples has at least this log-likelihood ratio.
-MIN_EVIDENCE = 4.0
+# A feature is a candidate if its excess among the confirmed examples has at least this log-likelihood ratio,
+# and implies, given the prior, that at least this share of the texts that hold it are toxic.
+MIN_EVIDENCE = 6.0
+MIN_PRECISION = 0.7
+# The log-odds of every text where there is nothing to learn from.
+UNTRAINED_BIAS = -4.0
 
 _TERM_BREAK = r"[^\pL\pM\pN]+"
 
@@ -44,8 +48,8 @@ class Training:
     max_unlabelled: int = 20_000
     max_features: int = 4_096
     # The cost of a unit of weight, in the loss of one confirmed example.
-    sparsity: float = 0.15
-    steps: int = 1000
+    sparsity: float = 0.02
+    steps: int = 400
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -78,10 +82,10 @@ class ToxicityModel:
         with short_lived_scratch(docs.sparkSession):
             texts = docs.select(column(doc_id), whole_text(text))
             sample = store(_draw(texts, confirmed.select(column(doc_id)), training))
-            names = _candidates(sample, training.max_features)
+            names = _candidates(sample, prior, training.max_features)
             held = map_column(sample, "text", partial(_held_features, names), "features array<int>").toArrow()
         held = held.sort_by("lot").combine_chunks()
-        weights, bias = _minimize_risk(held, len(names), prior, training) if names else ([], -4.0)
+        weights, bias = _minimize_risk(held, len(names), prior, training) if names else ([], UNTRAINED_BIAS)
         return cls({name: float(weight) for name, weight in zip(names, weights) if weight > 0}, bias)
 
     def score(self, docs: DataFrame, *, text: str = "text", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -120,7 +124,7 @@ def _draw(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFram
     return docs.drop("id").join(F.broadcast(drawn), "lot").dropDuplicates(["lot"])
 
 
-def _candidates(sample: DataFrame, most: int) -> list[str]:
+def _candidates(sample: DataFrame, prior: float, most: int) -> list[str]:
     """The features that are more common among the confirmed texts than chance explains, the clearest first."""
     n_confirmed, n_texts = sample.agg(F.count_if("is_confirmed"), F.count("*")).first()
     if n_confirmed in (0, n_texts):
@@ -133,7 +137,8 @@ def _candidates(sample: DataFrame, most: int) -> list[str]:
 
     hits, texts, share = F.col("hits"), F.col("texts"), n_confirmed / n_texts
     evidence = surprise(hits, texts * share) + surprise(texts - hits, texts * (1 - share))
-    telling = counts.where((hits > 1) & (hits > texts * share) & (evidence >= MIN_EVIDENCE))
+    lift = hits / (texts * share)
+    telling = counts.where((hits > 1) & (lift > 1) & (evidence >= MIN_EVIDENCE) & (prior * lift >= MIN_PRECISION))
     return [row.name for row in telling.orderBy(evidence.desc(), "name").limit(most).collect()]
 
 
@@ -174,7 +179,11 @@ def _features(texts: pa.Array, among: list[str] | None = None) -> tuple[np.ndarr
 
 
 def _minimize_risk(held: pa.Table, n_features: int, prior: float, training: Training) -> tuple[np.ndarray, float]:
-    """The weights and the bias, by projected Adam steps on the non-negative risk under the logistic loss."""
+    """The weights and the bias, by projected Adam steps on the non-negative risk.
+
+    The loss is the squared error of the score. Being bounded, it lets no single memorised example offset
+    the loss on many clean texts, as the logistic loss would.
+    """
     rows, features = owners(lengths_of(held["features"])), pc.list_flatten(held["features"]).to_numpy()
     is_confirmed, is_unlabelled = held["is_confirmed"].to_numpy(), held["is_unlabelled"].to_numpy()
     # What each text weighs in the risk of missing toxic text, and in that of accusing clean text.
@@ -185,10 +194,10 @@ def _minimize_risk(held: pa.Table, n_features: int, prior: float, training: Trai
     values = np.append(np.zeros(n_features), np.log(prior + 1e-6) - np.log(1 - prior + 1e-6))
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
-        logits = values[-1] + np.bincount(rows, values[features], len(held))
-        chances = _sigmoid(logits)
-        clean_risk = as_clean @ np.logaddexp(0, logits)
-        slopes = as_toxic * (chances - 1) + as_clean * chances if clean_risk >= 0 else -as_clean * chances
+        scores = _sigmoid(values[-1] + np.bincount(rows, values[features], len(held)))
+        clean_risk = as_clean @ scores**2
+        errors = as_toxic * (scores - 1) + as_clean * scores if clean_risk >= 0 else -as_clean * scores
+        slopes = 2 * errors * scores * (1 - scores)
         gradient = np.append(np.bincount(features, slopes[rows], n_features), slopes.sum()) + penalty
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
         pace = training.learning_rate * (1 - step / training.steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
