@@ -1,14 +1,15 @@
 """Encoding with a file of the ``tokenizers`` library, giving its ids at several times its speed.
 
-Most words of a corpus have been seen before. Where the tokenizer never merges across the start of a word,
+Most words of a corpus have been seen before. Where the tokenizer never merges across the ends of a word,
 texts are cut there, and the library is asked only for the pieces that the worker has not met lately.
 """
 
 import json
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -31,7 +32,7 @@ ID = np.dtype("<u4")
 
 # The split pattern of word-level BPE vocabularies. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# The steps, with the settings that matter, that treat a space and the word after it alike wherever they stand.
+# The steps, with the settings that matter, that treat the pieces between safe cuts alike wherever they stand.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -41,14 +42,12 @@ _WORDWISE_NORMALIZERS = (
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 _LATER_SPLITTERS = ({"type": "ByteLevel"}, {"type": "Split"}, {"type": "Digits"}, {"type": "Punctuation"})
 
 # Whether a character with this first byte is surely no white space. The four others lead Unicode's spaces.
 _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_PIECES_PER_CALL = 1024
+_PIECES_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -77,10 +76,11 @@ class Encoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self.library.post_processor = None
         self.settings = json.loads(self.library.to_str())
         self.settings["model"] |= {"vocab": None, "merges": None}
         self.id_limit = max(self.library.get_vocab().values()) + 1
-        self._cuts_at_words = _is_wordwise(self.settings)
+        self._may_cut = _safe_cuts(self.settings)
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -88,8 +88,8 @@ class Encoder:
         """The ids of all ``texts`` laid end to end, and their offsets."""
         data, text_offsets = from_binary(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_words:
-            is_cut[:-2] = (data[:-1] == 0x20) & _STARTS_WORD[data[1:]]
+        is_cut[1:-2] = self._may_cut.ravel()[data[:-2].astype(np.uint16) << 8 | data[1:-1]]
+        is_cut[1:-2] &= (data[1:-1] != 0x20) | _STARTS_WORD[data[2:]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(data, cuts).dictionary_encode()
@@ -114,10 +114,22 @@ class Encoder:
         return ids
 
     def _ask_library(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (texts[start : start + _PIECES_PER_CALL] for start in range(0, len(texts), _PIECES_PER_CALL))
-        ids = [found.ids for call in calls for found in self.library.encode_batch_fast(call, add_special_tokens=False)]
-        return to_lists(np.fromiter(chain.from_iterable(ids), ID), offsets_from(list(map(len, ids))))
+        """Calls are costly, so pieces that may follow anything share one, and their tokens' offsets part them again."""
+        data, starts = from_binary(pieces)
+        first, second = data[starts[:-1]], data[np.minimum(starts[:-1] + 1, starts[1:] - 1)]
+        may_follow = (first == 0x20) & _STARTS_WORD[second] & self._may_cut[:, 0x20].all()
+        may_follow[::_PIECES_PER_CALL] = False
+        calls = to_binary(data, starts[np.flatnonzero(~np.append(may_follow, False))]).cast(pa.string())
+
+        ids, places, base = [], [], 0
+        for call in calls.to_numpy(zero_copy_only=False):
+            found = self.library.encode(call, add_special_tokens=False)
+            ids += found.ids
+            places += [base + start if start < len(call) else base for start, _ in found.offsets]
+            base += len(call)
+        ends = np.cumsum(pc.utf8_length(pieces.cast(pa.string())))
+        counts = np.bincount(np.searchsorted(ends, places, "right"), minlength=len(pieces))
+        return to_lists(np.array(ids, ID), offsets_from(counts))
 
 
 def ids_type(packed: bool) -> str:
@@ -136,8 +148,22 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _safe_cuts(settings: dict) -> np.ndarray:
+    """For any two bytes, whether cutting between them leaves all ids as they are. A space must also lead a word."""
+    may_cut = np.zeros((256, 256), bool)
+    if _is_wordwise(settings):
+        may_cut[:, ord(" ")] = True
+        may_cut[ord("!") : ord("~") + 1, ord("\n")] = True
+        may_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        for token in settings["added_tokens"]:
+            for spelling in (token["content"], token["content"].upper()):
+                for pair in pairwise(spelling.encode()):
+                    may_cut[pair] = False
+    return may_cut
+
+
 def _is_wordwise(settings: dict) -> bool:
-    """Whether cutting a text before a space that leads a word is known to leave its ids as they are."""
+    """Whether the tokenizer is of a kind that is known to keep words, punctuation and line ends apart."""
 
     def steps(step: dict | None, members: str) -> list[dict]:
         return step.get(members, [step]) if step else []
