@@ -3,78 +3,31 @@
 Each paragraph earns points for its length and its commas and passes them to its ancestors, less to each
 further one. A container's points are discounted by the share of its text that lies in links. The best
 container is kept, along with those of its siblings that look like more of the same. Page furniture that
-is marked as such, by tag, role or class, neither earns points nor appears in the text.
+is marked as such, by tag, role or class, neither earns points nor appears in the text, and nor do
+reader comments that give themselves away by their shape.
 
 Pages do not depend on each other, so this is one pass without a shuffle.
 """
 
-import re
-from collections import Counter
-from dataclasses import dataclass
-from functools import lru_cache
-from html import unescape
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.html_tree import MAX_LINK_DENSITY, PARAGRAPHS, TEXT_HOLDERS, Block, Element, Page, count_text
 from starmart.llm.rows import carried, whole_text, with_carried
 from starmart.llm.tasks import Columns, map_column
 
-# Kinds of elements, after the HTML standard.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dt", "dd", "caption", "figcaption", "summary"}
-BLOCKS = PARAGRAPHS | frozenset(
-    "address article aside blockquote center details dialog div dl fieldset figure footer form header hgroup hr "
-    "main menu nav ol section table tbody td tfoot th thead tr ul".split()
-)
-# A start tag ends these elements if they are the innermost open blocks.
-IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-IMPLIED_ENDS |= {"tr": {"td", "th", "tr"}, "p": HEADINGS} | dict.fromkeys(HEADINGS, HEADINGS)
 # Lists, quotations and tables of cells are parts of a text, so points pass through them undiminished.
 PARTS_OF_TEXT = frozenset("blockquote dl figure ol table tbody thead tr ul".split()) | PARAGRAPHS
 
-# What marks page furniture: tags, ARIA roles, and words in a class or id.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
-)
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright discussion disqus foot footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# A class that starts with one of these, such as "has-sidebar", describes the content and not its role.
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-
 MIN_PARAGRAPH_CHARS = 25
+MIN_PROSE_CHARS = 80
+MIN_THREAD_POSTS = 3
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 1.5
 SIBLING_SHARE = 0.2
 MIN_SIBLING_POINTS = 10
-MAX_LINK_DENSITY = 0.5
-
-# Unicode white space, apart from the plain space.
-_SPACES = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNTIDY_SPACE = re.compile(f"[ {_SPACES}]{{2,}}|[{_SPACES}]")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# A comment, a tag or a declaration, any of which the end of the page may cut off. Nothing is matched twice,
-# so that broken markup cannot take quadratic time.
-_MARKUP = re.compile(
-    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
-    r"|<[!?/][^>]*+>?|<\Z",
-    re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_END_OF_RAW_TEXT = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
-# Python refuses to convert a number this long.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 def extract_main_text(
@@ -95,179 +48,72 @@ def extract_main_text(
 
 
 def main_text(html: str) -> str:
-    page = _Page(html)
-    blocks = _without_furniture(page)
+    page = Page(html)
+    _mark_furniture(page)
+    _mark_threads(page)
+    blocks = [block for block in page.blocks if not block.element.is_furniture]
     _score(page.elements, blocks)
-    best = max(page.elements, key=_Element.score)
+    best = max(page.elements, key=Element.score)
     kept = _with_siblings(page.elements, _whole_article(best)) if best.score() else set()
     for element in page.elements:
-        is_menu = element.link_density() > MAX_LINK_DENSITY and element.tag not in (*PARAGRAPHS, "td", "th")
+        is_menu = element.link_density() > MAX_LINK_DENSITY and element.tag not in TEXT_HOLDERS
         if element.parent in kept and not is_menu:
             kept.add(element)
-    return "\n\n".join(block.text for block in blocks if block.element in kept)
-
-
-@dataclass(eq=False, slots=True)
-class _Element:
-    tag: str
-    parent: "_Element | None"
-    label: str = ""
-    # Whether it is marked as furniture beyond doubt, or in a way that wrappers of whole pages are marked too.
-    is_furniture: bool = False
-    is_suspect: bool = False
-    is_content: bool = False
-    holds_title: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    points: float = 0.0
-
-    def link_density(self) -> float:
-        return self.link_chars / max(self.chars, 1)
-
-    def score(self) -> float:
-        return self.points * (1 - self.link_density()) * CONTENT_BONUS ** (self.is_content + self.holds_title)
-
-
-@dataclass(slots=True)
-class _Block:
-    element: _Element
-    text: str
-    link_chars: int
-
-
-class _Page:
-    """A page's block ``elements``, parents first, and the ``blocks`` of text in them."""
-
-    def __init__(self, html: str):
-        self.elements, self.blocks = [_Element("body", None)], []
-        # Each open tag, with the innermost block element there and whether its text is hidden inline.
-        self._open, self._n_open = [("body", self.elements[0], False)], Counter()
-        self._pieces, self._link_chars, self._after_break = [], 0, False
-        place = 0
-        while markup := _MARKUP.search(html, place):
-            self._add_text(html[place : markup.start()])
-            place, tag = markup.end(), (markup["tag"] or "").lower()
-            if markup["end"]:
-                self._end(tag)
-            elif tag in RAW_TEXT and not markup["attributes"].endswith("/"):
-                place = _END_OF_RAW_TEXT[tag].search(html, place).start()
-            elif tag:
-                self._start(tag, markup["attributes"])
-        self._add_text(html[place:])
-        self._end_block()
-
-    def _start(self, tag: str, written: str) -> None:
-        if tag == "br":
-            self._break_line()
-        if tag in BLOCKS:
-            self._end_block()
-            while (inner := self._open[-1][1].tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
-                self._end(inner)
-        if tag == "a":
-            self._end(tag)
-        elif tag in VOID or tag in ("html", "head", "body") or written.endswith("/") and tag not in BLOCKS:
-            return
-        _, around, hidden = self._open[-1]
-        attributes = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(written))}
-        element = _marked(_Element(tag, around), attributes)
-        if tag in BLOCKS:
-            self.elements.append(element)
-            self._open.append((tag, element, hidden))
-        elif tag != "a" or "href" in attributes:
-            is_furniture = element.is_furniture or element.is_suspect and not self._in_code()
-            self._open.append((tag, around, hidden or is_furniture))
-        else:
-            return
-        self._n_open[tag] += 1
-
-    def _end(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self._end_block()
-        # The stray end of a formatting tag must not end the blocks that were opened after its start.
-        stops_at_block = tag not in BLOCKS and tag != "a" and not self._open[-1][2]
-        while self._n_open[tag] and not (stops_at_block and self._open[-1][0] in BLOCKS):
-            ended = self._open.pop()[0]
-            self._n_open[ended] -= 1
-            if ended == tag:
-                break
+    return "\n\n".join(block.text for block in blocks if block.element in kept and not block.is_loose_links())
 
-    def _add_text(self, data: str) -> None:
-        _, element, hidden = self._open[-1]
-        if data and not hidden:
-            data = unescape(_ENDLESS_REFERENCE.sub("&#0;", data)) if "&" in data else data
-            if self._pieces and self._pieces[0][0] is not element:
-                self._end_block()
-            self._pieces.append((element, data))
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
-            self._after_break &= data.isspace()
 
-    def _in_code(self) -> bool:
-        """Highlighted code has classes such as "comment", which mark no furniture."""
-        return bool(self._n_open["pre"] or self._n_open["code"])
+def _mark_furniture(page: Page) -> None:
+    """Settle the suspects, and pass the marks down the tree. Of an article's own header, the title stays.
 
-    def _break_line(self) -> None:
-        """One line break is white space, and two in a row part paragraphs."""
-        if self._after_break:
-            self._end_block()
-        self._add_text(" ")
-        self._after_break = True
-
-    def _end_block(self) -> None:
-        if self._pieces and (text := _UNTIDY_SPACE.sub(" ", "".join(data for _, data in self._pieces)).strip(" ")):
-            self.blocks.append(_Block(self._pieces[0][0], text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars, self._after_break = [], 0, False
-
-
-def _marked(element: _Element, attributes: dict[str, str | None]) -> _Element:
-    tag, role = element.tag, (attributes.get("role") or "").lower()
-    element.label = attributes.get("class") or ""
-    words = _words_of(f"{element.label} {attributes.get('id') or ''}" if tag not in HEADINGS else element.label)
-    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    is_hidden = is_hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    element.is_furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or is_hidden
-    is_header = tag == "header" or "header" in words and tag not in HEADINGS
-    element.is_suspect = tag != "main" and (tag == "form" or is_header or not FURNITURE_WORDS.isdisjoint(words))
-    element.is_content = tag in ("article", "main") or role == "main" or not CONTENT_WORDS.isdisjoint(words)
-    return element
-
-
-@lru_cache(maxsize=4096)
-def _words_of(labels: str) -> frozenset[str]:
-    spelled = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", label).lower()) for label in labels.split())
-    return frozenset(word for words in spelled if words and words[0] not in DESCRIBING_WORDS for word in words)
-
-
-def _without_furniture(page: _Page) -> list[_Block]:
-    """A suspect element is only a wrapper if it holds the title, or a main part, and most of the page's prose."""
-    _count_text(page.elements, page.blocks)
-    root, holds_main = page.elements[0], set()
+    A suspect is only a wrapper if it holds the main part, or most of the page's prose along with its title.
+    """
+    count_text(page.elements, page.blocks)
+    root, holds_main, holds_content = page.elements[0], set(), set()
     for element in reversed(page.elements):
         if element.tag == "main" or element in holds_main:
             holds_main.add(element.parent)
+        if element.is_content or element in holds_content:
+            holds_content.add(element.parent)
     for element in page.elements[1:]:
         holds_most = 2 * (element.chars - element.link_chars) > root.chars - root.link_chars
-        is_wrapper = element in holds_main or holds_most and element.holds_title and element.tag != "header"
-        element.is_furniture |= element.parent.is_furniture or element.is_suspect and not is_wrapper
-    return [block for block in page.blocks if not block.element.is_furniture]
-
-
-def _count_text(elements: list[_Element], blocks: list[_Block]) -> None:
-    for element in elements:
-        element.chars, element.link_chars, element.holds_title = 0, 0, False
-    for block in blocks:
-        block.element.chars += len(block.text)
-        block.element.link_chars += block.link_chars
-        block.element.holds_title = block.element.tag == "h1"
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.holds_title |= element.holds_title
+        wraps_page = holds_most and (element.holds_title or element.tag == "form" and element in holds_content)
+        is_wrapper = element in holds_main or wraps_page and element.tag != "header"
+        parent = element.parent
+        is_title = element.tag == "h1" and parent.is_header and parent.parent.is_content
+        inherited = (parent.parent if is_title else parent).is_furniture
+        element.is_furniture |= inherited or element.is_suspect and not is_wrapper
+
+
+def _mark_threads(page: Page) -> None:
+    """Like containers that follow the page's first prose, and each open with a byline, are readers' posts."""
+    opening, closing, prose_starts = {}, {}, len(page.blocks)
+    for place, block in enumerate(page.blocks):
+        opening.setdefault(block.element, place)
+        closing[block.element] = place
+        if len(block.text) >= MIN_PROSE_CHARS and not block.element.is_furniture:
+            prose_starts = min(prose_starts, place)
+    runs = defaultdict(list)
+    for element in reversed(page.elements[1:]):
+        if element in opening:
+            opening[element.parent] = min(opening[element], opening.get(element.parent, opening[element]))
+            closing[element.parent] = max(closing[element], closing.get(element.parent, 0))
+            if element.tag in ("div", "li", "article"):
+                runs[element.parent, element.tag, element.label].append(element)
+
+    def is_post(element: Element) -> bool:
+        return prose_starts < opening[element] < closing[element] and page.blocks[opening[element]].is_byline()
+
+    posts = {post for run in runs.values() if len(run) >= MIN_THREAD_POSTS and all(map(is_post, run)) for post in run}
+    for element in page.elements:
+        if element in posts or element.parent in posts:
+            posts.add(element)
+            element.is_furniture = True
 
 
-def _score(elements: list[_Element], blocks: list[_Block]) -> None:
-    _count_text(elements, blocks)
+def _score(elements: list[Element], blocks: list[Block]) -> None:
+    count_text(elements, blocks)
     for block in blocks:
-        if block.link_chars > MAX_LINK_DENSITY * len(block.text):
+        if block.is_links():
             continue
         points = min(len(block.text) / 100, 3)
         if len(block.text) >= MIN_PARAGRAPH_CHARS:
@@ -277,10 +123,13 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
             if (container := _container(container)) is None:
                 break
             container.points += share * points
+            container.own_points += points if share == 1 else 0
             container = container.parent
+    for element in reversed(elements[1:]):
+        element.parent.own_points = max(element.parent.own_points, element.own_points)
 
 
-def _container(element: _Element | None) -> _Element | None:
+def _container(element: Element | None) -> Element | None:
     """The element itself, or the nearest one above it that is no mere part of a text, within a few steps."""
     for _ in range(8):
         if element is None or element.tag not in PARTS_OF_TEXT:
@@ -289,7 +138,7 @@ def _container(element: _Element | None) -> _Element | None:
     return element
 
 
-def _whole_article(best: _Element) -> _Element:
+def _whole_article(best: Element) -> Element:
     """Widen one section to the article around it, or else to the outermost wrapper that holds nothing more."""
     around = best
     while around is not None and around.tag != "article":
@@ -300,17 +149,21 @@ def _whole_article(best: _Element) -> _Element:
     return around or best
 
 
-def _with_siblings(elements: list[_Element], best: _Element) -> set[_Element]:
+def _with_siblings(elements: list[Element], best: Element) -> set[Element]:
     """An article is whole but for others like it. Any other container may go on in strong siblings or loose prose."""
     enough = max(MIN_SIBLING_POINTS, SIBLING_SHARE * best.score())
 
-    def goes_on_in(sibling: _Element) -> bool:
+    def goes_on_in(sibling: Element) -> bool:
         is_alike = (sibling.tag, sibling.label) == (best.tag, best.label)
         if best.tag in ("article", "main"):
             return is_alike and sibling.score() >= SIBLING_SHARE * best.score()
         in_content = best.parent.is_content
-        is_prose = sibling.tag in PARTS_OF_TEXT and (in_content or sibling.tag == "h1" or sibling.chars > 80)
+        is_title = sibling.holds_title and not sibling.holds_lead
+        is_prose = is_title or sibling.tag in PARTS_OF_TEXT and (in_content or sibling.chars >= MIN_PROSE_CHARS)
         is_next_part = is_alike and (bool(best.label) or best.tag == "section" or in_content)
-        return sibling.score() >= enough or (is_prose or is_next_part) and sibling.link_density() < MAX_LINK_DENSITY / 2
+        return (sibling.own_points >= enough or is_prose or is_next_part) and sibling.link_density() < MAX_LINK_DENSITY
 
-    return {best} | {other for other in elements[1:] if other.parent is best.parent and goes_on_in(other)}
+    siblings = [other for other in elements if other.parent is best.parent]
+    # Nothing before the title belongs to the article.
+    titled = [place for place, other in enumerate(siblings[: siblings.index(best) + 1]) if other.holds_title]
+    return {other for other in siblings[min(titled, default=0) :] if other is best or goes_on_in(other)}

@@ -54,7 +54,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 def odd_rows(long_words: int = 30_000) -> list[tuple]:
     """Odd texts, a very long one, null ids, a repeated id and a repeated row."""
     rows = [*enumerate(ODD_TEXTS), (100, prose("long", long_words)), (-5, prose(1, 80))]
-    return [*rows, (None, prose(2, 70)), (None, None), (101, prose(3, 60)), (101, prose(4, 60)), *[(102, prose(5, 90))] * 2]
+    rows += [(None, prose(2, 70)), (None, None), (101, prose(3, 60)), (101, prose(4, 60))]
+    return rows + [(102, prose(5, 90))] * 2
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

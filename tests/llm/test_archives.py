@@ -29,7 +29,8 @@ def record(kind: str, url: str, block: bytes, content_type: str = "application/h
 def write_foreign_package(path, records: list[tuple[bytes, dict]], method: int = zipfile.ZIP_STORED) -> None:
     lines, offset = ['!meta 0 {"format": "cdxj"}\n'], 0
     for data, entry in records:
-        lines.append(f"key 2020 {json.dumps(entry | {'offset': str(offset), 'length': len(data), 'filename': 'a.warc'})}\n")
+        place = {"offset": str(offset), "length": len(data), "filename": "a.warc"}
+        lines.append(f"key 2020 {json.dumps(entry | place)}\n")
         offset += len(data)
     with zipfile.ZipFile(path, "w") as package:
         package.writestr("indexes/index.cdx.gz", b"".join(gzip.compress(line.encode()) for line in lines))
@@ -40,7 +41,8 @@ def write_foreign_package(path, records: list[tuple[bytes, dict]], method: int =
 def test_the_directory_locates_every_member(monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 50)
-    contents, stream = {"first": b"x" * 10, "näme/2": prose(1, 400_000).encode(), "empty": b"", "last": b"y" * 99}, io.BytesIO()
+    contents = {"first": b"x" * 10, "näme/2": prose(1, 400_000).encode(), "empty": b"", "last": b"y" * 99}
+    stream = io.BytesIO()
     with zipfile.ZipFile(stream, "w") as package:
         package.comment = b"a comment with PK\x05\x06 and more than twenty-two bytes after it"
         for number, (name, content) in enumerate(contents.items()):
@@ -83,9 +85,11 @@ def test_round_trip_with_revisits_and_odd_rows(spark, configure, tmp_path, broad
     write_packages(with_clashes(literal_table(spark, rows, PAGES).repartition(3)), str(tmp_path), package_records=40)
 
     found = read_records(read_index(written_packages(spark, str(tmp_path)))).drop("captured_at")
-    expected = [(n, "response", None, html) for n, html in responses] + [(n, "revisit", to, html) for n, html, to in revisits]
+    expected = [(n, "response", None, html) for n, html in responses]
+    expected += [(n, "revisit", to, html) for n, html, to in revisits]
     assert rows_of(found) == in_order(
-        (n, n and f"http://example.com/{n}%20x%0D%0Ay", kind, to, (html or "").encode()) for n, kind, to, html in expected
+        (n, n and f"http://example.com/{n}%20x%0D%0Ay", kind, to, (html or "").encode())
+        for n, kind, to, html in expected
     )
 
     stored = b""
@@ -105,7 +109,8 @@ def test_packages_from_elsewhere_are_read_and_only_the_wanted_records_touched(sp
         (b"a damaged record", {"url": "unwanted"}),
         (record("resource", "b", b"plain\r\n\r\ntext", "text/plain"), {"url": "b"}),
     ]
-    second = [(record("revisit", url, b""), {"digest": f"sha1:{url}", "mime": "warc/revisit", "url": url}) for url in "AZ"]
+    entries = [{"digest": f"sha1:{url}", "mime": "warc/revisit", "url": url} for url in "AZ"]
+    second = [(record("revisit", entry["url"], b""), entry) for entry in entries]
     write_foreign_package(tmp_path / "one 1%.wacz", first)
     write_foreign_package(tmp_path / "two.wacz", second)
 

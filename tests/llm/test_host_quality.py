@@ -32,7 +32,8 @@ def test_measures_equal_plain_loops(texts):
 
 def test_odd_rows_and_the_exact_limits(spark):
     def text(n_words: int, repeated: int) -> str:
-        return " ".join(map(word, [*range(repeated // 2), *range(100, 100 + n_words - repeated), *range(repeated // 2)]))
+        passage = range(repeated // 2)
+        return " ".join(map(word, [*passage, *range(100, 100 + n_words - repeated), *passage]))
 
     rows = [*odd_rows(), (200, text(49, 0)), (201, text(50, 0)), (202, text(100, 50)), (203, text(99, 50))]
     docs = with_clashes(documents(spark, rows))
@@ -51,7 +52,8 @@ def test_the_prior_matches_the_moments_of_the_hosts(spark):
 
 def test_a_bad_host_loses_all_documents_but_a_small_one_is_given_the_benefit_of_the_doubt(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    hosts = {f"good{n}": (20, n % 3) for n in range(30)} | {"hot": (400, 20), "spam": (40, 36), "tiny": (1, 1), None: (9, 8)}
+    hosts = {f"good{n}": (20, n % 3) for n in range(30)}
+    hosts |= {"hot": (400, 20), "spam": (40, 36), "tiny": (1, 1), None: (9, 8)}
     texts = [prose(1, 60), prose(1, 60).replace(" ", "# ")]
     rows = [(n, texts[n < bad], host) for host, (count, bad) in hosts.items() for n in range(count)]
     verdicts = QualityVerdicts.of(documents(spark, rows), carry=("source",))

@@ -66,7 +66,8 @@ def test_components_and_link_counts_equal_brute_force(spark, configure, width, t
 def test_a_pair_exactly_on_the_threshold_links_and_one_of_each_group_stays(spark):
     ten = " ".join(map(word, range(10)))
     nine, eight = ten.rsplit(" ", 1)[0], ten.rsplit(" ", 2)[0]
-    rows = [(7, ten), (3, nine), (9, ten.upper()), (None, nine), (5, eight), (5, eight), (1, None), (2, ""), (None, "x")]
+    rows = [(7, ten), (3, nine), (9, ten.upper()), (None, nine), (5, eight), (5, eight)]
+    rows += [(1, None), (2, ""), (None, "x")]
     docs = with_clashes(documents(spark, rows))
     join = JaccardJoin.of(docs, width=1, threshold=0.9)
     assert rows_of(join.pairs()) == [(3, 7, 0.9)]

@@ -1,5 +1,9 @@
 """Main text extraction on pages that are made up for the test."""
 
+import re
+from html import unescape
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,44 +11,57 @@ from hypothesis import strategies as st
 from starmart.llm.main_text import extract_main_text, main_text
 from starmart.sources.literals import literal_table
 from tests.llm.corpus import in_order, prose, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, sample_dir
 
 A, B, C, D = (f"{prose(seed, 12)}, {prose(-seed, 12)}, and so on." for seed in (1, 2, 3, 4))
 NOISE = f"<p>{prose('noise', 30)}, noise, noise, noise.</p>"
 MENU = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(8))
 STORY = f"<p>{A}</p><p>Short.</p><p>{B}</p>"
 BLOCKS = [A, "Short.", B]
+POSTS = f'<div class="c"><b>Reader</b> wrote{NOISE}</div>' * 20
+LINKS = f'<p><a href="/">{C}</a> more</p>' * 9
 
-PAGES = {
-    "landmarks": (f"<header>{NOISE}</header><nav>{MENU}</nav><article>{STORY}</article><aside>{NOISE * 9}</aside>", BLOCKS),
-    "classes": (f'<div class="cookieNotice">{NOISE}</div><div>{STORY}</div><div id="left_sidebar">{NOISE * 9}</div>', BLOCKS),
-    "no marks": (f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>All rights reserved</div>", BLOCKS),
-    "link farm": (f'<div class="x">{STORY}</div><div class="y">' + f'<p><a href="/">{C}</a> more</p>' * 9 + "</div>", BLOCKS),
-    "comments": (f'<article>{STORY}<section id="comments">' + f"<article>{NOISE}</article>" * 20 + "</section></article>", BLOCKS),
+# Pages that hold the story and nothing else worth keeping.
+AROUND_THE_STORY = {
+    "landmarks": f"<header>{NOISE}</header><nav>{MENU}</nav><article>{STORY}</article><aside>{NOISE * 9}</aside>",
+    "classes": f'<div class="cookiebar">{NOISE}</div><div>{STORY}</div><div id="leftAd_slot">{NOISE * 9}</div>',
+    "no marks": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>All rights reserved</div>",
+    "link farm": f'<div class="x">{STORY}<a href="/">Next page</a></div><div class="y">{LINKS}</div>',
+    "comments": f'<article>{STORY}<section id="comments"><article>{NOISE * 20}</article></section></article>',
+    "unmarked comments": f'<div class="a">{STORY}</div><div class="b"><h3>Your views</h3>{POSTS}</div>',
     "inside": (
         f'<article><p>{A}<script>"</p>"</script></p><div class="ad">{NOISE}</div><form>{NOISE}</form><ul>{MENU}</ul>'
-        f'<p hidden>x</p><p>Short.<span style="display: none">x</span><!-- x --></p><p>{B}</p><footer>x</footer></article>',
-        BLOCKS,
+        f'<p hidden>x</p><p>Short.<span style="display: none">x</span><!-- x --></p><p>{B}<footer>x</footer></article>'
     ),
+    "table layout": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td>All rights reserved</table>",
+    "page in a form": f'<form><nav>{MENU}</nav><div id="content">{STORY}</div></form>',
+    "endless tags": STORY + "<a <!-- <![" * 100_000,
+    "deep": "<div>" * 20_000 + STORY + "</span>" * 20_000,
+}
+PAGES = {name: (html, BLOCKS) for name, html in AROUND_THE_STORY.items()} | {
     "siblings": (
-        f'<div><h1>Title</h1><div class="part">{STORY}</div><div class="x">Buy</div><div class="part"><p>End.</p></div></div>',
-        ["Title", *BLOCKS, "End."],
+        f'<div>{NOISE}<h1>Title</h1><div class="part">{STORY * 3}</div><div>Buy</div><div class="part"><p>End.</div>',
+        ["Title", *BLOCKS * 3, "End."],
     ),
+    "strong sibling": (f'<div class="a">{STORY * 3}</div><div class="b"><div>{STORY * 2}</div></div>', BLOCKS * 5),
     "sections": (
-        f"<article><h1>Title</h1><section><div>{STORY * 3}</div></section><section><h2>More</h2><p>{C}</section></article>",
+        f"<article><header><h1>Title</h1>Today</header><section>{STORY * 3}</section><section><h2>More</h2><p>{C}",
         ["Title", *BLOCKS * 3, "More", C],
     ),
-    "wrappers": (f'<form><div class="sidebar-layout"><div class="has-ads"><h1>Title</h1>{STORY}</div></div></form>', ["Title", *BLOCKS]),
-    "table layout": (f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td>All rights reserved</table>", BLOCKS),
-    "open tags": (f'<div><p><b>{A}<br><p class="notice">x<p>Short.</b><ul><li>one<li>two</ul>{B}</', [A, "Short.", "one", "two", B]),
+    "wrappers": (f'<form><div class="sidebar-layout"><div class="has-ads"><h1>Title</h1>{STORY}', ["Title", *BLOCKS]),
+    "open tags": (
+        f'<div><p><b>{A}<br><p class="notice">x<p>Short.</b><ul><li>one<li>two</ul>{B}</',
+        [A, "Short.", "one", "two", B],
+    ),
     "breaks": (f"<div>{A}<br>{B}<br> <br>{C}</div>", [f"{A} {B}", C]),
-    "text": ("<p> a&amp;b &lt;i&gt; &#233;&#x1F600;&nbsp;\n\tc<i>d</i> &amp;amp; 1 < 2\x1c </p>", ["a&b <i> é😀 cd &amp; 1 < 2\x1c"]),
-    "links in prose": (f'<article><p>{A}</p><p>See <a href="/">this other page</a></p></article>', [A, "See this other page"]),
-    "tie": (f'<div class="x"><p>{A}</p></div><div class="y"><p>{A[::-1]}</p></div>' + f"<ul>{MENU}</ul>", [A]),
+    "text": (
+        "<p> a&amp;b &lt;i&gt; &#233;&#x1F600;&nbsp;\n\tc<i>d</i> &amp;amp; 1 < 2\x1c </p>",
+        ["a&b <i> é😀 cd &amp; 1 < 2\x1c"],
+    ),
+    "links in prose": (f'<article><p>{A}</p><p>See <a href="/">this other page</a></p>', [A, "See this other page"]),
+    "tie": (f'<div class="x"><p>{A}</p></div><div class="y"><p>{A[::-1]}</p></div><ul>{MENU}</ul>', [A]),
     "furniture only": (f"<title>x</title><nav>{MENU}</nav><ul>{MENU}</ul><footer>{NOISE}</footer>", []),
     "broken markup": (f"""<![if x]><p title='a>b'>{A}&#{"9" * 5000};<svg/><?pi?></p><a href="cut""", [f"{A}\ufffd"]),
-    "endless tags": (STORY + "<a <!-- <![" * 100_000, BLOCKS),
-    "deep": ("<div>" * 20_000 + STORY + "</span>" * 20_000, BLOCKS),
 }
 
 
@@ -54,6 +71,13 @@ def test_only_the_article_is_kept(name):
     assert main_text(f"<!DOCTYPE html><html><head><style>p {{}}</style></head><body>{html}") == "\n\n".join(blocks)
 
 
+def test_the_sample_pages_give_exactly_their_article_elements():
+    for html in pq.read_table(f"{sample_dir('sf0.1')}/pages.parquet")["html"].to_pylist():
+        article = html.partition("<article>")[2].partition("</article>")[0]
+        blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
+        assert main_text(html) == "\n\n".join(filter(None, blocks))
+
+
 TAGS = [f"<{slash}{tag}>" for slash in ("", "/") for tag in "p div li td tr h1 b nav br article svg form".split()]
 
 

@@ -74,14 +74,15 @@ def test_the_seed_alone_decides_which_whole_documents_are_taken(spark):
     rows = [(n, "x", "ab"[n % 2]) for n in range(80)]
 
     def mixed(partitions: int, seed: int) -> list[tuple]:
-        docs = with_clashes(documents(spark, rows, partitions))
-        mixture = Mixture.of(docs, Recipe(repeating_weights(3, 1), seed=seed), size=F.lit(10), carry=tuple(docs.columns))
+        docs, recipe = with_clashes(documents(spark, rows, partitions)), Recipe(repeating_weights(3, 1), seed=seed)
+        mixture = Mixture.of(docs, recipe, size=F.lit(10), carry=tuple(docs.columns))
         assert mixture.whole_documents().columns == docs.columns
         return rows_of(mixture.whole_documents())
 
     first = mixed(2, seed=0)
     assert first == mixed(7, seed=0) != mixed(2, seed=1)
-    assert Counter((row[2], times) for row, times in Counter(first).items()) == {("a", 1): 20, ("a", 2): 20, ("b", 1): 20}
+    repeats = Counter((row[2], times) for row, times in Counter(first).items())
+    assert repeats == {("a", 1): 20, ("a", 2): 20, ("b", 1): 20}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (None, " ", "a")]])

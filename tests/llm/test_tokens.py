@@ -85,7 +85,7 @@ def test_odd_and_unsplit_texts_are_encoded_whole_and_decode_to_themselves(spark,
 def test_decoding_odd_ids_follows_the_library(spark):
     lists = [[], [50256, 13], [8582, 246], [8582], [60_000, 13], *([n, n + 1, 220] for n in range(90, 256, 7))]
     rows = literal_table(spark, [*enumerate(lists), (-1, None), (-2, [13, None, -4])], "doc_id long, ids array<int>")
-    expected = [(-2, "."), (-1, ""), *((n, BYTES.decode(ids, skip_special_tokens=False)) for n, ids in enumerate(lists))]
+    expected = [(-2, "."), (-1, ""), *enumerate(BYTES.decode(ids, skip_special_tokens=False) for ids in lists)]
     assert rows_of(bpe.decode(rows, TokenizerFile.load(spark, BYTE_TOKENIZER))) == expected
 
 
@@ -162,4 +162,5 @@ def test_empty_tables(spark, tmp_path):
     write_token_files(docs, file, str(tmp_path), 1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
     histogram = LengthHistogram.of(docs, file)
-    assert (histogram.report().collect(), histogram.quantiles([0.5]), histogram.truncated_totals([8])) == ([], [None], [0])
+    assert histogram.report().collect() == []
+    assert (histogram.quantiles([0.5]), histogram.truncated_totals([8])) == ([None], [0])
