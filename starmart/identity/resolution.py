@@ -168,10 +168,11 @@ def _with_holders(profiles: DataFrame) -> DataFrame:
     holders = values.groupBy("field", "value").agg(F.count_distinct("identity").alias("holders"))
     # A value with a single holder cannot link anyone, and is treated as missing.
     shared = materialize(holders.where(F.col("holders") > 1))
+    joined = profiles
     for field in FIELDS:
         of_field = shared.where(F.col("field") == field).drop("field").toDF(field, f"{field}_holders")
-        profiles = lookup(profiles, of_field, [field])
-    return profiles
+        joined = lookup(joined, of_field, [field], keys_as_in=profiles)
+    return joined
 
 
 def _sufficient_value_sets(profiles: DataFrame, model: MatchModel, threshold: float) -> DataFrame:

@@ -16,8 +16,8 @@ from starmart.sources.stores import open_zone
 SHARES = ("ot_share", "other_share", "time_share")
 PROFILES = "pay_profiles"
 
-# All shares lie between 0 and 1, so this grid bounds the points that k-means has to visit.
-GRID_STEPS = 200
+# K-means stops once no centre moves by more than this part of the spread of all points.
+TOLERANCE = 1e-3
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
 
@@ -56,16 +56,17 @@ def _means() -> list[Column]:
 
 
 def _fit_centres(person_years: DataFrame, count: int) -> list[list[float]]:
-    """Cluster the weighted means of a fine grid, so that iterating does not mean rereading all rows."""
-    cell = (F.floor(F.col(name) * GRID_STEPS) for name in SHARES)
-    grid = person_years.groupBy(*cell).agg(*_means(), F.count("*").alias("weight"))
-    grid, cells = materialize_and_count(grid.select(*SHARES, "weight"))
-    if cells <= count:
-        return sorted(map(list, grid.select(*SHARES).collect())) or [[0.0] * len(SHARES)]
-    points = grid.withColumn("features", array_to_vector(F.array(*SHARES)))
+    """Cluster all rows, with exactly equal ones merged into one weighted point."""
+    distinct, size = materialize_and_count(person_years.groupBy(*SHARES).agg(F.count("*").alias("weight")))
+    if size < 2:
+        return [[0.0] * len(SHARES)]
+    points = distinct.withColumn("features", array_to_vector(F.array(*SHARES)))
+    spread = person_years.agg(F.sqrt(sum(F.var_pop(name) for name in SHARES))).first()[0]
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, weightCol="weight", seed=seed, maxIter=100, tol=5e-4).fit(points)
+        # MLlib fails if seeding finds fewer than k different points, and each seeding step finds at least one.
+        search = KMeans(k=min(count, size), initSteps=count, weightCol="weight", maxIter=100, tol=TOLERANCE * spread)
+        return search.setSeed(seed).fit(points)
 
     best = min(for_each(points.sparkSession, SEEDS, fit), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -22,6 +22,8 @@ MAX_SERVICE_YEARS = 60
 TREND_YEARS = 10
 # Just enough to pull the effects of rarely seen codes towards none.
 SALARY_PENALTY = 0.1
+# Beyond this, an exponential is no longer a finite, positive double.
+MAX_LOG_SALARY = 700.0
 
 
 @job
@@ -58,7 +60,7 @@ def agency_title_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_salary_model(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:
     """The salary that each yearly-paid record of ``year`` would usually have, learned from earlier years only.
 
-    An agency or title that was never seen has no effect, and no estimate leaves the range that was seen.
+    An agency or title that was never seen has no effect.
     """
     service = F.col("fiscal_year").cast("bigint") - fiscal_year_of(parse_date("agency_start_date"))
     records = _yearly_rates(spark, data_dir).withColumn("service", service)
@@ -67,8 +69,7 @@ def expected_salary_model(spark: SparkSession, data_dir: str, *, year: int = 202
     newest = records.where(F.col("fiscal_year") == year).select("record_id", "base_salary", *inputs)
 
     cells = materialize(_log_salary_sums(records.where(F.col("fiscal_year") < year), *inputs))
-    cell_mean = F.col("log_sum") / F.col("records")
-    mean, lowest, highest = cells.agg(F.sum("log_sum") / F.sum("records"), F.min(cell_mean), F.max(cell_mean)).first()
+    mean = cells.agg(F.sum("log_sum") / F.sum("records")).first()[0]
     if mean is None:
         return newest.select("record_id", "base_salary", F.lit(0.0).alias("expected_salary")).limit(0)
 
@@ -83,8 +84,8 @@ def expected_salary_model(spark: SparkSession, data_dir: str, *, year: int = 202
         effects = coefficients.toDF("term", f"{dimension}_effect")
         newest = lookup(newest.withColumn("term", _code_term(dimension, code)), effects, ["term"])
         estimate += F.zeroifnull(f"{dimension}_effect")
-    within_range = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
-    return newest.select("record_id", "base_salary", F.exp(within_range).alias("expected_salary"))
+    finite = F.least(F.greatest(estimate, F.lit(-MAX_LOG_SALARY)), F.lit(MAX_LOG_SALARY))
+    return newest.select("record_id", "base_salary", F.exp(finite).alias("expected_salary"))
 
 
 def _yearly_rates(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:

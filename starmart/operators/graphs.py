@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starmart.concurrency import for_each
 from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
-from starmart.operators.linear import MAX_DIRECT_UNKNOWNS, jacobi, solve
-from starmart.scratch import materialize, materialize_and_count
+from starmart.operators.linear import TOLERANCE, Multiplier
+from starmart.scratch import materialize, materialize_and_count, materialize_step
 from starmart.session import shuffle_partitions
 
 
@@ -40,10 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while count or not renamings:
         renaming = materialize(_lowest_neighbours(remaining, seed=len(renamings)))
         renamings.append(renaming)
+        renamed = remaining
         for end in ("source", "target"):
-            renamed = lookup(remaining, renaming.toDF(end, "name"), [end], "inner")
-            remaining = renamed.drop(end).withColumnRenamed("name", end)
-        remaining, count = _between_different_nodes(remaining)
+            renamed = lookup(renamed, renaming.toDF(end, "name"), [end], "inner", keys_as_in=remaining)
+            renamed = renamed.drop(end).withColumnRenamed("name", end)
+        remaining, count = _between_different_nodes(renamed)
 
     # Follow the renamings from the last and smallest back to the first.
     labels = renamings.pop()
@@ -77,14 +78,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float, max_direct: int = MAX_DIRECT_UNKNOWNS
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Each ``node`` with its ``weight_in``, ``weight_out`` and ``score``, for edges with a ``weight``.
 
-    A node without outgoing edges shares its score equally among all. That only scales the solution,
-    so the sparse system ``x = 1 + damping * shares * x`` is solved and its result made to add up to 1.
+    By power iteration, whose error shrinks at least by the ``damping`` with each step. What is not passed
+    along an edge, as by a node without outgoing ones, is shared equally among all.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1.")
     nodes, edges = for_each(nodes.sparkSession, [nodes, edges], materialize)
     weight = F.col("weight")
     ends = [
@@ -95,11 +96,19 @@ def page_rank(
     degrees = stack([nodes, *ends]).groupBy("node").agg(*sums)
 
     outgoing = lookup(edges, edges.groupBy("source").agg(F.sum(weight).alias("weight_out")), ["source"], "inner")
-    passed_on = outgoing.select("target", "source", -damping * weight / F.col("weight_out"))
-    identity = nodes.select(F.col("node").alias("row"), F.col("node").alias("column"), F.lit(1.0).alias("value"))
-    solution = solve(identity.union(passed_on), identity.drop("column"), jacobi, max_direct)
-    whole = solution.agg(F.sum("value")).scalar()
-    return degrees.join(solution.select(F.col("row").alias("node"), (F.col("value") / whole).alias("score")), "node")
+    shares = outgoing.select("target", "source", damping * weight / F.col("weight_out")).toDF("row", "column", "value")
+    scores = materialize_step(nodes.sparkSession, lambda: _stationary_scores(nodes, Multiplier(shares)))
+    return degrees.join(scores, "node")
+
+
+def _stationary_scores(nodes: DataFrame, shares: Multiplier) -> DataFrame:
+    count, score, image = max(nodes.count(), 1), F.col("score"), F.col("image")
+    state = nodes.select("node", F.lit(1 / count), F.lit(0.0)).toDF("row", "score", "before")
+    while True:
+        state, (passed_on, change) = shares.with_image(state, "score", image, F.abs(score - F.col("before")))
+        if not change > TOLERANCE:
+            return state.select("row", "score").toDF("node", "score")
+        state = state.withColumns({"before": score, "score": image + (1 - passed_on) / count})
 
 
 def _between_different_nodes(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -16,7 +16,13 @@ MAX_SALTS = 2000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, broadcast_up_to: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    broadcast_up_to: int | None = None,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key.
 
@@ -24,20 +30,23 @@ def lookup(
     broadcast threshold. Otherwise the join is a :func:`salted_join`. Spark takes an aggregate to be about
     as large as its input, so write out one that is known to be far smaller.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match nothing.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match nothing. In a chain of lookups,
+    give its input as ``keys_as_in``, so that looking for hot keys does not run the earlier joins again.
     """
     limit = broadcast_threshold(rows.sparkSession) if broadcast_up_to is None else broadcast_up_to
     if estimated_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, keys_as_in)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys_as_in: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over all tasks, copying its ``table`` rows to match."""
     # Equal numbers of different widths hash differently, so both sides hash the type that holds either.
     key_types = rows.select(*keys).union(table.select(*keys)).schema
     key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types))
-    hot_keys = sample_hot_groups(rows, key_hash)
+    hot_keys = sample_hot_groups(rows if keys_as_in is None else keys_as_in, key_hash)
     if not hot_keys:
         return rows.join(table, list(keys), how)
 

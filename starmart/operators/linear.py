@@ -1,90 +1,73 @@
-"""Sparse linear systems whose unknowns are keys of a table, such as one figure per agency.
+"""Sparse linear algebra whose unknowns are keys of a table, such as one figure per agency.
 
-A system is two tables: ``matrix`` (row, column, value), in which repeated places add up, and
-``right`` (row, value), with one row per unknown. The heavy work, reducing the records to these,
-is the caller's aggregation. A system with few unknowns is then solved directly, which saves
-hundreds of tiny Spark jobs; any larger one is solved on the cluster by iteration.
+A matrix is a table (row, column, value), in which repeated places add up. Neither it nor any vector is
+ever collected, whatever their size: a step of an iteration is one join, one aggregation and one write.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import cycle
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
-from starmart.scratch import materialize
+from starmart.scratch import materialize, materialize_step, scratch_folder
 
-# A dense matrix for this many unknowns takes 32 MB.
-MAX_DIRECT_UNKNOWNS = 2000
-MAX_ITERATIONS = 2000
+TOLERANCE = 1e-12
 
-Solver = Callable[[DataFrame, DataFrame], DataFrame]
 
+class Multiplier:
+    """Multiplies one matrix by a vector again and again, each time by one derived from the result before."""
 
-def solve(matrix: DataFrame, right: DataFrame, iterate: Solver, max_direct: int = MAX_DIRECT_UNKNOWNS) -> DataFrame:
-    """The solution as (row, value), found by ``iterate`` if there are more than ``max_direct`` unknowns."""
-    matrix = matrix.groupBy("row", "column").agg(F.sum(F.col("value").cast("double")).alias("value"))
-    right = right.select("row", F.col("value").cast("double"))
-    first_rows = right.limit(max_direct + 1).toArrow()
-    if first_rows.num_rows > max_direct:
-        return iterate(materialize(matrix), materialize(right))
+    def __init__(self, matrix: DataFrame):
+        entries = matrix.groupBy("row", "column").agg(F.sum(F.col("value").cast("double")).alias("entry"))
+        self.matrix = materialize(entries)
+        # A result replaces the one before the last, so two folders do for any number of steps.
+        self._folders: Iterator[str] = cycle([scratch_folder(matrix.sparkSession, "vector") for _ in range(2)])
 
-    unknowns, entries = first_rows["row"].combine_chunks(), matrix.toArrow()
-    rows, columns = (pc.index_in(entries[side], unknowns).to_numpy() for side in ("row", "column"))
-    dense = np.zeros((len(unknowns), len(unknowns)))
-    dense[rows, columns] = entries["value"].to_numpy()
-    solution = np.linalg.solve(dense, first_rows["value"].to_numpy())
-    return right.sparkSession.createDataFrame(pa.table({"row": unknowns, "value": solution}))
+    def with_image(self, state: DataFrame, vector: str, *terms: Column) -> tuple[DataFrame, list[float]]:
+        """The state, one row per ``row``, with the matrix times its column ``vector`` as ``image``.
 
+        The result is written out, which cuts the lineage, and each of the ``terms`` is summed over it on the way.
+        """
+        state, folder, sums = state.drop("image"), next(self._folders), Observation()
+        products = lookup(self.matrix, state.select(F.col("row").alias("column"), vector), ["column"], "inner")
+        parts = stack([state, products.select("row", (F.col("entry") * F.col(vector)).alias("image"))])
+        merged = (F.zeroifnull(F.sum(name)).alias(name) for name in parts.drop("row").columns)
+        result = parts.groupBy("row").agg(*merged)
+        observed = (F.zeroifnull(F.sum(term)).alias(str(place)) for place, term in enumerate(terms))
+        result.observe(sums, *observed).write.parquet(folder, mode="overwrite")
+        stored = state.sparkSession.read.schema(result.schema).parquet(folder)
+        return stored, [sums.get[str(place)] for place in range(len(terms))]
 
-def jacobi(matrix: DataFrame, right: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """Solve a diagonally dominant system, until the residual is ``tolerance`` of the right side."""
-    state = _start(matrix, right)
-    goal = tolerance * _sum(state, "abs(residual)")
-    for _ in range(MAX_ITERATIONS):
-        if _sum(state, "abs(residual)") <= goal:
-            return state.select("row", "value")
-        state = _advance(_with_image(matrix, state.withColumn("direction", F.expr("residual / diagonal"))), 1.0)
-    raise ArithmeticError(f"No convergence within {MAX_ITERATIONS} iterations.")
-
-
-def conjugate_gradients(matrix: DataFrame, right: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """Solve a symmetric positive definite system, with its diagonal as the preconditioner."""
-    scaled_residual, error_term = F.expr("residual / diagonal"), "residual * residual / diagonal"
-    state = _start(matrix, right).withColumn("direction", scaled_residual)
-    error = _sum(state, error_term)
-    goal = tolerance**2 * error
-    for _ in range(MAX_ITERATIONS):
-        if error <= goal:
-            return state.select("row", "value")
-        state = _with_image(matrix, state)
-        state = _advance(state, error / _sum(state, "direction * image"))
-        error, previous_error = _sum(state, error_term), error
-        state = state.withColumn("direction", scaled_residual + F.col("direction") * (error / previous_error))
-    raise ArithmeticError(f"No convergence within {MAX_ITERATIONS} iterations.")
 
+def solve(matrix: DataFrame, right: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Solve a symmetric positive definite system for a ``right`` side (row, value) with one row per unknown.
 
-def _start(matrix: DataFrame, right: DataFrame) -> DataFrame:
-    diagonal = matrix.where(F.col("row") == F.col("column")).select("row", F.col("value").alias("diagonal"))
-    state = right.withColumnRenamed("value", "residual").join(diagonal, "row")
-    return materialize(state.withColumn("value", F.lit(0.0)))
+    By conjugate gradients with the diagonal as the preconditioner, until the residual is ``tolerance`` of
+    the right side. The solution has the same two columns.
+    """
+    return materialize_step(matrix.sparkSession, lambda: _conjugate_gradients(Multiplier(matrix), right, tolerance))
 
 
-def _with_image(matrix: DataFrame, state: DataFrame) -> DataFrame:
-    """The state with ``image``, the matrix times its ``direction``, written out to cut the lineage."""
-    terms = lookup(matrix, state.select(F.col("row").alias("column"), "direction"), ["column"], "inner")
-    image = terms.groupBy("row").agg(F.sum(F.col("value") * F.col("direction")).alias("image"))
-    return materialize(state.drop("image").join(image, "row"))
+def _conjugate_gradients(multiplier: Multiplier, right: DataFrame, tolerance: float) -> DataFrame:
+    value, residual, direction, image, diagonal = map(F.col, ("value", "residual", "direction", "image", "diagonal"))
+    diagonals = multiplier.matrix.where(F.col("row") == F.col("column")).select("row", "entry").toDF("row", "diagonal")
+    state = materialize(right.select("row", value.cast("double").alias("residual")).join(diagonals, "row"))
+    state, goal = state.withColumns({"value": F.lit(0.0), "direction": residual / diagonal}), None
 
-
-def _advance(state: DataFrame, step: float) -> DataFrame:
-    return state.withColumns(
-        {"value": F.col("value") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
-    )
-
-
-def _sum(state: DataFrame, term: str) -> float:
-    return state.agg(F.sum(F.expr(term))).first()[0]
+    # The last two sums give the error after a step before the step is written, which saves a pass.
+    terms = [direction * image, residual * residual / diagonal, residual * image / diagonal, image * image / diagonal]
+    while True:
+        state, (curvature, error, mixed, squared) = multiplier.with_image(state, "direction", *terms)
+        goal = tolerance**2 * error if goal is None else goal
+        if error <= goal:
+            return state.select("row", "value")
+        if not curvature > 0:
+            raise ArithmeticError("The matrix is not positive definite, or a value is not finite.")
+        step = error / curvature
+        left, share_left = residual - step * image, max(1 - (2 * step * mixed - step**2 * squared) / error, 0)
+        state = state.withColumns(
+            {"value": value + step * direction, "residual": left, "direction": left / diagonal + share_left * direction}
+        )

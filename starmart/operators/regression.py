@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.linear import MAX_DIRECT_UNKNOWNS, conjugate_gradients, solve
+from starmart.operators.linear import solve
 
 
 def term(name: Column | str, value: Column | float = 1.0) -> Column:
@@ -11,7 +11,7 @@ def term(name: Column | str, value: Column | float = 1.0) -> Column:
     return F.struct(F.lit(name).alias("name"), F.lit(value).cast("double").alias("value"))
 
 
-def fit_ridge(cells: DataFrame, penalty: float, max_direct: int = MAX_DIRECT_UNKNOWNS) -> DataFrame:
+def fit_ridge(cells: DataFrame, penalty: float) -> DataFrame:
     """The ``coefficient`` of each ``term`` that minimises squared errors plus ``penalty`` times squared coefficients.
 
     Rows with equal inputs are given as one cell: ``terms``, an array of :func:`term`; ``records``, their
@@ -27,4 +27,4 @@ def fit_ridge(cells: DataFrame, penalty: float, max_direct: int = MAX_DIRECT_UNK
         (F.col("records") * first["value"] * second["value"]).alias("value"),
     )
     matrix = products.union(right.select("row", F.col("row").alias("column"), F.lit(float(penalty))))
-    return solve(matrix, right, conjugate_gradients, max_direct).toDF("term", "coefficient")
+    return solve(matrix, right).toDF("term", "coefficient")

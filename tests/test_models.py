@@ -153,10 +153,27 @@ def test_profiles_are_tight_stable_and_stored(spark, sample_tables, tmp_path):
     assert list(stored.person_years) == list(found.groupby("cluster_id").size())
 
 
-def test_equal_person_years_make_one_profile(spark, tmp_path):
-    payroll = [{"employee_id": str(n), "fiscal_year": 2020, "regular_gross_paid": 1} for n in range(3)]
+def test_five_profiles_are_told_apart_however_close_they_lie(spark, tmp_path):
+    overtime = {str(n): 100 * (n % 5) + n % 7 for n in range(1000)}
+    record = {"fiscal_year": 2020, "regular_gross_paid": 100_000}
+    payroll = [record | {"employee_id": person, "total_ot_paid": paid} for person, paid in overtime.items()]
+    found = pay_profile_clusters(spark, write_tables(tmp_path, payroll=payroll)).collect()
+    assert {(int(row.employee_id) % 5, row.cluster_id) for row in found} == {(n, n) for n in range(5)}
+
+
+def test_the_best_paid_title_follows_the_trend_beyond_all_earlier_salaries(spark, tmp_path):
+    record = {"agency_id": 1, "title_code": 1, "pay_basis": "YEARLY"}
+    payroll = [record | {"fiscal_year": 2020 + n, "base_salary": 10_000 * 2**n} for n in range(5)] * 100
+    found = expected_salary_model(spark, write_tables(tmp_path, payroll=payroll))
+    assert found.first().expected_salary == pytest.approx(160_000, rel=0.01)
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_equal_person_years_make_one_profile(spark, tmp_path, kinds):
+    record = {"fiscal_year": 2020, "regular_gross_paid": 1}
+    payroll = [record | {"employee_id": str(n), "total_ot_paid": n % kinds} for n in range(12)]
     clustered = pay_profile_clusters(spark, write_tables(tmp_path, payroll=payroll))
-    assert {row.cluster_id for row in clustered.collect()} == {0}
+    assert {row.cluster_id for row in clustered.collect()} == set(range(kinds))
 
 
 def test_planted_slips_rank_first_with_the_right_reason(spark, tmp_path):

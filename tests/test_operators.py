@@ -4,6 +4,8 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.graphs import connected_components, edges_by_shared_key, page_rank, shortest_paths
 from starmart.operators.joins import as_of_join, lookup
+from starmart.operators.linear import Multiplier, solve
 from starmart.operators.near_text import within_one_edit
 from starmart.operators.ordered import Ordering
 from starmart.operators.quantiles import exact_quantiles
@@ -173,27 +176,41 @@ def test_shortest_paths_equal_breadth_first_search(spark):
     assert rows_of(shortest_paths(literal_table(spark, edges, "source int, target int"))) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_direct", [2000, 0], ids=["direct", "iterated"])
-def test_page_rank_solves_its_equations(spark, max_direct):
+def test_page_rank_solves_its_equations(spark):
     weights, damping = np.array([[0, 3, 1, 0], [2, 0, 5, 0], [0, 0, 0, 0], [0, 0, 0, 0]]), 0.3
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
     table = literal_table(spark, edges, "source bigint, target bigint, weight bigint")
-    _, weight_in, weight_out, scores = zip(*rows_of(page_rank(spark.range(4).toDF("node"), table, damping, max_direct)))
+    _, weight_in, weight_out, scores = zip(*rows_of(page_rank(spark.range(4).toDF("node"), table, damping)))
 
     shares = np.array([row / row.sum() if row.any() else np.full(4, 1 / 4) for row in weights])
     assert scores == pytest.approx((1 - damping) / 4 + damping * np.array(scores) @ shares, abs=1e-11)
     assert (weight_in, weight_out) == (tuple(weights.sum(0)), tuple(weights.sum(1)))
 
 
-@pytest.mark.parametrize("max_direct", [2000, 0], ids=["direct", "iterated"])
-def test_ridge_equals_the_closed_form(spark, max_direct):
+def test_ridge_equals_the_closed_form(spark):
     rng = np.random.default_rng(5)
     kinds, x, y = rng.integers(0, 4, 60), rng.normal(size=60), rng.normal(size=60)
     rows = literal_table(spark, list(zip(map(str, kinds), x, y)), "kind string, x double, label_sum double")
     cells = rows.withColumns({"terms": F.array(term(F.col("kind")), term("x", F.col("x"))), "records": F.lit(1)})
     design = np.c_[np.eye(4)[kinds], x]
     expected = np.linalg.solve(design.T @ design + 2 * np.eye(5), design.T @ y)
-    assert [value for _, value in rows_of(fit_ridge(cells, 2, max_direct))] == pytest.approx(expected, abs=1e-10)
+    assert [value for _, value in rows_of(fit_ridge(cells, 2))] == pytest.approx(expected, abs=1e-10)
+
+
+def test_the_solver_keeps_two_steps_however_many_it_takes(spark, monkeypatch):
+    with_image, folders = Multiplier.with_image, []
+
+    def watched(*arguments):
+        state, sums = with_image(*arguments)
+        folders.append(Path(urlparse(state.inputFiles()[0]).path).parent)
+        return state, sums
+
+    monkeypatch.setattr(Multiplier, "with_image", watched)
+    entries = [(a, b, 2.0 if a == b else -1.0) for a in range(5) for b in range(5) if abs(a - b) <= 1]
+    right = literal_table(spark, [(n, 6.0 * (n == 4)) for n in range(5)], "row int, value double")
+    solution = solve(literal_table(spark, entries, "row int, column int, value double"), right)
+    assert [value for _, value in rows_of(solution)] == pytest.approx([1, 2, 3, 4, 5])
+    assert len(folders) > 4 and len(set(folders)) == 2 and not any(map(Path.exists, folders))
 
 
 def test_near_texts_equal_the_comparison_of_all_pairs(spark):
