@@ -12,14 +12,16 @@ from starmart.config import ConfigError, Deployment, read_deployment
 from starmart.jobs import Job, all_jobs
 from starmart.plans.etl import run_etl, star_for, transform
 from starmart.plans.ingest import ingest
-from starmart.plans.payroll_star import FACT_PAYROLL, PAYROLL_AGGREGATE, PAYROLL_STAR
+from starmart.plans.payroll_star import FACT_PAYROLL, PAYROLL_STAR
+from starmart.plans.star import Star
 from starmart.progress import UNRECORDED, Progress, StoredProgress
 from starmart.quality.totals import compare_fact_copies
 from starmart.scratch import materialize_and_count
 from starmart.session import build_session
 from starmart.sources.stores import CatalogStore, FolderStore
-from starmart.warehouse.loading import LoadMode, LoadOutcome, load_warehouses, prepare_targets
-from starmart.warehouse.retention import prune_batches
+from starmart.warehouse.loading import LoadOutcome, load_warehouses, prepare_targets
+from starmart.warehouse.promotion import promote
+from starmart.warehouse.retention import prune_staging
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -43,22 +45,24 @@ def _ingest(options: Namespace) -> None:
 def _transform(options: Namespace) -> None:
     """Build the star from the raw zone and publish it."""
     deployment = _deployment(options)
-    _print(transform(star_for(deployment.raw), deployment.raw, deployment.transformed))
+    _print(transform(star_for(deployment.raw, deployment.extra_columns), deployment.raw, deployment.transformed))
 
 
 def _prepare(options: Namespace) -> None:
     """Make the empty staging tables of the warehouses that are loaded by position."""
-    prepare_targets(PAYROLL_STAR, _deployment(options).targets)
+    deployment = _deployment(options)
+    prepare_targets(_published_star(deployment), deployment.targets)
 
 
 def _load(options: Namespace) -> int:
     """Load the published star into the warehouses and promote it."""
     deployment = _deployment(options)
     loads = load_warehouses(
-        PAYROLL_STAR,
+        _published_star(deployment),
         deployment.transformed,
         deployment.targets,
         keep_going=options.keep_going,
+        force=options.force,
         progress=_progress(options),
     )
     _print([asdict(outcome) for outcome in loads])
@@ -74,6 +78,8 @@ def _etl(options: Namespace) -> int:
         deployment.transformed,
         deployment.targets,
         keep_going=options.keep_going,
+        force=options.force,
+        extra_columns=deployment.extra_columns,
         progress=_progress(options),
     )
     _print(asdict(report))
@@ -85,10 +91,11 @@ def _compare(options: Namespace) -> int:
     deployment, name, schema = _deployment(options), FACT_PAYROLL.name, FACT_PAYROLL.schema
     published, status = deployment.transformed.read(name, schema), 0
     for target in deployment.targets:
-        reported_from = target.store if target.mode == LoadMode.REPLACE else target.edw
-        if reported_from is None:
+        if target.reported_from is None:
             continue
-        differences, count = materialize_and_count(compare_fact_copies(published, reported_from.read(name, schema)))
+        declared = published.withColumnsRenamed(target.layout.columns) if target.layout else published
+        held = target.reported_from.read(target.table_name(name), declared.schema).toDF(*schema.names)
+        differences, count = materialize_and_count(compare_fact_copies(published, held))
         print(f"{target.name}: differences in {count} pairs of year and agency")
         if count:
             differences.show()
@@ -96,13 +103,26 @@ def _compare(options: Namespace) -> int:
     return status
 
 
+def _promote(options: Namespace) -> None:
+    """Make a warehouse show one of its staged batches: an earlier one, or one that was held back."""
+    deployment = _deployment(options)
+    promoting = {target.name: target for target in deployment.targets if target.edw is not None}
+    if (target := promoting.get(options.target)) is None:
+        raise ConfigError(f"{options.deployment} has no target {options.target} with an EDW.")
+    _print(promote(_published_star(deployment), target.store, target.edw, options.batch))
+
+
 def _prune(options: Namespace) -> None:
-    """Drop the older batches of the fact and the aggregate from staging databases in the catalog."""
-    snapshots, dropped = (FACT_PAYROLL.name, PAYROLL_AGGREGATE.name), {}
-    for target in _deployment(options).targets:
-        if target.mode != LoadMode.REPLACE and isinstance(target.store, CatalogStore):
-            dropped[target.name] = {table: prune_batches(target.store, table, options.keep) for table in snapshots}
-    _print(dropped)
+    """Drop the older batches from staging, which must lie in catalog databases."""
+    deployment = _deployment(options)
+    staging = {target.name: target.store for target in deployment.targets if target.has_batches}
+    if options.target:
+        if unknown := set(options.target) - staging.keys():
+            raise ConfigError(f"{options.deployment} has no target {', '.join(sorted(unknown))} with batches.")
+        staging = {name: staging[name] for name in options.target}
+    if unfit := [name for name, store in staging.items() if not isinstance(store, CatalogStore)]:
+        raise ConfigError(f"Nothing was pruned: the staging of {', '.join(unfit)} is no catalog database.")
+    _print({name: prune_staging(_published_star(deployment), store, options.keep) for name, store in staging.items()})
 
 
 def _jobs(options: Namespace) -> None:
@@ -138,6 +158,7 @@ def _parser() -> ArgumentParser:
     deployed.add_argument("deployment", help="a TOML file with all locations")
     loading = ArgumentParser(add_help=False)
     loading.add_argument("--keep-going", action="store_true", help="go on with the other loads after a failed one")
+    loading.add_argument("--force", action="store_true", help="let an empty or short fact replace a fuller one")
     loading.add_argument("--progress-dir", help="a folder for this run alone; give it again to resume the run")
 
     add("etl", _etl, deployed, loading)
@@ -146,7 +167,11 @@ def _parser() -> ArgumentParser:
     add("prepare", _prepare, deployed)
     add("load", _load, deployed, loading)
     add("compare", _compare, deployed)
+    promoting = add("promote", _promote, deployed)
+    promoting.add_argument("--target", required=True, help="the warehouse's name in the deployment")
+    promoting.add_argument("--batch", type=int, required=True, help="the id of the staged batch")
     prune = add("prune", _prune, deployed)
+    prune.add_argument("--target", action="append", help="prune only this warehouse; may be given several times")
     prune.add_argument("--keep", type=int, required=True, help="how many of the newest batches stay")
     add("jobs", _jobs)
     run = add("run", _run)
@@ -176,6 +201,11 @@ def _deployment(options: Namespace) -> Deployment:
     return read_deployment(build_session(), options.deployment)
 
 
+def _published_star(deployment: Deployment) -> Star:
+    """The star's columns. Only undeclared ones have to be looked up in the raw zone."""
+    return star_for(deployment.raw, extra_columns=True) if deployment.extra_columns else PAYROLL_STAR
+
+
 def _progress(options: Namespace) -> Progress:
     return StoredProgress(build_session(), options.progress_dir) if options.progress_dir else UNRECORDED
 

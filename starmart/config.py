@@ -14,10 +14,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from starmart.plans.ingest import Delivery, manual_deliveries, uploaded_deliveries
+from starmart.plans.legacy import LEGACY_TABLE_NAMES
+from starmart.schemas import HEADERS
 from starmart.sources.stores import CatalogStore, ConnectorStore, FolderStore, TableStore
-from starmart.warehouse.loading import LoadMode, Target
+from starmart.sources.text_files import TextFolder
+from starmart.warehouse.loading import Layout, LoadMode, Target
 
 NAMINGS = {"manual": manual_deliveries, "uploaded": uploaded_deliveries}
+LAYOUTS = {"legacy": Layout(LEGACY_TABLE_NAMES, HEADERS)}
 STORE_KINDS = {"folder": FolderStore, "catalog": CatalogStore, "connector": ConnectorStore}
 
 
@@ -33,6 +37,8 @@ class Deployment:
     raw: TableStore
     transformed: TableStore
     targets: list[Target]
+    # Whether the dimensions also get the columns that the master files have beyond their declared ones.
+    extra_columns: bool = False
 
 
 def read_deployment(spark: SparkSession, path: str | Path) -> Deployment:
@@ -46,20 +52,27 @@ def read_deployment(spark: SparkSession, path: str | Path) -> Deployment:
 
 
 def _deployment(
-    spark: SparkSession, deliveries: dict, raw: dict, transformed: dict, targets: dict | None = None
+    spark: SparkSession,
+    deliveries: dict,
+    raw: dict,
+    transformed: dict,
+    targets: dict | None = None,
+    extra_columns: bool = False,
 ) -> Deployment:
     return Deployment(
         _deliveries(**deliveries),
         _store(spark, **raw),
         _store(spark, **transformed),
         [_target(spark, name, **target) for name, target in (targets or {}).items()],
+        extra_columns,
     )
 
 
 def _deliveries(
     folder: str, code_list_folder: str | None = None, naming: str = "uploaded", patterns: Mapping | None = None
 ) -> list[Delivery]:
-    by_dataset = {delivery.dataset.name: delivery for delivery in NAMINGS[naming](folder, code_list_folder or folder)}
+    deliveries = NAMINGS[naming](TextFolder(folder), TextFolder(code_list_folder or folder))
+    by_dataset = {delivery.dataset.name: delivery for delivery in deliveries}
     for dataset, pattern in (patterns or {}).items():
         by_dataset[dataset] = replace(by_dataset[dataset], pattern=pattern)
     return list(by_dataset.values())
@@ -69,8 +82,19 @@ def _store(spark: SparkSession, kind: str = "folder", **fields: Any) -> TableSto
     return STORE_KINDS[kind](spark, **fields)
 
 
-def _target(spark: SparkSession, name: str, mode: str, store: dict, edw: dict | None = None) -> Target:
-    return Target(name, LoadMode(mode), _store(spark, **store), _store(spark, **edw) if edw else None)
+def _target(
+    spark: SparkSession,
+    name: str,
+    mode: str,
+    store: dict,
+    edw: dict | None = None,
+    layout: str | dict | None = None,
+    hold_short_loads: bool = False,
+) -> Target:
+    if layout is not None:
+        layout = LAYOUTS[layout] if isinstance(layout, str) else Layout(**layout)
+    stores = (_store(spark, **store), _store(spark, **edw) if edw else None)
+    return Target(name, LoadMode(mode), *stores, layout, hold_short_loads)
 
 
 def _with_variables(value: Any) -> Any:

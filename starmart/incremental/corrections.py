@@ -56,8 +56,11 @@ class CorrectedFact:
         """Store the pay records as they were delivered."""
         self.table.replace(_delivered_rows(payroll).withColumn("origin", F.lit("payroll")))
 
-    def merge(self, resends: DataFrame, load_no: int = 1) -> None:
-        """Apply a load of resends, and set aside those that name no record. Safe to repeat, in any order."""
+    def merge(self, resends: DataFrame, load_no: int) -> None:
+        """Apply a load of resends, and set aside those that name no record. Safe to repeat, in any order.
+
+        Each load needs a number of its own, since what is set aside replaces all that had the same number.
+        """
         with short_lived_scratch(self.zone.spark):
             together(
                 self.zone.spark,
@@ -140,7 +143,7 @@ def merge_resends_into_fact(spark: SparkSession, data_dir: str, *, warehouse_dir
     """Store the pay fact, merge all resends into it, and return it with each row's origin."""
     fact = CorrectedFact(open_zone(spark, warehouse_dir))
     fact.start_from(read_raw(spark, data_dir, "payroll"))
-    fact.merge(read_raw(spark, data_dir, "payroll_resends"))
+    fact.merge(read_raw(spark, data_dir, "payroll_resends"), load_no=1)
     return fact.table.read().select("origin", "source_id", *FACT_COLUMNS)
 
 

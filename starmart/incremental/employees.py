@@ -1,11 +1,12 @@
 """Keeping the employee dimension current from one load to the next."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from starmart.functions.dates import new_year, parse_date
 from starmart.functions.text import strip
@@ -14,16 +15,13 @@ from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.ordered import Ordering
 from starmart.schemas import NAMES, schema_of
-from starmart.scratch import materialize
-from starmart.sources.merge_table import MergeTable, hash_bucket
+from starmart.scratch import materialize, short_lived_scratch
+from starmart.sources.change_log import LOADS_PER_COMPACTION, ChangeLog
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore, open_zone
 
 MEMBER_ATTRIBUTES = (*NAMES, "agency_start_date", "work_location_borough")
 
-# A load rewrites only the buckets that it has ids in. Choose about one per gigabyte of the table.
-DEFAULT_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class CurrentNames:
@@ -34,31 +32,25 @@ class CurrentNames:
     """
 
     zone: FolderStore
-    buckets: int = DEFAULT_BUCKETS
+    loads_per_compaction: int = LOADS_PER_COMPACTION
 
     @property
-    def table(self) -> MergeTable:
+    def table(self) -> ChangeLog:
         dated_name = schema_of(received_at=TimestampType(), row_id=LongType(), value=StringType())
         times = {"first_seen": TimestampType(), "last_seen": TimestampType()}
-        schema = schema_of("employee_id", **dict.fromkeys(NAMES, dated_name), **times, bucket=IntegerType())
-        return MergeTable(self.zone, "employee_names", schema, partition="bucket")
+        schema = schema_of("employee_id", **dict.fromkeys(NAMES, dated_name), **times)
+        return ChangeLog(self.zone, "employee_names", schema, "employee_id", self.loads_per_compaction)
 
     def merge(self, staff_list: DataFrame) -> None:
         """Merge a load of staff-list rows. Ids that it lacks stay, and a null never overwrites a name."""
         entries = _with_ids(staff_list).select(
             "employee_id",
-            hash_bucket("employee_id", self.buckets).alias("bucket"),
             *(_if_filled(name, "received_at", "row_id").alias(name) for name in NAMES),
             F.col("received_at").alias("first_seen"),
             F.col("received_at").alias("last_seen"),
         )
-
-        def combine(stored: DataFrame) -> DataFrame:
-            latest = (F.max(name).alias(name) for name in (*NAMES, "last_seen"))
-            merged = stack([stored, entries]).groupBy("employee_id", "bucket")
-            return merged.agg(F.min("first_seen").alias("first_seen"), *latest)
-
-        self.table.rewrite(entries, combine)
+        merges = dict.fromkeys((*NAMES, "last_seen"), F.max) | {"first_seen": F.min}
+        self.table.upsert(_changed(self.table.rows_for(entries), entries, merges))
 
     def read(self) -> DataFrame:
         names = (F.col(name)["value"].alias(name) for name in NAMES)
@@ -74,33 +66,27 @@ class EmployeeKeys:
     """
 
     zone: FolderStore
-    buckets: int = DEFAULT_BUCKETS
+    loads_per_compaction: int = LOADS_PER_COMPACTION
 
     @property
-    def table(self) -> MergeTable:
-        schema = schema_of("employee_id", employee_key=LongType(), listed=BooleanType(), bucket=IntegerType())
-        return MergeTable(self.zone, "employee_keys", schema, partition="bucket")
+    def table(self) -> ChangeLog:
+        schema = schema_of("employee_id", employee_key=LongType(), listed=BooleanType())
+        return ChangeLog(self.zone, "employee_keys", schema, "employee_id", self.loads_per_compaction)
 
     def merge(self, payroll: DataFrame, staff_list: DataFrame) -> None:
         """Register a load of both tables. New ids get the next free keys, in the order of the ids."""
         sightings = stack(
             _with_ids(rows).select("employee_id", F.lit(listed).alias("listed"))
             for rows, listed in ((payroll, False), (staff_list, True))
-        ).withColumn("bucket", hash_bucket("employee_id", self.buckets))
-
-        def combine(stored: DataFrame) -> DataFrame:
-            members = materialize(
-                stack([stored, sightings])
-                .groupBy("employee_id", "bucket")
-                .agg(F.max("employee_key").alias("employee_key"), F.bool_or("listed").alias("listed"))
-            )
-            highest_key = self.table.read().agg(F.zeroifnull(F.max("employee_key"))).scalar()
+        )
+        with short_lived_scratch(self.zone.spark):
+            merges = {"employee_key": F.max, "listed": F.bool_or}
+            members = materialize(_changed(self.table.rows_for(sightings), sightings, merges))
+            highest_key = self.table.read().agg(F.zeroifnull(F.max("employee_key"))).first()[0]
             newcomers = members.where(F.isnull("employee_key"))
             numbered = Ordering.of(newcomers, [], ["employee_id"]).with_row_number(newcomers, "number")
             keyed = numbered.withColumn("employee_key", highest_key + F.col("number")).drop("number")
-            return stack([members.where(F.isnotnull("employee_key")), keyed])
-
-        self.table.rewrite(sightings, combine)
+            self.table.upsert(stack([members.where(F.isnotnull("employee_key")), keyed]))
 
     def read(self) -> DataFrame:
         state = F.when(F.col("listed"), "listed").otherwise("stub")
@@ -180,6 +166,18 @@ def dim_employee_changes(spark: SparkSession, data_dir: str, *, since: datetime
     )
 
 
+def _changed(stored: DataFrame, load: DataFrame, merges: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Each employee's stored and new rows merged column by column, where that differs from what is stored."""
+
+    def merged(counts: Column) -> Column:
+        return F.struct(*(merge(F.when(counts, F.col(name))).alias(name) for name, merge in merges.items()))
+
+    rows = stack([stored.withColumn("is_stored", F.lit(True)), load])
+    old, new = merged(F.col("is_stored")), merged(F.lit(True))
+    versions = rows.groupBy("employee_id").agg(old.alias("old"), new.alias("new"))
+    return versions.where(F.col("old") != F.col("new")).select("employee_id", "new.*")
+
+
 def _with_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("employee_id", strip("employee_id")).where(F.col("employee_id") != "")
 

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from starmart.jobs import job
 from starmart.operators.joins import lookup
-from starmart.plans.ingest import TITLE, Delivery, ingest, restored, uploaded_deliveries, was_delivered
+from starmart.plans.ingest import (
+    TITLE,
+    Delivery,
+    ingest,
+    restored,
+    undeclared_headers,
+    uploaded_deliveries,
+    was_delivered,
+)
 from starmart.plans.payroll_star import DIM_EMPLOYEE, FACT_PAYROLL, PAYROLL_AGGREGATE, PAYROLL_STAR
 from starmart.plans.star import Star, build_star, labelled_aggregate, publish_star, read_star
 from starmart.progress import UNRECORDED, Progress
@@ -40,18 +48,29 @@ def run_etl(
     targets: Sequence[Target],
     *,
     keep_going: bool = False,
+    force: bool = False,
+    extra_columns: bool = False,
     progress: Progress = UNRECORDED,
 ) -> RunReport:
-    """Take payroll deliveries all the way to the warehouses. ``keep_going`` is that of ``load_warehouses``."""
+    """Take payroll deliveries all the way to the warehouses.
+
+    ``keep_going`` and ``force`` are those of ``load_warehouses``, so a run that finds no pay records fails
+    and leaves filled warehouses as they are. ``extra_columns`` is that of :func:`star_for`.
+    """
     landed = progress.once("raw", lambda: ingest(deliveries, raw))
     logger.info("Landed %s.", landed)
-    report = transform_and_load(star_for(raw), raw, transformed, targets, keep_going=keep_going, progress=progress)
+    star = star_for(raw, extra_columns)
+    report = transform_and_load(star, raw, transformed, targets, keep_going=keep_going, force=force, progress=progress)
     return replace(report, raw=landed)
 
 
-def star_for(raw: TableStore) -> Star:
-    """The star to build from an ingested zone. Without a title file, its titles come from the pay records."""
-    return PAYROLL_STAR if was_delivered(raw, TITLE) else PAYROLL_STAR.without_masters(TITLE.table)
+def star_for(raw: TableStore, extra_columns: bool = False) -> Star:
+    """The star to build from an ingested zone. Without a title file, its titles come from the pay records.
+
+    With ``extra_columns``, each undeclared column of the master files becomes a text column of their dimension.
+    """
+    star = PAYROLL_STAR if was_delivered(raw, TITLE) else PAYROLL_STAR.without_masters(TITLE.table)
+    return star.with_extras(undeclared_headers(raw)) if extra_columns else star
 
 
 def transform(star: Star, raw: TableStore, transformed: TableStore, progress: Progress = UNRECORDED) -> dict[str, int]:
@@ -69,11 +88,12 @@ def transform_and_load(
     targets: Sequence[Target],
     *,
     keep_going: bool = False,
+    force: bool = False,
     progress: Progress = UNRECORDED,
 ) -> RunReport:
     """Publish a star from raw tables, load it into each target as one batch and promote that batch."""
     published = transform(star, raw, transformed, progress)
-    loads = load_warehouses(star, transformed, targets, keep_going=keep_going, progress=progress)
+    loads = load_warehouses(star, transformed, targets, keep_going=keep_going, force=force, progress=progress)
     return RunReport({}, published, loads)
 
 

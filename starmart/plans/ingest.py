@@ -6,32 +6,37 @@ given as ``data_dir`` to any job of this package.
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType
 
-from starmart.concurrency import for_each
+from starmart.concurrency import for_each, together
 from starmart.functions.aggregates import total
 from starmart.functions.dates import parse_date
 from starmart.functions.predicates import any_of
 from starmart.jobs import job
 from starmart.operators.compare import ReconciliationError, control_totals, stack
-from starmart.schemas import AGENCY_COLUMNS, EMPLOYEE_COLUMNS, PAY_RECORD_COLUMNS, TITLE_COLUMNS, schema_of
-from starmart.scratch import scratch_folder, short_lived_scratch
-from starmart.sources.archive import unpack_archive
-from starmart.sources.csv_lines import CsvFiles, bad_lines, good_records, text_under
-from starmart.sources.inference import stack_by_name
+from starmart.schemas import AGENCY_COLUMNS, EMPLOYEE_COLUMNS, HEADERS, PAY_RECORD_COLUMNS, TITLE_COLUMNS, schema_of
+from starmart.scratch import materialize, scratch_folder, short_lived_scratch
+from starmart.sources.archive import UnpackedFolder
+from starmart.sources.csv_lines import CsvFiles, good_records, text_under, typed_lines
+from starmart.sources.inference import MAX_COLUMNS, stack_by_name
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import TableStore, open_zone
-from starmart.sources.text_files import name_matches, scan_lines, stable_splits
+from starmart.sources.text_files import Scan, TextFolder, name_matches, stable_splits
 
 logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantined_lines"
 MANIFEST = "ingested_files"
+MANIFEST_SCHEMA = schema_of(
+    dataset=StringType(), file_name=StringType(), data_lines=LongType(), header_names=ArrayType(StringType())
+)
 
 # The line archives of the delivery folder and of the code list folder.
 ARCHIVES = ("csv_lines", "csv_lookup_lines")
@@ -47,11 +52,21 @@ class Dataset:
     # The column that numbers the rows by file name and then by line.
     row_number: str = "row_id"
 
-    def records(self, delivered: CsvFiles, numbered_from: int = 0) -> DataFrame:
-        """This dataset's good lines as rows of its raw table."""
+    def parse(self, delivered: CsvFiles, numbered_from: int = 0) -> DataFrame:
+        """This dataset's lines as rows of its raw table, the bad ones with a ``fault``."""
         own = delivered.of_source(self.name).checked()
         numbered = (F.col("sequence") + numbered_from).alias(self.row_number)
-        return good_records(own, self.columns, numbered, "file_name", "line_no", "received_at")
+        fault = F.when(F.isnotnull("reason"), F.struct("line_text", "reason", "bad_column")).alias("fault")
+        return typed_lines(own, self.columns, fault, numbered, "file_name", "line_no", "received_at")
+
+    def records(self, parsed: DataFrame) -> DataFrame:
+        """The good ones among the parsed lines."""
+        return parsed.where(F.isnull("fault.reason")).drop("fault")
+
+    def quarantined(self, parsed: DataFrame) -> DataFrame:
+        """The bad ones among the parsed lines, as rows of the quarantine table."""
+        bad = parsed.where(F.isnotnull("fault.reason"))
+        return bad.select(F.lit(self.name).alias("dataset"), "file_name", "line_no", "fault.*")
 
 
 EMPLOYEE = Dataset("employee", "employee_master", EMPLOYEE_COLUMNS)
@@ -80,12 +95,18 @@ class Delivery:
     """Where the files of a dataset are found, and whether a run can do without any."""
 
     dataset: Dataset
-    folder: str
+    folder: TextFolder
     pattern: str
     required: bool = True
+    # How many non-empty lines the files have together, headers included, where the sender says so.
+    expected_lines: int | None = None
+
+
+class HiddenFilesError(RuntimeError):
+    """Delivered files have names that Spark passes over, so their lines would be lost."""
 
 
-def manual_deliveries(folder: str, code_list_folder: str) -> list[Delivery]:
+def manual_deliveries(folder: TextFolder, code_list_folder: TextFolder) -> list[Delivery]:
     """Files found by pattern. Only the titles may be missing, since pay records also name them."""
     return [
         Delivery(dataset, code_list_folder if dataset in (AGENCY, TITLE) else folder, pattern, dataset != TITLE)
@@ -93,7 +114,7 @@ def manual_deliveries(folder: str, code_list_folder: str) -> list[Delivery]:
     ]
 
 
-def uploaded_deliveries(folder: str, code_list_folder: str) -> list[Delivery]:
+def uploaded_deliveries(folder: TextFolder, code_list_folder: TextFolder) -> list[Delivery]:
     """Files found by prefix, whatever their extension. Any of the prefixes may be empty."""
     return [
         Delivery(dataset, code_list_folder if dataset in (AGENCY, TITLE) else folder, pattern, required=False)
@@ -105,29 +126,29 @@ def ingest(deliveries: Sequence[Delivery], zone: TableStore) -> dict[str, int]:
     """Replace each dataset's table in ``zone`` with its delivered files, and return rows per table.
 
     Bad lines go to the table ``quarantined_lines`` and the list of files to ``ingested_files``. If a
-    required dataset has no file, the run fails before it has touched the zone. It also fails if the
-    landed and the bad lines do not add up, as when a file is changed while it is being read.
+    required dataset has no file, a file is hidden by its name, or the lines are not as many as expected, the
+    run fails before it has touched the zone. It also fails if the landed and the bad lines do not add up,
+    as when a file is changed while it is being read. Each line is parsed once.
     """
     spark = zone.spark
-    scans = for_each(spark, deliveries, lambda d: scan_lines(spark, spark.read, d.folder, d.pattern, d.dataset.name))
     with short_lived_scratch(spark), stable_splits(spark):
-        delivered = CsvFiles.from_scans(scans)
-        lines_found = dict(delivered.files.groupBy("source").sum("data_lines").collect())
-        _check_found(deliveries, lines_found.keys())
+        delivered = CsvFiles.from_scans(for_each(spark, deliveries, lambda delivery: _scan(spark, delivery)))
+        counts = delivered.files.groupBy("source").sum("filled_lines", "data_lines").collect()
+        _check_found(deliveries, {source: filled for source, filled, _ in counts})
 
-        tables = {delivery.dataset.table: delivery.dataset.records for delivery in deliveries}
-        tables |= {QUARANTINE: quarantined, MANIFEST: _manifest}
-        written = dict(zip(tables, for_each(spark, tables, lambda name: zone.replace(name, tables[name](delivered)))))
+        def land(delivery: Delivery) -> tuple[int, DataFrame]:
+            dataset, parsed = delivery.dataset, materialize(delivery.dataset.parse(delivered))
+            return zone.replace(dataset.table, dataset.records(parsed)), dataset.quarantined(parsed)
 
-    found, kept = sum(lines_found.values()), sum(written.values()) - written[MANIFEST]
+        landings = (partial(land, delivery) for delivery in deliveries)
+        *landed, files = together(spark, *landings, lambda: zone.replace(MANIFEST, _manifest(delivered)))
+        written = {delivery.dataset.table: rows for delivery, (rows, _) in zip(deliveries, landed)}
+        written[QUARANTINE] = zone.replace(QUARANTINE, stack(bad for _, bad in landed))
+
+    found, kept = sum(lines for _, _, lines in counts), sum(written.values())
     if found != kept:
         raise ReconciliationError(f"The files had {found} lines, but {kept} were landed or quarantined.")
-    return written
-
-
-def quarantined(delivered: CsvFiles) -> DataFrame:
-    """The bad lines of all datasets as rows of the quarantine table."""
-    return bad_lines(delivered.checked()).withColumnRenamed("source", "dataset")
+    return written | {MANIFEST: files}
 
 
 def was_delivered(zone: TableStore, dataset: Dataset) -> bool:
@@ -135,21 +156,34 @@ def was_delivered(zone: TableStore, dataset: Dataset) -> bool:
     return not zone.read(MANIFEST).where(F.col("dataset") == dataset.name).isEmpty()
 
 
+def undeclared_headers(zone: TableStore) -> dict[str, list[str]]:
+    """For each master table of the last ingest, the names in its files' headers that it does not declare."""
+    names = zone.read(MANIFEST, MANIFEST_SCHEMA).select("dataset", F.explode("header_names").alias("header"))
+    found = names.where(F.col("dataset") != PAYROLL.name).distinct().orderBy("header").collect()
+    return {
+        master.table: [
+            header for name, header in found if name == master.name and header not in map(HEADERS.get, master.columns)
+        ]
+        for master in (EMPLOYEE, AGENCY, TITLE)
+    }
+
+
 @contextmanager
 def restored(
-    spark: SparkSession, data_dir: str, deliveries_in: Callable[[str, str], list[Delivery]]
+    spark: SparkSession, data_dir: str, deliveries_in: Callable[[TextFolder, TextFolder], list[Delivery]]
 ) -> Iterator[list[Delivery]]:
-    """Deliveries whose files are restored from the line archives of ``data_dir`` for the length of the block."""
-    with short_lived_scratch(spark):
-        folders = {archive: scratch_folder(spark, archive) for archive in ARCHIVES}
-        deliveries = deliveries_in(*folders.values())
+    """Deliveries whose files are restored from the line archives of ``data_dir`` for the length of the block.
+
+    Each expects as many lines as the archive has for it, so that an ingest cannot lose a file unnoticed.
+    """
 
-        def restore(archive: str) -> None:
-            patterns = [delivery.pattern for delivery in deliveries if delivery.folder == folders[archive]]
-            unpack_archive(archived_lines(spark, data_dir, patterns, archive), folders[archive])
+    def restore(delivery: Delivery) -> Delivery:
+        folder = UnpackedFolder(scratch_folder(spark, delivery.dataset.name))
+        lines = folder.unpack(archived_lines(spark, data_dir, [delivery.pattern], archive=delivery.folder.path))
+        return replace(delivery, folder=folder, expected_lines=lines)
 
-        for_each(spark, ARCHIVES, restore)
-        yield deliveries
+    with short_lived_scratch(spark):
+        yield for_each(spark, deliveries_in(*map(TextFolder, ARCHIVES)), restore)
 
 
 def archived_lines(
@@ -220,12 +254,16 @@ def read_payroll_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def read_files_without_schema(spark: SparkSession, data_dir: str, *, pattern: str = "payroll_*.csv") -> DataFrame:
+def read_files_without_schema(
+    spark: SparkSession, data_dir: str, *, pattern: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Stack any archived CSV files by their header names, with types inferred from all their values.
 
-    This is for a first look at a dataset that has no declared columns yet. No line is left out.
+    This is for a first look at a dataset that has no declared columns yet. Without a ``pattern`` it reads all
+    payroll files. No line, text or digit is left out.
     """
-    return stack_by_name(CsvFiles.from_archive(archived_lines(spark, data_dir, [pattern])))
+    lines = archived_lines(spark, data_dir, [pattern] if pattern else PAYROLL_PATTERNS)
+    return stack_by_name(CsvFiles.from_archive(lines), max_columns)
 
 
 @job
@@ -238,14 +276,23 @@ def year_from_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, delivery: Delivery) -> Scan:
+    if hidden := delivery.folder.hidden_files(spark, delivery.pattern):
+        raise HiddenFilesError(f"Spark cannot see {', '.join(hidden)} in {delivery.folder.path}. Rename or move them.")
+    return delivery.folder.scan(spark, delivery.pattern, delivery.dataset.name)
+
+
 def _manifest(delivered: CsvFiles) -> DataFrame:
-    return delivered.files.select(F.col("source").alias("dataset"), "file_name", "data_lines")
+    return delivered.files.withColumnRenamed("source", "dataset").select(*MANIFEST_SCHEMA.names)
 
 
-def _check_found(deliveries: Sequence[Delivery], found: Collection[str]) -> None:
+def _check_found(deliveries: Sequence[Delivery], lines_found: Mapping[str, int]) -> None:
     for delivery in deliveries:
-        if delivery.dataset.name not in found:
-            message = f"No {delivery.dataset.name} file matches {delivery.pattern} in {delivery.folder}."
+        name = delivery.dataset.name
+        if delivery.expected_lines not in (None, found := lines_found.get(name, 0)):
+            raise ReconciliationError(f"The {name} files have {found} lines instead of {delivery.expected_lines}.")
+        if name not in lines_found:
+            message = f"No {name} file matches {delivery.pattern} in {delivery.folder.path}."
             if delivery.required:
                 raise FileNotFoundError(message)
             logger.warning("%s Its table will be empty.", message)

@@ -9,7 +9,7 @@ from starmart.jobs import job
 from starmart.plans.employee_rollup import smallest_start_text
 from starmart.plans.payroll_star import DIM_AGENCY, DIM_EMPLOYEE, DIM_TITLE, PAYROLL_AGGREGATE, PAYROLL_STAR
 from starmart.plans.star import build_star
-from starmart.schemas import EMPLOYEE_COLUMNS, SOURCE_COLUMNS, schema_of
+from starmart.schemas import EMPLOYEE_COLUMNS, HEADERS, schema_of
 from starmart.sources.stores import FolderStore, open_zone
 
 # The names under which older loads expect the star's tables.
@@ -35,15 +35,15 @@ LEGACY_STAR = replace(PAYROLL_STAR, dimensions=(TEXT_DATE_EMPLOYEE, DIM_AGENCY,
 def export_legacy_star(spark: SparkSession, data_dir: str, *, export_dir: str | None = None) -> DataFrame:
     """Export the star as CSV under its older table names and headers, and return the exported employees.
 
-    Warehouses that are loaded from those files can then be moved over one by one. For the employees
-    whose start date would change with that move, see ``start_date_text_order``.
+    Each table is a folder of parts with a header each, so a load that fetched one file per table has to take
+    the folder instead. For the employees whose start date is not their earliest, see ``start_date_text_order``.
     """
-    export, headers = open_zone(spark, export_dir, "csv"), {column.name: column.header for column in SOURCE_COLUMNS}
+    export = open_zone(spark, export_dir, "csv")
     tables = build_star(LEGACY_STAR, FolderStore(spark, data_dir))
     tables[PAYROLL_AGGREGATE.name] = tables[PAYROLL_AGGREGATE.name].orderBy(*PAYROLL_AGGREGATE.keys)
 
     def hand_over(name: str) -> int:
-        return export.replace(LEGACY_TABLE_NAMES[name], tables[name].withColumnsRenamed(headers))
+        return export.replace(LEGACY_TABLE_NAMES[name], tables[name].withColumnsRenamed(HEADERS))
 
     for_each(spark, tables, hand_over)
     return export.read(LEGACY_TABLE_NAMES[DIM_EMPLOYEE.name])

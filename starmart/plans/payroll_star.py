@@ -73,7 +73,7 @@ PAYROLL_STAR = Star(
 
 # The star for senders that deliver nothing but pay records, with the shorter, four-total aggregate.
 RECORDS_ONLY_STAR = replace(
-    PAYROLL_STAR.without_masters("employee_master", "agency_master", "title_master"),
+    PAYROLL_STAR.without_masters("employee_master", "agency_master", "title_master").without_versions(),
     aggregate=replace(
         PAYROLL_AGGREGATE,
         sums={
@@ -96,12 +96,10 @@ def build_star_schema(
     format: str = "parquet",
 ) -> DataFrame:
     """Publish the five star tables, and return control totals per column, taken from what was stored."""
-    zone = open_zone(spark, transformed_dir, format)
-    publish_star(PAYROLL_STAR, build_star(PAYROLL_STAR, FolderStore(spark, data_dir, raw_format)), zone)
-    return stack(
-        control_totals(rows.drop(DIM_EMPLOYEE.version)).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in read_star(PAYROLL_STAR, zone).items()
-    )
+    star, zone = PAYROLL_STAR.without_versions(), open_zone(spark, transformed_dir, format)
+    publish_star(star, build_star(star, FolderStore(spark, data_dir, raw_format)), zone)
+    tables = read_star(star, zone)
+    return stack(control_totals(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
 @job
@@ -122,8 +120,7 @@ def dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def derive_dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """An employee dimension from the pay records alone, in which every paid id has exactly one row."""
-    members = build_table(RECORDS_ONLY_STAR, FolderStore(spark, data_dir), DIM_EMPLOYEE.name)
-    return members.drop(DIM_EMPLOYEE.version)
+    return build_table(RECORDS_ONLY_STAR, FolderStore(spark, data_dir), DIM_EMPLOYEE.name)
 
 
 @job

@@ -4,12 +4,13 @@ A :class:`Star` only describes the tables. The same description drives the build
 loads and the promotion, so another dataset needs another description and no new code.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.concurrency import for_each
 from starmart.functions.aggregates import first_filled, total
@@ -17,7 +18,7 @@ from starmart.functions.predicates import all_filled
 from starmart.operators.joins import lookup
 from starmart.progress import UNRECORDED, Progress
 from starmart.schemas import TOTAL
-from starmart.sources.stores import TableSource, TableStore, conform
+from starmart.sources.stores import BATCH_ID, TableSource, TableStore, conform
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,10 @@ class Dimension:
     master: str | None = None
     # Columns that are aggregated from the key's records, even where there is a master.
     rolled_up: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
-    # A master column that is highest in the newest of a key's rows.
+    # A master column that is highest in the newest of a key's rows. Only promotion needs it.
     version: str | None = None
+    # Columns that are taken from the master's map ``extra_columns``, each with its header there.
+    extras: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
@@ -46,6 +49,21 @@ class Dimension:
     def attributes(self) -> list[str]:
         return [name for name in self.schema.names[1:] if name != self.version]
 
+    def without_version(self) -> "Dimension":
+        return replace(self, schema=StructType([c for c in self.schema if c.name != self.version]), version=None)
+
+    def with_extras(self, headers: Sequence[str]) -> "Dimension":
+        """The dimension with a text column for each header. Underscores make a name plain and keep it apart."""
+        taken, extras = {name.lower() for name in (*self.schema.names, BATCH_ID, "")}, {}
+        for header in headers:
+            name = re.sub(r"\W", "_", header, flags=re.ASCII)
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            extras[name] = header
+        columns = (StructField(name, StringType()) for name in extras)
+        return replace(self, schema=StructType([*self.schema, *columns]), extras={**self.extras, **extras})
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -100,6 +118,14 @@ class Star:
         dimensions = (replace(d, master=None) if d.master in masters else d for d in self.dimensions)
         return replace(self, dimensions=tuple(dimensions))
 
+    def without_versions(self) -> "Star":
+        """The same star with only the columns that reports use, for where it is not promoted."""
+        return replace(self, dimensions=tuple(dimension.without_version() for dimension in self.dimensions))
+
+    def with_extras(self, headers: Mapping[str, Sequence[str]]) -> "Star":
+        """The same star, with these undeclared ``headers`` of each master carried into its dimension."""
+        return replace(self, dimensions=tuple(d.with_extras(headers.get(d.master, ())) for d in self.dimensions))
+
 
 def build_table(star: Star, raw: TableSource, table: str) -> DataFrame:
     """The plan of one star table. Only the raw tables that it is made from are read."""
@@ -157,7 +183,13 @@ def _read_cleaned(star: Star, raw: TableSource, table: str) -> DataFrame:
 
 def _mastered_dimension(star: Star, raw: TableSource, dimension: Dimension) -> DataFrame:
     own_columns = StructType([column for column in dimension.schema if column.name not in dimension.rolled_up])
-    master = conform(_read_cleaned(star, raw, dimension.master), own_columns, dimension.master)
+    master = _read_cleaned(star, raw, dimension.master)
+    if dimension.extras:
+        # A zone of CSV files holds the map as JSON text.
+        is_text = isinstance(master.schema["extra_columns"].dataType, StringType)
+        cells = F.from_json("extra_columns", "map<string, string>") if is_text else F.col("extra_columns")
+        master = master.withColumns({name: cells[F.lit(header)] for name, header in dimension.extras.items()})
+    master = conform(master, own_columns, dimension.master)
     if not dimension.rolled_up:
         return master
     return lookup(master, _roll_up(star, raw, dimension, list(dimension.rolled_up)), [dimension.key])

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
 from starmart.concurrency import together
 from starmart.functions.aggregates import ratio, total
@@ -17,13 +17,14 @@ from starmart.operators.compare import ReconciliationError, stack
 from starmart.operators.evaluation import select_once
 from starmart.operators.joins import lookup
 from starmart.operators.quantiles import exact_quantiles
-from starmart.schemas import AMOUNT, PAY_RECORD_COLUMNS, TOTAL
+from starmart.schemas import AMOUNT, PAY_RECORD_COLUMNS, TOTAL, schema_of
 from starmart.scratch import materialize
 from starmart.sources.literals import literal_table
 from starmart.sources.raw import PEER_GROUP, read_rated_records, read_raw, with_record_keys
 from starmart.sources.stores import TableStore, open_zone
 
-ACCEPTED, QUARANTINED = "accepted_records", "quarantined_records"
+CHECKED_RECORDS = "checked_records"
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
 def pay_record_rules() -> dict[str, Column]:
@@ -44,20 +45,23 @@ def pay_record_rules() -> dict[str, Column]:
 def split_by_rules(rows: DataFrame, rules: Mapping[str, Column], zone: TableStore, **derived: Column) -> None:
     """Store the sound rows as accepted and each other row, with its ``broken_rules``, as quarantined.
 
-    The rules may also use the ``derived`` columns, which are computed once and not stored.
+    The two tables are the partitions of ``checked_records``, so one pass over the rows writes both. The
+    rules may also use the ``derived`` columns, which are computed once and not stored.
     """
     prepared = select_once(rows.withColumns(derived), "*")
     verdicts = F.array(*(F.when(condition, name).otherwise("") for name, condition in rules.items()))
     checked = prepared.select(*rows.columns, F.array_remove(verdicts, "").alias("broken_rules"))
-    is_sound = F.size("broken_rules") == 0
-    accepted, quarantined, given = together(
-        zone.spark,
-        lambda: zone.replace(ACCEPTED, checked.where(is_sound).drop("broken_rules")),
-        lambda: zone.replace(QUARANTINED, checked.where(~is_sound)),
-        rows.count,
-    )
-    if accepted + quarantined != given:
-        raise ReconciliationError(f"Of {given} rows, {accepted} were accepted and {quarantined} quarantined.")
+    checked = checked.withColumn("verdict", F.when(F.size("broken_rules") == 0, ACCEPTED).otherwise(QUARANTINED))
+    _, given = together(zone.spark, lambda: zone.replace(CHECKED_RECORDS, checked, ["verdict"]), rows.count)
+    if (stored := zone.read(CHECKED_RECORDS, checked.schema.toNullable()).count()) != given:
+        raise ReconciliationError(f"Of {given} rows, {stored} were accepted or quarantined.")
+
+
+def read_checked(zone: TableStore, schema: StructType, verdict: str) -> DataFrame:
+    """The accepted or the quarantined table of rows that had this ``schema``. No file of the other is opened."""
+    added = schema_of(broken_rules=ArrayType(StringType()), verdict=StringType())
+    rows = zone.read(CHECKED_RECORDS, StructType([*schema, *added])).where(F.col("verdict") == verdict)
+    return rows.drop(*added.names) if verdict == ACCEPTED else rows.drop("verdict")
 
 
 @job
@@ -66,7 +70,7 @@ def validate_pay_records(spark: SparkSession, data_dir: str, *, checked_dir: str
     zone = open_zone(spark, checked_dir)
     records = read_raw(spark, data_dir, "payroll")
     split_by_rules(records, pay_record_rules(), zone, start_date=parse_date("agency_start_date"))
-    return zone.read(QUARANTINED).select("record_id", F.explode("broken_rules").alias("rule"))
+    return read_checked(zone, records.schema, QUARANTINED).select("record_id", F.explode("broken_rules").alias("rule"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

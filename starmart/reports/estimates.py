@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.payroll import AGENCY_YEAR, pay
 from starmart.functions.predicates import all_filled
 from starmart.jobs import job
+from starmart.operators.compare import stack
 from starmart.operators.ordered import Ordering
 from starmart.schemas import TOTAL
 from starmart.sources.raw import read_personal_records, read_raw
@@ -39,9 +40,13 @@ def approx_headcount(spark: SparkSession, data_dir: str, *, summary_dir: str | N
 
 def headcounts_from_sketches(sketches: DataFrame) -> DataFrame:
     """Headcounts per agency and year with all subtotals, in which a null key stands for "all"."""
-    return sketches.cube(*AGENCY_YEAR).agg(
-        F.sum("records").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("people")).alias("people")
+    figures = (
+        F.zeroifnull(F.sum("records")).alias("records"),
+        F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("people"))).alias("people"),
     )
+    groups = sketches.groupingSets([AGENCY_YEAR, *zip(AGENCY_YEAR)], *AGENCY_YEAR)
+    # Taken apart from the groups, the grand total is there even without any sketch.
+    return stack([groups.agg(*figures), sketches.agg(*figures)])
 
 
 @job

@@ -42,18 +42,38 @@ def pay_by_agency_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and exact headcount overall (level 0), by year (1), by agency too (2) and by title too (3).
 
-    A null in the data is a group of its own, told from a subtotal by the level.
+    A null in the data is a group of its own, told from a subtotal by the level. The records are summed per
+    person and budget line first. Each person is then counted on the first line of each of their groups,
+    which makes headcounts add up like pay, so only the sums per line have to be rolled up.
     """
     records = read_raw(spark, data_dir, "payroll").select(*BUDGET_LINE, person_id(), pay())
+    personal = records.groupBy("employee_id", *BUDGET_LINE).agg(
+        F.count("*").alias("records"), total("pay").alias("pay")
+    )
+    previous = F.lag(F.struct(*BUDGET_LINE)).over(Window.partitionBy("employee_id").orderBy(*BUDGET_LINE))
+    changes = (F.when(~F.col(f"previous.{key}").eqNullSafe(F.col(key)), n) for n, key in enumerate(BUDGET_LINE, 1))
+    new_from_level = F.when(F.isnotnull("employee_id"), F.coalesce(F.when(F.isnull("previous"), 0), *changes))
+    levels = range(len(BUDGET_LINE) + 1)
+    lines = (
+        personal.withColumn("previous", previous)
+        .withColumn("new_from_level", new_from_level)
+        .groupBy(*BUDGET_LINE)
+        .agg(
+            F.sum("records").alias("records"),
+            total("pay").alias("pay"),
+            F.array(*(F.count_if(F.col("new_from_level") <= level) for level in levels)).alias("people"),
+        )
+    )
     # Spark rolls no rows up to no rows. A blank that counts for nothing keeps the grand total there.
     blank = literal_table(spark, [(None,)], "fiscal_year int")
+    level = len(BUDGET_LINE) - F.bit_count(F.grouping_id())
     groups = (
-        stack([records, blank])
+        stack([lines, blank])
         .rollup(*BUDGET_LINE)
         .agg(
-            (len(BUDGET_LINE) - F.bit_count(F.grouping_id())).alias("level"),
-            F.count("pay").alias("records"),
-            F.count_distinct("employee_id").alias("people"),
+            level.alias("level"),
+            F.zeroifnull(F.sum("records")).alias("records"),
+            F.zeroifnull(F.get(F.array(*(F.sum(F.get("people", n)) for n in levels)), level)).alias("people"),
             total("pay").alias("pay"),
         )
     )

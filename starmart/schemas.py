@@ -49,6 +49,7 @@ SOURCE_COLUMNS = (
     SourceColumn("total_other_pay", "TotalOtherPay", AMOUNT),
 )
 
+HEADERS = {column.name: column.header for column in SOURCE_COLUMNS}
 MEASURES = tuple(column.name for column in SOURCE_COLUMNS if column.type == AMOUNT)
 
 # The measures that the aggregate sums, in its column order, which is not that of the fact.

@@ -1,61 +1,65 @@
 """Line archives: folders of text files that are kept as one table, with a row per line."""
 
-from itertools import groupby
-from pathlib import PurePosixPath
-from urllib.parse import unquote
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.concurrency import for_each
 from starmart.session import shuffle_partitions
 from starmart.sources.filesystem import Location
-from starmart.sources.text_files import PIECE_MARK
+from starmart.sources.text_files import TextFolder
 
 LINES_PER_PIECE = 500_000
 
+# A name is spread over as many folders as it takes, since file systems allow only 255 bytes for each.
+_CHARACTERS_PER_FOLDER = 200
+# Names are percent-encoded, with "~" in place of "%" so that neither Spark nor a URI encodes them again.
+_ESCAPES = {"+": "%20", "*": "%2A", ".": "%2E", "%": "~"}
 
-def unpack_archive(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Lay the lines out as files under ``folder``, each with its own name and its lines in order.
 
-    Only one task can write a file, so a very long one is laid out in pieces, which the readers in
-    :mod:`starmart.sources.text_files` take as one file again. Executors write all the data; only the
-    final renames, one per file, are made from here. Files that are already there are an error.
+@dataclass(frozen=True)
+class UnpackedFolder(TextFolder):
+    """Archived files, laid out by the executors and read where they wrote them.
+
+    Only one task can write a file, so a long one comes in pieces, each in the folder
+    ``name_0=<escaped name>/piece=<number>``. The true name is thus data and never a path: it may start with
+    an underscore, hold a colon or end in ``.gz`` without meaning anything to Spark or the file system.
     """
-    spark = lines.sparkSession
-    target = Location(spark.sparkContext, folder)
-    piece = F.concat_ws("/", "file_name", F.floor((F.col("line_no") - 1) / lines_per_piece))
-    in_order = (
-        lines.withColumn("piece", piece)
-        .repartition(shuffle_partitions(spark), "piece")
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", "line_text")
-    )
-    # Readers pass over names with a leading underscore, so they never see a half-written file.
-    with target.temporary_child("_unpacking") as unfinished:
-        writer = in_order.write.mode("append").partitionBy("piece").option("maxRecordsPerFile", 0)
-        writer.text(unfinished.path, compression="none")
-
-        def put_in_place(move: tuple[str, str]) -> None:
-            written, final_name = move
-            (part,) = (name for name in (unfinished / written).names() if name.startswith("part-"))
-            (unfinished / written / part).move_to(target / final_name)
-
-        for_each(spark, _final_names(unfinished.names()), put_in_place)
-
-
-def _final_names(written_folders: list[str]) -> list[tuple[str, str]]:
-    """Pair each folder ``piece=<file name>/<piece>`` with the name that its one file is to have."""
-    pieces = []
-    for written in written_folders:
-        if written.startswith("piece="):
-            file_name, _, piece = unquote(written.removeprefix("piece=")).rpartition("/")
-            path = PurePosixPath(file_name)
-            if path.is_absolute() or ".." in path.parts:
-                raise ValueError(f"The file name {file_name!r} leads out of the folder.")
-            pieces.append((file_name, int(piece), written))
-    return [
-        (written, f"{file_name}{PIECE_MARK}{number}" if number else file_name)
-        for file_name, of_one_file in groupby(sorted(pieces), key=lambda piece: piece[0])
-        for number, (_, _, written) in enumerate(of_one_file)
-    ]
+
+    def unpack(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> int:
+        """Add the files that these lines make up, and return how many of the lines are not empty."""
+        name = F.url_encode("file_name")
+        for character, escape in _ESCAPES.items():
+            name = F.replace(name, F.lit(character), F.lit(escape))
+        files = lines.groupBy("file_name").agg(F.count_if(F.col("line_text") != "").alias("filled"))
+        longest, filled = files.agg(F.max(F.length(name)), F.zeroifnull(F.sum("filled"))).first()
+        # The leading dash keeps a part from being empty, which Spark would write as null.
+        place = {
+            f"name_{n}": F.concat(F.lit("-"), F.substring(name, 1 + n * _CHARACTERS_PER_FOLDER, _CHARACTERS_PER_FOLDER))
+            for n in range(ceil((longest or 1) / _CHARACTERS_PER_FOLDER))
+        } | {"piece": F.floor((F.col("line_no") - 1) / lines_per_piece)}
+
+        in_order = (
+            lines.withColumns(place)
+            .repartition(shuffle_partitions(lines.sparkSession), *place)
+            .sortWithinPartitions(*place, "line_no")
+            .select(*place, "line_text")
+        )
+        writer = in_order.write.mode("append").partitionBy(*place).option("maxRecordsPerFile", 0)
+        writer.text(self.path, compression="none")
+        return filled
+
+    def hidden_files(self, spark: SparkSession, pattern: str) -> list[str]:
+        return []
+
+    def candidates(self, location: Location, prefix: str) -> list[str]:
+        """The whole folder, since only wanted files are unpacked into it."""
+        return [self.path]
+
+    def file_name(self, stored_path: Column) -> Column:
+        escaped = F.regexp_replace(stored_path, r"/?name_\d+=-|/piece=.*", "")
+        return F.try_url_decode(F.replace(escaped, F.lit("~"), F.lit("%")))
+
+    def piece(self, stored_path: Column) -> Column:
+        return F.regexp_extract(stored_path, r"/piece=(-?\d+)/", 1).cast("bigint")

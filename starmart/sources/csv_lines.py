@@ -10,7 +10,7 @@ non-empty line is one record. A cell is either free of commas and quotes or whol
 inner quotes doubled. Cells missing at the end of a line are null, as are null tokens.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Self
@@ -25,10 +25,10 @@ from starmart.operators.joins import lookup
 from starmart.schemas import SOURCE_COLUMNS, SourceColumn
 from starmart.scratch import materialize
 from starmart.sources.csv_tables import null_if_token
-from starmart.sources.text_files import SPLIT, index_splits, with_ticks
+from starmart.sources.text_files import SPLIT, Scan, index_splits, with_ticks
 
 FILE = ("source", "file_name")
-_FILE_COLUMNS = (*FILE, "header_names", "data_lines")
+_FILE_COLUMNS = (*FILE, "header_names", "filled_lines", "data_lines")
 _LINE_COLUMNS = (*FILE, "line_no", "line_text", "header_names", "indexes", "present")
 
 # The list of files or splits is broadcast up to this stored size, which is that for about 100 TB of text.
@@ -63,13 +63,13 @@ class CsvFiles:
         return cls(files.select(*_FILE_COLUMNS), data.select(*_LINE_COLUMNS))
 
     @classmethod
-    def from_scans(cls, scans: Iterable[DataFrame]) -> Self:
-        """The files that ``scan_lines`` found. Their lines also have ``sequence`` and ``received_at``.
+    def from_scans(cls, scans: Sequence[Scan]) -> Self:
+        """The files that the scans found. Their lines also have ``sequence`` and ``received_at``.
 
         The files are read now, and again whenever the lines are. Do both within ``stable_splits``.
         """
-        lines = stack(map(with_ticks, scans))
-        splits = materialize(_with_layout(index_splits(lines)))
+        lines = stack(with_ticks(scan.lines) for scan in scans)
+        splits = materialize(_with_layout(index_splits(lines, scans)))
         tick = F.col("tick")
         numbered = _attach(lines, splits, SPLIT).withColumns(
             {"line_no": tick + F.col("line_no_base"), "sequence": tick + F.col("sequence_base")}
@@ -114,9 +114,15 @@ def archived_files(lines: DataFrame) -> DataFrame:
 
 
 def good_records(checked: DataFrame, declared: Sequence[str], *origin: Column | str) -> DataFrame:
-    """The good lines as rows: the ``origin`` columns, the ``declared`` ones and ``extra_columns``.
+    """The good lines as :func:`typed_lines`."""
+    return typed_lines(checked.where(F.isnull("reason")), declared, *origin)
+
+
+def typed_lines(checked: DataFrame, declared: Sequence[str], *origin: Column | str) -> DataFrame:
+    """The lines as rows: the ``origin`` columns, the ``declared`` ones and ``extra_columns``.
 
     ``extra_columns`` maps every other name in the file's header to its text, and is null without any.
+    The values of a bad line mean nothing.
     """
     by_name = {column.name: column for column in SOURCE_COLUMNS}
     columns = [by_name[name] for name in declared]
@@ -126,8 +132,7 @@ def good_records(checked: DataFrame, declared: Sequence[str], *origin: Column |
     whole_line = F.when(has_extras, F.struct("header_names", "cells")).alias("whole_line")
     other_names = F.array_except("header_names", F.lit([column.header for column in columns]))
     return (
-        checked.where(F.isnull("reason"))
-        .transform(select_once, F.struct(*origin, whole_line).alias("line"), *texts)
+        select_once(checked, F.struct(*origin, whole_line).alias("line"), *texts)
         .transform(select_once, "line", *map(_typed, columns))
         .select("line.*", *declared, "line.whole_line.*")
         .withColumn("extra_columns", F.map_from_arrays(other_names, F.transform(other_names, text_under)))
@@ -158,7 +163,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
         .withColumn("indexes", F.transform(known_headers, _index_of_header))
         .withColumn("present", bits)
         .withColumn("data_lines", F.col("filled_lines") - (F.col("first_line") != "").cast("int"))
-        .drop("first_line", "filled_lines")
+        .drop("first_line")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -12,6 +13,11 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
 
 
+def glob_literal(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A path or URI, resolved with the Hadoop settings of the Spark application."""
@@ -41,6 +47,21 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def starting_with(self, prefix: str) -> list[str]:
+        """The whole paths of the topmost files and folders whose path within this folder starts with ``prefix``."""
+        return [entry.getPath().toString() for entry in self._entries_starting_with(prefix)]
+
+    def filled_files(self, prefix: str) -> list[str]:
+        """The paths within this folder, at any depth, of the non-empty files that start with ``prefix``."""
+        root, paths, pending = self.qualified().rstrip("/") + "/", [], self._entries_starting_with(prefix)
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                pending += self._file_system.listStatus(entry.getPath())
+            elif entry.getLen():
+                paths.append(entry.getPath().toString().removeprefix(root))
+        return paths
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -83,6 +104,13 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
+    def _entries_starting_with(self, prefix: str) -> list[JavaObject]:
+        # A glob would do, but Hadoop's fails if any name in the folder holds a colon.
+        parent, _, start = prefix.rpartition("/")
+        folder = self / parent if parent else self
+        entries = self._file_system.listStatus(folder._hadoop_path) if folder.exists() else []
+        return [entry for entry in entries if entry.getPath().getName().startswith(start)]
+
     def _new_child(self, label: str) -> Location:
         child = self / f"{label}-{uuid4().hex}"
         child.make_folder()

@@ -13,8 +13,10 @@ from starmart.sources.csv_tables import is_null_token
 # The types that a column can be inferred to have, from narrow to wide. Each holds the values of those before it.
 INFERRED_TYPES = ("unknown", "bigint", "double", "string")
 
-# More names than this mean that some file has no header, or is no CSV file.
+# A plan grows with its columns, so by default only this many names get one. The rest share a map.
 MAX_COLUMNS = 1000
+# The significant digits that a double is sure to keep.
+DOUBLE_DIGITS = 15
 # How many columns are read in one compiled step.
 COLUMNS_PER_STEP = 7
 
@@ -25,6 +27,33 @@ def infer_column_types(delivered: CsvFiles) -> DataFrame:
     Lines that do not fit their header are left out. Each file is judged on its own and on all its
     lines, whereas Spark's inference gives one schema for everything it reads.
     """
+    return _describe_columns(delivered).drop("has_long_numbers")
+
+
+def stack_by_name(delivered: CsvFiles, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Every line as a row: ``file_name``, ``line_no``, ``shape_fault``, ``line_text`` and a column per header name.
+
+    Columns come in the order in which they first appear, each with the widest type that any file needs for
+    it, or as text where a double would lose digits. Names beyond ``max_columns`` follow in the map
+    ``further_columns``. Nothing can be read from a line with a ``shape_fault``, so it alone has its ``line_text``.
+    """
+    names = _common_types(delivered, max_columns + 1)
+    types, is_sound = dict(names[:max_columns]), F.isnull("shape_fault")
+    values, headers = [F.when(is_sound, text_under(name)).cast(kind) for name, kind in types.items()], list(types)
+    if len(names) > max_columns:
+        further = F.array_except("header_names", F.lit(headers))
+        values.append(F.when(is_sound, F.map_from_arrays(further, F.transform(further, text_under))))
+        headers.append("further_columns")
+
+    rows, parts = delivered.split().withColumn("line_text", F.when(~is_sound, F.col("line_text"))), []
+    for start in range(0, len(values), COLUMNS_PER_STEP):
+        parts.append(f"part_{start}")
+        rows = select_once(rows, "*", F.struct(*values[start : start + COLUMNS_PER_STEP]).alias(parts[-1]))
+    origin = ["file_name", "line_no", "shape_fault", "line_text"]
+    return rows.select(*origin, *(f"{part}.*" for part in parts)).toDF(*_distinct_names([*origin, *headers]))
+
+
+def _describe_columns(delivered: CsvFiles) -> DataFrame:
     lines = delivered.split().where(F.isnull("shape_fault"))
     # Every line also yields a value at position 0, so that the same grouping counts the lines.
     cells = lines.select(*FILE, F.posexplode(F.array_prepend("cells", "0")).alias("position", "cell"))
@@ -34,10 +63,12 @@ def infer_column_types(delivered: CsvFiles) -> DataFrame:
         .when(cell.rlike(r"\A-?\d+(?:\.\d+)?\z"), INFERRED_TYPES.index("double"))
         .otherwise(INFERRED_TYPES.index("string"))
     )
+    is_long = (F.length(cell) > DOUBLE_DIGITS) & cell.rlike(rf"[1-9](?:\.?\d){{{DOUBLE_DIGITS}}}")
+    figures = F.struct(F.count("*").alias("filled"), F.max(width).alias("width"), F.bool_or(is_long).alias("long"))
     found = (
         cells.where(~is_null_token(cell))
         .groupBy(*FILE, "position")
-        .agg(F.struct(F.count("*").alias("filled"), F.max(width).alias("width")).alias("found"))
+        .agg(figures.alias("found"))
         .groupBy(*FILE)
         .agg(F.map_from_entries(F.collect_list(F.struct("position", "found"))).alias("found"))
     )
@@ -54,36 +85,23 @@ def infer_column_types(delivered: CsvFiles) -> DataFrame:
         filled.alias("filled"),
         (line_count - filled).alias("null_cells"),
         F.get(F.lit(list(INFERRED_TYPES)), F.zeroifnull(of_column["width"])).alias("inferred_type"),
+        of_column["long"].alias("has_long_numbers"),
     )
 
 
-def stack_by_name(delivered: CsvFiles) -> DataFrame:
-    """Every line as a row: ``file_name``, ``line_no``, ``shape_fault`` and a column for each name in any header.
-
-    Columns come in the order in which they first appear, each with the widest type that any file needs
-    for it. Nothing can be read from a line with a ``shape_fault``, so its other columns are null.
-    """
-    origin, types = ["file_name", "line_no", "shape_fault"], _common_types(delivered)
-    values = [F.when(F.isnull("shape_fault"), text_under(header)).cast(kind) for header, kind in types.items()]
-    rows, parts = delivered.split(), []
-    for start in range(0, len(values), COLUMNS_PER_STEP):
-        parts.append(f"part_{start}")
-        rows = select_once(rows, "*", F.struct(*values[start : start + COLUMNS_PER_STEP]).alias(parts[-1]))
-    return rows.select(*origin, *(f"{part}.*" for part in parts)).toDF(*_distinct_names([*origin, *types]))
-
-
-def _common_types(delivered: CsvFiles) -> dict[str, str]:
+def _common_types(delivered: CsvFiles, count: int) -> list[tuple[str, str]]:
+    """The first ``count`` names with their types."""
     width = F.array_position(F.lit(list(INFERRED_TYPES)), F.col("inferred_type"))
-    columns = (
-        lowest_per_key(infer_column_types(delivered), [*FILE, "column_name"], "position")
+    widest = F.max_by("inferred_type", width)
+    needs_text = (widest == "unknown") | ((widest == "double") & F.bool_or("has_long_numbers"))
+    return (
+        lowest_per_key(_describe_columns(delivered), [*FILE, "column_name"], "position")
         .groupBy("column_name")
-        .agg(F.max_by("inferred_type", width), F.min(F.struct(*FILE, "position")).alias("first_seen"))
+        .agg(F.when(needs_text, "string").otherwise(widest), F.min(F.struct(*FILE, "position")).alias("first_seen"))
         .orderBy("first_seen")
-        .take(MAX_COLUMNS + 1)
+        .drop("first_seen")
+        .take(count)
     )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The headers have more than {MAX_COLUMNS} different names.")
-    return {header: "string" if kind == "unknown" else kind for header, kind, _ in columns}
 
 
 def _distinct_names(headers: Sequence[str]) -> list[str]:

@@ -16,11 +16,14 @@ from pyspark.sql.types import LongType, NullType, StringType, StructField, Struc
 from starmart.scratch import scratch_folder
 from starmart.sources import csv_tables
 from starmart.sources.filesystem import Location
+from starmart.sources.literals import literal_table
 from starmart.sources.writes import count_written
 
 # Appended rows carry the number of the load that brought them. Loads count from 1.
 BATCH_ID = "batch_id"
 
+_LEDGER = StructType([StructField(BATCH_ID, LongType()), StructField("row_count", LongType())])
+
 
 class MissingTableError(LookupError):
     """A table that a job needs is not in its store."""
@@ -110,6 +113,13 @@ class TableStore(ABC):
         """
         return self._count(rows, lambda counted: self._write_batch(table, counted, batch_id))
 
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add ``rows``, which have the existing table's columns in its order, and return their number.
+
+        Unlike a batch, rows that are appended twice are there twice.
+        """
+        return self._count(rows, lambda counted: self._append(table, counted))
+
     def create_batched(self, table: str, schema: StructType) -> None:
         """Make an empty table for batches, unless it is there already."""
         if not self.exists(table):
@@ -123,6 +133,10 @@ class TableStore(ABC):
     def batches(self, table: str) -> list[int]:
         """The ids of the batches in the table, in ascending order."""
 
+    def has_whole_batch(self, table: str, batch_id: int) -> bool:
+        """Whether the batch is there and its write came to an end."""
+        return batch_id in self.batches(table)
+
     def _count(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
         return count_written(rows, write)
 
@@ -135,6 +149,9 @@ class TableStore(ABC):
     @abstractmethod
     def _write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None: ...
 
+    @abstractmethod
+    def _append(self, table: str, rows: DataFrame) -> None: ...
+
 
 @dataclass(frozen=True)
 class FolderStore(TableStore):
@@ -153,6 +170,9 @@ class FolderStore(TableStore):
     def batches(self, table: str) -> list[int]:
         return _batch_ids(self._location(table).names())
 
+    def has_whole_batch(self, table: str, batch_id: int) -> bool:
+        return (self._location(table) / f"{BATCH_ID}={batch_id}" / "_SUCCESS").exists()
+
     def _load(self, table: str, schema: StructType | None) -> DataFrame:
         try:
             if self.format == "csv":
@@ -178,6 +198,9 @@ class FolderStore(TableStore):
     def _write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         self._writer(rows).save(f"{self.path(table)}/{BATCH_ID}={batch_id}")
 
+    def _append(self, table: str, rows: DataFrame) -> None:
+        self._writer(rows).mode("append").save(self.path(table))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.format == "csv":
             writer = csv_tables.as_cells(rows).write.options(**csv_tables.WRITE_OPTIONS)
@@ -234,6 +257,9 @@ class CatalogStore(TableStore):
         # A batch without rows is a batch too, and the next one must get a higher id.
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
 
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.insertInto(self.name(table))
+
 
 @dataclass(frozen=True)
 class ConnectorStore(TableStore):
@@ -243,6 +269,9 @@ class ConnectorStore(TableStore):
     ``numPartitions``. ``table_options`` add those that differ by table, such as the ``partitionColumn``
     without which JDBC reads a table in one task. A table's name is put into ``table_template`` and
     passed as ``table_option``.
+
+    A connector cannot list a table's batches without reading all its rows. So each batch is entered in the
+    small ledger ``<table>_batches``: without a ``row_count`` before it is written, and with one afterwards.
     """
 
     spark: SparkSession = field(repr=False)
@@ -264,18 +293,39 @@ class ConnectorStore(TableStore):
         return True
 
     def batches(self, table: str) -> list[int]:
-        if not self.exists(table):
-            return []
-        return sorted(int(row[0]) for row in self.read(table).select(BATCH_ID).distinct().collect())
+        return sorted(self._ledger(table))
+
+    def has_whole_batch(self, table: str, batch_id: int) -> bool:
+        return self._ledger(table).get(batch_id) is not None
 
     def write_batch(self, table: str, rows: DataFrame, batch_id: int) -> int:
         """Append a batch. A connector cannot take rows back, so a half-written batch is an error."""
-        held = self.read(table).where(F.col(BATCH_ID) == batch_id).count() if self.exists(table) else 0
-        if held == 0:
-            return super().write_batch(table, rows, batch_id)
-        if held != rows.count():
+        ledger, count = self._ledger(table), rows.count()
+        held = ledger.get(batch_id, 0)
+        if held is None:
+            # Only after a stop in mid-write does the table itself have to be asked.
+            held = self.read(table).where(F.col(BATCH_ID) == batch_id).count() if self.exists(table) else 0
+        if held not in (0, count):
             raise RuntimeError(f"{table} holds part of batch {batch_id}. Load again under a new batch id.")
-        return held
+        if batch_id not in ledger:
+            self._enter(table, {batch_id: None})
+        if held == 0:
+            self._write_batch(table, rows, batch_id)
+        self._enter(table, {batch_id: count})
+        return count
+
+    def _ledger(self, table: str) -> dict[int, int | None]:
+        """The rows of each batch; None if its write did not end. A table older than its ledger is read once."""
+        if self.exists(f"{table}_batches"):
+            return dict(self.read(f"{table}_batches", _LEDGER).groupBy(BATCH_ID).max("row_count").collect())
+        if not self.exists(table):
+            return {}
+        found = dict(self.read(table).groupBy(F.col(BATCH_ID).cast("bigint")).count().collect())
+        self._enter(table, found)
+        return found
+
+    def _enter(self, table: str, batches: Mapping[int, int | None]) -> None:
+        self._append(f"{table}_batches", literal_table(self.spark, list(batches.items()), _LEDGER.toDDL()))
 
     def _count(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
         # A connector may run the write in a way that reports no observed metrics, so the rows are counted apart.
@@ -289,8 +339,10 @@ class ConnectorStore(TableStore):
         rows.write.save(format=self.format, mode="overwrite", **self._options(table))
 
     def _write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        batch = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        batch.write.save(format=self.format, mode="append", **self._options(table))
+        self._append(table, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.save(format=self.format, mode="append", **self._options(table))
 
     def _options(self, table: str) -> dict[str, str]:
         name = self.table_template.format(table=table)

@@ -2,24 +2,22 @@
 
 Files are read in splits like any other Spark input, so a large file is shared among many tasks.
 A first pass counts the lines of each split, which lets later passes number lines without a shuffle.
-
-A file may also come in pieces: ``NAME`` is then continued by ``NAME.piece-1``, ``NAME.piece-2``
-and so on. As everywhere in Spark, names that begin with a dot or an underscore are passed over.
 """
 
 import re
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from starmart.session import default_settings
-from starmart.sources.filesystem import Location
+from starmart.sources.filesystem import Location, glob_literal
 
-PIECE_MARK = ".piece-"
-_PIECE_SUFFIX = re.escape(PIECE_MARK) + r"(\d{1,18})\z"
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
+_HIDDEN_PATH = re.compile(r"(?:\A|/)(?:\.|_[^/=]*(?:/|\Z))")
+_METADATA = "struct<file_path: string, file_block_start: bigint, file_modification_time: timestamp>"
 
 # What identifies one task's share of a file.
 SPLIT = ("source", "file_uri", "split_start")
@@ -34,41 +32,78 @@ def name_matches(file_name: Column, pattern: str) -> Column:
     ``*`` stands for any text without a slash and ``**`` for any text, so ``name**`` is a prefix.
     """
     # The first test is implied by the second, but can be pushed down into a file scan.
-    return file_name.startswith(pattern.partition("*")[0]) & file_name.rlike(rf"(?s)\A{_as_regex(pattern)}\z")
+    return file_name.startswith(pattern.partition("*")[0]) & file_name.rlike(rf"\A{_as_regex(pattern)}\z")
 
 
-def scan_lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, source: str
-) -> DataFrame:
-    """The lines of the files under ``folder`` that fit ``pattern``, labelled as ``source``.
+@dataclass(frozen=True)
+class Scan:
+    """The lines of one source's files, and how to tell a file's name and piece from its ``file_uri``."""
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. Files that do not fit are never opened.
-    """
-    location = Location(spark.sparkContext, folder)
-    root = location.uri_path().rstrip("/") + "/"
-    names = _as_regex((location / pattern).uri_path().removeprefix(root))
-    uri = F.col("_metadata.file_path")
-    return (
-        reader.option("recursiveFileLookup", "true")
-        .text(folder)
-        .where(uri.rlike(rf"{_SCHEME_AND_HOST}{re.escape(root)}{names}(?:\z|{_PIECE_SUFFIX})"))
-        .select(
+    source: str
+    lines: DataFrame
+    file_name: Column
+    piece: Column
+
+
+@dataclass(frozen=True)
+class TextFolder:
+    """A folder in which each file lies whole under its own name."""
+
+    path: str
+
+    def scan(self, spark: SparkSession, pattern: str, source: str, *, streaming: bool = False) -> Scan:
+        """The lines of the files that fit ``pattern``, labelled as ``source``.
+
+        Only fitting files are opened. Except by a stream, which has to watch the whole folder, no subfolder is
+        entered that lacks the pattern's literal start. A folder that does not exist is an error.
+        """
+        location = Location(spark.sparkContext, self.path)
+        if not location.exists():
+            raise FileNotFoundError(f"There is no folder {self.path}.")
+        if streaming:
+            lines = spark.readStream.text(glob_literal(self.path), recursiveFileLookup=True)
+        elif candidates := self.candidates(location, pattern.partition("*")[0]):
+            lines = spark.read.text(list(map(glob_literal, candidates)), recursiveFileLookup=True)
+        else:
+            lines = spark.range(0).withColumns({"value": F.lit(""), "_metadata": F.lit(None).cast(_METADATA)}).limit(0)
+
+        uri, root = F.col("_metadata.file_path"), location.uri_path().rstrip("/") + "/"
+        fits = name_matches(self.file_name(_relative_path(uri, root)), pattern)
+        lines = lines.where(fits).select(
             F.lit(source).alias("source"),
-            F.lit(root).alias("root"),
             uri.alias("file_uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("value").alias("line_text"),
         )
-    )
+        stored_path = _relative_path(F.col("file_uri"), root)
+        return Scan(source, lines, self.file_name(stored_path), self.piece(stored_path))
+
+    def hidden_files(self, spark: SparkSession, pattern: str) -> list[str]:
+        """The fitting files with content that Spark passes over, because a part of their path starts with . or _."""
+        names = Location(spark.sparkContext, self.path).filled_files(pattern.partition("*")[0])
+        return sorted(name for name in names if _HIDDEN_PATH.search(name) and re.fullmatch(_as_regex(pattern), name))
+
+    def candidates(self, location: Location, prefix: str) -> list[str]:
+        """The files and folders that hold all files whose names start with ``prefix``."""
+        return location.starting_with(prefix)
+
+    def file_name(self, stored_path: Column) -> Column:
+        return stored_path
+
+    def piece(self, stored_path: Column) -> Column:
+        """Where a stored file belongs among those that make up one file."""
+        return F.lit(0).cast("bigint")
 
 
 def stable_splits(spark: SparkSession) -> AbstractContextManager:
     """A block within which all scans of the same files agree on their splits.
 
     Left alone, Spark sizes splits by the number of live executors, which can change between two passes.
+    It would also list each matching name in a task of its own.
     """
-    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    settings = ("spark.sql.files.minPartitionNum", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    return default_settings(spark, dict.fromkeys(settings, str(spark.sparkContext.defaultParallelism)))
 
 
 def with_ticks(scan: DataFrame) -> DataFrame:
@@ -76,25 +111,28 @@ def with_ticks(scan: DataFrame) -> DataFrame:
     return scan.withColumn("tick", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
 
 
-def index_splits(lines: DataFrame) -> DataFrame:
-    """One row per split of lines :func:`with_ticks`.
+def index_splits(lines: DataFrame, scans: Sequence[Scan]) -> DataFrame:
+    """One row per split of the stacked lines :func:`with_ticks` of these scans.
 
     A tick plus the split's ``line_no_base`` is the line's number in its file; plus ``sequence_base`` it
     is the line's number in its whole source, ordered by file name and then by line. ``opens_file`` marks
     a file's first split. ``file_name``, ``received_at``, ``first_line`` and ``filled_lines`` are the file's.
     """
-    path = _relative_path(F.col("file_uri"), F.col("root"))
+    whose = {
+        name: F.coalesce(*(F.when(F.col("source") == scan.source, getattr(scan, name)) for scan in scans))
+        for name in ("file_name", "piece")
+    }
     splits = (
         lines.withColumn("opening", F.when(F.col("split_start") == 0, F.col("line_text")))
         .withColumn("filled", F.col("line_text") != "")
-        .groupBy(*SPLIT, "root", "modified_at")
+        .groupBy(*SPLIT, "modified_at")
         .agg(
             F.count("*").alias("lines"),
             F.count_if("filled").alias("filled"),
             F.min("tick").alias("first_tick"),
             F.min_by("opening", "tick").alias("opening"),
         )
-        .withColumns({"file_name": F.regexp_replace(path, _PIECE_SUFFIX, ""), "piece": _piece_no(path)})
+        .withColumns(whose)
     )
 
     # These windows hold one row per split: no more than the list of tasks that Spark itself keeps.
@@ -105,8 +143,6 @@ def index_splits(lines: DataFrame) -> DataFrame:
     def base(window: WindowSpec) -> Column:
         return F.sum("lines").over(window) - F.col("lines") - F.col("first_tick") + 1
 
-    has_start = F.first("piece").over(in_file) == 0
-    no_start = F.raise_error(F.concat(F.lit("Found pieces but not the start of "), "file_name"))
     return splits.withColumn("sequence_base", base(in_source)).select(
         *SPLIT,
         "sequence_base",
@@ -114,21 +150,17 @@ def index_splits(lines: DataFrame) -> DataFrame:
         (F.row_number().over(in_file) == 1).alias("opens_file"),
         "file_name",
         F.first("modified_at").over(in_file).alias("received_at"),
-        F.when(has_start, F.first("opening").over(in_file)).otherwise(no_start).alias("first_line"),
+        F.first("opening").over(in_file).alias("first_line"),
         F.sum("filled").over(whole_file).alias("filled_lines"),
     )
 
 
 def _as_regex(pattern: str) -> str:
-    wildcards = {"**": ".*", "*": "[^/]*"}
+    wildcards = {"**": "(?s:.*)", "*": "[^/]*"}
     return "".join(wildcards.get(part, re.escape(part)) for part in re.split(r"(\*\*?)", pattern))
 
 
-def _relative_path(uri: Column, root: Column) -> Column:
-    encoded = F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.length(root) + 1)
+def _relative_path(uri: Column, root: str) -> Column:
+    encoded = F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
     # In a path a plus sign is itself, while url_decode would read it as a space.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def _piece_no(path: Column) -> Column:
-    return F.zeroifnull(F.regexp_extract(path, _PIECE_SUFFIX, 1).try_cast("bigint"))

@@ -16,8 +16,8 @@ from starmart.sources.filesystem import Location
 from starmart.sources.raw import read_raw
 from starmart.streaming.job import StreamJob
 
-# How far out of order a feed's rows may come, for the jobs that forget old rows by a watermark.
-ALLOWED_DISORDER = "1 hour"
+# How far out of order a feed's rows may come by default, for the jobs that forget old rows by a watermark.
+DEFAULT_DISORDER = "1 hour"
 
 BYTES_PER_STATE_PARTITION = 2**30
 

@@ -1,44 +1,53 @@
 """Ingesting payroll files as they appear in a watched folder."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.aggregates import total
 from starmart.jobs import job
-from starmart.plans.ingest import PAYROLL, QUARANTINE, UPLOAD_PATTERNS, quarantined
+from starmart.operators.compare import ReconciliationError
+from starmart.plans.ingest import PAYROLL, QUARANTINE, UPLOAD_PATTERNS, archived_lines
 from starmart.schemas import RAW_TABLES
-from starmart.scratch import scratch_folder
-from starmart.sources.archive import unpack_archive
-from starmart.sources.csv_lines import CsvFiles
+from starmart.scratch import materialize, scratch_folder
+from starmart.sources.archive import UnpackedFolder
+from starmart.sources.csv_lines import CsvFiles, archived_files
 from starmart.sources.filesystem import Location
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore, open_zone
-from starmart.sources.text_files import scan_lines
+from starmart.sources.text_files import TextFolder
 from starmart.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 # Each batch numbers its records within a range of its own, so that ids rise with the order of landing.
 IDS_PER_BATCH = 2**40
 
 
-def file_ingest_job(folder: str, zone: FolderStore, pattern: str = UPLOAD_PATTERNS[PAYROLL]) -> StreamJob:
+def file_ingest_job(folder: TextFolder, zone: FolderStore, pattern: str = UPLOAD_PATTERNS[PAYROLL]) -> StreamJob:
     """Append each new file's good lines to the raw table ``payroll``, and its bad ones to the quarantine.
 
     Files must appear whole. Spark records which files belong to which batch, and each batch is a
     partition that a retry overwrites, so every line lands exactly once across restarts.
     """
-    spark = zone.spark
+    spark, scan = zone.spark, folder.scan(zone.spark, pattern, PAYROLL.name, streaming=True)
 
-    def land(scan: DataFrame, batch_id: int) -> None:
-        delivered = CsvFiles.from_scans([scan])
+    def land(lines: DataFrame, batch_id: int) -> None:
+        # Here a hidden name may just be that of an upload under way, so it does not stop the stream.
+        if hidden := folder.hidden_files(spark, pattern):
+            logger.warning("%s in %s will not be read until renamed.", ", ".join(hidden), folder.path)
+        delivered = CsvFiles.from_scans([replace(scan, lines=lines)])
+        parsed = materialize(PAYROLL.parse(delivered, batch_id * IDS_PER_BATCH))
         together(
             spark,
-            lambda: zone.write_batch(PAYROLL.table, PAYROLL.records(delivered, batch_id * IDS_PER_BATCH), batch_id),
-            lambda: zone.write_batch(QUARANTINE, quarantined(delivered), batch_id),
+            lambda: zone.write_batch(PAYROLL.table, PAYROLL.records(parsed), batch_id),
+            lambda: zone.write_batch(QUARANTINE, PAYROLL.quarantined(parsed), batch_id),
         )
 
-    new_lines = scan_lines(spark, spark.readStream, folder, pattern, PAYROLL.name)
-    return StreamJob("file_ingest", zone, new_lines, "append", land)
+    return StreamJob("file_ingest", zone, scan.lines, "append", land)
 
 
 @job
@@ -46,14 +55,20 @@ def stream_ingest_files(
     spark: SparkSession, data_dir: str, *, batches: int = 2, raw_dir: str | None = None
 ) -> DataFrame:
     """Backfill the raw table from the archived files by way of a watched folder, and sum it by file and year."""
-    zone, watched = open_zone(spark, raw_dir), scratch_folder(spark, "watched")
+    zone, watched = open_zone(spark, raw_dir), UnpackedFolder(scratch_folder(spark, "watched"))
     lines = read_raw(spark, data_dir, "csv_lines")
-    Location(spark.sparkContext, watched).make_folder()
+    Location(spark.sparkContext, watched.path).make_folder()
     ingest = file_ingest_job(watched, zone)
     ingest.require_new()
     for batch in range(batches):
-        unpack_archive(lines.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch), watched)
+        watched.unpack(lines.where(F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch))
         ingest.catch_up()
+
+    files = archived_files(archived_lines(spark, data_dir, [UPLOAD_PATTERNS[PAYROLL]]))
+    archived = files.agg(F.zeroifnull(F.sum("data_lines"))).first()[0]
+    kept = sum(zone.read(table).count() for table in (PAYROLL.table, QUARANTINE) if zone.exists(table))
+    if archived != kept:
+        raise ReconciliationError(f"The archive has {archived} lines, but {kept} were landed or quarantined.")
     return (
         zone.read_or_empty(PAYROLL.table, RAW_TABLES[PAYROLL.table])
         .groupBy("file_name", "fiscal_year")

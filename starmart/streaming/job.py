@@ -1,16 +1,23 @@
 """Running a stream into stored tables."""
 
+import json
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.scratch import scratch_folder, short_lived_scratch
+from starmart.operators.compare import stack
+from starmart.scratch import materialize, scratch_folder, short_lived_scratch
 from starmart.sources.filesystem import Location
 from starmart.sources.stores import FolderStore
 from starmart.sources.writes import count_written
 
+logger = logging.getLogger(__name__)
+
 # Stores one micro-batch, given its rows and its number from 1. After a stop it can be given the
 # same batch again, so it must overwrite and never add.
 BatchWriter = Callable[[DataFrame, int], object]
@@ -40,6 +47,31 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(write_batch)
         return writer.option("checkpointLocation", self._checkpoint.path).start()
 
+    def keeping_late_rows(self, **inputs: DataFrame) -> Self:
+        """The same job, also storing the rows of its ``inputs`` whose ``received_at`` the watermark has passed.
+
+        Spark drops such rows without a trace. So the inputs travel to the writer beside the results, and those
+        rows of each go to its :meth:`late_table` in the same batch, however the job was started.
+        """
+        moment = F.unix_micros("received_at").alias("_at")
+        arrivals = (
+            rows.select(F.lit(name).alias("_input"), moment, F.struct("*").alias(name)) for name, rows in inputs.items()
+        )
+
+        def write_both(batch: DataFrame, batch_id: int) -> None:
+            batch = materialize(batch.where(F.isnull("_input") | (F.col("_at") <= self._passed_micros(batch_id))))
+            for name, count in batch.where(F.isnotnull("_input")).groupBy("_input").count().collect():
+                late = batch.where(F.col("_input") == name).select(f"{name}.*")
+                self.zone.write_batch(self.late_table(name), late, batch_id)
+                logger.warning("%d rows came too late for %s. See %s.", count, self.name, self.late_table(name))
+            self.write(batch.where(F.isnull("_input")).select(*self.rows.columns), batch_id)
+
+        return replace(self, rows=stack([self.rows, *arrivals]), write=write_both)
+
+    def late_table(self, input_name: str) -> str:
+        """The table in the job's zone that comes into being with the first late row of an input."""
+        return f"{self.name}_late_{input_name}"
+
     def require_new(self) -> None:
         """Fail if the job has run in this zone before. A backfill would then count its rows twice."""
         if self._checkpoint.exists():
@@ -51,7 +83,14 @@ class StreamJob:
         query.awaitTermination()
         operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
         if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            raise LateRowsError(f"{self.name} had to pass over {late} rows that did not come in order of receipt.")
+            raise LateRowsError(f"{self.name} had to pass over {late} rows. They are in {self.late_table('*')}.")
+
+    def _passed_micros(self, batch_id: int) -> int:
+        """The moment up to which Spark drops a batch's rows: the watermark that it logged for the batch before."""
+        if batch_id == 1:
+            return 0
+        _, settings, *_ = (self._checkpoint / "offsets" / str(batch_id - 2)).read_text().splitlines()
+        return 1000 * json.loads(settings)["batchWatermarkMs"]
 
     @property
     def _checkpoint(self) -> Location:

@@ -20,7 +20,7 @@ from starmart.progress import StoredProgress
 from starmart.schemas import TOTAL, schema_of
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore, open_zone
-from starmart.streaming.feeds import ALLOWED_DISORDER, is_end_mark, replay
+from starmart.streaming.feeds import DEFAULT_DISORDER, is_end_mark, replay
 from starmart.streaming.job import StreamJob, computed_once
 
 MATCHES = "resend_matches"
@@ -53,16 +53,18 @@ def resend_match_job(
     hot_keys: HotKeys = HotKeys(),
     look_back: timedelta = timedelta(days=365),
     wait: timedelta = timedelta(days=30),
+    allowed_disorder: str = DEFAULT_DISORDER,
 ) -> StreamJob:
     """Append each resend's matches: the rows of its record received from ``look_back`` before to ``wait`` after it.
 
     A resend without any gives one row of nulls, once it has waited in vain or both feeds are closed.
     Spark drops rows from the join's state as the watermarks pass the last moment they could match.
     ``hot_keys`` decide where a row's state lies, so those of the first start are stored and stay in force.
+    Rows more than ``allowed_disorder`` out of order are stored in ``resend_matches_late_resends`` or ``_payroll``.
     """
     hot = HotKeys(**StoredProgress(zone.spark, zone.root).once(f"{MATCHES}.hot_keys", lambda: asdict(hot_keys)))
-    resend_side = _join_side(resends, "resend").dropDuplicates(["resend_id", "resend_time"])
-    record_side = _join_side(payroll.where(has_record_key() | is_end_mark()), "record")
+    resend_side = _join_side(resends, "resend", allowed_disorder).dropDuplicates(["resend_id", "resend_time"])
+    record_side = _join_side(payroll.where(has_record_key() | is_end_mark()), "record", allowed_disorder)
 
     # Spark adds intervals in local time. So these bounds only limit the state, and the exact test follows.
     slack, resend_time = timedelta(days=1), F.col("resend_time")
@@ -80,7 +82,7 @@ def resend_match_job(
         .select("resend_id", "resend_copies", "record_id", pay_change.alias("pay_change"))
     )
     store = computed_once(zone, lambda batch, batch_id: zone.write_batch(MATCHES, _verdicts(batch), batch_id))
-    return StreamJob(MATCHES, zone, outcomes, "append", store)
+    return StreamJob(MATCHES, zone, outcomes, "append", store).keeping_late_rows(resends=resends, payroll=payroll)
 
 
 @job
@@ -102,7 +104,7 @@ def _record_key() -> Column:
     return F.concat_ws(" ", "fiscal_year", "agency_id", employee_id())
 
 
-def _join_side(rows: DataFrame, side: str) -> DataFrame:
+def _join_side(rows: DataFrame, side: str, allowed_disorder: str) -> DataFrame:
     """The few columns that the join keeps in its state. A row without a usable key gets one of its own."""
     key = F.when(has_record_key(), _record_key()).otherwise(F.concat_ws(" ", F.lit(side), f"{side}_id"))
     return rows.select(
@@ -111,7 +113,7 @@ def _join_side(rows: DataFrame, side: str) -> DataFrame:
         pay().alias(f"{side}_pay"),
         F.col("received_at").alias(f"{side}_time"),
         F.unix_micros("received_at").alias(f"{side}_micros"),
-    ).withWatermark(f"{side}_time", ALLOWED_DISORDER)
+    ).withWatermark(f"{side}_time", allowed_disorder)
 
 
 def _salted(rows: DataFrame, side: str, hot_here: Sequence[str], hot_there: Sequence[str], salts: int) -> DataFrame:

@@ -7,12 +7,12 @@ does no harm. There are no watermarks here: a record counts however late it come
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from starmart.functions.aggregates import total, totals
 from starmart.functions.payroll import AGENCY_YEAR, PERSON_YEAR, employee_id, names_a_person
 from starmart.functions.predicates import all_filled
-from starmart.incremental.employees import DEFAULT_BUCKETS, member, member_evidence
+from starmart.incremental.employees import member, member_evidence
 from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
@@ -21,7 +21,7 @@ from starmart.operators.selection import lowest_per_key
 from starmart.plans.names import with_agency_name
 from starmart.schemas import EMPLOYEE_COLUMNS, SUMMED_MEASURES, TOTAL, schema_of
 from starmart.scratch import materialize
-from starmart.sources.merge_table import MergeTable, hash_bucket
+from starmart.sources.change_log import ChangeLog
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import BATCH_ID, FolderStore, conform, open_zone
 from starmart.streaming.feeds import replay
@@ -63,24 +63,19 @@ def stream_agency_spend(
     return zone.read(AGENCY_SPEND)
 
 
-def employee_table(zone: FolderStore) -> MergeTable:
-    rolled_up = {"agency_start_date": DateType(), "work_location_borough": StringType()}
-    schema = schema_of(*EMPLOYEE_COLUMNS, **rolled_up, bucket=IntegerType())
-    return MergeTable(zone, "current_employees", schema, partition="bucket")
+def employee_table(zone: FolderStore) -> ChangeLog:
+    schema = schema_of(*EMPLOYEE_COLUMNS, agency_start_date=DateType(), work_location_borough=StringType())
+    return ChangeLog(zone, "current_employees", schema, "employee_id")
 
 
-def employee_job(
-    staff_list: DataFrame, payroll: DataFrame, zone: FolderStore, buckets: int = DEFAULT_BUCKETS
-) -> StreamJob:
+def employee_job(staff_list: DataFrame, payroll: DataFrame, zone: FolderStore) -> StreamJob:
     """Keep :func:`employee_table` current from two streams.
 
     Both streams feed one aggregation instead of a join. It keeps one small row per id, and what pay
     records say about someone waits there until the staff list names them.
     """
     members = member_evidence(staff_list, payroll).groupBy("employee_id").agg(member().alias("member"))
-    listed = members.where(F.isnotnull("member")).select(
-        "employee_id", "member.*", hash_bucket("employee_id", buckets).alias("bucket")
-    )
+    listed = members.where(F.isnotnull("member")).select("employee_id", "member.*")
     store = computed_once(zone, lambda changed, batch_id: employee_table(zone).upsert(changed, ["employee_id"]))
     return StreamJob("current_employees", zone, listed, "update", store)
 
@@ -96,7 +91,7 @@ def stream_dim_employee(
         "payroll": ("record_id", "employee_id", "agency_start_date", "work_location_borough"),
     }
     replay(spark, data_dir, inputs, lambda staff, payroll: employee_job(staff, payroll, zone), batches=batches)
-    return employee_table(zone).read().drop("bucket")
+    return employee_table(zone).read()
 
 
 def read_alerts(zone: FolderStore) -> DataFrame:

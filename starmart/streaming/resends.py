@@ -14,7 +14,7 @@ from starmart.schemas import AMOUNT, MEASURES, TOTAL, schema_of
 from starmart.sources.merge_table import MergeTable
 from starmart.sources.raw import with_record_keys
 from starmart.sources.stores import FolderStore, open_zone
-from starmart.streaming.feeds import ALLOWED_DISORDER, replay
+from starmart.streaming.feeds import DEFAULT_DISORDER, replay
 from starmart.streaming.job import StreamJob, computed_once
 
 
@@ -59,16 +59,22 @@ def daily_resend_table(zone: FolderStore) -> MergeTable:
     return MergeTable(zone, "daily_resends", schema, partition="issue_year")
 
 
-def daily_resend_job(resends: DataFrame, zone: FolderStore, late_after: timedelta = timedelta(hours=168)) -> StreamJob:
+def daily_resend_job(
+    resends: DataFrame,
+    zone: FolderStore,
+    late_after: timedelta = timedelta(hours=168),
+    allowed_disorder: str = DEFAULT_DISORDER,
+) -> StreamJob:
     """Keep :func:`daily_resend_table` current: each agency's resends per day of issue, late ones apart.
 
     The watermark is on the time of receipt, which a repeat shares with its original, and only clears
-    the ids seen. The days themselves never close, so a late resend is counted and not dropped.
+    the ids seen. The days themselves never close, so a late resend is counted and not dropped. A row that
+    the feed brings more than ``allowed_disorder`` out of order is stored in ``daily_resends_late_resends``.
     """
     is_late = F.unix_micros("received_at") - F.unix_micros("issued_at") > micros(late_after)
     counts = (
         resends.select("resend_id", "received_at", "issued_at", "agency_id", "regular_gross_paid")
-        .withWatermark("received_at", ALLOWED_DISORDER)
+        .withWatermark("received_at", allowed_disorder)
         .dropDuplicates(["resend_id", "received_at"])
         .groupBy(utc_date("issued_at").alias("issue_day"), "agency_id")
         .agg(
@@ -80,7 +86,7 @@ def daily_resend_job(resends: DataFrame, zone: FolderStore, late_after: timedelt
     )
     keys = ["issue_day", "agency_id"]
     store = computed_once(zone, lambda changed, batch_id: daily_resend_table(zone).upsert(changed, keys))
-    return StreamJob("daily_resends", zone, counts, "update", store)
+    return StreamJob("daily_resends", zone, counts, "update", store).keeping_late_rows(resends=resends)
 
 
 @job

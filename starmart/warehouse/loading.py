@@ -1,8 +1,8 @@
 """Loading the published star into any number of warehouses."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, field, replace
 from enum import StrEnum
 from functools import partial
 from itertools import product
@@ -14,10 +14,11 @@ from starmart.concurrency import for_each
 from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.plans.payroll_star import PAYROLL_STAR
-from starmart.plans.star import Star, build_star, publish_star, read_star
+from starmart.plans.star import Fact, Star, build_star, publish_star, read_star
 from starmart.progress import UNRECORDED, Progress
 from starmart.sources.literals import literal_table
 from starmart.sources.stores import BATCH_ID, FolderStore, TableStore, conform, open_zone
+from starmart.warehouse.admission import HeldBackError, admit
 from starmart.warehouse.inventory import take_inventory
 from starmart.warehouse.promotion import promote
 
@@ -35,6 +36,18 @@ class LoadMode(StrEnum):
     BY_POSITION = "by_position"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The tables that a warehouse has already: what it calls the star's tables and columns, where that differs.
+
+    Such tables are never made or altered, and get neither a batch id nor a row id. So their loads cannot
+    be promoted, and one that is repeated after a stop in mid-write adds its rows again.
+    """
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Target:
     """A warehouse. One that appends stages its loads in ``store`` and may promote them to an ``edw``."""
@@ -43,10 +56,25 @@ class Target:
     mode: LoadMode
     store: TableStore
     edw: TableStore | None = None
+    layout: Layout | None = None
+    # Whether a batch is kept from the EDW if it has fewer rows of any fiscal year than the EDW holds.
+    hold_short_loads: bool = False
 
     def __post_init__(self) -> None:
-        if self.mode == LoadMode.REPLACE and self.edw is not None:
-            raise ValueError(f"Target {self.name} replaces its tables, so it has no batches to promote.")
+        if self.edw is not None and not self.has_batches:
+            raise ValueError(f"Target {self.name} replaces its tables or has a layout: there is no batch to promote.")
+
+    @property
+    def has_batches(self) -> bool:
+        return self.mode != LoadMode.REPLACE and self.layout is None
+
+    @property
+    def reported_from(self) -> TableStore | None:
+        """The store whose tables each run replaces, if there is one."""
+        return self.store if self.mode == LoadMode.REPLACE else self.edw
+
+    def table_name(self, table: str) -> str:
+        return self.layout.tables.get(table, table) if self.layout else table
 
 
 @dataclass(frozen=True)
@@ -71,7 +99,7 @@ def create_staging_tables(star: Star, store: TableStore, tables: Sequence[str] |
 def prepare_targets(star: Star, targets: Sequence[Target]) -> None:
     """Make the staging tables that are missing in the targets which cannot make them as they load."""
     for target in targets:
-        if target.mode == LoadMode.BY_POSITION:
+        if target.mode == LoadMode.BY_POSITION and target.has_batches:
             create_staging_tables(star, target.store)
 
 
@@ -82,19 +110,10 @@ def next_batch_id(star: Star, store: TableStore) -> int:
 
 def load_table(target: Target, table: str, rows: DataFrame, batch_id: int | None) -> int:
     """Load one table in the target's mode, and return the number of rows loaded."""
-    store = target.store
+    name, rows = target.table_name(table), _fitted(target, table, rows)
     if target.mode == LoadMode.REPLACE:
-        return store.replace(table, rows)
-    if target.mode == LoadMode.BY_NAME and not store.exists(table):
-        return store.write_batch(table, rows, batch_id)
-
-    existing = store.read(table).drop(BATCH_ID)
-    if target.mode == LoadMode.BY_POSITION:
-        rows = rows.toDF(*existing.columns)
-    elif unknown := rows.drop(*existing.columns).columns:
-        raise ValueError(f"{table} in target {target.name} has no columns {', '.join(unknown)}.")
-    absent = dict.fromkeys(existing.drop(*rows.columns).columns, F.lit(None))
-    return store.write_batch(table, conform(rows.withColumns(absent), existing.schema), batch_id)
+        return target.store.replace(name, rows)
+    return target.store.write_batch(name, rows, batch_id) if target.has_batches else target.store.append(name, rows)
 
 
 def load_warehouses(
@@ -103,26 +122,38 @@ def load_warehouses(
     targets: Sequence[Target],
     *,
     keep_going: bool = False,
+    force: bool = False,
     progress: Progress = UNRECORDED,
 ) -> list[LoadOutcome]:
     """Load every published table into every target, then promote the targets that have an EDW.
 
     A failed load is raised, and nothing is promoted. With ``keep_going`` it is recorded instead, all
     other loads still happen, and only the target with the failure is kept from being promoted.
+
+    Without ``keep_going``, nothing is written if a table of a layout does not fit. Without ``force``, nothing
+    is written if an empty fact would replace a filled one, and targets that hold short loads do so.
     """
     spark, tables = published.spark, read_star(star, published)
     if len({target.name for target in targets}) < len(targets):
         raise ValueError("Every target needs a name of its own.")
+    if not force:
+        _refuse_to_empty(star.fact, tables[star.fact.name], targets)
+
+    def rows_for(target: Target, table: str) -> DataFrame:
+        return tables[table].select(*star.without_versions().schemas[table].names) if target.layout else tables[table]
+
+    strict = [target for target in targets if target.layout and not keep_going]
+    for_each(spark, product(strict, tables), lambda load: _fitted(*load, rows_for(*load)))
 
     # The ids are recorded before anything is staged, so that a restart writes the same batches again.
     batch_ids = {
         target.name: progress.within(target.name).once(BATCH_ID, partial(next_batch_id, star, target.store))
         for target in targets
-        if target.mode != LoadMode.REPLACE
+        if target.has_batches
     }
 
     def attempt(target: Target, table: str) -> LoadOutcome:
-        load = partial(load_table, target, table, tables[table], batch_ids.get(target.name))
+        load = partial(load_table, target, table, rows_for(target, table), batch_ids.get(target.name))
         try:
             rows = progress.within(f"{target.name}.stg").once(table, load)
         except Exception as error:
@@ -134,6 +165,10 @@ def load_warehouses(
         return LoadOutcome(target.name, table, rows_loaded=rows)
 
     def promote_target(target: Target) -> tuple[str, dict[str, int]]:
+        if target.hold_short_loads:
+            # Once the promotion has begun, the EDW is nothing to compare with, so a restart must not ask again.
+            check = partial(admit, star, target.store, target.edw, batch_ids[target.name], force=force)
+            progress.within(target.name).once("admitted", check)
         rows = promote(star, target.store, target.edw, batch_ids[target.name], progress.within(f"{target.name}.edw"))
         logger.info("Promoted batch %d of %s: %s.", batch_ids[target.name], target.name, rows)
         return target.name, rows
@@ -200,3 +235,32 @@ def load_three_warehouses(
         outcomes = load_warehouses(PAYROLL_STAR, published, targets)
         reports.append(load_report(PAYROLL_STAR, targets, outcomes, measures).withColumn("run_no", F.lit(run_no)))
     return stack(reports).select("run_no", "target", "table_name", "rows_loaded", "rows_held", *measures)
+
+
+def _fitted(target: Target, table: str, rows: DataFrame) -> DataFrame:
+    """The rows with the columns of the target's table. It is an error if they cannot be given those."""
+    name, rows = target.table_name(table), rows.withColumnsRenamed(target.layout.columns) if target.layout else rows
+    makes_tables = target.mode == LoadMode.BY_NAME and target.layout is None
+    if target.mode == LoadMode.REPLACE or makes_tables and not target.store.exists(name):
+        return rows
+
+    existing = target.store.read(name).drop(BATCH_ID) if target.has_batches else target.store.read(name)
+    if not makes_tables and len(existing.columns) != len(rows.columns):
+        raise ValueError(f"{name} in target {target.name} does not have exactly {len(rows.columns)} columns.")
+    if target.mode == LoadMode.BY_POSITION:
+        rows = rows.toDF(*existing.columns)
+    elif unknown := rows.drop(*existing.columns).columns:
+        raise ValueError(f"{name} in target {target.name} has no columns {', '.join(unknown)}.")
+    if target.layout:
+        # Unlike a cast, this refuses at once the types that could not be stored, such as text for a number.
+        return rows.to(existing.schema.toNullable())
+    absent = dict.fromkeys(existing.drop(*rows.columns).columns, F.lit(None))
+    return conform(rows.withColumns(absent), existing.schema)
+
+
+def _refuse_to_empty(fact: Fact, rows: DataFrame, targets: Sequence[Target]) -> None:
+    for target in targets:
+        store, name = target.reported_from, target.table_name(fact.name)
+        if store is not None and store.exists(name) and rows.isEmpty():
+            if not store.read(name, None if target.layout else fact.schema).isEmpty():
+                raise HeldBackError(f"The new {fact.name} is empty and would wipe out that of {target.name}.")

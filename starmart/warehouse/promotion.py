@@ -5,7 +5,9 @@ The EDW is computed from staging alone and never from itself, so a promotion can
 will, and an earlier state can be restored by promoting an earlier batch.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,17 @@ from starmart.operators.selection import lowest_per_key
 from starmart.plans.payroll_star import DIM_EMPLOYEE, FACT_PAYROLL, PAYROLL_STAR
 from starmart.plans.star import Dimension, Fact, Star, build_star
 from starmart.progress import UNRECORDED, Progress
-from starmart.schemas import TOTAL
-from starmart.sources.stores import BATCH_ID, FilteredSource, FolderStore, TableStore, open_zone, with_batch_id
+from starmart.schemas import NAMES, TOTAL
+from starmart.scratch import materialize
+from starmart.sources.stores import (
+    BATCH_ID,
+    FilteredSource,
+    FolderStore,
+    TableSource,
+    TableStore,
+    open_zone,
+    with_batch_id,
+)
 
 
 def current_members(dimension: Dimension, rows: DataFrame) -> DataFrame:
@@ -33,12 +44,26 @@ def current_members(dimension: Dimension, rows: DataFrame) -> DataFrame:
     return lowest_per_key(rows, [dimension.key], F.struct(*newest_first, *smallest_first))
 
 
+def stage(star: Star, raw: TableSource, staging: TableStore, batch_id: int) -> None:
+    """Build a star and append all its tables to staging as one batch."""
+    tables = build_star(star, raw)
+    for_each(staging.spark, tables, lambda name: staging.write_batch(name, tables[name], batch_id))
+
+
+def require_whole_batch(star: Star, staging: TableStore, batch_id: int) -> None:
+    for table in (star.fact, *star.dimensions):
+        if not staging.has_whole_batch(table.name, batch_id):
+            raise LookupError(f"Batch {batch_id} of {table.name} is not whole in {staging}.")
+
+
 def promote(
     star: Star, staging: TableStore, edw: TableStore, batch_id: int, progress: Progress = UNRECORDED
 ) -> dict[str, int]:
-    """Make the EDW show the state as of a staged batch, and return the rows of each EDW table."""
-    if batch_id not in staging.batches(star.fact.name):
-        raise LookupError(f"Batch {batch_id} of {star.fact.name} is not in {staging}.")
+    """Make the EDW show the state as of a staged batch, and return the rows of each EDW table.
+
+    Nothing is written unless staging holds the batch whole, for the fact and for every dimension.
+    """
+    require_whole_batch(star, staging, batch_id)
 
     def write(name: str, rows: DataFrame) -> dict[str, int]:
         return {name: progress.once(name, lambda: edw.replace(name, rows, star.partitioning(name)))}
@@ -68,34 +93,62 @@ def promote_to_edw(
     Each comes with the batch that its entry is from, and with its rows and regular pay in the fact.
     """
     staging, edw = open_zone(spark, staging_dir), open_zone(spark, edw_dir)
-    raw, early = FolderStore(spark, data_dir), F.col("received_at") < cut_off
+    for batch_id in _stage_history(FolderStore(spark, data_dir), staging, [cut_off]):
+        promote(PAYROLL_STAR, staging, edw, batch_id)
+    return _employees_with_pay(edw, "left")
+
+
+@job
+def restore_earlier_batch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_id: int = 2,
+    cut_offs: Sequence[datetime] = (new_year(2019), new_year(2022)),
+    staging_dir: str | None = None,
+    edw_dir: str | None = None,
+) -> DataFrame:
+    """Backfill an EDW in one batch per cut-off and one for now, roll it back to ``batch_id``, and show what that undid.
+
+    Each employee of the dimension before or after comes with their batch, fact rows and regular pay in both.
+    """
+    staging, edw = open_zone(spark, staging_dir), open_zone(spark, edw_dir)
+    newest = max(_stage_history(FolderStore(spark, data_dir), staging, cut_offs))
+    require_whole_batch(PAYROLL_STAR, staging, batch_id)
+
+    def state(promoted: int, moment: str) -> DataFrame:
+        promote(PAYROLL_STAR, staging, edw, promoted)
+        names = {BATCH_ID: f"batch_{moment}", "fact_rows": f"rows_{moment}", "gross_paid": f"gross_{moment}"}
+        return _employees_with_pay(edw, "full").withColumnsRenamed(names)
+
+    before = materialize(state(newest, "before").drop(*NAMES))
+    both = before.join(state(batch_id, "after"), "employee_id", "full")
+    return both.where(F.isnotnull("batch_before") | F.isnotnull("batch_after")).select(
+        "employee_id",
+        "batch_before",
+        "batch_after",
+        *NAMES,
+        *(F.zeroifnull(name).alias(name) for name in ("rows_before", "rows_after")),
+        *(F.zeroifnull(name).cast(TOTAL).alias(name) for name in ("gross_before", "gross_after")),
+    )
+
+
+def _stage_history(raw: TableStore, staging: TableStore, cut_offs: Sequence[datetime]) -> list[int]:
+    """Stage the fact as it was at each cut-off and as it is now, each time with the staff-list rows that are new."""
+    known = [*(F.col("received_at") < cut_off for cut_off in sorted(cut_offs)), F.lit(True)]
     batches = {
-        1: FilteredSource(raw, {"payroll": early, "employee_master": early}),
-        2: FilteredSource(raw, {"employee_master": ~early}),
+        batch_id: FilteredSource(raw, {"payroll": now, "employee_master": now & ~earlier})
+        for batch_id, (earlier, now) in enumerate(pairwise([F.lit(False), *known]), 1)
     }
+    for_each(raw.spark, batches, lambda batch_id: stage(PAYROLL_STAR, batches[batch_id], staging, batch_id))
+    return list(batches)
 
-    def stage(batch_id: int) -> None:
-        tables = build_star(PAYROLL_STAR, batches[batch_id])
-        for_each(spark, tables, lambda name: staging.write_batch(name, tables[name], batch_id))
-
-    for_each(spark, batches, stage)
-    for batch_id in batches:
-        promote(PAYROLL_STAR, staging, edw, batch_id)
 
+def _employees_with_pay(edw: TableStore, how: str) -> DataFrame:
     paid = (
         edw.read(FACT_PAYROLL.name, FACT_PAYROLL.schema)
         .groupBy("employee_id")
         .agg(F.count("*").alias("fact_rows"), total("regular_gross_paid").alias("gross_paid"))
     )
-    return (
-        edw.read(DIM_EMPLOYEE.name)
-        .join(paid, "employee_id", "left")
-        .select(
-            "employee_id",
-            "last_name",
-            "first_name",
-            BATCH_ID,
-            F.zeroifnull("fact_rows").alias("fact_rows"),
-            F.zeroifnull("gross_paid").cast(TOTAL).alias("gross_paid"),
-        )
-    )
+    figures = (F.zeroifnull("fact_rows").alias("fact_rows"), F.zeroifnull("gross_paid").cast(TOTAL).alias("gross_paid"))
+    return edw.read(DIM_EMPLOYEE.name).join(paid, "employee_id", how).select("employee_id", *NAMES, BATCH_ID, *figures)

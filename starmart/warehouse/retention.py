@@ -1,13 +1,34 @@
-"""Keeping append-only staging from growing by a full copy with every run."""
+"""Keeping append-only staging from growing by a full copy with every run.
 
-from starmart.sources.stores import CatalogStore
+This needs staging in a catalog database. There the catalog owns the files and frees them when a partition
+is dropped, so that the library itself never deletes what an earlier run stored.
+"""
+
+from pyspark.sql import functions as F
+
+from starmart.plans.star import Dimension, Star
+from starmart.scratch import materialize, short_lived_scratch
+from starmart.sources.stores import BATCH_ID, CatalogStore
+from starmart.warehouse.promotion import current_members
+
+
+def prune_staging(star: Star, staging: CatalogStore, keep: int) -> dict[str, list[int]]:
+    """Drop all but the newest ``keep`` batches of each of the star's tables, and return the ids of those dropped.
+
+    Promoting a kept batch then gives the same members as before. Those that only a dropped batch had
+    are moved into the oldest kept one first, and carry its id from then on.
+    """
+    for dimension in star.dimensions:
+        if 0 < keep < len(batches := staging.batches(dimension.name)):
+            _fold_into(staging, dimension, batches[-keep])
+    return {table: prune_batches(staging, table, keep) for table in star.schemas}
 
 
 def prune_batches(staging: CatalogStore, table: str, keep: int) -> list[int]:
     """Drop all but the newest ``keep`` batches of a staging table, and return the ids of those dropped.
 
-    A batch is a partition, so no kept row is read or rewritten. Prune only tables whose batches are
-    full snapshots: promotion still needs the old batches of a dimension that is staged in increments.
+    A batch is a partition, so no kept row is read or rewritten. On its own, this suits only tables whose
+    batches are full snapshots; :func:`prune_staging` also takes care of dimensions.
     """
     if keep < 1:
         raise ValueError("At least the newest batch must be kept.")
@@ -15,3 +36,12 @@ def prune_batches(staging: CatalogStore, table: str, keep: int) -> list[int]:
     for batch_id in expired:
         staging.drop_batch(table, batch_id)
     return expired
+
+
+def _fold_into(staging: CatalogStore, dimension: Dimension, batch_id: int) -> None:
+    """Add to a batch the members that it takes from earlier ones. Nothing is overwritten, so a stop loses nothing."""
+    staged = staging.read(dimension.name)
+    members = current_members(dimension, staged.where(F.col(BATCH_ID) <= batch_id))
+    inherited = members.where(F.col(BATCH_ID) < batch_id).withColumn(BATCH_ID, F.lit(batch_id))
+    with short_lived_scratch(staging.spark):
+        staging.append(dimension.name, materialize(inherited.select(*staged.columns)))

@@ -1,10 +1,11 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starmart.jobs import all_jobs
 from tests.odd_tables import write_odd_tables, write_skewed_tables
-from tests.support import sample_dir, start_session, write_tables
+from tests.support import rows_of, sample_dir, start_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +48,9 @@ def configure(spark) -> Iterator:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def run_job(spark, tmp_path) -> Callable[..., list[tuple]]:
+    """Runs a job on raw tables with the given rows, and gives the rows of its result."""
+    return lambda name, **tables: rows_of(all_jobs()[name](spark, write_tables(tmp_path / "raw", **tables)))

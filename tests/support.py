@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starmart.schemas import RAW_TABLES
 from starmart.scratch import SHARED_FOLDER_SETTING
 from starmart.session import build_session
+from starmart.sources.text_files import TextFolder
 
 SCHEMAS = {name: to_arrow_schema(schema) for name, schema in RAW_TABLES.items()} | {
     "lineitem": pa.schema(
@@ -69,6 +70,12 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def pay_records(columns: str, *rows: tuple) -> list[dict]:
+    """Pay records with these values in the named columns, and otherwise all of one person, agency, title and year."""
+    usual = {"employee_id": "1", "agency_id": 1, "title_code": 1, "fiscal_year": 2020, "pay_basis": "YEARLY"}
+    return [usual | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def archive_rows(files: Mapping[str, list[str]]) -> list[dict]:
     """The rows of a line archive that holds the given files."""
     return [
@@ -78,12 +85,12 @@ def archive_rows(files: Mapping[str, list[str]]) -> list[dict]:
     ]
 
 
-def write_files(folder: Path, files: Mapping[str, list[str]]) -> str:
+def write_files(folder: Path, files: Mapping[str, list[str]]) -> TextFolder:
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    return str(folder)
+    return TextFolder(str(folder))
 
 
 def data_files(folder: Path | str) -> dict[str, int]:

@@ -60,16 +60,25 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, deployment, starmart)
     assert starmart("compare", deployment)[0] == 0
     edw.replace("fact_payroll", FolderStore(spark, str(tmp_path / "stg")).read("fact_payroll").limit(1))
     assert starmart("compare", deployment)[0] == 1
+    starmart("promote", deployment, "--target", "finance", "--batch", 1)
+    assert starmart("compare", deployment)[0] == 0
 
 
-def test_pruning_keeps_the_newest_snapshots_and_all_dimension_batches(spark, tmp_path, deployment, starmart):
+def test_pruning_keeps_the_newest_batches_and_all_members(spark, tmp_path, deployment, starmart):
     staging = CatalogStore(spark, "pruned_by_command").create_database(str(tmp_path / "catalog"))
     in_catalog = f'kind = "catalog", database = "{staging.database}"'
     deployment.write_text(DEPLOYMENT.replace('root = "${ROOT}/stg"', in_catalog))
     for table, batch_id in product(("fact_payroll", "dim_agency"), (1, 2)):
-        staging.write_batch(table, spark.range(1), batch_id)
-    starmart("prune", deployment, "--keep", 1)
-    assert (staging.batches("fact_payroll"), staging.batches("dim_agency")) == ([2], [1, 2])
+        staging.write_batch(table, spark.sql(f"SELECT {batch_id} AS agency_id, 'PARKS' AS agency_name"), batch_id)
+    starmart("prune", deployment, "--keep", 1, "--target", "finance")
+    assert (staging.batches("fact_payroll"), staging.batches("dim_agency")) == ([2], [2])
+    assert rows_of(staging.read("dim_agency")) == [(1, "PARKS", 2), (2, "PARKS", 2)]
+
+
+def test_pruning_fails_on_staging_that_it_cannot_free(deployment, starmart, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        starmart("prune", deployment, "--keep", 1)
+    assert "the staging of finance is no catalog database" in capsys.readouterr().err
 
 
 def test_a_run_with_failed_loads_says_so_and_can_be_resumed(tmp_path, deployment, starmart):
@@ -107,6 +116,7 @@ def test_the_example_deployment_is_valid_and_keeps_its_secrets_out_of_messages(s
     monkeypatch.setenv("FINANCE_PASSWORD", "made-up-password")
     example = read_deployment(spark, EXAMPLE)
     assert {target.mode for target in example.targets} == set(LoadMode)
+    assert example.targets[-1].table_name("fact_payroll") == "FactPayroll_Table"
     assert any("made-up-password" in getattr(target.store, "options", {}).values() for target in example.targets)
     assert "made-up-password" not in repr(example)
 

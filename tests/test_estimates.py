@@ -7,7 +7,14 @@ from itertools import combinations
 
 import pytest
 
-from starmart.reports.estimates import PERCENTILES, approx_headcount, approx_pay_percentiles, approx_staff_overlap
+from starmart.reports.estimates import (
+    HEADCOUNT_SKETCHES,
+    PERCENTILES,
+    approx_headcount,
+    approx_pay_percentiles,
+    approx_staff_overlap,
+)
+from starmart.sources.stores import FolderStore
 from starmart.sql_checks import with_shared_terms
 from tests.support import rows_of, run_sql, write_tables
 
@@ -35,7 +42,7 @@ def records(data_dir):
 
 
 def test_headcounts_are_within_five_percent(spark, data_dir, records):
-    groups = defaultdict(list)
+    groups = defaultdict(list, {(None, None): []})
     for agency, year, person, _ in records:
         for key in ((agency, year), (agency, None), (None, year), (None, None)) if person else ():
             groups[key].append(person)
@@ -46,6 +53,14 @@ def test_headcounts_are_within_five_percent(spark, data_dir, records):
         assert people == pytest.approx(len(set(groups[agency, year])), rel=0.05, abs=2)
 
 
+def test_one_small_summary_per_group_is_stored_and_gives_all_headcounts(spark, large_groups, tmp_path):
+    found = approx_headcount(spark, large_groups, summary_dir=str(tmp_path))
+    stored = FolderStore(spark, str(tmp_path)).read(HEADCOUNT_SKETCHES)
+    assert [row[:3] for row in rows_of(stored)] == [(1, year, 50_000) for year in (2020, 2021, 2022)]
+    assert max(len(row.people) for row in stored.collect()) < 2**14 + 100
+    assert set(found.inputFiles()) == set(stored.inputFiles())
+
+
 def test_percentiles_are_within_a_fifth_of_a_percent_in_rank(spark, data_dir, records):
     groups = defaultdict(list)
     for agency, year, _, pay in records:

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.functions.dates import new_year
 from starmart.incremental.corrections import (
@@ -15,6 +16,7 @@ from starmart.incremental.corrections import (
 from starmart.incremental.employees import CurrentNames, EmployeeKeys, late_employee_members, upsert_dim_employee
 from starmart.incremental.loads import add_load_to_fact, split_into_loads
 from starmart.schemas import FACT_COLUMNS, schema_of
+from starmart.sources.change_log import ChangeLog
 from starmart.sources.literals import literal_table
 from starmart.sources.merge_table import MergeTable
 from starmart.sources.raw import read_raw
@@ -51,7 +53,7 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path, zone):
     fact = CorrectedFact(zone)
     fact.start_from(read_raw(spark, data_dir, "payroll"))
     before = data_files(zone.path(fact.table.name))
-    fact.merge(read_raw(spark, data_dir, "payroll_resends"))
+    fact.merge(read_raw(spark, data_dir, "payroll_resends"), 1)
     changed = before.items() ^ data_files(zone.path(fact.table.name)).items()
     assert {name.partition("/")[0] for name, _ in changed} == {"fiscal_year=2020"}
     assert not data_files(zone.path(f"{fact.table.name}.pending"))
@@ -110,7 +112,7 @@ def test_a_further_load_leaves_all_stored_files_as_they_are(spark, odd_tables, z
 
 
 def test_names_do_not_depend_on_how_loads_are_split_or_ordered(spark, odd_tables, zone):
-    dimension, loads = CurrentNames(zone, buckets=3), three_loads(spark, odd_tables, "employee_master")
+    dimension, loads = CurrentNames(zone, loads_per_compaction=1), three_loads(spark, odd_tables, "employee_master")
     for index in (2, 0, 1, 0):
         dimension.merge(loads[index])
     assert_same_table(dimension.read(), run_sql(odd_tables, checking_sql(upsert_dim_employee)))
@@ -133,11 +135,52 @@ def test_members_keep_their_keys_and_stubs_are_completed(spark, request, tables)
     assert all(row.first_key == (row.employee_key if row.first_state else None) for row in rows)
 
 
-def test_a_small_load_never_reuses_the_key_of_an_untouched_bucket(spark, zone):
+def test_a_small_load_never_reuses_the_key_of_a_member_that_it_lacks(spark, zone):
     def ids(*values):
         return literal_table(spark, [(value,) for value in values], "employee_id string")
 
-    keys = EmployeeKeys(zone, buckets=64)
+    keys = EmployeeKeys(zone)
     for paid, listed in [(ids("a", "b"), ids()), (ids("c"), ids()), (ids("c"), ids("a"))]:
         keys.merge(paid, listed)
     assert rows_of(keys.read()) == [("a", 1, "listed"), ("b", 2, "stub"), ("c", 3, "stub")]
+
+
+def test_two_merges_keep_both_quarantines(spark, tmp_path, zone):
+    resends = read_raw(spark, write_tables(tmp_path / "raw", payroll_resends=[{}, {}]), "payroll_resends")
+    for load_no in (1, 2):
+        CorrectedFact(zone).merge(resends.where(F.col("resend_id") == load_no), load_no)
+    assert rows_of(zone.read(UNUSABLE_RESENDS).select("resend_id")) == [(1,), (2,)]
+    with pytest.raises(TypeError, match="load_no"):
+        CorrectedFact(zone).merge(resends)
+
+
+def test_a_small_load_writes_only_the_rows_that_it_changes(spark, sample_tables, zone):
+    staff = read_raw(spark, sample_tables, "employee_master")
+    names, keys = CurrentNames(zone), EmployeeKeys(zone)
+    known = staff.where("employee_id RLIKE '^[0-9]+$'").dropDuplicates(["employee_id"]).orderBy("employee_id").limit(30)
+    files = []
+    for load in (staff, known, known.withColumns({"last_name": F.lit("NEW"), "received_at": F.lit(new_year(2040))})):
+        names.merge(load)
+        keys.merge(load, load)
+        files.append(data_files(zone.root))
+    assert files[0] == files[1] and files[1].items() < files[2].items()
+    assert zone.read("employee_names_changes").count() == names.read().where("last_name = 'NEW'").count() == 30
+    assert not zone.exists("employee_keys_changes")
+
+
+def test_changes_are_folded_into_the_base_before_their_places_are_used_again(spark, zone, monkeypatch):
+    def upsert(*values):
+        table.upsert(literal_table(spark, values, "employee_id string, fiscal_year int"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    table = ChangeLog(zone, "t", schema_of("employee_id", "fiscal_year"), "employee_id", loads_per_compaction=2)
+    for load in range(6):
+        if load == 3:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(MergeTable, "_apply", stop)
+                upsert(("lost", load))
+        upsert(("always", load), (f"only {load}", load))
+        assert rows_of(table.read()) == [("always", load), *((f"only {n}", n) for n in range(load + 1))]
+    assert zone.batches("t_changes") == [1, 2]

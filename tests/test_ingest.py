@@ -4,16 +4,19 @@ import csv
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from starmart.operators.compare import ReconciliationError
+from starmart.plans.etl import run_etl_end_to_end
 from starmart.plans.ingest import (
     EMPLOYEE,
     MANIFEST,
     QUARANTINE,
     TITLE,
     Delivery,
+    HiddenFilesError,
+    consolidate_raw_files,
     ingest,
+    land_raw_files,
     manual_deliveries,
     read_files_without_schema,
     uploaded_deliveries,
@@ -21,11 +24,13 @@ from starmart.plans.ingest import (
 )
 from starmart.reports.spend import pay_by_agency_title
 from starmart.schemas import TITLE_COLUMNS
-from starmart.sources.archive import unpack_archive
+from starmart.sources.archive import UnpackedFolder
 from starmart.sources.csv_lines import CsvFiles
 from starmart.sources.csv_tables import NULL_TOKENS
 from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore
+from starmart.sources.text_files import TextFolder
+from starmart.streaming.files import stream_ingest_files
 from tests.support import archive_rows, rows_of, run_sql, write_files, write_tables
 
 FILES = {
@@ -95,27 +100,77 @@ def test_lines_keep_their_numbers_across_splits_and_pieces(spark, tmp_path, zone
         for name in ("EmpMaster b.csv", "EmpMaster.csv", "EmpMaster%20a.csv")
     }
     lines = read_raw(spark, write_tables(tmp_path / "tables", csv_lines=archive_rows(files)[::-1]), "csv_lines")
-    unpack_archive(lines, str(tmp_path / "in"), lines_per_piece=100)
-    assert (tmp_path / "in" / "EmpMaster.csv").read_text().splitlines() == files["EmpMaster.csv"][:100]
-    assert (tmp_path / "in" / "EmpMaster.csv.piece-11").exists()
+    folder = UnpackedFolder(str(tmp_path / "in"))
+    written = folder.unpack(lines, lines_per_piece=100)
+    (start,) = tmp_path.glob("in/*EmpMaster~2Ecsv/piece=0/part-*")
+    assert start.read_text().splitlines() == files["EmpMaster.csv"][:100]
+    assert len(list(tmp_path.glob("in/*/piece=11/part-*"))) == 3
 
     configure("spark.sql.files.maxPartitionBytes", 1000)
     configure("spark.sql.files.maxPartitionNum", 7)
-    ingest([Delivery(EMPLOYEE, str(tmp_path / "in"), "EmpMaster*.csv")], zone)
+    ingest([Delivery(EMPLOYEE, folder, "EmpMaster*.csv", expected_lines=written)], zone)
     landed = zone.read("employee_master").orderBy("row_id").select("file_name", "line_no", "employee_id").collect()
     assert list(map(tuple, landed)) == [(name, n, str(n)) for name in sorted(files) for n in range(2, 1200) if n % 17]
 
 
-def test_a_piece_without_the_start_of_its_file_is_an_error(tmp_path, zone):
-    folder = write_files(tmp_path / "in", {"EmpMaster.csv.piece-1": ["1,ASH,BO"]})
-    with pytest.raises(SparkRuntimeException, match="not the start of EmpMaster.csv"):
-        ingest([Delivery(EMPLOYEE, folder, "EmpMaster*.csv")], zone)
+def test_no_name_or_length_of_an_archived_file_changes_the_totals(spark, tmp_path):
+    endings = ["/_b.csv", "/.c/d.csv", "_a.csv.piece-1", "_2021-01-01T10:00.csv", "_b.gz", "._COPYING_"]
+    endings += ["/../../up.csv", "_ é~7E%41+*[x]{y}?\\😀\n.csv", "/piece=3/name_0=-x", "_" + "é" * 150 + ".csv"]
+    files = {"notes 10:00.txt": ["RegularGrossPaid", "1000"], "payroll_x.csv.piece-1": ["RegularGrossPaid", "1000"]}
+    for start in ("raw_Payroll", "payroll"):
+        files[f"{start}_a.csv"] = ["FiscalYear,AgencyID,TitleCode,RegularGrossPaid", "2020,1,2,4", "2020,1,2,6"]
+        for ending in endings:
+            files[start + ending] = ["RegularGrossPaid,TitleCode,AgencyID,FiscalYear", "5,2,1,2021"]
+    # The gap in the numbers makes a file of several pieces.
+    lines = [line | {"line_no": {3: 2_000_000}.get(line["line_no"], line["line_no"])} for line in archive_rows(files)]
+    masters = {"csv_lookup_lines": archive_rows({"AgencyMaster.csv": ["AgencyID"]})}
+    data_dir = write_tables(tmp_path, csv_lines=lines + archive_rows({"EmpMaster.csv": ["EmployeeID"]}), **masters)
+
+    landed = land_raw_files(spark, data_dir).where("dataset = 'payroll'").select("file_name", "gross_paid")
+    assert dict(landed.collect()) == {"payroll_a.csv": 10} | {f"payroll{endings[n]}": 5 for n in (3, 7, 9)}
+    streamed = stream_ingest_files(spark, data_dir).select("file_name", "gross_paid")
+    assert dict(streamed.collect()) == {"raw_Payroll_a.csv": 10} | {f"raw_Payroll{ending}": 5 for ending in endings}
+    consolidated = consolidate_raw_files(spark, data_dir).where("column_name = 'regular_gross_paid'")
+    assert rows_of(consolidated.select("file_count", "row_count", "total")) == [(11, 12, 60)]
+    assert rows_of(run_etl_end_to_end(spark, data_dir).select("regular_gross_paid")) == [(60,)]
+
+
+def test_a_real_file_is_never_taken_for_the_piece_of_another(tmp_path, zone):
+    files = {"Emp.csv": ["EmployeeID,LastName", "1,ASH"], "Emp.csv.piece-1": ["LastName,EmployeeID", "OAK,2"]}
+    ingest([Delivery(EMPLOYEE, write_files(tmp_path / "in [1] {a}", files), "Emp**")], zone)
+    assert rows_of(zone.read("employee_master").select("employee_id", "last_name")) == [("1", "ASH"), ("2", "OAK")]
+
+
+@pytest.mark.parametrize(
+    ("pattern", "hidden"),
+    [("Emp**", ["Emp/_b.csv", "Emp/x/.y/c.csv"]), ("*.csv", ["_d.csv"]), ("_*", ["_d.csv"]), ("Emp/*", ["Emp/_b.csv"])],
+)
+def test_real_files_that_spark_would_pass_over_are_reported(spark, tmp_path, zone, pattern, hidden):
+    names = ["Emp.csv", "Emp/_b.csv", "Emp/x/.y/c.csv", "_d.csv", "other/_e.csv"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(names, ["EmployeeID", "1"]) | {"Emp/_SUCCESS": []})
+    assert folder.hidden_files(spark, pattern) == hidden
+    with pytest.raises(HiddenFilesError, match=hidden[0]):
+        ingest([Delivery(EMPLOYEE, folder, pattern)], zone)
+    assert not (tmp_path / "raw").exists()
+
+
+def test_only_the_prefix_is_listed(spark, tmp_path):
+    folder = write_files(tmp_path, {"Emp/a.csv": ["x"], "Emp.bak": ["x"], "zones/raw/part-0": ["x"]})
+    listed = folder.scan(spark, "Emp**.csv", "employee").lines.inputFiles()
+    assert sorted(path.rpartition("/")[2] for path in listed) == ["Emp.bak", "a.csv"]
+
+
+def test_fewer_lines_than_announced_fail_before_any_write(tmp_path, zone):
+    folder = write_files(tmp_path / "in", {"Emp.csv": ["EmployeeID", "", "1"]})
+    with pytest.raises(ReconciliationError, match="2 lines instead of 3"):
+        ingest([Delivery(EMPLOYEE, folder, "Emp*", expected_lines=3)], zone)
+    assert not (tmp_path / "raw").exists()
 
 
 def test_windows_line_ends_and_a_byte_order_mark_are_not_data(tmp_path, zone):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "EmpMaster.csv").write_bytes("EmployeeID,LastName\r\n1,ASH\r\n2,OAK".encode("utf-8-sig"))
-    ingest([Delivery(EMPLOYEE, str(tmp_path / "in"), "EmpMaster*.csv")], zone)
+    ingest([Delivery(EMPLOYEE, TextFolder(str(tmp_path / "in")), "EmpMaster*.csv")], zone)
     assert rows_of(zone.read("employee_master").select("employee_id", "last_name")) == [("1", "ASH"), ("2", "OAK")]
 
 
@@ -130,9 +185,8 @@ def test_a_cell_of_a_million_characters_is_read_whole(tmp_path, zone):
 
 def test_an_archived_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", csv_lines=archive_rows({"../escaped.csv": ["x"]}))
-    with pytest.raises(ValueError, match="leads out"):
-        unpack_archive(read_raw(spark, tables, "csv_lines"), str(tmp_path / "in"))
-    assert not (tmp_path / "escaped.csv").exists()
+    UnpackedFolder(str(tmp_path / "in")).unpack(read_raw(spark, tables, "csv_lines"))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "tables"]
 
 
 def test_lines_find_their_headers_when_the_index_is_too_large_to_broadcast(tmp_path, zone, configure, monkeypatch):
@@ -165,26 +219,38 @@ def test_files_without_a_schema_are_stacked_with_the_widest_types(spark, tmp_pat
     data_dir = write_tables(tmp_path, csv_lines=archive_rows(files))
     found = read_files_without_schema(spark, data_dir, pattern="*.csv")
     types = {"id": "bigint", "rate": "double", "Note": "string", "blank": "string", "note_": "string"}
-    assert found.dtypes[3:] == [*types.items(), ("unnamed", "bigint")]
+    assert found.dtypes[4:] == [*types.items(), ("unnamed", "bigint")]
     assert rows_of(found) == [
-        ("a.csv", 2, None, 1, 2.0, "007", None, None, None),
-        ("a.csv", 3, None, 2, None, 'x, "y"', None, None, None),
-        ("a.csv", 4, "broken_quotes", *[None] * 6),
-        ("b.csv", 2, None, -4, 2.5, None, None, "z", 5),
+        ("a.csv", 2, None, None, 1, 2.0, "007", None, None, None),
+        ("a.csv", 3, None, None, 2, None, 'x, "y"', None, None, None),
+        ("a.csv", 4, "broken_quotes", '3,"4', *[None] * 6),
+        ("b.csv", 2, None, None, -4, 2.5, None, None, "z", 5),
+    ]
+
+
+def test_files_without_a_schema_lose_no_digit_and_no_column(spark, tmp_path):
+    files = {"raw_Payroll.txt": ["a,b,c,d,e", "1234567890123456781,123456789012345678,123456789012345678,x,y"]}
+    files["payroll_1.csv"] = ["e,a,b", "z,1234567890123456782,0.5"]
+    found = read_files_without_schema(spark, write_tables(tmp_path, csv_lines=archive_rows(files)), max_columns=4)
+    assert found.columns[4:] == ["e", "a", "b", "c", "further_columns"]
+    assert [row[4:] for row in sorted(found.collect())] == [
+        ("z", "1234567890123456782", "0.5", None, {}),
+        ("y", "1234567890123456781", "123456789012345678", 123456789012345678, {"d": "x"}),
     ]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 def test_files_without_a_schema_hold_what_the_csv_module_reads(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    archive = run_sql(data_dir, r"FROM csv_lines WHERE regexp_full_match(file_name, 'payroll_[^/]*\.csv')")
+    archive = run_sql(data_dir, r"FROM csv_lines WHERE file_name SIMILAR TO 'payroll_[^/]*\.csv|raw_Payroll.*'")
     lines = {(name, number): text for name, number, text in rows_of(archive)}
     headers = {name: text.split(",") for (name, number), text in lines.items() if number == 1}
     all_names = list(dict.fromkeys(name for header in headers.values() for name in header))
 
     found = rows_of(read_files_without_schema(spark, data_dir))
     assert [row[:2] for row in found] == [place for place, text in lines.items() if text and place[1] > 1]
-    for file_name, line_no, fault, *values in found:
+    for file_name, line_no, fault, line_text, *values in found:
+        assert line_text == (lines[file_name, line_no] if fault else None)
         cells = [] if fault else next(csv.reader([lines[file_name, line_no]]))
         by_name = dict(reversed(list(zip(headers[file_name], cells))))
         for name, value in zip(all_names, values, strict=True):

@@ -12,7 +12,6 @@ from starmart.plans.payroll_star import PAYROLL_STAR
 from starmart.plans.star import build_table
 from starmart.sources.csv_lines import CsvFiles
 from starmart.sources.stores import FolderStore
-from starmart.sources.text_files import scan_lines
 from tests.support import write_files
 
 # The JVM interprets longer methods instead of compiling them.
@@ -46,8 +45,8 @@ def test_one_year_of_the_stored_fact_is_read_alone(spark, odd_tables, explain):
 
 def test_a_dataset_is_landed_from_its_own_files_without_a_shuffle(spark, tmp_path, explain):
     folder = write_files(tmp_path, {"payroll.csv": ["AgencyID", "1"], "agency.csv": ["AgencyID", "1"]})
-    scans = (scan_lines(spark, spark.read, folder, f"{d.name}.csv", d.name) for d in (PAYROLL, AGENCY))
-    plan = explain(PAYROLL.records(CsvFiles.from_scans(scans)))
+    scans = [folder.scan(spark, f"{d.name}.csv", d.name) for d in (PAYROLL, AGENCY)]
+    plan = explain(PAYROLL.parse(CsvFiles.from_scans(scans)))
     assert plan.count("FileScan text") == 1
     assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
 

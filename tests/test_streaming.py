@@ -11,7 +11,7 @@ from starmart.sources.raw import read_raw
 from starmart.sources.stores import FolderStore
 from starmart.sql_checks import checking_sql
 from starmart.streaming.feeds import Feed
-from starmart.streaming.files import stream_ingest_files
+from starmart.streaming.files import file_ingest_job, stream_ingest_files
 from starmart.streaming.job import LateRowsError, StreamJob
 from starmart.streaming.matching import MATCH_SCHEMA, MATCHES, HotKeys, resend_match_job, stream_match_resends
 from starmart.streaming.payroll import (
@@ -22,8 +22,8 @@ from starmart.streaming.payroll import (
     stream_dim_employee,
     stream_overtime_alerts,
 )
-from starmart.streaming.resends import daily_resend_job, stream_daily_resends, stream_latest_resends
-from tests.support import assert_same_table, moment, rows_of, run_sql, write_tables
+from starmart.streaming.resends import daily_resend_job, daily_resend_table, stream_daily_resends, stream_latest_resends
+from tests.support import assert_same_table, moment, rows_of, run_sql, write_files, write_tables
 
 BACKFILLS = [
     stream_ingest_files,
@@ -130,6 +130,49 @@ def test_rows_behind_the_watermark_are_reported(zone, feeds, deliver):
         job.catch_up()
 
 
+@pytest.mark.parametrize(("allowed", "counted", "late"), [("1 hour", 2, [(2,), (3,)]), ("3 hours", 4, [])])
+def test_a_row_out_of_order_is_either_counted_or_stored(zone, feeds, deliver, allowed, counted, late):
+    job = daily_resend_job(feeds["payroll_resends"].stream(), zone, allowed_disorder=allowed)
+    newest = day(10)["received_at"]
+    for delays in ({1: 0}, {2: 120, 3: 60, 4: 59}):
+        rows = [{"resend_id": n, "received_at": newest - timedelta(minutes=delay)} for n, delay in delays.items()]
+        deliver(payroll_resends=rows)
+        job.start(availableNow=True).awaitTermination()
+    assert rows_of(daily_resend_table(zone).read().select("on_time_resends")) == [(counted,)]
+    stored = zone.read_or_empty(job.late_table("resends"), RAW_TABLES["payroll_resends"])
+    assert rows_of(stored.select("resend_id")) == late
+
+
+def test_late_rows_are_accounted_for_when_batches_follow_without_a_pause(spark, zone, feeds, deliver):
+    for number, received in enumerate([10, 5, 4, 20, 15, 14], 1):
+        deliver(payroll_resends=[day(received) | {"resend_id": number}])
+    feed = feeds["payroll_resends"]
+    file_by_file = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(feed.folder)
+    job = daily_resend_job(file_by_file, zone)
+    job.start(availableNow=True).awaitTermination()
+    assert daily_resend_table(zone).read().first().on_time_resends == 4
+    assert rows_of(zone.read(job.late_table("resends")).select("resend_id")) == [(3,), (6,)]
+
+
+def test_matching_stores_the_late_rows_of_both_streams(zone, feeds, deliver):
+    job = resend_match_job(feeds["payroll_resends"].stream(), feeds["payroll"].stream(), zone)
+    for number, received in ((1, 10), (2, 9)):
+        row = KEY | day(received) | {"resend_id": number, "record_id": number}
+        deliver(payroll_resends=[row], payroll=[row])
+        job.start(availableNow=True).awaitTermination()
+    assert rows_of(zone.read(MATCHES).select("resend_id", "record_id")) == [(1, 1)]
+    assert rows_of(zone.read(job.late_table("resends")).select("resend_id")) == [(2,)]
+    assert rows_of(zone.read(job.late_table("payroll")).select("record_id")) == [(2,)]
+
+
+def test_a_real_folder_is_watched_past_strays_and_hidden_uploads(tmp_path, zone, caplog):
+    job = file_ingest_job(write_files(tmp_path / "in", {"notes 10:00.txt": ["x"]}), zone)
+    write_files(tmp_path / "in", {"raw_Payroll/a": ["AgencyID", "1"], "raw_Payroll/_b": ["AgencyID", "2"]})
+    job.catch_up()
+    assert rows_of(zone.read("payroll").select("file_name", "agency_id")) == [("raw_Payroll/a", 1)]
+    assert "raw_Payroll/_b" in caplog.text
+
+
 def test_a_second_backfill_into_the_same_zone_is_refused(spark, odd_tables, zone):
     summary = rows_of(stream_agency_spend(spark, odd_tables, warehouse_dir=zone.root))
     with pytest.raises(FileExistsError):

@@ -6,13 +6,15 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.config import LAYOUTS
 from starmart.plans.etl import run_etl, transform_and_load
 from starmart.plans.ingest import uploaded_deliveries
-from starmart.plans.payroll_star import PAYROLL_STAR, fact_payroll
+from starmart.plans.payroll_star import PAYROLL_STAR, build_star_schema, fact_payroll
 from starmart.plans.star import build_star, publish_star, read_star
 from starmart.progress import StoredProgress
 from starmart.sources.literals import literal_table
-from starmart.sources.stores import CatalogStore, ConnectorStore, FolderStore, MissingTableError
+from starmart.sources.stores import CatalogStore, ConnectorStore, FolderStore, MissingTableError, no_rows
+from starmart.warehouse.admission import HeldBackError, read_decisions
 from starmart.warehouse.compaction import compact_fact_files
 from starmart.warehouse.loading import (
     LoadMode,
@@ -23,8 +25,8 @@ from starmart.warehouse.loading import (
     load_table,
     load_warehouses,
 )
-from starmart.warehouse.promotion import promote
-from starmart.warehouse.retention import prune_batches
+from starmart.warehouse.promotion import promote, stage
+from starmart.warehouse.retention import prune_batches, prune_staging
 from starmart.warehouse.views import query_star_with_sql
 from tests.support import data_files, rows_of, write_files, write_tables
 
@@ -122,6 +124,11 @@ def test_an_earlier_batch_can_be_promoted_again_and_staging_stays(spark, tmp_pat
         staging.write_batch(name, rows, 1)
     staging.write_batch("fact_payroll", tables["fact_payroll"].limit(0), 2)
     staging.write_batch("dim_agency", tables["dim_agency"].where("agency_name IS NULL"), 2)
+    with pytest.raises(LookupError, match="Batch 2 of dim_employee"):
+        promote(PAYROLL_STAR, staging, edw, 2)
+    assert not Path(edw.root).exists()
+    for name in ("dim_employee", "dim_title"):
+        staging.write_batch(name, tables[name].limit(0), 2)
     staged = data_files(staging.root)
 
     assert promote(PAYROLL_STAR, staging, edw, 2)["fact_payroll"] == 0
@@ -171,6 +178,119 @@ def test_a_connector_refuses_to_complete_a_half_written_batch(spark, tmp_path):
         store.write_batch("t", spark.range(5), 1)
 
 
+def test_a_connector_takes_its_batches_from_the_ledger_alone(spark, tmp_path, monkeypatch):
+    store = ConnectorStore(spark, "orc", {}, table_template=f"{tmp_path}/{{table}}", table_option="path")
+    store.append("t", spark.range(2).withColumn("batch_id", F.lit(7).cast("bigint")))
+    assert store.batches("t") == [7]
+    with pytest.raises(Exception, match="stopped"):
+        store.write_batch("t", spark.range(1).select(F.raise_error("stopped").cast("bigint").alias("id")), 8)
+    assert not store.has_whole_batch("t", 8)
+
+    read, opened = ConnectorStore.read, set()
+    monkeypatch.setattr(ConnectorStore, "read", lambda *arguments: opened.add(arguments[1]) or read(*arguments))
+    assert [store.write_batch("t", spark.range(3), 9) for _ in range(2)] == [3, 3]
+    assert store.batches("t") == [7, 8, 9] and store.has_whole_batch("t", 9) and opened == {"t_batches"}
+    assert store.write_batch("t", spark.range(1), 8) == 1 and store.read("t").count() == 6
+
+
+def test_promotion_gives_the_same_members_after_pruning(spark, tmp_path):
+    staging, edw = catalog_store(spark, tmp_path / "stg"), FolderStore(spark, str(tmp_path / "edw"))
+    for batch_id, ids in enumerate([(1, 2, 3), (2,), (3,)], 1):
+        agencies = [{"agency_id": n, "agency_name": f"AS OF {batch_id}"} for n in ids]
+        raw = write_tables(tmp_path / f"raw{batch_id}", agency_master=agencies, payroll=[{}] * batch_id)
+        stage(PAYROLL_STAR, FolderStore(spark, raw), staging, batch_id)
+    promote(PAYROLL_STAR, staging, edw, 2)
+    before = contents(edw)
+
+    assert prune_staging(PAYROLL_STAR, staging, keep=2) == dict.fromkeys(PAYROLL_STAR.schemas, [1])
+    assert not list(tmp_path.glob("stg/*/batch_id=1"))
+    promote(PAYROLL_STAR, staging, edw, 2)
+    assert contents(edw) == before and before["dim_agency"] == [(1, "AS OF 1"), (2, "AS OF 2"), (3, "AS OF 1")]
+
+
+def test_existing_tables_are_loaded_by_name_and_by_position_and_never_altered(spark, published, new_store):
+    layout, schemas = LAYOUTS["legacy"], PAYROLL_STAR.without_versions().schemas
+    targets = [Target(mode, mode, new_store(mode), layout=layout) for mode in (LoadMode.BY_POSITION, LoadMode.BY_NAME)]
+    for target, step in zip(targets, (1, -1)):
+        for table, schema in schemas.items():
+            empty = no_rows(spark, schema[::step]).withColumnsRenamed(layout.columns)
+            target.store.replace(layout.tables[table], empty)
+
+    for _ in range(2):
+        loads = load_warehouses(PAYROLL_STAR, published, targets)
+    assert [load.rows_loaded for load in loads] == [3, 3, 0, 3, 1] * 2
+    for target, step in zip(targets, (1, -1)):
+        employees = target.store.read("DimEmployee")
+        assert employees.columns[::step] == "EmployeeID LastName FirstName AgencyStartDate WorkLocationBorough".split()
+        sums = target.store.read("PayrollAggregate").selectExpr("double(OTHours)", "double(TotalOTPaid)")
+        assert employees.count() == 6 and rows_of(sums) == [(6, 180)] * 2
+
+
+@pytest.mark.parametrize(
+    "columns", ["TitleCode long", "TitleCode long, Other string", "TitleCode long, TitleDescription long"]
+)
+def test_an_existing_table_that_does_not_fit_fails_before_any_write(spark, tmp_path, published, columns):
+    target = Target("older", LoadMode.BY_NAME, FolderStore(spark, str(tmp_path)), layout=LAYOUTS["legacy"])
+    for table, schema in PAYROLL_STAR.without_versions().schemas.items():
+        target.store.replace(target.table_name(table), no_rows(spark, schema).withColumnsRenamed(target.layout.columns))
+    target.store.replace("DimTitle", literal_table(spark, [], columns))
+    before = data_files(tmp_path)
+    with pytest.raises(Exception, match="DimTitle|TitleDescription"):
+        load_warehouses(PAYROLL_STAR, published, [target])
+    assert data_files(tmp_path) == before
+
+
+def test_the_star_for_reports_has_five_employee_columns(spark, tmp_path, raw):
+    build_star_schema(spark, raw.root, transformed_dir=str(tmp_path))
+    assert len(FolderStore(spark, str(tmp_path)).read("dim_employee").columns) == 5
+
+
+def test_a_run_without_payroll_files_fails_and_leaves_filled_warehouses_as_they_were(spark, tmp_path):
+    raw, star = (FolderStore(spark, str(tmp_path / zone)) for zone in ("raw", "star"))
+    targets = folder_targets(spark, str(tmp_path / "targets"))[:2]
+
+    def run(name: str, chosen: list[Target], **options) -> None:
+        folder = write_files(tmp_path / name, {name: ["AgencyID", "1"]})
+        run_etl(uploaded_deliveries(folder, folder), raw, star, chosen, **options)
+
+    run("raw_Payroll_a.csv", targets)
+    filled = data_files(tmp_path / "targets")
+    for target in targets:
+        with pytest.raises(HeldBackError, match=target.name):
+            run("Raw_Payroll_b.csv", [target])
+    assert data_files(tmp_path / "targets") == filled
+    run("Raw_Payroll_b.csv", targets, force=True)
+    assert contents(targets[1].edw)["fact_payroll"] == []
+
+
+def test_a_load_that_is_short_in_one_year_stays_staged_until_it_is_forced(spark, tmp_path, published):
+    staging, edw, star = (FolderStore(spark, str(tmp_path / layer)) for layer in ("stg", "edw", "star"))
+    target = Target("warehouse", LoadMode.BY_NAME, staging, edw, hold_short_loads=True)
+    load_warehouses(PAYROLL_STAR, published, [target])
+    before = data_files(edw.root)
+
+    raw = FolderStore(spark, write_tables(tmp_path / "raw", payroll=[{"fiscal_year": 2020 + n // 2} for n in range(4)]))
+    with pytest.raises(HeldBackError, match="Batch 2"):
+        transform_and_load(PAYROLL_STAR, raw, star, [target])
+    assert data_files(edw.root) == before and staging.batches("fact_payroll") == [1, 2]
+    decision = read_decisions(staging).where("batch_id = 2 AND NOT admitted").drop("batch_id", "admitted")
+    assert rows_of(decision) == [(None, 0, 1, True), (2020, 2, 2, False), (2021, 2, 0, False)]
+    load_warehouses(PAYROLL_STAR, star, [target], force=True)
+    assert edw.read("fact_payroll").count() == 4
+
+
+@pytest.mark.parametrize("format", ["parquet", "csv"])
+def test_undeclared_master_columns_reach_the_edw_on_request(spark, tmp_path, format):
+    files = {"raw_AgencyMaster1": ["AgencyID,Old.Code,agency_name", "1,007,x"], "raw_AgencyMaster2": ["AgencyID", "2"]}
+    folder = write_files(tmp_path / "in", files)
+    raw, star, stg, edw = (FolderStore(spark, str(tmp_path / zone), format) for zone in ("raw", "star", "stg", "edw"))
+    deliveries = uploaded_deliveries(folder, folder)
+    run_etl(deliveries, raw, star, [Target("warehouse", LoadMode.BY_NAME, stg, edw)], extra_columns=True)
+    assert rows_of(edw.read("dim_agency").select("Old_Code", "agency_name_")) == [(None, None), ("007", "x")]
+    run_etl(deliveries, raw, star, [])
+    assert star.read("dim_agency").columns == ["agency_id", "agency_name"]
+
+
 class Interrupted(Exception):
     pass
 
