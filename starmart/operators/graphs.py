@@ -3,6 +3,7 @@
 Each pass is written to scratch space, so plans stay short and a lost executor costs one pass.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,10 @@ from starmart.operators.linear import TOLERANCE, Multiplier
 from starmart.scratch import materialize, materialize_and_count, materialize_step
 from starmart.session import shuffle_partitions
 
+# The slowest part of PageRank's error circles in closed groups of nodes, shrinking only by the damping. After six
+# steps it is back at its start in all short cycles, and can be subtracted (Haveliwala et al., 2003).
+EXTRAPOLATION_STEP = 6
+
 
 def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Edges that connect all nodes with equal ``keys``, keeping any other columns of the rows.
@@ -97,18 +102,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
     outgoing = lookup(edges, edges.groupBy("source").agg(F.sum(weight).alias("weight_out")), ["source"], "inner")
     shares = outgoing.select("target", "source", damping * weight / F.col("weight_out")).toDF("row", "column", "value")
-    scores = materialize_step(nodes.sparkSession, lambda: _stationary_scores(nodes, Multiplier(shares)))
+    scores = materialize_step(nodes.sparkSession, lambda: _stationary_scores(nodes, Multiplier(shares), damping))
     return degrees.join(scores, "node")
 
 
-def _stationary_scores(nodes: DataFrame, shares: Multiplier) -> DataFrame:
+def _stationary_scores(nodes: DataFrame, shares: Multiplier, damping: float) -> DataFrame:
     count, score, image = max(nodes.count(), 1), F.col("score"), F.col("image")
     state = nodes.select("node", F.lit(1 / count), F.lit(0.0)).toDF("row", "score", "before")
-    while True:
+    for step in itertools.count(1):
         state, (passed_on, change) = shares.with_image(state, "score", image, F.abs(score - F.col("before")))
         if not change > TOLERANCE:
-            return state.select("row", "score").toDF("node", "score")
-        state = state.withColumns({"before": score, "score": image + (1 - passed_on) / count})
+            break
+        following = image + (1 - passed_on) / count
+        if step == EXTRAPOLATION_STEP:
+            following = (following - damping**step / count) / (1 - damping**step)
+        state = state.withColumns({"before": score, "score": following})
+    return state.select("row", "score").toDF("node", "score")
 
 
 def _between_different_nodes(edges: DataFrame) -> tuple[DataFrame, int]:

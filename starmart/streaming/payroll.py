@@ -76,7 +76,7 @@ def employee_job(staff_list: DataFrame, payroll: DataFrame, zone: FolderStore) -
     """
     members = member_evidence(staff_list, payroll).groupBy("employee_id").agg(member().alias("member"))
     listed = members.where(F.isnotnull("member")).select("employee_id", "member.*")
-    store = computed_once(zone, lambda changed, batch_id: employee_table(zone).upsert(changed, ["employee_id"]))
+    store = computed_once(zone, lambda changed, batch_id: employee_table(zone).upsert(changed))
     return StreamJob("current_employees", zone, listed, "update", store)
 
 
