@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import queries
@@ -86,6 +87,26 @@ def test_each_stage_removes_what_it_is_meant_to_and_keeps_all_columns(spark, tmp
     assert ids[5] == ids[4]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [None, 4, 4, 5]),
+        ("toxicity", [None, None, 1, 2, 3, 4, 4, 5]),
+        ("near_duplicates", [None, 1, 2, 3, 4, 5]),
+        ("source_mixing", [None, 3, 4, 4, 5]),
+        ("bpe_encoding", [None, None, 1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_every_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept):
+    rows = [(None, None), (1, None), (2, ""), (3, "short"), *[(4, prose(4, 60))] * 2, (None, prose(4, 60))]
+    docs = with_clashes(documents(spark, [(*row, None) for row in [*rows, (5, prose(5, 200_000))]]))
+    docs = docs.withColumns({"lang": F.lit(None), "Size": F.create_map(F.lit("a"), F.array(F.lit(1.5)))})
+    literal_table(spark, [(None, 1), (4, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+    assert name == "bpe_encoding" or result.dtypes == docs.dtypes
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     literal_table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
