@@ -77,6 +77,7 @@ class Element:
     # Whether it holds a main heading, and the first paragraph after one.
     holds_title: bool = False
     holds_lead: bool = False
+    n_blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -192,10 +193,12 @@ class Page:
 def count_text(elements: list[Element], blocks: list[Block]) -> None:
     """Work out anew what each element holds of these blocks."""
     for element in elements:
-        element.chars, element.link_chars, element.holds_title, element.holds_lead = 0, 0, False, False
+        element.n_blocks = element.chars = element.link_chars = 0
+        element.holds_title = element.holds_lead = False
     awaits_lead = False
     for block in blocks:
         element = block.element
+        element.n_blocks += 1
         element.chars += len(block.text)
         element.link_chars += block.link_chars
         if element.tag == "h1":
@@ -203,6 +206,7 @@ def count_text(elements: list[Element], blocks: list[Block]) -> None:
         elif awaits_lead and not (block.is_byline() or block.is_links()):
             element.holds_lead, awaits_lead = True, False
     for element in reversed(elements[1:]):
+        element.parent.n_blocks += element.n_blocks
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.holds_title |= element.holds_title

@@ -9,6 +9,7 @@ reader comments that give themselves away by their shape.
 Pages do not depend on each other, so this is one pass without a shuffle.
 """
 
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
 MIN_SIBLING_POINTS = 10
 
+_THREAD_HEADING = re.compile(r"(\d+ |readers?'? )?(comments?|replies|responses)( \(\d+\))?:?", re.IGNORECASE)
+
 
 def extract_main_text(
     pages: DataFrame, *, html: str = "html", carry: tuple[str, ...] = ("page_id", "url")
@@ -85,25 +88,27 @@ def _mark_furniture(page: Page) -> None:
 
 
 def _mark_threads(page: Page) -> None:
-    """Like containers that follow the page's first prose, and each open with a byline, are readers' posts."""
-    opening, closing, prose_starts = {}, {}, len(page.blocks)
+    """Mark what readers wrote after the page's first prose.
+
+    That is any container under a heading such as "3 comments", and any run of like ones that each open with a byline.
+    """
+    opening, prose_starts = {}, len(page.blocks)
     for place, block in enumerate(page.blocks):
         opening.setdefault(block.element, place)
-        closing[block.element] = place
         if len(block.text) >= MIN_PROSE_CHARS and not block.element.is_furniture:
             prose_starts = min(prose_starts, place)
     runs = defaultdict(list)
     for element in reversed(page.elements[1:]):
         if element in opening:
             opening[element.parent] = min(opening[element], opening.get(element.parent, opening[element]))
-            closing[element.parent] = max(closing[element], closing.get(element.parent, 0))
             if element.tag in ("div", "li", "article"):
                 runs[element.parent, element.tag, element.label].append(element)
 
-    def is_post(element: Element) -> bool:
-        return prose_starts < opening[element] < closing[element] and page.blocks[opening[element]].is_byline()
-
-    posts = {post for run in runs.values() if len(run) >= MIN_THREAD_POSTS and all(map(is_post, run)) for post in run}
+    later = {one: page.blocks[place] for one, place in opening.items() if place > prose_starts and one.n_blocks > 1}
+    signed = {element for element, block in later.items() if block.is_byline()}
+    posts = {post for run in runs.values() if len(run) >= MIN_THREAD_POSTS and signed.issuperset(run) for post in run}
+    posts |= {element for element, block in later.items() if _THREAD_HEADING.fullmatch(block.text)}
+    posts = {element for element in posts if not element.holds_lead}
     for element in page.elements:
         if element in posts or element.parent in posts:
             posts.add(element)
@@ -160,10 +165,13 @@ def _with_siblings(elements: list[Element], best: Element) -> set[Element]:
         in_content = best.parent.is_content
         is_title = sibling.holds_title and not sibling.holds_lead
         is_prose = is_title or sibling.tag in PARTS_OF_TEXT and (in_content or sibling.chars >= MIN_PROSE_CHARS)
-        is_next_part = is_alike and (bool(best.label) or best.tag == "section" or in_content)
+        is_next_part = is_alike and (bool(best.label) or best.tag == "section" or best.n_blocks == 1 or in_content)
         return (sibling.own_points >= enough or is_prose or is_next_part) and sibling.link_density() < MAX_LINK_DENSITY
 
     siblings = [other for other in elements if other.parent is best.parent]
     # Nothing before the title belongs to the article.
     titled = [place for place, other in enumerate(siblings[: siblings.index(best) + 1]) if other.holds_title]
-    return {other for other in siblings[min(titled, default=0) :] if other is best or goes_on_in(other)}
+    rest = siblings[min(titled, default=0) :]
+    kept = [place for place, other in enumerate(rest) if other is best or goes_on_in(other)]
+    between = (other for other in rest[kept[0] : kept[-1]] if other.tag in PARAGRAPHS)
+    return {*(rest[place] for place in kept), *between}

@@ -29,6 +29,7 @@ AROUND_THE_STORY = {
     "link farm": f'<div class="x">{STORY}<a href="/">Next page</a></div><div class="y">{LINKS}</div>',
     "comments": f'<article>{STORY}<section id="comments"><article>{NOISE * 20}</article></section></article>',
     "unmarked comments": f'<div class="a">{STORY}</div><div class="b"><h3>Your views</h3>{POSTS}</div>',
+    "headed comments": f"<article>{STORY}<section><h2>Comments (1)</h2>{NOISE * 9}</section></article>",
     "inside": (
         f'<article><p>{A}<script>"</p>"</script></p><div class="ad">{NOISE}</div><form>{NOISE}</form><ul>{MENU}</ul>'
         f'<p hidden>x</p><p>Short.<span style="display: none">x</span><!-- x --></p><p>{B}<footer>x</footer></article>'
@@ -44,6 +45,11 @@ PAGES = {name: (html, BLOCKS) for name, html in AROUND_THE_STORY.items()} | {
         ["Title", *BLOCKS * 3, "End."],
     ),
     "strong sibling": (f'<div class="a">{STORY * 3}</div><div class="b"><div>{STORY * 2}</div></div>', BLOCKS * 5),
+    "heading between parts": (
+        f'<div class="a">{STORY * 3}</div><h2>Next</h2><div class="a">{STORY}</div><h2>Elsewhere</h2>',
+        [*BLOCKS * 3, "Next", *BLOCKS],
+    ),
+    "divs as paragraphs": (f"<div><div>{A * 3}</div><div>Short.</div></div><div>Imprint</div>", [A * 3, "Short."]),
     "sections": (
         f"<article><header><h1>Title</h1>Today</header><section>{STORY * 3}</section><section><h2>More</h2><p>{C}",
         ["Title", *BLOCKS * 3, "More", C],

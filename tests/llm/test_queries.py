@@ -99,7 +99,8 @@ def test_each_stage_removes_what_it_is_meant_to_and_keeps_all_columns(spark, tmp
 )
 def test_every_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept):
     rows = [(None, None), (1, None), (2, ""), (3, "short"), *[(4, prose(4, 60))] * 2, (None, prose(4, 60))]
-    docs = with_clashes(documents(spark, [(*row, None) for row in [*rows, (5, prose(5, 200_000))]]))
+    # That makes 200,000 words, which fill the blocks of the mix exactly.
+    docs = with_clashes(documents(spark, [(*row, None) for row in [*rows, (5, prose(5, 199_819))]]))
     docs = docs.withColumns({"lang": F.lit(None), "Size": F.create_map(F.lit("a"), F.array(F.lit(1.5)))})
     literal_table(spark, [(None, 1), (4, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
