@@ -116,7 +116,10 @@ def _draw(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFram
     lots = store(docs.drop("text"))
 
     def lowest(rows: DataFrame, most: int, role: str) -> DataFrame:
-        return rows.select("lot").distinct().orderBy("lot").limit(most).withColumn(role, F.lit(True))
+        # Lots are even over all 64-bit integers, so only about twice as many as are wanted need be ranked.
+        texts = max(rows.agg(F.approx_count_distinct("lot")).first()[0], 2 * most)
+        low = rows.where(F.col("lot") <= (2**64 - 1) * 2 * most // texts - 2**63)
+        return low.select("lot").distinct().orderBy("lot").limit(most).withColumn(role, F.lit(True))
 
     reported = lookup(lots, confirmed.toDF("id").distinct(), ["id"], "semi")
     examples = lowest(reported, training.max_confirmed, "is_confirmed")
