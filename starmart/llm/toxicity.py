@@ -36,6 +36,7 @@ MIN_PRECISION = 0.7
 # The log-odds of every text where there is nothing to learn from.
 UNTRAINED_BIAS = -4.0
 
+_ROLES = ("is_confirmed", "is_unlabelled")
 _TERM_BREAK = r"[^\pL\pM\pN]+"
 
 
@@ -129,27 +130,28 @@ def _draw(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFram
 
 def _candidates(sample: DataFrame, prior: float, most: int) -> list[str]:
     """The features that are more common among the confirmed texts than chance explains, the clearest first."""
-    n_confirmed, n_texts = sample.agg(F.count_if("is_confirmed"), F.count("*")).first()
+    n_confirmed, n_unlabelled, n_texts = sample.agg(*map(F.count_if, _ROLES), F.count("*")).first()
     if n_confirmed in (0, n_texts):
         return []
-    counts = map_partitions(sample, _count_features, "name string, hits long, texts long")
-    counts = counts.groupBy("name").agg(F.sum("hits").alias("hits"), F.sum("texts").alias("texts"))
+    counts = map_partitions(sample, _count_features, "name string, hits long, unlabelled long, texts long")
+    counts = counts.groupBy("name").sum().toDF(*counts.columns)
 
     def surprise(found: Column, expected: Column) -> Column:
         return F.when(found > 0, found * F.log(found / expected)).otherwise(0.0)
 
     hits, texts, share = F.col("hits"), F.col("texts"), n_confirmed / n_texts
     evidence = surprise(hits, texts * share) + surprise(texts - hits, texts * (1 - share))
-    lift = hits / (texts * share)
-    telling = counts.where((hits > 1) & (lift > 1) & (evidence >= MIN_EVIDENCE) & (prior * lift >= MIN_PRECISION))
+    # Only the unlabelled texts show how common a feature is, since the confirmed ones are drawn far more densely.
+    is_precise = prior * hits / n_confirmed >= MIN_PRECISION * F.col("unlabelled") / n_unlabelled
+    telling = counts.where((hits > 1) & (hits > texts * share) & (evidence >= MIN_EVIDENCE) & is_precise)
     return [row.name for row in telling.orderBy(evidence.desc(), "name").limit(most).collect()]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in slices(batches, "text"):
         rows, features, names = _features(part["text"])
-        is_hit = part["is_confirmed"].to_numpy(zero_copy_only=False)[rows]
-        yield [names, np.bincount(features[is_hit], minlength=len(names)), np.bincount(features, minlength=len(names))]
+        by_role = (features[part[role].to_numpy(zero_copy_only=False)[rows]] for role in _ROLES)
+        yield [names, *(np.bincount(found, minlength=len(names)) for found in (*by_role, features))]
 
 
 def _held_features(names: list[str], texts: pa.Array) -> Columns:
@@ -188,7 +190,7 @@ def _minimize_risk(held: pa.Table, n_features: int, prior: float, training: Trai
     the loss on many clean texts, as the logistic loss would.
     """
     rows, features = owners(lengths_of(held["features"])), pc.list_flatten(held["features"]).to_numpy()
-    is_confirmed, is_unlabelled = held["is_confirmed"].to_numpy(), held["is_unlabelled"].to_numpy()
+    is_confirmed, is_unlabelled = (held[role].to_numpy() for role in _ROLES)
     # What each text weighs in the risk of missing toxic text, and in that of accusing clean text.
     as_toxic = prior * is_confirmed / is_confirmed.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic

@@ -34,6 +34,13 @@ def test_unseen_texts_are_told_apart(model):
     assert (scores >= 0.5).tolist() == [n % 5 == 0 for n in range(500)]
 
 
+def test_a_corpus_far_larger_than_the_unlabelled_sample_trains_as_well(spark):
+    docs = documents(spark, [(n, text_of(n)) for n in range(10_000, 20_000)])
+    model = ToxicityModel.fit(docs, docs.where("doc_id % 10 = 0"), 0.2, Training(max_confirmed=800, max_unlabelled=800))
+    scores = model.scores_of(pa.array([text_of(n) for n in range(500)]))
+    assert (scores >= 0.5).tolist() == [n % 5 == 0 for n in range(500)]
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     long = prose("long", 700_000)
     docs = with_clashes(documents(spark, [*odd_rows(), (500, long), *[(501, f"{long} BLORP,Zwack!")] * 2]))
