@@ -23,7 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A row without a source is judged on its own, and repeated rows stay or go together.
     """
-    return QualityVerdicts.of(docs, carry=tuple(docs.columns)).kept()
+    return QualityVerdicts.of(docs).kept()
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,9 +89,12 @@ class BetaPrior:
 class QualityVerdicts:
     """The verdicts on a corpus and on its hosts."""
 
+    rules: Rules
     prior: BetaPrior
     _hosts: DataFrame
+    # The input with all its columns, and the stored measures with only the carried ones.
     _rows: DataFrame
+    _measured: DataFrame
 
     @classmethod
     def of(
@@ -103,7 +106,7 @@ class QualityVerdicts:
         text: str = "text",
         carry: tuple[str, ...] = ("doc_id",),
     ) -> Self:
-        """Measure every whole text once, and judge it by the ``rules`` and by its ``host``.
+        """Measure every whole text, and rate it by the ``rules`` and by its ``host``.
 
         A host is rejected if its shrunk rate is above the limit and above the prior's mean, so a corpus of
         one host, or of equally bad ones, loses only the documents that fail on their own. A null or empty
@@ -111,8 +114,8 @@ class QualityVerdicts:
         each count and each get a verdict, and an empty table gives empty results.
         """
         host = column(host) if isinstance(host, str) else host
-        rows = docs.select(carried(carry), host.cast("string").alias("host"), whole_text(text))
-        measured = store(map_column(rows, "text", measure, ", ".join(f"{name} long" for name in MEASURES)))
+        inputs = (host.cast("string").alias("host"), whole_text(text))
+        measured = store(_with_measures(docs.select(carried(carry), *inputs)))
 
         counts = (F.count("*").alias("n_docs"), F.count_if(rules.any_failed()).alias("n_failed"))
         hosts = store(measured.where(F.isnotnull("host")).groupBy("host").agg(*counts))
@@ -120,10 +123,7 @@ class QualityVerdicts:
         # The allowance keeps rounding errors from setting a host above a mean that it equals.
         is_kept = prior.shrunk_rate() <= max(rules.max_host_failure_rate, prior.mean) + 1e-12
         hosts = hosts.withColumns({"host_rate": prior.shrunk_rate(), "host_kept": is_kept})
-
-        judged = lookup(measured, hosts.select("host", "host_rate", "host_kept"), ["host"])
-        kept = ~rules.base_failed() & F.coalesce("host_kept", F.lit(True))
-        return cls(prior, hosts, judged.withColumns({"base_failed": rules.base_failed(), "kept": kept}))
+        return cls(rules, prior, hosts, docs.select(carried(docs.columns), *inputs), measured)
 
     def hosts(self) -> DataFrame:
         """Each ``host`` with its ``n_docs``, ``n_failed``, shrunk ``host_rate`` and ``host_kept``."""
@@ -131,11 +131,16 @@ class QualityVerdicts:
 
     def documents(self) -> DataFrame:
         """Each row's carried columns, its measures, ``base_failed``, ``kept``, and its host's rate and verdict."""
-        return with_carried(self._rows, *MEASURES, "base_failed", "kept", "host_rate", "host_kept")
+        return with_carried(self._judged(self._measured), *MEASURES, "base_failed", "kept", "host_rate", "host_kept")
 
     def kept(self) -> DataFrame:
-        """The carried columns of the rows that are kept, and nothing else."""
-        return with_carried(self._rows.where("kept"))
+        """The rows that are kept, with all their columns unchanged. To spare storing them, they are measured again."""
+        return with_carried(self._judged(_with_measures(self._rows)).where("kept"))
+
+    def _judged(self, measured: DataFrame) -> DataFrame:
+        judged = lookup(measured, self._hosts.select("host", "host_rate", "host_kept"), ["host"])
+        failed = self.rules.base_failed()
+        return judged.withColumns({"base_failed": failed, "kept": ~failed & F.coalesce("host_kept", F.lit(True))})
 
 
 def host_of(url: Column | str) -> Column:
@@ -158,6 +163,10 @@ def measure(texts: pa.Array) -> Columns:
     return [words.counts, word_chars, count_bytes(_IS_SYMBOL), _duplicate_lines(texts), _repeated_words(words)]
 
 
+def _with_measures(rows: DataFrame) -> DataFrame:
+    return map_column(rows, "text", measure, ", ".join(f"{name} long" for name in MEASURES))
+
+
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     split = pc.split_pattern(texts, "\n")
     lines = split.flatten()

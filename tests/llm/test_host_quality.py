@@ -56,7 +56,7 @@ def test_a_bad_host_loses_all_documents_but_a_small_one_is_given_the_benefit_of_
     hosts |= {"hot": (400, 20), "spam": (40, 36), "tiny": (1, 1), None: (9, 8)}
     texts = [prose(1, 60), prose(1, 60).replace(" ", "# ")]
     rows = [(n, texts[n < bad], host) for host, (count, bad) in hosts.items() for n in range(count)]
-    verdicts = QualityVerdicts.of(documents(spark, rows), carry=("source",))
+    verdicts = QualityVerdicts.of(documents(spark, rows))
     assert [row.host for row in verdicts.hosts().where("NOT host_kept").collect()] == ["spam"]
     kept = Counter(row.source for row in verdicts.kept().collect())
     assert kept == {host: count for host, (count, _) in hosts.items() if host != "spam"}
