@@ -45,7 +45,7 @@ def isolated_rows(rows: DataFrame, width: int, threshold: Fraction) -> DataFrame
     # Stored, so that questions and answers refer to the same slices whichever tasks are run again.
     sent = store(map_partitions(rows.select(*ROW_KEY, "text"), partial(_send, width, buckets), schema))
 
-    questions = sent.where(F.isnotnull("bucket")).drop("texts")
+    questions = sent.where(F.isnotnull("bucket")).drop("texts").repartitionById(buckets, "bucket")
     answers = questions.groupBy("bucket").applyInArrow(_answer, "slice binary, holders binary")
     accounts = sent.where(F.isnull("bucket")).select("slice", "texts")
 
