@@ -33,6 +33,7 @@ from starmart.llm.jaccard.isolation import ROW_KEY, isolated_rows
 from starmart.llm.rows import carried, column, store, store_step, whole_text, with_carried
 from starmart.llm.tasks import Columns, map_column, map_partitions
 from starmart.llm.words import shingle_sets
+from starmart.operators.evaluation import select_once
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
 
@@ -177,12 +178,13 @@ def _rare_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = lookup(postings, store(counts.where(F.col("frequency") > 1)), ["shingle"], "inner")
     entries = F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("entries")
     ordered = sets.select("set_no", "copies", "size").join(shared.groupBy("set_no").agg(entries), "set_no")
-    ordered = ordered.withColumns({"shingles": F.col("entries.shingle"), "frequencies": F.col("entries.frequency")})
+    # Left to the optimizer, these lists would be built anew for each shingle of the prefix.
+    lists = (F.col("entries.shingle").alias("shingles"), F.col("entries.frequency").alias("frequencies"))
+    ordered = select_once(ordered, "set_no", "copies", "size", *lists)
 
     length = _prefix_length(threshold)
-    last = F.element_at("entries", length)["frequency"]
-    family = F.filter(F.slice("entries", 1, length), lambda entry: 2 * entry["frequency"] >= last)[0]["shingle"]
-    return ordered.where(length > 0).withColumn("family", family).drop("entries")
+    rarer = F.filter(F.slice("frequencies", 1, length), lambda count: 2 * count < F.get("frequencies", length - 1))
+    return ordered.where(length > 0).withColumn("family", F.get("shingles", F.size(rarer)))
 
 
 def _blocks(ordered: DataFrame, block_sets: int) -> DataFrame:

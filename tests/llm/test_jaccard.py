@@ -98,6 +98,13 @@ def test_a_tile_reports_each_similar_pair_exactly_once(seed):
     assert sorted(found(sets[:15], None) + found(sets[15:], None) + found(sets[:15], sets[15:])) == expected
 
 
+def test_very_long_near_copies_are_compared_whole(spark):
+    body, ending = prose("body", 300_000), prose("ending", 100_000)
+    rows = [(1, f"{body} {ending}"), (2, f"one word more {body} {ending}"), (3, f"{body} {ending[::-1]}")]
+    found = JaccardJoin.of(documents(spark, rows)).components().drop("n_shingles")
+    assert rows_of(found) == [(1, 1, 1), (2, 1, 1), (3, 3, 0)]
+
+
 def test_empty_table(spark):
     join = JaccardJoin.of(documents(spark, []))
     assert join.components().collect() == join.pairs().collect() == join.deduplicated().collect() == []
