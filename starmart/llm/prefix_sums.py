@@ -23,4 +23,5 @@ def with_sums_before(
     totals = banded.groupBy(*keys, "_band").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     bases = totals.withColumns({name: F.zeroifnull(F.sum(name).over(earlier_bands)) for name in amounts})
     sums = {name: F.col(name) + F.zeroifnull(F.sum(amount).over(earlier_rows)) for name, amount in amounts.items()}
-    return banded.join(bases, [*keys, "_band"]).withColumns(sums).select(*rows.columns, *amounts)
+    # The rows have to be shuffled by band in any case, so broadcasting the bases would save nothing.
+    return banded.join(bases.hint("merge"), [*keys, "_band"]).withColumns(sums).select(*rows.columns, *amounts)
