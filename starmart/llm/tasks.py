@@ -22,14 +22,24 @@ from starmart.sources.filesystem import Location
 SLICE_SIZE = 4 << 20
 SLICE_ROWS = 2**15
 
+# Spark keeps several copies of a batch outside the heap, and by default lets it grow to 64 MB.
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SIZE = "3m"
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Like ``mapInArrow``, but ``function`` yields plain lists of columns, which are given the ``schema``."""
-    ship_package(rows.sparkSession)
+    """Like ``mapInArrow``, but ``function`` yields plain lists of columns, which are given the ``schema``.
+
+    A session that sets no size for Arrow batches is given a small one, and keeps it, since the plan runs later.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
