@@ -9,7 +9,7 @@ where the pre-tokenizer cuts depends only on the few characters nearby. So where
 same tokens at the same bytes, well away from the ends of both, one can be continued by the other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import chain, groupby
@@ -44,29 +44,33 @@ def encode(
     carry: tuple[str, ...] = ("doc_id",),
     leaf_bytes: int = LEAF_BYTES,
     packed: bool = False,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``, repeats included: the carried columns, ``n_tokens`` and ``ids``.
 
     The ids are those of the library for the whole text, however long, with no special tokens added. Null
     and empty texts have none. A text of up to ``leaf_bytes`` is a tree of one leaf and is not shuffled.
+    ``with_decoded`` adds what :func:`decode` would give as ``decoded``, without a second Python worker per task.
     """
     if leaf_bytes < MIN_LEAF_BYTES:
         raise ValueError(f"A leaf must be allowed at least {MIN_LEAF_BYTES} bytes.")
     _require_byte_level(tokenizer.encoder())
     rows = docs.select(carried(carry), whole_text(text))
-    is_leaf, result = F.octet_length("text") <= leaf_bytes, f"ids {ids_type(packed)}"
-    short = map_column(rows.where(is_leaf), "text", partial(_encode_leaves, tokenizer, packed), result)
+    is_leaf, finish = F.octet_length("text") <= leaf_bytes, partial(_results, tokenizer, packed, with_decoded)
+    result = f"ids {ids_type(packed)}" + (", decoded string" if with_decoded else "")
+    short = map_column(rows.where(is_leaf), "text", lambda texts: finish(*tokenizer.encoder().encode(texts)), result)
 
     # Stored, the trees keep their numbers when a task has to be run again.
     trees = rows.where(~is_leaf).withColumn("tree", F.monotonically_increasing_id())
     leaves = store(map_partitions(trees, partial(_cut, leaf_bytes), _after(rows, "tree long, leaf int, text binary")))
     spread = leaves.repartition("tree", "leaf")
-    encoded = map_column(spread, "text", partial(_encode_leaves, tokenizer, True), "ids binary")
+    encoded = map_column(spread, "text", partial(_encode_leaves, tokenizer), "ids binary")
     in_order = encoded.repartition("tree").sortWithinPartitions("tree", "leaf")
-    joined = map_partitions(in_order, partial(_join_trees, tokenizer, packed), _after(rows, result))
+    joined = map_partitions(in_order, partial(_join_trees, tokenizer, finish), _after(rows, result))
 
     n_tokens = F.octet_length("ids") / ID.itemsize if packed else F.size("ids")
-    return with_carried(short.union(joined).withColumn("n_tokens", n_tokens.cast("long")), "n_tokens", "ids")
+    counted = short.union(joined).withColumn("n_tokens", n_tokens.cast("long"))
+    return with_carried(counted, "n_tokens", *short.drop(CARRIED).columns)
 
 
 def decode(
@@ -203,13 +207,20 @@ def _cut(leaf_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns
         yield [part[CARRIED].take(first_rows), part["tree"].take(row), leaf, list(chain.from_iterable(trees))]
 
 
-def _encode_leaves(tokenizer: TokenizerFile, packed: bool, texts: pa.Array) -> Columns:
-    return [ids_column(*tokenizer.encoder().encode(texts), packed)]
+def _encode_leaves(tokenizer: TokenizerFile, texts: pa.Array) -> Columns:
+    return [ids_column(*tokenizer.encoder().encode(texts), packed=True)]
 
 
-def _join_trees(tokenizer: TokenizerFile, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _results(tokenizer: TokenizerFile, packed: bool, decoded: bool, ids: np.ndarray, offsets: np.ndarray) -> Columns:
+    rows = ids_column(ids, offsets, packed)
+    return [rows, _codec(tokenizer.encoder()).decode(rows)] if decoded else [rows]
+
+
+def _join_trees(
+    tokenizer: TokenizerFile, finish: Callable[[np.ndarray, np.ndarray], Columns], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     places = ((tree, batch, row) for batch in batches for row, tree in enumerate(batch["tree"].to_pylist()))
     for _, of_tree in groupby(places, itemgetter(0)):
         leaves = [batch.slice(row, 1) for _, batch, row in of_tree]
         ids = _codec(tokenizer.encoder()).concatenate([from_binary(leaf["ids"], ID)[0] for leaf in leaves])
-        yield [leaves[0][CARRIED], ids_column(ids, np.array([0, len(ids)]), packed)]
+        yield [leaves[0][CARRIED], *finish(ids, np.array([0, len(ids)]))]

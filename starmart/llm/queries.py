@@ -111,6 +111,6 @@ def standard_recipe() -> Recipe:
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Each document's packed ``ids``, with the SHA-256 of these and of the text that they decode to."""
     tokenizer = TokenizerFile.load(docs.sparkSession, BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer, packed=True), tokenizer, carry=("doc_id", "n_tokens", "ids"))
-    digests = (F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
-    return decoded.select("doc_id", "n_tokens", *digests, "ids")
+    encoded = bpe.encode(docs, tokenizer, packed=True, with_decoded=True)
+    digests = (F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", "n_tokens", *digests, "ids")
