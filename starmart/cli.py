@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from starmart.config import ConfigError, Deployment, read_deployment
+from starmart.incremental.sync import SyncedZone
 from starmart.jobs import Job, all_jobs
 from starmart.plans.etl import run_etl, star_for, transform
 from starmart.plans.ingest import ingest
@@ -42,6 +43,12 @@ def _ingest(options: Namespace) -> None:
     _print(ingest(deployment.deliveries, deployment.raw))
 
 
+def _sync(options: Namespace) -> None:
+    """Keep a zone equal to the delivered files, reading only those that changed."""
+    synced = SyncedZone(_deployment(options).deliveries, FolderStore(build_session(), options.zone))
+    _print(dict(sorted(synced.sync().groupBy("change_kind").count().collect())))
+
+
 def _transform(options: Namespace) -> None:
     """Build the star from the raw zone and publish it."""
     deployment = _deployment(options)
@@ -163,6 +170,7 @@ def _parser() -> ArgumentParser:
 
     add("etl", _etl, deployed, loading)
     add("ingest", _ingest, deployed)
+    add("sync", _sync, deployed).add_argument("--zone", required=True, help="a folder for the synced tables alone")
     add("transform", _transform, deployed)
     add("prepare", _prepare, deployed)
     add("load", _load, deployed, loading)

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructType, TimestampType
 
 from starmart.concurrency import for_each, together
 from starmart.functions.aggregates import total
@@ -33,11 +33,22 @@ from starmart.sources.text_files import Scan, TextFolder, name_matches, stable_s
 logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantined_lines"
+QUARANTINE_SCHEMA = schema_of(
+    dataset=StringType(),
+    file_name=StringType(),
+    line_no=LongType(),
+    line_text=StringType(),
+    reason=StringType(),
+    bad_column=StringType(),
+)
 MANIFEST = "ingested_files"
 MANIFEST_SCHEMA = schema_of(
     dataset=StringType(), file_name=StringType(), data_lines=LongType(), header_names=ArrayType(StringType())
 )
 
+# Each batch numbers its records within a range of its own, so that ids rise with the order of landing.
+IDS_PER_BATCH = 2**40
+
 # The line archives of the delivery folder and of the code list folder.
 ARCHIVES = ("csv_lines", "csv_lookup_lines")
 
@@ -52,6 +63,13 @@ class Dataset:
     # The column that numbers the rows by file name and then by line.
     row_number: str = "row_id"
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of its :meth:`records`."""
+        origin = {"file_name": StringType(), "line_no": LongType(), "received_at": TimestampType()}
+        contents = schema_of(*self.columns, extra_columns=MapType(StringType(), StringType()))
+        return StructType([*schema_of(**{self.row_number: LongType()}, **origin), *contents])
+
     def parse(self, delivered: CsvFiles, numbered_from: int = 0) -> DataFrame:
         """This dataset's lines as rows of its raw table, the bad ones with a ``fault``."""
         own = delivered.of_source(self.name).checked()
@@ -101,6 +119,10 @@ class Delivery:
     # How many non-empty lines the files have together, headers included, where the sender says so.
     expected_lines: int | None = None
 
+    def require_visible(self, spark: SparkSession) -> None:
+        if hidden := self.folder.hidden_files(spark, self.pattern):
+            raise HiddenFilesError(f"Spark cannot see {', '.join(hidden)} in {self.folder.path}. Rename or move them.")
+
 
 class HiddenFilesError(RuntimeError):
     """Delivered files have names that Spark passes over, so their lines would be lost."""
@@ -277,8 +299,7 @@ def year_from_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, delivery: Delivery) -> Scan:
-    if hidden := delivery.folder.hidden_files(spark, delivery.pattern):
-        raise HiddenFilesError(f"Spark cannot see {', '.join(hidden)} in {delivery.folder.path}. Rename or move them.")
+    delivery.require_visible(spark)
     return delivery.folder.scan(spark, delivery.pattern, delivery.dataset.name)
 
 

@@ -1,5 +1,6 @@
 """Line archives: folders of text files that are kept as one table, with a row per line."""
 
+import re
 from dataclasses import dataclass
 from math import ceil
 
@@ -27,6 +28,9 @@ class UnpackedFolder(TextFolder):
     an underscore, hold a colon or end in ``.gz`` without meaning anything to Spark or the file system.
     """
 
+    # Whether the folder holds other things too, and so has to be listed by prefix.
+    shared: bool = False
+
     def unpack(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> int:
         """Add the files that these lines make up, and return how many of the lines are not empty."""
         name = F.url_encode("file_name")
@@ -54,8 +58,10 @@ class UnpackedFolder(TextFolder):
         return []
 
     def candidates(self, location: Location, prefix: str) -> list[str]:
-        """The whole folder, since only wanted files are unpacked into it."""
-        return [self.path]
+        if not self.shared:
+            return [self.path]
+        escaped = re.sub(rb"[^\w-]", lambda byte: b"~%02X" % ord(byte[0]), prefix.encode()).decode()
+        return location.starting_with(f"name_0=-{escaped[:_CHARACTERS_PER_FOLDER]}")
 
     def file_name(self, stored_path: Column) -> Column:
         escaped = F.regexp_replace(stored_path, r"/?name_\d+=-|/piece=.*", "")

@@ -51,18 +51,19 @@ class TextFolder:
 
     path: str
 
-    def scan(self, spark: SparkSession, pattern: str, source: str, *, streaming: bool = False) -> Scan:
+    def scan(
+        self, spark: SparkSession, pattern: str, source: str, *, streaming: bool = False, only: Sequence[str] = ()
+    ) -> Scan:
         """The lines of the files that fit ``pattern``, labelled as ``source``.
 
         Only fitting files are opened. Except by a stream, which has to watch the whole folder, no subfolder is
-        entered that lacks the pattern's literal start. A folder that does not exist is an error.
+        entered that lacks the pattern's literal start. A folder that does not exist is an error. Given ``only``
+        some paths of a :meth:`listing`, just these are read and the folder is not listed again.
         """
-        location = Location(spark.sparkContext, self.path)
-        if not location.exists():
-            raise FileNotFoundError(f"There is no folder {self.path}.")
+        location = self._location(spark)
         if streaming:
             lines = spark.readStream.text(glob_literal(self.path), recursiveFileLookup=True)
-        elif candidates := self.candidates(location, pattern.partition("*")[0]):
+        elif candidates := only or self.candidates(location, pattern.partition("*")[0]):
             lines = spark.read.text(list(map(glob_literal, candidates)), recursiveFileLookup=True)
         else:
             lines = spark.range(0).withColumns({"value": F.lit(""), "_metadata": F.lit(None).cast(_METADATA)}).limit(0)
@@ -79,6 +80,20 @@ class TextFolder:
         stored_path = _relative_path(F.col("file_uri"), root)
         return Scan(source, lines, self.file_name(stored_path), self.piece(stored_path))
 
+    def listing(self, spark: SparkSession, pattern: str) -> DataFrame:
+        """Each fitting file with content: its ``file_name``, the ``paths`` that hold it, and its ``version``.
+
+        The version is a hash of sizes and times of change, so no file is opened.
+        """
+        location = self._location(spark)
+        candidates = list(map(glob_literal, self.candidates(location, pattern.partition("*")[0])))
+        found = spark.read.load(candidates, "binaryFile", recursiveFileLookup=True).where(F.col("length") > 0)
+        stored_path = _relative_path(F.col("_metadata.file_path"), location.uri_path().rstrip("/") + "/")
+        stamp = F.xxhash64(stored_path, "length", "modificationTime")
+        pieces = found.select(self.file_name(stored_path).alias("file_name"), "path", stamp.alias("stamp"))
+        files = pieces.where(name_matches(F.col("file_name"), pattern)).groupBy("file_name")
+        return files.agg(F.collect_list("path").alias("paths"), F.bit_xor("stamp").alias("version"))
+
     def hidden_files(self, spark: SparkSession, pattern: str) -> list[str]:
         """The fitting files with content that Spark passes over, because a part of their path starts with . or _."""
         names = Location(spark.sparkContext, self.path).filled_files(pattern.partition("*")[0])
@@ -95,6 +110,12 @@ class TextFolder:
         """Where a stored file belongs among those that make up one file."""
         return F.lit(0).cast("bigint")
 
+    def _location(self, spark: SparkSession) -> Location:
+        location = Location(spark.sparkContext, self.path)
+        if not location.exists():
+            raise FileNotFoundError(f"There is no folder {self.path}.")
+        return location
+
 
 def stable_splits(spark: SparkSession) -> AbstractContextManager:
     """A block within which all scans of the same files agree on their splits.

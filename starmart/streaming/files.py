@@ -10,7 +10,7 @@ from starmart.concurrency import together
 from starmart.functions.aggregates import total
 from starmart.jobs import job
 from starmart.operators.compare import ReconciliationError
-from starmart.plans.ingest import PAYROLL, QUARANTINE, UPLOAD_PATTERNS, archived_lines
+from starmart.plans.ingest import IDS_PER_BATCH, PAYROLL, QUARANTINE, UPLOAD_PATTERNS, archived_lines
 from starmart.schemas import RAW_TABLES
 from starmart.scratch import materialize, scratch_folder
 from starmart.sources.archive import UnpackedFolder
@@ -23,9 +23,6 @@ from starmart.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-# Each batch numbers its records within a range of its own, so that ids rise with the order of landing.
-IDS_PER_BATCH = 2**40
-
 
 def file_ingest_job(folder: TextFolder, zone: FolderStore, pattern: str = UPLOAD_PATTERNS[PAYROLL]) -> StreamJob:
     """Append each new file's good lines to the raw table ``payroll``, and its bad ones to the quarantine.

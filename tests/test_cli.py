@@ -64,6 +64,11 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, deployment, starmart)
     assert starmart("compare", deployment)[0] == 0
 
 
+def test_syncing_reports_what_changed(tmp_path, deployment, starmart):
+    reports = [json.loads(starmart("sync", deployment, "--zone", tmp_path / "synced")[1]) for _ in range(2)]
+    assert reports == [{"added": 3}, {"unchanged": 3}]
+
+
 def test_pruning_keeps_the_newest_batches_and_all_members(spark, tmp_path, deployment, starmart):
     staging = CatalogStore(spark, "pruned_by_command").create_database(str(tmp_path / "catalog"))
     in_catalog = f'kind = "catalog", database = "{staging.database}"'
