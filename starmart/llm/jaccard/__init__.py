@@ -1 +1 @@
-"""The exact n-gram Jaccard self-join. ``join`` is the operator; ``isolation`` and ``tiles`` are two of its steps."""
+"""The exact n-gram Jaccard self-join. ``join`` is the operator, and the other modules are its steps."""

@@ -7,12 +7,13 @@ of both. With the rarest shingles first, few others do. The steps:
 2. The remaining sets are ordered by the number of sets that hold each shingle.
 3. Sets with a like prefix are packed into blocks of bounded size. Most blocks hold a set or two, and a
    large group of near copies fills many.
-4. Blocks are joined on their prefix shingles, under the length and positional filters.
+4. Blocks are joined on their prefix shingles, under the length and positional filters (``blocks``).
 5. Each matching pair of blocks is a tile. In it the same filters and the suffix filter are applied set by
    set, and what is left is verified (``tiles``). A pair of sets lies in just one tile and is verified once.
 
 Nothing is capped. A group of m near copies has up to m * m / 2 links, and counting them takes that much
-work, but in tiles that spread over the cluster. Shingles are compared by 64-bit hashes.
+work, but in tiles that spread over the cluster. Deduplication needs only the components, so it first ties
+such a group to a hub, and skips the pairs that this connects. Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -24,34 +25,29 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import to_lists
-from starmart.llm.jaccard import tiles
+from starmart.llm.jaccard import blocks, tiles
 from starmart.llm.jaccard.isolation import ROW_KEY, isolated_rows
 from starmart.llm.rows import carried, column, store, store_step, whole_text, with_carried
 from starmart.llm.tasks import Columns, map_column, map_partitions
 from starmart.llm.words import shingle_sets
-from starmart.operators.evaluation import select_once
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
 
-# What a block holds at most, on average over the blocks of its family.
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 2**17
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """A corpus joined with itself, ready to give its pairs, its components or one document of each."""
 
     threshold: Fraction
+    block_sets: int
     # The input, and for each of its rows the ``digest`` of its set, which is null if it can have no link.
     _rows: DataFrame
     _members: DataFrame
     _sets: DataFrame
-    _tiles: DataFrame
 
     @classmethod
     def of(
@@ -62,7 +58,7 @@ class JaccardJoin:
         threshold: float = 0.8,
         doc_id: str = "doc_id",
         text: str = "text",
-        block_sets: int = BLOCK_SETS,
+        block_sets: int = blocks.BLOCK_SETS,
     ) -> Self:
         """Link the rows whose sets of ``width``-word shingles, A-Z lower-cased, reach the ``threshold``.
 
@@ -79,9 +75,7 @@ class JaccardJoin:
 
         isolated = store_step(spark, lambda: isolated_rows(rows, width, least))
         members = store(_with_sets(rows.select("doc_id", *ROW_KEY, "text"), isolated, width))
-        sets = store(_distinct_sets(members))
-        blocks = store_step(spark, lambda: _blocks(store(_rare_first(sets, least)), block_sets))
-        return cls(least, rows, members.drop("shingles"), sets.drop("shingles"), _tiles(blocks, least))
+        return cls(least, block_sets, rows, members.drop("shingles"), store(_distinct_sets(members)))
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other rows that it links with.
@@ -89,8 +83,13 @@ class JaccardJoin:
         The component is named by the smallest id that links lead to, the row's own included; by null only
         if all those ids are null.
         """
+        found = store(self._summaries(self._tiles))
+        n_linked = found.groupBy("set_no").agg(F.sum("n_linked").alias("n_linked"))
+        n_links = (F.col("copies") - 1 + F.zeroifnull("n_linked")).alias("n_links")
+        classes = self._classes(found).join(n_linked, "set_no", "left").select("digest", "leader", n_links)
+
         alone = self._members.where(F.isnull("digest"))
-        linked = lookup(self._members.where(F.isnotnull("digest")), self._classes, ["digest"], "inner")
+        linked = lookup(self._members.where(F.isnotnull("digest")), classes, ["digest"], "inner")
         component = F.coalesce("leader.doc_id", "doc_id").alias("component_id")
         rows = linked.unionByName(alone, allowMissingColumns=True)
         return rows.select("doc_id", "n_shingles", component, F.zeroifnull("n_links").alias("n_links"))
@@ -120,25 +119,36 @@ class JaccardJoin:
         any one stays.
         """
         alone = self._members.where(F.isnull("digest")).select(*ROW_KEY)
-        leaders = self._classes.where(F.col("first") == F.col("leader")).select("leader.*").select(*ROW_KEY)
+        classes = self._classes(store_step(self._sets.sparkSession, self._connections))
+        leaders = classes.where(F.col("first") == F.col("leader")).select("leader.*").select(*ROW_KEY)
         staying = lookup(self._rows.drop("doc_id", "text"), alone.union(leaders).distinct(), ROW_KEY, "semi")
         return with_carried(staying.dropDuplicates(list(ROW_KEY)))
 
     @cached_property
-    def _classes(self) -> DataFrame:
-        """Per set: its ``digest``, its ``first`` row, the ``leader`` among its component's rows, and ``n_links``."""
-        schema = "set_no long, root long, n_linked long"
-        found = store(map_partitions(self._tiles, partial(tiles.summarize, self.threshold), schema))
-        components = connected_components(found.select("set_no", "root").toDF("source", "target"))
-        n_linked = found.groupBy("set_no").agg(F.sum("n_linked").alias("n_linked"))
-        sets = self._sets.join(components.withColumnRenamed("node", "set_no").drop("size"), "set_no", "left")
-        sets = sets.join(n_linked, "set_no", "left").select(
-            "digest",
-            "first",
-            F.coalesce("component", "set_no").alias("component"),
-            (F.col("copies") - 1 + F.zeroifnull("n_linked")).alias("n_links"),
-        )
-        sets = store(sets)
+    def _tiles(self) -> DataFrame:
+        """The tiles that hold all links between them."""
+        packed = store_step(self._sets.sparkSession, lambda: blocks.pack(self._ordered(), self.block_sets))
+        return blocks.matching(packed, self.threshold)
+
+    def _ordered(self) -> DataFrame:
+        return store(blocks.rare_first(self._sets, self.threshold))
+
+    def _summaries(self, paired: DataFrame) -> DataFrame:
+        return map_partitions(paired, partial(tiles.summarize, self.threshold), "set_no long, root long, n_linked long")
+
+    def _connections(self) -> DataFrame:
+        """Edges from a ``set_no`` to a ``root`` that give the same components as all links do."""
+        ordered = self._ordered()
+        to_hubs = store(blocks.links_to_hubs(ordered, self.threshold, self.block_sets))
+        paired = blocks.matching(store(blocks.pack(ordered, self.block_sets, to_hubs)), self.threshold)
+        return self._summaries(paired).select("set_no", "root").union(to_hubs)
+
+    def _classes(self, edges: DataFrame) -> DataFrame:
+        """Each set with its ``digest``, ``copies`` and ``first`` row, and the ``leader`` among its component's rows."""
+        components = connected_components(edges.select("set_no", "root").toDF("source", "target"))
+        sets = self._sets.select("set_no", "digest", "copies", "first")
+        sets = sets.join(components.withColumnRenamed("node", "set_no").drop("size"), "set_no", "left")
+        sets = store(sets.withColumn("component", F.coalesce("component", "set_no")))
         return lookup(sets, sets.groupBy("component").agg(F.min("first").alias("leader")), ["component"], "inner")
 
 
@@ -165,62 +175,3 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), first.alias("first"), F.any_value("shingles").alias("shingles"))
     )
     return sets.withColumn("set_no", F.monotonically_increasing_id())
-
-
-def _rare_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets with a shared shingle in their prefix: their shared ``shingles`` in order, and their ``family``.
-
-    A family is named by the first prefix shingle that is at least half as frequent as the last. That passes
-    over what two members of a large group of near copies share by chance, so most of the group stays together.
-    """
-    postings = sets.select("set_no", F.explode("shingles").alias("shingle"))
-    counts = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    shared = lookup(postings, store(counts.where(F.col("frequency") > 1)), ["shingle"], "inner")
-    entries = F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("entries")
-    ordered = sets.select("set_no", "copies", "size").join(shared.groupBy("set_no").agg(entries), "set_no")
-    # Left to the optimizer, these lists would be built anew for each shingle of the prefix.
-    lists = (F.col("entries.shingle").alias("shingles"), F.col("entries.frequency").alias("frequencies"))
-    ordered = select_once(ordered, "set_no", "copies", "size", *lists)
-
-    length = _prefix_length(threshold)
-    rarer = F.filter(F.slice("frequencies", 1, length), lambda count: 2 * count < F.get("frequencies", length - 1))
-    return ordered.where(length > 0).withColumn("family", F.get("shingles", F.size(rarer)))
-
-
-def _blocks(ordered: DataFrame, block_sets: int) -> DataFrame:
-    """One row per ``block`` with its ``sets``. A family is dealt into as many blocks as its size takes."""
-    parts = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES))
-    families = store(ordered.groupBy("family").agg(parts.alias("parts")).where(F.col("parts") > 1))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("set_no"), "parts")).alias("block")
-    sets = F.collect_list(F.struct("set_no", "copies", "size", "shingles", "frequencies")).alias("sets")
-    return lookup(ordered, families, ["family"]).groupBy(block).agg(sets)
-
-
-def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``left`` and ``right`` sets of each two blocks that may hold a link; ``right`` is null within a block."""
-    prefix = F.posexplode(F.slice("shingles", 1, _prefix_length(threshold))).alias("place", "shingle")
-    sets = blocks.select("block", F.inline("sets"))
-    postings = sets.select("block", "size", F.size("shingles").cast("long").alias("n_shared"), prefix)
-    # If this is the first common shingle, the overlap is at most the rest of the set, which bounds the partner's
-    # size. That is the positional filter, and at the very first place it is the length filter.
-    rest = F.col("n_shared") - F.col("place")
-    largest_partner = _divide(rest * (threshold.numerator + threshold.denominator), threshold.numerator) - F.col("size")
-    bounds = store(postings.groupBy("shingle", "block").agg(F.min("size"), F.max(largest_partner).alias("reach")))
-
-    left, right = (bounds.toDF("shingle", side, f"{side}_size", f"{side}_reach") for side in ("one", "other"))
-    met = lookup(left, right, ["shingle"], "inner")
-    fitting = met.where("one < other AND one_size <= other_reach AND other_size <= one_reach")
-    across = fitting.select("one", "other").distinct()
-    across = across.join(blocks.toDF("one", "left"), "one").join(blocks.toDF("other", "right"), "other")
-    within = blocks.where(F.size("sets") > 1).select(F.col("sets").alias("left"))
-    return across.select("left", "right").unionByName(within, allowMissingColumns=True)
-
-
-def _prefix_length(threshold: Fraction) -> Column:
-    """How many of a set's shared ``shingles`` lie in its prefix."""
-    least_overlap = _divide(F.col("size") * threshold.numerator + threshold.denominator - 1, threshold.denominator)
-    return (F.size("shingles") - least_overlap + 1).cast("int")
-
-
-def _divide(whole: Column, divisor: int) -> Column:
-    return F.call_function("div", whole, F.lit(divisor))

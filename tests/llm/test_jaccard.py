@@ -8,9 +8,12 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from starmart.llm.jaccard import blocks
 from starmart.llm.jaccard.join import JaccardJoin
 from starmart.llm.jaccard.tiles import Tile
+from starmart.llm.rows import store
 from starmart.llm.words import WORD
+from starmart.sources.literals import literal_table
 from tests.llm.corpus import CLASHING_NAMES, documents, in_order, odd_rows, prose, with_clashes, word
 from tests.support import rows_of
 
@@ -63,6 +66,32 @@ def test_components_and_link_counts_equal_brute_force(spark, configure, width, t
     assert rows_of(join.components()) == brute_force(rows, width, threshold)
 
 
+@pytest.mark.parametrize(("width", "threshold", "broadcasts"), [(3, "0.9", True), (5, "0.8", False)])
+def test_deduplication_through_hubs_keeps_the_leaders_that_brute_force_finds(
+    spark, configure, width, threshold, broadcasts
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m" if broadcasts else -1)
+    rows = list(enumerate(text for _, text in crowded_corpus()))
+    join = JaccardJoin.of(documents(spark, rows), width=width, threshold=float(threshold), block_sets=3)
+    leaders = sorted({(component,) for _, _, component, _ in brute_force(rows, width, threshold)})
+    assert rows_of(join.deduplicated().select("doc_id")) == leaders
+
+
+def test_a_crowd_of_near_copies_meets_only_the_set_that_its_hub_does_not_reach(spark):
+    """Set 0 is the original, and each copy has one shingle of its own. Set 601 links with copy 600 alone."""
+    threshold, original = Fraction(4, 5), list(range(100))
+    crowd = [original, *([-n, *original[: n % 100], *original[n % 100 + 1 :]] for n in range(1, 601))]
+    rows = [(n, 1, 100, held) for n, held in enumerate([*crowd, [*crowd[600][:89], *range(1000, 1011)]])]
+    sets = literal_table(spark, rows, "set_no long, copies long, size long, shingles array<long>")
+    ordered = store(blocks.rare_first(sets, threshold))
+    to_hubs = store(blocks.links_to_hubs(ordered, threshold, 20))
+    assert rows_of(to_hubs) == [(n, 0) for n in range(601)]
+
+    paired = blocks.matching(store(blocks.pack(ordered, 20, to_hubs)), threshold)
+    met = rows_of(paired.selectExpr("left.set_no AS one", "right.set_no AS other"))
+    assert len(met) <= 31 and all(one == [601] for one, _ in met) and any(600 in other for _, other in met)
+
+
 def test_a_pair_exactly_on_the_threshold_links_and_one_of_each_group_stays(spark):
     ten = " ".join(map(word, range(10)))
     nine, eight = ten.rsplit(" ", 1)[0], ten.rsplit(" ", 2)[0]
