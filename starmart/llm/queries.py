@@ -18,7 +18,7 @@ from starmart.llm.neighbours import BitCodeIndex
 from starmart.llm.token_counts import LengthHistogram
 from starmart.llm.token_files import read_token_files, write_token_files
 from starmart.llm.tokenizer import TokenizerFile
-from starmart.llm.toxicity import ToxicityModel
+from starmart.llm.toxicity import ToxicityModel, toxic_share
 from starmart.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -96,11 +96,10 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on what is not held out. Labels of 0 serve only to estimate the share of toxic documents."""
+    """Fit on what is not held out. Labels of 0 serve only to estimate the toxic share of the distinct texts."""
+    docs = docs.where(~is_held_out())
     known = labels.where(~is_held_out() & F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
-    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    prior = verdicts.agg(F.zeroifnull(F.avg("toxic"))).first()[0]
-    return ToxicityModel.fit(docs.where(~is_held_out()), known.where(F.col("toxic") == 1), prior)
+    return ToxicityModel.fit(docs, known.where(F.col("toxic") == 1), toxic_share(docs, known))
 
 
 def standard_recipe() -> Recipe:

@@ -29,10 +29,8 @@ from starmart.scratch import short_lived_scratch
 
 # A stem is the start of a term, marked with "*". It carries what is learnt over to the term's other forms.
 STEM_LENGTHS = (4, 5)
-# A feature is a candidate if its excess among the confirmed examples has at least this log-likelihood ratio,
-# and implies, given the prior, that at least this share of the texts that hold it are toxic.
+# A feature is a candidate if its excess among the confirmed examples has at least this log-likelihood ratio.
 MIN_EVIDENCE = 6.0
-MIN_PRECISION = 0.7
 # The log-odds of every text where there is nothing to learn from.
 UNTRAINED_BIAS = -4.0
 
@@ -75,15 +73,16 @@ class ToxicityModel:
     ) -> Self:
         """Learn from the ``docs`` whose id is in ``confirmed``, against all ``docs`` as unlabelled text.
 
-        ``prior`` is the share of toxic documents among all. Repeated texts count once, and a null id confirms
-        nothing. Without a confirmed text there is nothing to learn, and the model scores all texts as clean.
+        Repeated texts count once, so ``prior`` is the toxic share of the distinct texts; see :func:`toxic_share`.
+        A null id confirms nothing. Without a confirmed text there is nothing to learn, and the model scores all
+        texts as clean.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"The prior is a share from 0 to 1, not {prior}.")
         with short_lived_scratch(docs.sparkSession):
             texts = docs.select(column(doc_id), whole_text(text))
             sample = store(_draw(texts, confirmed.select(column(doc_id)), training))
-            names = _candidates(sample, prior, training.max_features)
+            names = _candidates(sample, training.max_features)
             held = map_column(sample, "text", partial(_held_features, names), "features array<int>").toArrow()
         held = held.sort_by("lot").combine_chunks()
         weights, bias = _minimize_risk(held, len(names), prior, training) if names else ([], UNTRAINED_BIAS)
@@ -111,6 +110,20 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def toxic_share(
+    docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic"
+) -> float:
+    """The prior for :meth:`ToxicityModel.fit`: the toxic share of the distinct texts in ``docs`` that have a label.
+
+    Labels are 0 or 1. As in training, a text counts once however often it is repeated, and is toxic if any of its
+    rows is labelled so. Labels of other documents or of a null id do not count, and without a label the share is 0.
+    """
+    digests = docs.select(column(doc_id).alias("id"), F.xxhash64(whole_text(text)).alias("digest"))
+    verdicts = labels.groupBy(column(doc_id).alias("id")).agg(F.max(column(toxic)).alias("toxic"))
+    texts = lookup(digests, verdicts, ["id"], "inner").groupBy("digest").agg(F.max("toxic").alias("toxic"))
+    return texts.agg(F.zeroifnull(F.avg("toxic"))).first()[0]
+
+
 def _draw(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
     """The distinct texts with the lowest ``lot``, as ``is_confirmed`` examples, as ``is_unlabelled`` text, or both."""
     docs = docs.toDF("id", "text").withColumn("lot", F.xxhash64(F.lit(training.seed), "text"))
@@ -128,12 +141,12 @@ def _draw(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFram
     return docs.drop("id").join(F.broadcast(drawn), "lot").dropDuplicates(["lot"])
 
 
-def _candidates(sample: DataFrame, prior: float, most: int) -> list[str]:
+def _candidates(sample: DataFrame, most: int) -> list[str]:
     """The features that are more common among the confirmed texts than chance explains, the clearest first."""
-    n_confirmed, n_unlabelled, n_texts = sample.agg(*map(F.count_if, _ROLES), F.count("*")).first()
+    n_confirmed, n_texts = sample.agg(F.count_if("is_confirmed"), F.count("*")).first()
     if n_confirmed in (0, n_texts):
         return []
-    counts = map_partitions(sample, _count_features, "name string, hits long, unlabelled long, texts long")
+    counts = map_partitions(sample, _count_features, "name string, hits long, texts long")
     counts = counts.groupBy("name").sum().toDF(*counts.columns)
 
     def surprise(found: Column, expected: Column) -> Column:
@@ -141,17 +154,15 @@ def _candidates(sample: DataFrame, prior: float, most: int) -> list[str]:
 
     hits, texts, share = F.col("hits"), F.col("texts"), n_confirmed / n_texts
     evidence = surprise(hits, texts * share) + surprise(texts - hits, texts * (1 - share))
-    # Only the unlabelled texts show how common a feature is, since the confirmed ones are drawn far more densely.
-    is_precise = prior * hits / n_confirmed >= MIN_PRECISION * F.col("unlabelled") / n_unlabelled
-    telling = counts.where((hits > 1) & (hits > texts * share) & (evidence >= MIN_EVIDENCE) & is_precise)
+    telling = counts.where((hits > 1) & (hits > texts * share) & (evidence >= MIN_EVIDENCE))
     return [row.name for row in telling.orderBy(evidence.desc(), "name").limit(most).collect()]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in slices(batches, "text"):
         rows, features, names = _features(part["text"])
-        by_role = (features[part[role].to_numpy(zero_copy_only=False)[rows]] for role in _ROLES)
-        yield [names, *(np.bincount(found, minlength=len(names)) for found in (*by_role, features))]
+        hits = features[part["is_confirmed"].to_numpy(zero_copy_only=False)[rows]]
+        yield [names, *(np.bincount(found, minlength=len(names)) for found in (hits, features))]
 
 
 def _held_features(names: list[str], texts: pa.Array) -> Columns:

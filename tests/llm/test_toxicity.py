@@ -60,6 +60,32 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     assert model.weights and model == toxicity_model(docs.repartition(5), flipped)
 
 
+@pytest.mark.parametrize("n_copies", [500, 1000])
+def test_labelled_copies_of_a_clean_text_hide_no_toxic_text(spark, n_copies):
+    copies = range(5000, 5000 + n_copies)
+    docs = documents(spark, [*((n, text_of(n)) for n in range(1000)), *((n, text_of(3)) for n in copies)])
+    verdicts = [*((n, int(n % 5 == 0)) for n in range(0, 1000, 3)), *((n, 0) for n in copies[::3])]
+    model = toxicity_model(docs, literal_table(spark, verdicts, "doc_id long, toxic int"))
+    scores = model.scores_of(pa.array([text_of(n) for n in range(2000, 2500)]))
+    assert (scores >= 0.5).tolist() == [n % 5 == 0 for n in range(500)]
+
+
+def test_labels_of_other_documents_do_not_reach_the_model(spark):
+    docs = documents(spark, [(n, text_of(n)) for n in range(400)])
+    labels = literal_table(spark, [(n, int(n < 400 and n % 5 == 0)) for n in range(800)], "doc_id long, toxic int")
+    model = toxicity_model(docs, labels)
+    assert model.weights and model == toxicity_model(docs, labels.where("doc_id < 400"))
+
+
+def test_terms_that_are_toxic_only_together_are_learnt(spark):
+    # Half of the texts that hold either term are clean.
+    endings = ["blorp zwack", "blorp", "zwack", "", ""]
+    texts = [f"{prose(n, 40, vocabulary=900)} {endings[n % 5]}" for n in range(1500)]
+    docs = documents(spark, enumerate(texts[:1000]))
+    model = ToxicityModel.fit(docs, docs.where("doc_id % 10 = 0"), 0.2)
+    assert (model.scores_of(pa.array(texts[1000:])) >= 0.5).tolist() == [n % 5 == 0 for n in range(500)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "blorp"), (2, None)]])
 def test_without_confirmed_texts_everything_is_clean(spark, rows):
     docs, labels = documents(spark, rows), literal_table(spark, [(1, None), (None, 1)], "doc_id long, toxic int")
