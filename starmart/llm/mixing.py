@@ -2,9 +2,11 @@
 
 1. Each source gets a target: its weight's share of the budget, but no more than a few epochs of itself.
 2. Its documents are laid end to end in a seeded order, epoch after epoch, and cut into blocks of equal size.
-3. The source bids its target divided by 1, 3, 5, ... for its first, second, third block. The highest bids
-   win the seats of the mix, in that order, and consecutive seats form a shard. Every run of shards from
-   the first is thus itself a Sainte-Laguë apportionment, so the weights hold all along the mix.
+   The last block may be partial: it ends with the last epoch, or at a target too small for the chosen block size.
+3. The source bids its target divided by 1, 3, 5, ... for its first, second, third block. That is twice the
+   way to the block's middle, and a partial block bids by its own middle. The highest bids win the seats of
+   the mix, in that order, and consecutive seats form a shard. Every run of shards from the first is thus
+   itself a Sainte-Laguë apportionment, so the weights hold all along the mix.
 4. A source supplies as many leading blocks as it won seats, and a seeded lot draws one of them for each seat.
 
 So no document is repeated before all of its source have been used, and one per source at most is cut short.
@@ -104,13 +106,13 @@ class Mixture:
         sources = store_step(spark, lambda: _with_targets(_sources_of(rows, recipe), recipe))
         block_size = recipe.block_size or _fitting_block_size(sources)
 
-        sources = sources.withColumn("n_blocks", F.floor(recipe.max_epochs * F.col("source_size") / block_size))
-        claim = F.least(F.col("target") / block_size, "n_blocks").cast("decimal(38,12)")
-        n_sources, claims = sources.agg(F.count("*"), F.zeroifnull(F.sum(claim))).first()
+        sources = sources.withColumn("supply", _supply(recipe, block_size))
+        n_sources, claims = sources.agg(F.count("*"), F.zeroifnull(F.sum(_claim(block_size)))).first()
         rows = lookup(rows, sources.drop("source", "n_docs", "weight"), ["origin"], "inner")
         pieces = store(_cut_into_blocks(rows, recipe.max_epochs, block_size, n_sources))
         seats = store(_apportion(pieces, floor(2 * claims + 1) // 2, block_size, recipe.blocks_per_shard))
-        spans = pieces.join(_draw_blocks(seats, recipe.seed), ["source_no", "block"]).drop("target")
+        drawn = _draw_blocks(seats, block_size, recipe.seed)
+        spans = pieces.join(drawn, ["source_no", "block"]).drop("target", "filled")
         return cls(block_size, rows, sources, seats, spans)
 
     def documents(self) -> DataFrame:
@@ -129,7 +131,7 @@ class Mixture:
         Each row has the document's carried columns, and the ``shard`` and ``seat`` of its block.
         """
         spans = self._spans.join(self._rows.select("row", CARRIED), "row")
-        placed = spans.withColumn("position", F.col("seat") * self.block_size + F.col("offset"))
+        placed = spans.withColumn("position", F.col("seat_position") + F.col("offset"))
         return with_carried(placed, "shard", "seat", "position", "start", "length")
 
     def whole_documents(self) -> DataFrame:
@@ -179,43 +181,64 @@ def _fitting_block_size(sources: DataFrame) -> int:
     return min(max(floor(smallest / BLOCKS_PER_TARGET), affordable), MAX_BLOCK_SIZE)
 
 
+def _supply(recipe: Recipe, block_size: int) -> Column:
+    """The words that a source offers: all its epochs, or just its target if the fitted blocks are too coarse for it."""
+    room, target = recipe.max_epochs * F.col("source_size"), F.col("target")
+    if recipe.block_size:
+        return room
+    return F.when(target < BLOCKS_PER_TARGET * block_size, F.round(target).cast("long")).otherwise(room)
+
+
+def _claim(block_size: int) -> Column:
+    """The seats that a source adds to the mix. A partial block adds a whole one if the target reaches its middle."""
+    target, supply = F.col("target"), F.col("supply")
+    rest = supply % block_size
+    wants_rest = (rest > 0) & (target >= supply - rest / 2)
+    return (F.least(target, supply - rest) / block_size + wants_rest.cast("int")).cast("decimal(38,12)")
+
+
 def _cut_into_blocks(rows: DataFrame, max_epochs: int, block_size: int, n_sources: int) -> DataFrame:
-    """Each piece of a ``row`` in a ``block`` of its source: ``length`` words from ``start``, put at ``offset``."""
+    """Each piece of a ``row`` in a ``block`` of its source: ``length`` words from ``start``, put at ``offset``.
+
+    ``filled`` is the number of words in the whole block.
+    """
     rows = rows.where((F.col("size") > 0) & (F.col("target") > 0)).drop(CARRIED, "origin")
     rows = rows.withColumn("lot", F.xxhash64("lot", "size"))
     laid = with_sums_before(rows, ["source_no"], ["lot", "row"], _band_of("lot"), before=F.col("size"))
 
     # Rounding gives or takes less than a seat per source, so blocks further beyond the target cannot win one.
-    last_block = F.least("n_blocks", F.ceil(F.col("target") / block_size) + n_sources) - 1
+    last_block = F.ceil(F.col("target") / block_size) + n_sources - 1
     begins = F.explode(F.array(*(F.col("before") + epoch * F.col("source_size") for epoch in range(max_epochs))))
-    begin, end = F.col("begin"), F.col("begin") + F.col("size")
+    begin, end = F.col("begin"), F.least(F.col("begin") + F.col("size"), "supply")
     first, last = F.floor(begin / block_size), F.least(F.floor((end - 1) / block_size), last_block)
-    touched = laid.withColumn("begin", begins).where(first <= last)
+    touched = laid.withColumn("begin", begins).where((begin < end) & (first <= last))
     touched = touched.withColumn("block", F.explode(F.sequence(first, last)))
 
     block_begin = F.col("block") * block_size
     low, high = F.greatest(begin, block_begin), F.least(end, block_begin + block_size)
     places = {"start": low - begin, "offset": low - block_begin, "length": high - low}
-    return touched.withColumns(places).select("source_no", "target", "block", "row", *places)
+    filled = F.least(F.col("supply") - block_begin, F.lit(block_size)).alias("filled")
+    return touched.withColumns(places).select("source_no", "target", "block", filled, "row", *places)
 
 
 def _apportion(pieces: DataFrame, n_seats: int, block_size: int, blocks_per_shard: int) -> DataFrame:
-    """Each ``seat`` with its ``shard``, the source that won it, and at which ``turn`` of that source."""
-    bid = F.col("target") / (2 * F.col("block") + 1)
-    bids = pieces.where(F.col("offset") == 0).select("source_no", F.col("block").alias("turn"), bid.alias("bid"))
+    """Each ``seat`` with its ``shard``, position and size, the source that won it, and at which ``turn`` of it."""
+    bid = (F.col("target") / (2 * F.col("block") + F.col("filled") / block_size)).alias("bid")
+    bids = pieces.where(F.col("offset") == 0).select("source_no", F.col("block").alias("turn"), "filled", bid)
     # The last seat goes for about half a block, and a seat's number is about inverse to its bid.
     band = F.floor(F.least(block_size / 2 / F.col("bid"), F.lit(2.0)) * 2**_BAND_BITS)
-    ranked = with_sums_before(bids, [], [F.desc("bid"), "source_no"], band, seat=F.lit(1))
+    amounts = {"seat": F.lit(1), "seat_position": F.col("filled")}
+    ranked = with_sums_before(bids, [], [F.desc("bid"), "source_no"], band, **amounts)
     shard = F.floor(F.col("seat") / blocks_per_shard).alias("shard")
-    return ranked.where(F.col("seat") < n_seats).select("seat", shard, "source_no", "turn")
+    return ranked.where(F.col("seat") < n_seats).select("seat", shard, "seat_position", "filled", "source_no", "turn")
 
 
-def _draw_blocks(seats: DataFrame, seed: int) -> DataFrame:
-    """Give each seat a ``block`` of its source, drawn without replacement."""
-    blocks = seats.select("source_no", F.col("turn").alias("block"))
-    blocks = blocks.withColumn("lot", F.xxhash64(F.lit(seed), "source_no", "block"))
+def _draw_blocks(seats: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """Give each seat a ``block`` of its source, drawn without replacement. A partial block keeps its own seat."""
+    lot = F.when(F.col("filled") == block_size, F.xxhash64(F.lit(seed), "source_no", "turn")).otherwise(2**63 - 1)
+    blocks = seats.select("source_no", F.col("turn").alias("block"), lot.alias("lot"))
     drawn = with_sums_before(blocks, ["source_no"], ["lot", "block"], _band_of("lot"), turn=F.lit(1))
-    return drawn.join(seats, ["source_no", "turn"]).select("source_no", "block", "shard", "seat")
+    return drawn.join(seats, ["source_no", "turn"]).select("source_no", "block", "shard", "seat", "seat_position")
 
 
 def _band_of(lot: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.mixing import Mixture, Recipe, named_weights, repeating_weights
 from starmart.llm.queries import standard_recipe
+from starmart.sources.literals import literal_table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import rows_of
 
@@ -70,6 +71,28 @@ def test_quotas_are_those_of_the_highest_quotients_and_spans_fill_every_block(sp
     assert words == {key: 9 * count for key, count in expected.items()}
 
 
+@pytest.mark.parametrize(("large", "block_size"), [(2_000, 1), (230_000, 88)])
+def test_tiny_sources_meet_their_targets_in_a_corpus_of_any_size(spark, large, block_size):
+    sized = [*[("large", large)] * 100, ("a", 25), ("b", 25), ("b", 25), ("c", 1), ("d", 30), *[("light", 10)] * 50]
+    docs = literal_table(spark, [(n, *row) for n, row in enumerate(sized)], "doc_id long, source string, words long")
+    # The target of "light" is small by its weight, those of the others by their epochs.
+    recipe = Recipe(named_weights({"light": 30 / (100 * large)}, others=1))
+    mixture = Mixture.of(docs, recipe, size=F.col("words"), carry=("source",))
+    assert mixture.block_size == block_size
+
+    taken = dict(mixture.documents().groupBy("source").sum("taken").collect())
+    assert abs(sum(taken.values()) - sum(words for _, words in sized)) <= block_size / 2
+    assert taken == {"a": 75, "b": 150, "c": 3, "d": 90, "light": 30, "large": taken["large"]}
+    whole = Counter(row.source for row in mixture.whole_documents().collect())
+    assert whole == {"a": 3, "b": 6, "c": 3, "d": 3, "light": 3, "large": 100}
+
+    position = 0
+    for span in sorted(mixture.spans().select("position", "length").collect()):
+        assert span.position == position and span.length > 0
+        position += span.length
+    assert position == sum(taken.values())
+
+
 def test_the_seed_alone_decides_which_whole_documents_are_taken(spark):
     rows = [(n, "x", "ab"[n % 2]) for n in range(80)]
 
