@@ -15,12 +15,13 @@ miss any, at a cost that grows in step with the rows.
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.concurrency import together
+from starmart.concurrency import for_each, together
 from starmart.functions.dates import parse_date
 from starmart.functions.payroll import person_id
 from starmart.functions.predicates import all_filled
@@ -28,8 +29,9 @@ from starmart.functions.text import ignoring_format
 from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.graphs import connected_components, edges_by_shared_key
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sparse_lookup
 from starmart.operators.near_text import within_one_edit
+from starmart.operators.skew import summarize_within
 from starmart.scratch import materialize
 from starmart.sources.raw import read_raw
 
@@ -69,7 +71,8 @@ def resolve_people_probabilistic(spark: SparkSession, data_dir: str, *, threshol
     ends = links.select(F.explode(F.array("source", "target")).alias("node"), "probability")
     strongest = ends.groupBy("node").agg(F.max("probability").alias("link_probability"))
     people = materialize(connected_components(links).join(strongest, "node").withColumnRenamed("node", "identity"))
-    return lookup(mentions.select("source_table", "source_id", "employee_id", "identity"), people, ["identity"]).select(
+    rows = mentions.select("source_table", "source_id", "employee_id", "identity")
+    return sparse_lookup(rows, people, ["identity"]).select(
         "source_table",
         "source_id",
         "employee_id",
@@ -86,23 +89,28 @@ def fit_match_model(profiles: DataFrame) -> MatchModel:
     traits show how many people have several, and how often those differ only by leading zeros.
     """
 
-    def trait_reliability() -> dict[str, float]:
-        values = profiles.where(F.col("records") > 0).unpivot(["identity", "records"], list(TRAITS), "field", "value")
+    def agreeing_shares(paid: DataFrame) -> DataFrame:
+        values = _field_values(paid, TRAITS)
         per_value = values.groupBy("identity", "field", "value").agg(F.sum("records").cast("double").alias("n"))
         n = F.col("n")
         # Each id has one vote, so that an id with very many records does not decide alone.
         agreeing = F.sum(F.when(F.isnotnull("value"), n * (n - 1)).otherwise(0))
         share = F.try_divide(agreeing, F.sum(n) * (F.sum(n) - 1))
-        per_id = per_value.groupBy("identity", "field").agg(share.alias("share"))
+        return per_value.groupBy("identity", "field").agg(share.alias("share"))
+
+    def trait_reliability() -> dict[str, float]:
+        per_id = summarize_within(profiles.where(F.col("records") > 0), ["identity"], agreeing_shares)
         votes = per_id.groupBy("field").agg(F.zeroifnull(F.sum("share")), F.count("share")).collect()
         return dict.fromkeys(TRAITS, 0.5) | {field: _smoothed(agreed, ids) for field, agreed, ids in votes}
 
-    def count_aliases() -> tuple[int, int]:
-        sightings = profiles.where(all_filled(*TRAITS)).select("identity", *FIELDS).distinct()
-        by_digits = sightings.groupBy(*FIELDS).agg(F.count("*").alias("n"))
-        groups = by_digits.groupBy(*TRAITS).agg(
+    def alias_groups(complete: DataFrame) -> DataFrame:
+        by_digits = complete.select("identity", *FIELDS).distinct().groupBy(*FIELDS).agg(F.count("*").alias("n"))
+        return by_digits.groupBy(*TRAITS).agg(
             (F.sum("n") - 1).alias("aliases"), F.sum(F.when(F.isnotnull("digits"), F.col("n") - 1)).alias("by_zeros")
         )
+
+    def count_aliases() -> tuple[int, int]:
+        groups = summarize_within(profiles.where(all_filled(*TRAITS)), TRAITS, alias_groups)
         return tuple(groups.agg(F.zeroifnull(F.sum("aliases")), F.zeroifnull(F.sum("by_zeros"))).first())
 
     reliability, (aliases, by_zeros), identities = together(
@@ -118,6 +126,12 @@ def _smoothed(hits: float, trials: float) -> float:
     return (hits + 1) / (trials + 2)
 
 
+def _field_values(profiles: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A row per profile and ``field``, with its ``value``. After ``unpivot``, Spark would shuffle them again."""
+    cells = (F.struct(F.lit(field).alias("field"), F.col(field).alias("value")) for field in fields)
+    return profiles.select("identity", "records", F.inline(F.array(*cells)))
+
+
 def _mentions(payroll: DataFrame, staff_list: DataFrame) -> DataFrame:
     rows = stack(
         table.withColumns({"source_table": F.lit(name), "source_id": F.col(row_id), "employee_id": person_id()})
@@ -147,16 +161,15 @@ def _with_usual_spelling(profiles: DataFrame) -> DataFrame:
     # Cleaned names hold no tab, so one can stand between the two parts.
     named = profiles.withColumn("written", F.concat("last_name", F.lit("\t"), "first_name"))
     spellings = materialize(named.where(F.isnotnull("written")).groupBy("written").agg(F.sum("mentions").alias("uses")))
-    others = spellings.withColumnRenamed("written", "usual")
+    rival = F.struct(F.col("usual_uses").alias("uses"), F.col("usual").alias("written"))
     corrections = (
-        within_one_edit(spellings.select("written"), others.select("usual"))
-        .join(others, "usual")
+        within_one_edit(spellings, spellings.toDF("usual", "usual_uses"))
+        .where(rival > F.struct("uses", "written"))
         .groupBy("written")
-        .agg(F.max(F.struct("uses", "usual"))["usual"].alias("usual"))
-        .where(F.col("usual") != F.col("written"))
+        .agg(F.max(rival)["written"].alias("usual"))
     )
     parts = F.split("usual", "\t")
-    corrected = lookup(named, materialize(corrections), ["written"]).withColumns(
+    corrected = sparse_lookup(named, materialize(corrections), ["written"]).withColumns(
         {name: F.coalesce(F.get(parts, index), name) for index, name in enumerate(("last_name", "first_name"))}
     )
     return corrected.groupBy("identity", *FIELDS).agg(F.sum("records").alias("records"))
@@ -164,13 +177,18 @@ def _with_usual_spelling(profiles: DataFrame) -> DataFrame:
 
 def _with_holders(profiles: DataFrame) -> DataFrame:
     """Add ``<field>_holders``: how many identities were seen with each of the profile's values."""
-    values = profiles.unpivot("identity", list(FIELDS), "field", "value").where(F.isnotnull("value"))
-    holders = values.groupBy("field", "value").agg(F.count_distinct("identity").alias("holders"))
+
+    def distinct_values(rows: DataFrame) -> DataFrame:
+        return _field_values(rows, FIELDS).where(F.isnotnull("value")).drop("records").distinct()
+
+    values = summarize_within(profiles, ["identity"], distinct_values)
+    holders = values.groupBy("field", "value").agg(F.count("*").alias("holders"))
     # A value with a single holder cannot link anyone, and is treated as missing.
     shared = materialize(holders.where(F.col("holders") > 1))
+    # Stored apart, the fields with few values are broadcast however many values the others have.
+    tables = [shared.where(F.col("field") == field).drop("field").toDF(field, f"{field}_holders") for field in FIELDS]
     joined = profiles
-    for field in FIELDS:
-        of_field = shared.where(F.col("field") == field).drop("field").toDF(field, f"{field}_holders")
+    for field, of_field in zip(FIELDS, for_each(profiles.sparkSession, tables, materialize)):
         joined = lookup(joined, of_field, [field], keys_as_in=profiles)
     return joined
 

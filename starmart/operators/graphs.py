@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import for_each
 from starmart.operators.compare import stack
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sparse_lookup
 from starmart.operators.linear import TOLERANCE, Multiplier
 from starmart.scratch import materialize, materialize_and_count, materialize_step
 from starmart.session import shuffle_partitions
@@ -28,7 +28,7 @@ def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> Data
     """
     hubs = rows.groupBy(*keys).agg(F.min(node).alias("target"), F.max(node).alias("largest"))
     shared = materialize(hubs.where(F.col("target") != F.col("largest")).drop("largest"))
-    edges = lookup(rows, shared, keys, "inner").drop(*keys).withColumnRenamed(node, "source")
+    edges = sparse_lookup(rows, shared, keys, "inner").drop(*keys).withColumnRenamed(node, "source")
     return edges.where(F.col("source") != F.col("target"))
 
 

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from starmart.functions.predicates import all_filled
 from starmart.operators.ordered import Ordering
 from starmart.operators.skew import sample_hot_groups
+from starmart.scratch import materialize
 from starmart.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 # A hot key is split into at most this many parts.
 MAX_SALTS = 2000
+# The bitmap of a table's keys has at most this many 64-bit words, however large the table is.
+KEY_BITMAP_WORDS = 2**19
 
 
 def lookup(
@@ -39,13 +42,33 @@ def lookup(
     return salted_join(rows, table, keys, how, keys_as_in)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` in which few of the ``rows`` find a partner. Both sides should be cheap to read again.
+
+    Where the table is too large to broadcast, a bitmap of its hashed keys is sent instead. A row whose
+    bit is not set has no partner and is not shuffled; all others are joined on the keys themselves.
+    """
+    limit = broadcast_threshold(rows.sparkSession)
+    if limit < 0 or estimated_bytes(table) <= limit:
+        return lookup(rows, table, keys, how)
+
+    position = F.pmod(_key_hash(rows, table, keys), F.lit(64 * KEY_BITMAP_WORDS))
+    word, bit = F.shiftright(position, 6), (position % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_match = F.bit_get("_bits", bit).eqNullSafe(1)
+    joined = lookup(tested.where(may_match).drop(*bitmap.columns), table, keys, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(tested.where(~may_match).drop(*bitmap.columns), allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys_as_in: DataFrame | None = None
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over all tasks, copying its ``table`` rows to match."""
-    # Equal numbers of different widths hash differently, so both sides hash the type that holds either.
-    key_types = rows.select(*keys).union(table.select(*keys)).schema
-    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types))
+    key_hash = _key_hash(rows, table, keys)
     hot_keys = sample_hot_groups(rows if keys_as_in is None else keys_as_in, key_hash)
     if not hot_keys:
         return rows.join(table, list(keys), how)
@@ -82,3 +105,9 @@ def as_of_join(
     timeline = probes.unionByName(entries, allowMissingColumns=True)
     matched = Ordering.of(timeline, keys, [time, "_side", "_id"]).with_last_before(timeline, "_entry", "_match")
     return matched.where(F.col("_side") == 1).select(*rows.columns, "_match.*")
+
+
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal numbers of different widths hash differently, so both sides hash the type that holds either.
+    key_types = rows.select(*keys).union(table.select(*keys)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types))

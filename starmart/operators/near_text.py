@@ -7,32 +7,36 @@ from pyspark.sql import functions as F
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of texts that one insertion, deletion or replacement, or none, makes equal, with ``distance``.
 
-    Each side is one column of distinct texts, and the two have different names. Two such texts become
-    equal when at most one character is deleted from each, so they meet in an equi-join on those
-    deletions and no match is missed. Only texts within two edits of each other share a deletion,
-    which bounds a join key's rows by the length and the alphabet, not by the size of the tables.
+    Each side has distinct texts in its first column, and keeps any others; no column name is on both sides.
+    Two such texts become equal when at most one character is deleted from each, so they meet in an
+    equi-join on those deletions and no match is missed. Only texts within two edits of each other share a
+    deletion, which bounds a join key's rows by the length and the alphabet, not by the size of the tables.
     """
-    (left_text,), (right_text,) = left.columns, right.columns
-    candidates = _deletions(left, "left_id").join(_deletions(right, "right_id"), "deletion").drop("deletion").distinct()
+    left_text, right_text = left.columns[0], right.columns[0]
+    # Spark takes the deletions to be no larger than the texts, and would broadcast many times its threshold.
+    met = _deletions(left, "left_id").join(_deletions(right, "right_id").hint("merge"), "deletion")
+    # Equal texts meet on every deletion, so they are kept only where nothing was deleted.
+    is_needed = (F.col("left_id") != F.col("right_id")) | (F.col("deletion") == F.col("left_id"))
+    candidates = met.where(is_needed).drop("deletion").distinct()
     distance = F.levenshtein(left_text, right_text, threshold=1)
     return (
         candidates.join(left.withColumn("left_id", F.xxhash64(left_text)), "left_id")
         .join(right.withColumn("right_id", F.xxhash64(right_text)), "right_id")
-        .select(left_text, right_text, distance.alias("distance"))
+        .select(*left.columns, *right.columns, distance.alias("distance"))
         .where(F.col("distance") >= 0)
     )
 
 
 def _deletions(texts: DataFrame, id_name: str) -> DataFrame:
     """Hashes of each text and of its one-character deletions. Only hashes travel, however long a text is."""
-    text, place = F.col(texts.columns[0]), F.col("place")
+    text, place = F.col("_text"), F.col("place")
 
     def character(at: Column) -> Column:
         return F.substr(text, at, F.lit(1))
 
+    # Under one name, both sides of a table compared with itself have the same plan and share one shuffle.
+    named = texts.select(F.col(texts.columns[0]).alias("_text")).withColumn(id_name, F.xxhash64(text))
     # Deleting behind the end leaves the text itself; in a run of equal characters, one deletion does for all.
-    places = texts.withColumn(id_name, F.xxhash64(text)).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.length(text) + 1))
-    )
+    places = named.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
     new_places = places.where((place == 1) | (character(place) != character(place - 1)))
     return new_places.select(id_name, F.xxhash64(F.overlay(text, F.lit(""), place, 1)).alias("deletion"))

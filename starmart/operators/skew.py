@@ -1,6 +1,7 @@
 """Finding the groups that are too large for one task."""
 
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +35,17 @@ def sample_hot_groups(rows: DataFrame, group: Column, detail: Column | None = No
     draws_per_task = DRAWS_PER_PARTITION * sum(map(len, details.values())) / slots
     enough = max(MIN_HOT_DRAWS, HOT_SHARE_OF_TASK * draws_per_task)
     return {value: found for value, found in details.items() if len(found) >= enough}
+
+
+def summarize_within(rows: DataFrame, keys: Sequence[str], summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``summary(rows)``, for a ``summary`` all of whose groupings include the ``keys``.
+
+    The rows are shuffled once, before the summary multiplies or regroups them, and each task aggregates
+    only its share of the keys. Rows of hot keys stay where they are, to be combined before they travel.
+    """
+    key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
+    hot_keys = sample_hot_groups(rows, key_hash)
+    if not hot_keys:
+        return summary(rows.repartition(tasks, *keys))
+    is_hot = key_hash.isin(list(hot_keys))
+    return summary(rows.where(~is_hot).repartition(tasks, *keys)).unionByName(summary(rows.where(is_hot)))

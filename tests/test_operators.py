@@ -12,13 +12,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.operators import joins
 from starmart.operators.graphs import connected_components, edges_by_shared_key, page_rank, shortest_paths
-from starmart.operators.joins import as_of_join, lookup
+from starmart.operators.joins import as_of_join, lookup, sparse_lookup
 from starmart.operators.linear import Multiplier, solve
 from starmart.operators.near_text import within_one_edit
 from starmart.operators.ordered import Ordering
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.regression import fit_ridge, term
+from starmart.operators.skew import summarize_within
 from starmart.scratch import materialize
 from starmart.sources.literals import literal_table
 from tests.support import rows_of
@@ -51,6 +53,29 @@ def test_lookup_equals_a_plain_join(spark, configure, skewed, how, threshold):
     assert rows_of(lookup(skewed, table, ["key"], how)) == rows_of(skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_sparse_lookup_equals_a_plain_join_although_keys_share_bits(spark, configure, monkeypatch, skewed, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    monkeypatch.setattr(joins, "KEY_BITMAP_WORDS", 2)
+    table = literal_table(spark, [(0, "a"), (0, "b"), (None, "c"), (1, None), (77, "d")], "key bigint, label string")
+    assert rows_of(sparse_lookup(skewed, table, ["key"], how)) == rows_of(skewed.join(table, "key", how))
+
+
+def test_sparse_lookup_leaves_rows_without_a_partner_where_they_are(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    configure("spark.sql.adaptive.enabled", False)
+    rows, table = spark.range(ROWS, numPartitions=1), spark.range(0, ROWS, 100).withColumn("label", F.lit("x"))
+    assert largest_task_share(lookup(rows, table, ["id"])) < 0.25
+    assert largest_task_share(sparse_lookup(rows, table, ["id"])) > 0.98
+
+
+def test_a_summary_within_keys_counts_hot_rare_and_null_keys_once(skewed):
+    def summary(rows):
+        return rows.groupBy("key", "value").count().groupBy("key").agg(F.max("count"), F.sum("count"))
+
+    assert rows_of(summarize_within(skewed, ["key"], summary)) == rows_of(summary(skewed))
+
+
 def test_lookup_spreads_hot_keys_when_it_may_not_broadcast(spark, configure, skewed):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
@@ -226,3 +251,12 @@ def test_near_texts_equal_the_comparison_of_all_pairs(spark):
     left, right = (literal_table(spark, [(word,) for word in words], f"{side} string") for side in ("a", "b"))
     expected = [(a, b, distance) for a in words for b in words if (distance := edit_distance(a, b)) <= 1]
     assert rows_of(within_one_edit(left, right)) == sorted(expected)
+
+
+def test_texts_compared_with_themselves_shuffle_their_deletions_once(spark, configure, capsys):
+    configure("spark.sql.adaptive.enabled", False)
+    texts = materialize(literal_table(spark, [("ASH", 2), ("ASP", 1)], "a string, a_uses int"))
+    near = within_one_edit(texts, texts.toDF("b", "b_uses"))
+    near.explain()
+    assert any("ReusedExchange" in line and "deletion" in line for line in capsys.readouterr().out.splitlines())
+    assert rows_of(near.where("a = 'ASH'")) == [("ASH", 2, "ASH", 2, 0), ("ASH", 2, "ASP", 1, 1)]
