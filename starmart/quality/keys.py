@@ -1,5 +1,7 @@
 """Checks on the star's keys, which no delivery enforces."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,19 @@ from starmart.functions.text import ignoring_format
 from starmart.jobs import job
 from starmart.operators.compare import stack
 from starmart.operators.joins import lookup
+from starmart.operators.skew import summarize_within
 from starmart.schemas import AGENCY_COLUMNS, EMPLOYEE_COLUMNS, TITLE_COLUMNS
 from starmart.sources.literals import literal_table
 from starmart.sources.raw import read_keyed, read_raw
 
 # The documented key of a pay record, and the natural ones.
-KEY_CANDIDATES = {
-    "payroll_number": ("payroll_number",),
+DOCUMENTED_KEY = {"payroll_number": ("payroll_number",)}
+NATURAL_KEYS = {
     "employee_year": ("employee_id", "fiscal_year"),
     "employee_year_agency": ("employee_id", "fiscal_year", "agency_id"),
     "employee_year_agency_title": ("employee_id", "fiscal_year", "agency_id", "title_code"),
 }
+KEY_CANDIDATES = DOCUMENTED_KEY | NATURAL_KEYS
 
 # Each dimension's key, followed by its attributes in the master.
 MASTER_COLUMNS = {"employee": EMPLOYEE_COLUMNS, "agency": AGENCY_COLUMNS, "title": TITLE_COLUMNS}
@@ -104,17 +108,8 @@ def master_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fact_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the documented key, or any natural one, identifies a pay record, and by how much it fails."""
-    columns = sorted({name for key in KEY_CANDIDATES.values() for name in key})
-
-    def key_value(candidate: str, key: tuple[str, ...]) -> Column:
-        # Rows with a null in the key all become one value, and so collapse before the shuffle.
-        complete = all_filled(*key)
-        parts = (F.when(complete & F.lit(name in key), F.col(name)).alias(name) for name in columns)
-        return F.struct(F.lit(candidate).alias("candidate"), complete.alias("complete"), *parts)
-
-    values = F.array(*(key_value(candidate, key) for candidate, key in KEY_CANDIDATES.items()))
-    groups = read_keyed(spark, data_dir, "payroll").select(F.inline(values))
-    groups = groups.groupBy("candidate", "complete", *columns).count()
+    records = read_keyed(spark, data_dir, "payroll")
+    groups = stack(_key_groups(records, family) for family in (DOCUMENTED_KEY, NATURAL_KEYS))
     complete, size = F.col("complete"), F.col("count")
     figures = groups.groupBy("candidate").agg(
         F.sum(F.when(~complete, size)).alias("null_rows"),
@@ -127,6 +122,27 @@ def fact_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("is_key", (F.col("null_rows") == 0) & (F.col("repeated_keys") == 0))
 
 
+def _key_groups(records: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The ``count`` of rows per ``candidate`` and key value, and whether that value is ``complete``.
+
+    The candidates have some columns in common, so one shuffle by those serves them all.
+    """
+    columns = sorted({name for key in candidates.values() for name in key})
+    common = [name for name in columns if all(name in key for key in candidates.values())]
+    others = [name for name in columns if name not in common]
+
+    def key_value(candidate: str, key: Sequence[str]) -> Column:
+        complete = all_filled(*key)
+        parts = (F.when(complete & F.lit(name in key), F.col(name)).alias(name) for name in others)
+        return F.struct(F.lit(candidate).alias("candidate"), complete.alias("complete"), *parts)
+
+    def count_values(rows: DataFrame) -> DataFrame:
+        values = F.array(*(key_value(candidate, key) for candidate, key in candidates.items()))
+        return rows.select(*common, F.inline(values)).groupBy("candidate", "complete", *columns).count()
+
+    return summarize_within(records.select(*columns), common, count_values).drop(*columns)
+
+
 def _master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all three masters as ``dimension``, ``key_value`` and an array of ``attributes``."""
 

@@ -12,7 +12,7 @@ from starmart.plans.payroll_star import PAYROLL_STAR
 from starmart.plans.star import build_table
 from starmart.sources.csv_lines import CsvFiles
 from starmart.sources.stores import FolderStore
-from tests.support import write_files
+from tests.support import pay_records, write_files, write_tables
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -66,3 +66,12 @@ def test_nothing_is_broadcast_beyond_the_threshold(spark, odd_tables, configure,
 def test_lines_are_parsed_in_methods_that_the_jvm_compiles(spark, odd_tables, explain, name):
     code = explain(all_jobs()[name](spark, odd_tables), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
+
+
+def test_natural_keys_are_counted_only_after_one_shuffle_by_person_and_year(spark, tmp_path, explain):
+    payroll = pay_records("employee_id payroll_number", *((str(n), n) for n in range(100)))
+    plan = explain(all_jobs()["fact_key_candidates"](spark, write_tables(tmp_path, payroll=payroll)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*employee_id.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert shuffles == ["employee_id, fiscal_year"]
+    scanning_stage = plan.partition("Exchange hashpartitioning(employee_id")[2].partition("FileScan")[0]
+    assert "Aggregate" not in scanning_stage and "Generate" not in scanning_stage
