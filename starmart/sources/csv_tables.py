@@ -6,7 +6,7 @@ Files from outside, whose headers differ and whose lines may be broken, are read
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -41,6 +41,9 @@ WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 # Without enforceSchema, a file with another header is an error instead of being read by position.
 READ_OPTIONS = _DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+# Cells may hold line breaks, so a file cannot be split and is always read whole by one task.
+ROWS_PER_FILE = 100_000
+
 
 def is_null_token(cell: Column) -> Column:
     """Whether a cell is empty or a null token."""
@@ -58,6 +61,12 @@ def as_cells(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(name) for name in nested})
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that starts a new file after ``ROWS_PER_FILE`` rows, unless the session has a limit of its own."""
+    chosen = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return as_cells(rows).write.options(**WRITE_OPTIONS, maxRecordsPerFile=chosen if chosen > 0 else ROWS_PER_FILE)
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder as text columns named by the header, with null tokens as nulls."""
     rows = spark.read.options(**READ_OPTIONS).csv(path)

@@ -202,10 +202,7 @@ class FolderStore(TableStore):
         self._writer(rows).mode("append").save(self.path(table))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.format == "csv":
-            writer = csv_tables.as_cells(rows).write.options(**csv_tables.WRITE_OPTIONS)
-        else:
-            writer = rows.write
+        writer = csv_tables.csv_writer(rows) if self.format == "csv" else rows.write
         return writer.format(self.format).mode("overwrite").option("partitionOverwriteMode", "static")
 
     def _location(self, table: str) -> Location:

@@ -8,8 +8,9 @@ import pytest
 
 from starmart.plans.employee_rollup import start_date_text_order
 from starmart.plans.legacy import export_legacy_star
-from starmart.plans.payroll_star import PAYROLL_STAR, build_star_schema, fact_payroll, payroll_aggregate
+from starmart.plans.payroll_star import PAYROLL_STAR, build_star_schema, csv_round_trip, fact_payroll, payroll_aggregate
 from starmart.plans.star import build_star, publish_star, read_star
+from starmart.sources import csv_tables
 from starmart.sources.stores import FolderStore, MissingColumnError, MissingTableError
 from tests.support import rows_of, write_tables
 
@@ -118,3 +119,23 @@ def test_the_legacy_export_has_the_older_names_and_start_dates(spark, tmp_path,
         "BaseSalary,RegularHours,RegularGrossPaid,OTHours,TotalOTPaid,TotalOtherPay",
         "PayrollAggregate.csv": "AgencyID,TitleCode,BaseSalary,RegularGrossPaid,TotalOTPaid,OTHours,TotalOtherPay",
     }
+
+
+def test_one_task_writes_many_rows_as_several_csv_files(spark, tmp_path):
+    FolderStore(spark, str(tmp_path), "csv").replace("numbers", spark.range(250_000, numPartitions=1))
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*"))]
+    assert [(header, len(lines)) for header, *lines in files] == [("id", 100_000), ("id", 100_000), ("id", 50_000)]
+    assert [int(line) for _, *lines in files for line in lines] == list(range(250_000))
+
+
+@pytest.mark.parametrize(("session_limit", "files"), [(0, 3), (1, 5)])
+def test_cells_with_line_breaks_survive_in_a_table_of_several_files(
+    spark, tmp_path, configure, monkeypatch, session_limit, files
+):
+    monkeypatch.setattr(csv_tables, "ROWS_PER_FILE", 2)
+    configure("spark.sql.files.maxRecordsPerFile", session_limit)
+    name = 'MADE UP,\n"NAME"'
+    data_dir, export = write_tables(tmp_path / "raw", payroll=[{"last_name": name}] * 5), tmp_path / "export"
+    found = csv_round_trip(spark, data_dir, export_dir=str(export))
+    assert rows_of(found.select("record_id", "last_name")) == [(n, name) for n in range(1, 6)]
+    assert len(list(export.rglob("part-*"))) == files
