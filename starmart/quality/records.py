@@ -19,6 +19,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.quantiles import exact_quantiles
 from starmart.schemas import AMOUNT, PAY_RECORD_COLUMNS, TOTAL, schema_of
 from starmart.scratch import materialize
+from starmart.session import default_settings
 from starmart.sources.literals import literal_table
 from starmart.sources.raw import PEER_GROUP, read_rated_records, read_raw, with_record_keys
 from starmart.sources.stores import TableStore, open_zone
@@ -26,6 +27,9 @@ from starmart.sources.stores import TableStore, open_zone
 CHECKED_RECORDS = "checked_records"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
+# A task keeps a file open per verdict. Once it reaches this number, Spark sorts all its other rows in memory.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def pay_record_rules() -> dict[str, Column]:
     """For each rule, the condition under which a record breaks it. A null condition breaks nothing.
@@ -52,7 +56,8 @@ def split_by_rules(rows: DataFrame, rules: Mapping[str, Column], zone: TableStor
     verdicts = F.array(*(F.when(condition, name).otherwise("") for name, condition in rules.items()))
     checked = prepared.select(*rows.columns, F.array_remove(verdicts, "").alias("broken_rules"))
     checked = checked.withColumn("verdict", F.when(F.size("broken_rules") == 0, ACCEPTED).otherwise(QUARANTINED))
-    _, given = together(zone.spark, lambda: zone.replace(CHECKED_RECORDS, checked, ["verdict"]), rows.count)
+    with default_settings(zone.spark, _UNSORTED_WRITE):
+        _, given = together(zone.spark, lambda: zone.replace(CHECKED_RECORDS, checked, ["verdict"]), rows.count)
     if (stored := zone.read(CHECKED_RECORDS, checked.schema.toNullable()).count()) != given:
         raise ReconciliationError(f"Of {given} rows, {stored} were accepted or quarantined.")
 

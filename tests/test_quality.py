@@ -31,6 +31,23 @@ def test_records_are_accepted_whole_or_quarantined_once(spark, tmp_path):
     assert rows_of(read_checked(zone, records.schema, QUARANTINED).select("record_id")) == [(3,), (4,)]
 
 
+def test_checked_records_are_written_without_being_sorted(spark, tmp_path, monkeypatch):
+    replace, plans = FolderStore.replace, []
+
+    def replace_and_note_plan(zone, name, rows, partition_by):
+        replace(zone, name, rows, partition_by)
+        spark.sql(f"CREATE TABLE verdicts ({rows.schema.toNullable().toDDL()}) USING parquet PARTITIONED BY (verdict)")
+        plans.append(spark.sql("EXPLAIN INSERT INTO verdicts SELECT * FROM {rows}", rows=rows).first().plan)
+        spark.sql("DROP TABLE verdicts")
+
+    monkeypatch.setattr(FolderStore, "replace", replace_and_note_plan)
+    data_dir = write_tables(tmp_path, payroll=pay_records("base_salary", (1,), (0,), (1,), (0,)))
+    assert rows_of(validate_pay_records(spark, data_dir)) == [(2, "rate_not_positive"), (4, "rate_not_positive")]
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_validation_fails_if_a_row_is_in_neither_table(run_job, monkeypatch):
     replace = FolderStore.replace
     monkeypatch.setattr(FolderStore, "replace", lambda zone, name, rows, by: replace(zone, name, rows.limit(1), by))
