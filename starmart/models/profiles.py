@@ -1,5 +1,8 @@
 """Typical ways of being paid, such as full-time, part-time or heavy on overtime."""
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +23,8 @@ PROFILES = "pay_profiles"
 TOLERANCE = 1e-3
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
+# MLlib caches points as objects several times their stored size, so file splits would make tasks too large.
+POINTS_PER_TASK = 250_000
 
 
 @job
@@ -60,15 +65,25 @@ def _fit_centres(person_years: DataFrame, count: int) -> list[list[float]]:
     distinct, size = materialize_and_count(person_years.groupBy(*SHARES).agg(F.count("*").alias("weight")))
     if size < 2:
         return [[0.0] * len(SHARES)]
-    points = distinct.withColumn("features", array_to_vector(F.array(*SHARES)))
     spread = person_years.agg(F.sqrt(sum(F.var_pop(name) for name in SHARES))).first()[0]
 
-    def fit(seed: int) -> KMeansModel:
+    def fit(points: DataFrame, seed: int) -> KMeansModel:
         # MLlib fails if seeding finds fewer than k different points, and each seeding step finds at least one.
         search = KMeans(k=min(count, size), initSteps=count, weightCol="weight", maxIter=100, tol=TOLERANCE * spread)
-        return search.setSeed(seed).fit(points)
-
-    best = min(for_each(points.sparkSession, SEEDS, fit), key=lambda model: model.summary.trainingCost)
+        return search.setSeed(seed).fit(points.withColumn("features", array_to_vector(F.array(*SHARES))))
+
+    spark, tasks = distinct.sparkSession, math.ceil(size / POINTS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        models = for_each(spark, SEEDS, lambda seed: fit(distinct, seed))
+    else:
+        # Seeding draws points by their position, which must be the same whenever a task is run.
+        dealt = distinct.repartition(tasks, *SHARES).sortWithinPartitions(*SHARES).persist(StorageLevel.DISK_ONLY)
+        try:
+            # One search fills all cores, and each further one beside it would cache its own copy of the points.
+            models = [fit(dealt, seed) for seed in SEEDS]
+        finally:
+            dealt.unpersist()
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

@@ -7,7 +7,10 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
+from starmart.models import profiles
 from starmart.models.exits import exit_risk_model
 from starmart.models.profiles import PROFILES, SHARES, pay_profile_clusters
 from starmart.models.salary import agency_title_pay_effects, expected_salary_model
@@ -161,6 +164,23 @@ def test_five_profiles_are_told_apart_however_close_they_lie(spark, tmp_path):
     assert {(int(row.employee_id) % 5, row.cluster_id) for row in found} == {(n, n) for n in range(5)}
 
 
+def test_many_points_are_all_clustered_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    fit, task_sizes, people = KMeans.fit, [], 100 * (spark.sparkContext.defaultParallelism + 2)
+
+    def fit_and_note_tasks(search, points):
+        task_sizes.append([row["count"] for row in points.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(search, points)
+
+    monkeypatch.setattr(KMeans, "fit", fit_and_note_tasks)
+    monkeypatch.setattr(profiles, "POINTS_PER_TASK", 100)
+    record = {"fiscal_year": 2020, "regular_gross_paid": 10**8}
+    payroll = [record | {"employee_id": str(n), "total_ot_paid": 10**6 * (n % 5) + n} for n in range(people)]
+    found = pay_profile_clusters(spark, write_tables(tmp_path, payroll=payroll)).collect()
+    assert {(int(row.employee_id) % 5, row.cluster_id) for row in found} == {(n, n) for n in range(5)}
+    assert [sum(sizes) for sizes in task_sizes] == [people] * len(profiles.SEEDS)
+    assert max(map(max, task_sizes)) <= 150
+
+
 def test_the_best_paid_title_follows_the_trend_beyond_all_earlier_salaries(spark, tmp_path):
     record = {"agency_id": 1, "title_code": 1, "pay_basis": "YEARLY"}
     payroll = [record | {"fiscal_year": 2020 + n, "base_salary": 10_000 * 2**n} for n in range(5)] * 100
